@@ -1,0 +1,71 @@
+"""Generic building blocks that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from mailsluice.sinks.scratch import Scratch
+
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Settings and per-run results, computed once and marked for broadcast if they prove small.
+
+    Beyond the bounds the rows are returned as they are. They are then joined by a shuffle, whose
+    large partitions adaptive execution splits.
+    """
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **aggregates: Column
+) -> DataFrame:
+    """One row per key: the one that is last in ``order``, plus any named aggregates.
+
+    This is an aggregate rather than a window, so a hot key is reduced before the shuffle. Each
+    column has its own ``max_by`` so that unused ones are pruned; rows that tie must be equal.
+    """
+    position = F.struct(*order)
+    carried = [name for name in rows.columns if name not in (*keys, *aggregates)]
+    return rows.groupBy(*keys).agg(
+        *(F.max_by(name, position).alias(name) for name in carried),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+
+
+def per_run(rows: DataFrame, runs: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``run_key`` with a result for every run, also one without rows.
+
+    Each run adds one row of nulls, so the aggregates must ignore nulls.
+    """
+    padded = rows.unionByName(runs.select("run_key"), allowMissingColumns=True)
+    return padded.groupBy("run_key").agg(*aggregates)
+
+
+def number_rows(rows: DataFrame, group: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add ``seq``, each row's position from 1 in its group; ``order`` must leave no ties.
+
+    A window would sort each group in one task. Here a range sort cuts the rows into even slices,
+    whatever the groups' sizes, and only the slices' row counts go through a window.
+    """
+    sliced = scratch.save(
+        rows.orderBy(group, *order).withColumns(
+            {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        )
+    )
+    up_to_slice = Window.partitionBy(group).orderBy("slice")
+    shifts = (
+        sliced.groupBy(group, "slice")
+        .agg(F.count("*").alias("n_rows"), F.max("place").alias("last_place"))
+        .withColumn("shift", F.sum("n_rows").over(up_to_slice) - F.col("last_place"))
+        .select(group, "slice", "shift")
+    )
+    return sliced.join(shifts, [group, "slice"]).select(
+        *rows.columns, F.expr("place + shift AS seq")
+    )

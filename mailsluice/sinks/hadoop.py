@@ -1,0 +1,20 @@
+"""The two file system calls that the DataFrame API lacks, made with the session's own settings."""
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    file_system, path = _open(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def delete_tree(spark: SparkSession, folder: str) -> None:
+    """Remove a folder and everything in it."""
+    file_system, path = _open(spark, folder)
+    file_system.delete(path, True)

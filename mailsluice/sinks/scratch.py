@@ -1,0 +1,53 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import contextlib
+import tempfile
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mailsluice.sinks import hadoop
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``; only a local session may leave that unset."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        shared = tempfile.gettempdir()
+    return f"{shared.rstrip('/')}/mailsluice/{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A new folder for results that are used more than once or must not be recomputed.
+
+    Unlike ``checkpoint()``, a written table lets readers skip columns and gives the optimizer its
+    true size. Used in a ``with`` block, the folder is removed at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_work_folder(spark, "scratch")
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now and return them without their lineage."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        hadoop.delete_tree(self._spark, self._folder)
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several writes in a block. They must be safe to compute again if lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
