@@ -1,8 +1,43 @@
-"""Mail attachment delivery on Spark."""
+"""Mail attachment delivery on Spark: find reports in landed mail, store them, and hand them over."""
 
 import sys
 
 from pyspark import cloudpickle
 
+from mailsluice.api import (
+    DeliveryError,
+    Export,
+    Exporter,
+    ManifestError,
+    Run,
+    SettingsError,
+    resolve_attachments,
+)
+from mailsluice.jobs.ingest import BodyTable, MessageTable
+from mailsluice.session import build_session
+from mailsluice.sinks.stores import file_store, table_store
+from mailsluice.sources.landing import read_landing, stream_landing
+from mailsluice.sources.mail import LandedMail
+from mailsluice.sources.tables import Tables
+
+__all__ = [
+    "BodyTable",
+    "DeliveryError",
+    "Export",
+    "Exporter",
+    "LandedMail",
+    "ManifestError",
+    "MessageTable",
+    "Run",
+    "SettingsError",
+    "Tables",
+    "build_session",
+    "file_store",
+    "read_landing",
+    "resolve_attachments",
+    "stream_landing",
+    "table_store",
+]
+
 # The few Python helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

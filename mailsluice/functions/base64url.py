@@ -4,21 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def content_columns(text: Column) -> dict[str, Column]:
-    """``status``, ``n_bytes``, ``content`` and ``sha256`` of base64url text.
+def decoded_length(text: Column) -> Column:
+    """The number of bytes that the text stands for, found without decoding; null if it is no base64url."""
+    n_chars = F.octet_length(F.substring_index(text, "=", 1)).cast("long")
+    return F.when((n_chars % 4 != 1) & text.rlike(r"\A\w*(?:-\w*)*+=*\z"), F.shiftright(n_chars * 3, 2))
 
-    The status is ``ok``, ``no_data`` (null text) or ``undecodable``; the other three are null
-    unless it is ``ok``. The length follows from the text alone, so a plan that only needs sizes
-    decodes nothing.
-    """
-    bare = F.rtrim(text, F.lit("="))
-    n_chars = F.octet_length(bare).cast("long")
-    decodable = (n_chars % 4 != 1) & bare.rlike(r"\A[\w-]*+\z")
-    standard = F.replace(F.replace(bare, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    content = F.when(decodable, F.unbase64(standard))
-    return {
-        "status": F.when(text.isNull(), "no_data").when(decodable, "ok").otherwise("undecodable"),
-        "n_bytes": F.when(decodable, F.shiftright(n_chars * 3, 2)),
-        "content": content,
-        "sha256": F.sha2(content, 256),
-    }
+
+def decoded(text: Column) -> Column:
+    """The bytes of a text that has a ``decoded_length``."""
+    bare = F.substring_index(text, "=", 1)
+    return F.unbase64(F.replace(F.replace(bare, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/")))

@@ -1,5 +1,7 @@
 """General-purpose column helpers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,8 @@ def descending(text: Column) -> Column:
 def total(values: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also in a branch, where Spark would repeat it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -1,17 +1,9 @@
 """RFC 2047 encoded words, decoded with Python's codecs because Spark knows few mail charsets."""
 
 import binascii
-import itertools
 import re
 
 _WORD = re.compile(r"=\?([^?\s*]+)(?:\*[^?\s]*)?\?([BbQq])\?([^?]*)\?=")
-_ADJACENT_WORDS = re.compile(rf"{_WORD.pattern}(?:\s*{_WORD.pattern})*")
-
-
-def _word_bytes(transfer: str, text: str) -> bytes:
-    if transfer in "Bb":
-        return binascii.a2b_base64(text + "==")
-    return binascii.a2b_qp(text, header=True)
 
 
 def _as_text(data: bytes, charset: str) -> str:
@@ -21,21 +13,25 @@ def _as_text(data: bytes, charset: str) -> str:
         return str(data, "utf-8", "replace")
 
 
-def _decode_adjacent(words: re.Match) -> str:
-    by_charset = itertools.groupby(_WORD.findall(words[0]), key=lambda word: word[0].lower())
-    try:
-        return "".join(
-            _as_text(b"".join(_word_bytes(*word[1:]) for word in same), charset)
-            for charset, same in by_charset
-        )
-    except ValueError:
-        return words[0]
-
-
 def decode_words(text: str) -> str:
     """Replace the encoded words in a header or file name by their text.
 
     Adjacent words of one charset are joined as bytes, since a character may span them. An unknown
     charset is read as UTF-8. Malformed words and all other text stay as they are.
     """
-    return _ADJACENT_WORDS.sub(_decode_adjacent, text) if "=?" in text else text
+    if "=?" not in text:
+        return text
+    done, pending, charset, position = "", b"", "", 0
+    for word in _WORD.finditer(text):
+        named, transfer, coded = word.groups()
+        try:
+            data = binascii.a2b_base64(coded + "==") if transfer in "Bb" else binascii.a2b_qp(coded, header=True)
+        except ValueError:
+            continue
+        between = text[position : word.start()]
+        if charset and between.isspace():
+            between = ""
+        if between or named.lower() != charset:
+            done, pending = done + _as_text(pending, charset) + between, b""
+        pending, charset, position = pending + data, named.lower(), word.end()
+    return done + _as_text(pending, charset) + text[position:]

@@ -1,11 +1,9 @@
 """The manifest document: written, strictly checked and read with built-in expressions."""
 
-import functools
-import operator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailsluice.functions.columns import let
 from mailsluice.functions.text import json_string
 
 # The text fields of a manifest, in the order in which they are written; "files" follows them.
@@ -16,7 +14,7 @@ _DOCUMENT = ", ".join(f"`{field}` string" for field in (*TEXT_FIELDS, "files"))
 _FILE = "struct<name: string, size: string, path: string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _ENTRY = rf'\{{"name": {_STRING}, "size": (?:0|[1-9]\d{{0,17}}), "path": {_STRING}\}}'
 _AS_WRITTEN = (
     r"\A\{"
@@ -57,13 +55,20 @@ def _skeleton(text: Column) -> Column:
     return F.regexp_replace(text, rf'("{content}"\s*+:)|("){content}(")', "$1$2$3")
 
 
-def _holds(*conditions: Column) -> Column:
-    return F.coalesce(functools.reduce(operator.and_, conditions), F.lit(False))
+def _is_file_entry(entry: Column) -> Column:
+    typed = (F.concat(entry["name"], entry["path"]) == "") & entry["size"].rlike(r"\A-?\d+\z")
+    return F.coalesce(typed, F.lit(False))
+
 
+def _type_problem(fields: Column) -> Column:
+    typed = (F.concat(*(fields[name] for name in TEXT_FIELDS)) == "") & fields["files"].startswith("[")
+    entries = F.transform(F.from_json(fields["files"], "array<string>"), lambda text: F.from_json(text, _FILE))
+    return F.when(typed, F.when(~F.forall(entries, _is_file_entry), "bad_file")).otherwise("wrong_type")
 
-def _is_file_entry(element: Column) -> Column:
-    entry = F.from_json(element, _FILE)
-    return _holds(entry["name"] == "", entry["path"] == "", entry["size"].rlike(r"\A-?\d+\z"))
+
+def _schema_problem(skeleton: Column) -> Column:
+    absent = F.array_except(F.lit([*TEXT_FIELDS, "files"]), F.json_object_keys(skeleton))
+    return F.when(F.size(absent) > 0, "missing_key").otherwise(let(F.from_json(skeleton, _DOCUMENT), _type_problem))
 
 
 def manifest_problem(data: Column) -> Column:
@@ -73,20 +78,12 @@ def manifest_problem(data: Column) -> Column:
     the others are taken apart to see whether and how they are damaged.
     """
     text = data.cast("string")
-    skeleton = _skeleton(text)
-    shapes = F.from_json(skeleton, _DOCUMENT)
-    required = F.lit([*TEXT_FIELDS, "files"])
-    well_typed = _holds(
-        F.concat(*(shapes[field] for field in TEXT_FIELDS)) == "", shapes["files"].startswith("[")
-    )
     return (
         F.when(~F.is_valid_utf8(text), "encoding")
         .when(text.isNull() | text.rlike(_AS_WRITTEN), None)
         .when(~_is_one_json_value(text), "json")
         .when(~text.rlike(r"\A\s*+\{"), "not_object")
-        .when(F.size(F.array_except(required, F.json_object_keys(skeleton))) > 0, "missing_key")
-        .when(~well_typed, "wrong_type")
-        .when(~F.forall(F.from_json(shapes["files"], "array<string>"), _is_file_entry), "bad_file")
+        .otherwise(let(_skeleton(text), _schema_problem))
     )
 
 

@@ -118,7 +118,9 @@ class Delivery:
             lambda: broadcast_if_small(summarise_runs(plan, runs)),
         )
         outcomes = plan.join(summaries.select("run_key", "status"), "run_key").selectExpr(
-            "*",
+            "* EXCEPT (n_files, n_bytes)",
+            "n_new_files AS n_files",
+            "n_new_bytes AS n_bytes",
             f"if({DOWNLOADED}, files.file_path, array()) AS file_paths",
             f"status != 'failed' AND {DELIVERED} AS handed_over",
         )

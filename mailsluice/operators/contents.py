@@ -5,42 +5,54 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.functions.base64url import content_columns
+from mailsluice.functions.base64url import decoded, decoded_length
 
 BODY_KEY = ["mailbox_id", "message_id", "attachment_id"]
 
 
 @functools.cache
-def _content_of(text_column: str) -> dict[str, Column]:
-    return content_columns(F.col(text_column))
+def _length_and_bytes(text: str) -> tuple[Column, Column]:
+    return decoded_length(F.col(text)), F.when(F.isnotnull("n_bytes"), decoded(F.col(text)))
+
+
+def _decode(rows: DataFrame, text: str) -> DataFrame:
+    """Columns that a plan does not use are pruned, so one that only needs sizes decodes nothing."""
+    length, content = _length_and_bytes(text)
+    status = f"CASE WHEN isnull({text}) THEN 'no_data' WHEN isnull(n_bytes) THEN 'undecodable' ELSE 'ok' END"
+    return (
+        rows.withColumn("n_bytes", length)
+        .withColumn("content", content)
+        .selectExpr("*", f"{status} AS status", "sha2(content, 256) AS sha256")
+    )
 
 
 def decode_bodies(landed: DataFrame) -> DataFrame:
-    """Landed bodies with their ``status``, ``n_bytes``, ``content`` and ``sha256``."""
-    return landed.withColumns(_content_of("body_data")).withColumnRenamed("fetched_at", "landed_at")
+    """Landed bodies with their ``status`` and, if that is ok, ``n_bytes``, ``content`` and ``sha256``."""
+    return _decode(landed, "body_data").withColumnRenamed("fetched_at", "landed_at")
 
 
-def with_contents(
-    files: DataFrame, bodies: DataFrame, *wanted: str, few_files: bool = False
-) -> DataFrame:
+def with_contents(files: DataFrame, bodies: DataFrame, *wanted: str, few_files: bool = False) -> DataFrame:
     """Add ``status`` and the ``wanted`` columns of decoded ``bodies`` to each attachment.
 
     An attachment with an id takes them from its body, and has status ``missing_body`` without
     one; any other takes them from its ``inline_text``. Lengths and hashes are taken before the
-    shuffle, so bytes only move if ``content`` is wanted.
+    shuffle, so the bodies' bytes only move if ``content`` is wanted.
 
     Set ``few_files`` if the files are cheap to read again and need only part of the bodies. The
     others are then dropped at the scan whenever the files' keys are small enough to broadcast.
     """
-    names = ["status", *wanted]
-    fetched = bodies.selectExpr(*BODY_KEY, *(f"{name} AS body_{name}" for name in names)).distinct()
+    fields = f"struct({', '.join(['status', *wanted])})"
+    fetched = bodies.select(*BODY_KEY, "status", *wanted).distinct()
     if few_files:
         fetched = fetched.join(files.select(BODY_KEY), BODY_KEY, "left_semi")
-    inline = _content_of("inline_text")
-    chosen = {
-        name: F.nvl2("attachment_id", f"body_{name}", inline.get(name, F.lit(None)))
-        for name in names
-    }
-    chosen["status"] = F.coalesce(chosen["status"], F.lit("missing_body"))
-    joined = files.join(fetched, BODY_KEY, "left")
-    return joined.withColumns(chosen).drop(*(f"body_{name}" for name in names))
+    kept = [name for name in files.columns if name not in (*wanted, "status")]
+    inline = _decode(files.select(kept), "inline_text").withColumn("landed_at", F.expr("timestamp(NULL)"))
+    return (
+        inline.selectExpr(*kept, f"{fields} AS inline")
+        .join(fetched.selectExpr(*BODY_KEY, f"{fields} AS body"), BODY_KEY, "left")
+        .selectExpr(
+            "* EXCEPT (inline, body)",
+            "nvl2(attachment_id, nvl(body.status, 'missing_body'), inline.status) AS status",
+            *(f"nvl2(attachment_id, body.{name}, inline.{name}) AS {name}" for name in wanted),
+        )
+    )

@@ -88,14 +88,16 @@ def with_sized_files(matches: DataFrame, bodies: DataFrame, keys: list[str]) ->
 
 
 def with_outcome(decided_and_sized: DataFrame) -> DataFrame:
-    """Add the ``outcome`` and the ``reason`` of a failure; counts are of what gets stored."""
+    """Add the ``outcome``, the ``reason`` of a failure, and the files and bytes to be stored."""
     reason = """CASE decision
         WHEN 'failed' THEN 'manifest_' || prior_problem WHEN 'download_and_deliver' THEN obstacle
     END AS reason"""
-    return (
-        decided_and_sized.selectExpr("*", reason)
-        .selectExpr("*", "if(reason IS NULL, decision, 'failed') AS outcome")
-        .withColumns({n: F.expr(f"if({DOWNLOADED}, {n}, 0)") for n in ("n_files", "n_bytes")})
+    return decided_and_sized.selectExpr(
+        "*",
+        reason,
+        "if(reason IS NULL, decision, 'failed') AS outcome",
+        f"if({DOWNLOADED}, n_files, 0) AS n_new_files",
+        f"if({DOWNLOADED}, n_bytes, 0) AS n_new_bytes",
     )
 
 
@@ -133,11 +135,11 @@ def manifest_document() -> Column:
 def summarise_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run, also without candidates: its counts and its ``status``."""
     counts = per_run(
-        plan.select("run_key", "outcome", "n_files", "n_bytes"),
+        plan.select("run_key", "outcome", "n_new_files", "n_new_bytes"),
         runs,
         F.expr(f"count_if({DOWNLOADED}) AS n_downloaded"),
-        total("n_files").alias("n_files"),
-        total("n_bytes").alias("n_bytes"),
+        total("n_new_files").alias("n_files"),
+        total("n_new_bytes").alias("n_bytes"),
         F.expr("count_if(outcome = 'deliver_only') AS n_redelivered"),
         F.expr("count_if(outcome = 'skip') AS n_skipped"),
         F.expr("count_if(outcome = 'failed') AS n_failed"),

@@ -33,21 +33,6 @@ def _name_columns() -> tuple[Column, Column]:
     return safe_names(F.col("matched.decoded_name")), F.zip_with("matched", names, add_names)
 
 
-@functools.cache
-def _path_columns() -> dict[str, Column]:
-    file_path = paths.child(F.col("folder_path"), F.col("stored_name"))
-    is_s3 = F.expr("sink = 's3'")
-    longest_key = F.greatest(
-        F.octet_length(paths.s3_key(file_path)),
-        F.octet_length(paths.s3_key(F.col("manifest_path"))),
-    )
-    return {
-        "file_path": file_path,
-        "listed_path": F.when(is_s3, paths.s3_key(file_path)).otherwise(file_path),
-        "too_long": is_s3 & (longest_key > paths.MAX_KEY_BYTES),
-    }
-
-
 def list_placed_files(matches: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per matched attachment of matches that have their folder.
 
@@ -56,4 +41,13 @@ def list_placed_files(matches: DataFrame, keep_empty: bool = False) -> DataFrame
     """
     safe, named = _name_columns()
     with_names = matches.withColumn("safe_names", safe).withColumn("matched", named)
-    return list_matched(with_names.drop("safe_names"), keep_empty).withColumns(_path_columns())
+    longest_key = "greatest(octet_length(file_path), octet_length(manifest_path)) - octet_length(before_key)"
+    return (
+        list_matched(with_names.drop("safe_names"), keep_empty)
+        .withColumn("file_path", paths.child(F.col("folder_path"), F.col("stored_name")))
+        .selectExpr(
+            "*",
+            "substr(file_path, length(before_key) + 1) AS listed_path",
+            f"sink = 's3' AND {longest_key} > {paths.MAX_KEY_BYTES} AS too_long",
+        )
+    )

@@ -156,39 +156,41 @@ def arrival_spans(matches: DataFrame, split_ms: int, scratch: Scratch, percent:
     )
 
 
-def propose_patterns(hits: DataFrame, min_messages: int = 2) -> DataFrame:
+def propose_patterns(hits: DataFrame, scratch: Scratch, min_messages: int = 3, min_share: float = 0.01) -> DataFrame:
     """A repaired pattern for each export whose report seems to have been renamed.
 
     A renamed report takes the place of the old one, so its name shape turns up in rejected hits
-    and hardly ever beside a matched file; terms and leaflets turn up in both. It also has a MIME
-    type that the export's matched files have. Of such shapes, the one that would win back the most
-    messages, at least ``min_messages``, is added to the pattern as an alternative.
+    and hardly ever beside a matched file; terms and leaflets turn up in both. It also keeps the
+    MIME type of the matched files, and must number at least ``min_share`` of those. Of such shapes,
+    the one that would win back the most messages is added to the pattern as an alternative.
     """
-    files = (
+    is_matched = F.expr("array_contains(matched.att_no, att_no)")
+    kinds = scratch.save(
         with_folder(hits)
         .selectExpr("*", "inline(attachments)")
-        .withColumn("is_matched", F.expr("array_contains(matched.att_no, att_no)"))
-        .withColumn("name_pattern", F.when(~F.col("is_matched"), literal_pattern(F.col("filename"))))
-    )
-    shapes = files.groupBy("export_id", "attachment_pattern", "mime_type", "name_pattern").agg(
-        F.expr("count(DISTINCT if(n_matched = 0, message_id, NULL)) AS n_recovered"),
-        F.expr("count_if(n_matched > 0) AS n_beside_matches"),
-        F.min("filename").alias("example_name"),
-        F.min("dt").alias("first_day"),
-        F.max("dt").alias("last_day"),
+        .groupBy(
+            "export_id",
+            "attachment_pattern",
+            F.when(is_matched, F.col("mime_type")).alias("matched_type"),
+            F.when(~is_matched, literal_pattern(F.col("filename"))).alias("name_pattern"),
+        )
+        .agg(
+            F.expr("count(DISTINCT if(n_matched = 0, message_id, NULL)) AS n_recovered"),
+            F.expr("count_if(n_matched > 0) AS n_in_matches"),
+            F.expr("max(struct(arrival_ms, filename, mime_type)) AS newest"),
+            F.min("dt").alias("first_day"),
+            F.max("dt").alias("last_day"),
+        )
     )
-    wanted_types = shapes.where("name_pattern IS NULL").select("export_id", "mime_type")
-    evidence = "n_recovered, name_pattern, n_beside_matches, example_name, first_day, last_day"
+    matched_types = kinds.selectExpr("export_id", "matched_type AS mime_type", "n_in_matches AS n_of_type")
+    evidence = "n_recovered, name_pattern, n_in_matches, newest.filename AS example_name, first_day, last_day"
     return (
-        shapes.where(f"n_recovered >= greatest({min_messages}, 10 * n_beside_matches)")
-        .join(wanted_types, ["export_id", "mime_type"], "left_semi")
+        kinds.where(f"n_recovered >= greatest({min_messages}, 10 * n_in_matches)")
+        .withColumn("mime_type", F.col("newest.mime_type"))
+        .join(matched_types, ["export_id", "mime_type"])
+        .where(f"n_recovered >= {min_share} * n_of_type")
         .groupBy("export_id", "attachment_pattern")
         .agg(F.expr(f"max(struct({evidence})) AS best"))
-        .selectExpr(
-            "export_id",
-            "attachment_pattern",
-            "attachment_pattern || '|' || best.name_pattern AS proposed_pattern",
-            "best.*",
-        )
+        .selectExpr("* EXCEPT (best)", "attachment_pattern || '|' || best.name_pattern AS proposed_pattern", "best.*")
         .drop("name_pattern")
     )

@@ -43,6 +43,7 @@ def _export_columns() -> dict[str, Column]:
         .when(~located, "location")
         .when(is_s3 & base.rlike(rf"{UNSAFE_KEY_CHAR_CLASS}|[\\\p{{Cntrl}}]"), "prefix"),
         "root_path": F.concat(bucket, segments),
+        "before_key": F.when(is_s3, F.concat(bucket, F.lit("/"))).otherwise(""),
         "label_name": F.concat_ws("/", F.lit(PROCESSED_LABEL), unless_empty(F.col("label_suffix"))),
         "has_attachment": F.expr("has_attachment IS TRUE"),
         "mark_processed": F.expr("mark_processed IS TRUE"),

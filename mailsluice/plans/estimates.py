@@ -72,4 +72,4 @@ def arrival_time_model(
 
 def attachment_pattern_proposal(spark: SparkSession, folder: str) -> DataFrame:
     """A repaired pattern for each export whose report was renamed, with the evidence for it."""
-    return models.propose_patterns(Tables(spark, folder).hits(WITH_PATTERN))
+    return models.propose_patterns(Tables(spark, folder).hits(WITH_PATTERN), Scratch(spark))

@@ -2,17 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": False,
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
 
-def build_session(master: str | None = None, **settings: object) -> SparkSession:
-    """Get or create a session. Any session works; this one spares some start-up and planning time.
 
-    ``settings`` are further Spark settings by their full names. On a cluster,
-    ``spark.checkpoint.dir`` must name a folder that all executors can reach.
+def build_session(master: str | None = None, settings: dict[str, object] | None = None) -> SparkSession:
+    """Get or create a session. Any other session gives the same results.
+
+    On a cluster, ``spark.checkpoint.dir`` must name a folder that all executors can reach.
     """
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("mailsluice").config(map={**defaults, **settings})
+    builder = SparkSession.builder.appName("mailsluice").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,12 +7,16 @@ from mailsluice.sources.schemas import SCHEMAS
 # Holds the text of a JSON line that does not fit the schema; null for all other lines.
 UNREADABLE_LINE = "unreadable_line"
 
+# Spark's default of 20 million characters is less than the text of one large attachment.
+_MAX_JSON_STRING = 2**31 - 1
+
 
 def _declare(reader, table: str, file_format: str):
     return (
         reader.format(file_format)
         .schema(f"{SCHEMAS[table]}, {UNREADABLE_LINE} string")
         .option("columnNameOfCorruptRecord", UNREADABLE_LINE)
+        .option("maxStringLen", _MAX_JSON_STRING)
         .option("recursiveFileLookup", "true")
     )
 

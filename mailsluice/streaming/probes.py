@@ -63,7 +63,7 @@ class MailWaits:
         self._poll_us = poll_every // timedelta(microseconds=1)
         self._last_poll = timeout // poll_every
         schema = "run_key bigint, outcome string, poll_no int, found_at timestamp"
-        self._table = Table(spark, f"{folder}/waits", schema)
+        self.table = Table(spark, f"{folder}/waits", schema, merge=self._earliest)
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching a stream of fetches."""
@@ -71,7 +71,7 @@ class MailWaits:
 
     def states(self) -> DataFrame:
         """One row per run, also before the first batch."""
-        return self._earliest(self._table.read())
+        return self._earliest(self.table.read())
 
     def _earliest(self, polls: DataFrame) -> DataFrame:
         return per_run(
@@ -101,7 +101,7 @@ class MailWaits:
                 F.timestamp_micros(begin_us + poll_no * self._poll_us).alias("found_at"),
             )
         )
-        self._table.replace(self._earliest(polls.unionByName(self._table.read().drop("outcome"))))
+        self.table.commit(self._earliest(polls))
 
 
 class ReportBursts:
@@ -125,7 +125,7 @@ class ReportBursts:
             export_id bigint, first_ms bigint, last_ms bigint, n_events bigint,
             latest_message_id string
         """
-        self._slots = Table(spark, f"{folder}/slots", f"{schema}, slot bigint", ["export_id", "slot"])
+        self.slots = Table(spark, f"{folder}/slots", f"{schema}, slot bigint", ["export_id", "slot"])
         self.bursts = Table(spark, f"{folder}/bursts", schema)
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -145,11 +145,11 @@ class ReportBursts:
         return for_each_batch(slots, self._update, self._folder, every, "update")
 
     def _update(self, changed_slots: DataFrame, _: str) -> None:
-        self._slots.commit(changed_slots)
+        self.slots.commit(changed_slots)
         in_order = Window.partitionBy("export_id").orderBy("slot")
         pause = F.col("first_ms") - F.lag("last_ms").over(in_order)
         self.bursts.replace(
-            self._slots.read()
+            self.slots.read()
             .withColumn("begins_burst", pause > self._gap_ms)
             .withColumn("burst", F.count_if("begins_burst").over(in_order))
             .groupBy("export_id", "burst")

@@ -53,7 +53,7 @@ class UnfinishedFolders:
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)):
         self._folder, self._patience_us = folder, patience // timedelta(microseconds=1)
         schema = "folder_path string, alert string, first_written timestamp, n_files bigint"
-        self._table = Table(spark, f"{folder}/alerts", schema, ["folder_path"])
+        self.table = Table(spark, f"{folder}/alerts", schema, ["folder_path"])
 
     def start(self, files: DataFrame, manifests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following streams of written files and manifests."""
@@ -83,10 +83,10 @@ class UnfinishedFolders:
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
-        return self._table.read().where("alert IS NOT NULL")
+        return self.table.read().where("alert IS NOT NULL")
 
     def _update(self, changed: DataFrame, _: str) -> None:
         """A sound folder is only written to withdraw an alert, which keeps the table small."""
         standing = self.alerts().selectExpr("folder_path", "true AS was_raised")
         news = changed.join(standing, "folder_path", "left").where("alert IS NOT NULL OR was_raised")
-        self._table.commit(news)
+        self.table.commit(news)

@@ -175,7 +175,7 @@ def delivery_log(w):
             texts = [w.manifests[h.path].document["subject"], *(f["name"] for f in w.manifests[h.path].files)]
         else:
             continue
-        subject, *names = (" ".join(text.split()) for text in texts)
+        subject, *names = map(rules.one_line, texts)
         yield r.run_key, h.message_id, outcome, h.path, subject or "(no subject)", names
 
 

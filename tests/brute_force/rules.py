@@ -132,6 +132,11 @@ def read_fetch(row):
     )
 
 
+def one_line(text):
+    """Python also takes U+001C to U+001F for white space, which Unicode does not."""
+    return re.sub(r"[^\S\x1c-\x1f]+", " ", text).strip(" ")
+
+
 def name_tokens(name):
     runs = itertools.groupby(name, str.isalnum)
     return {"".join(chars).lower() for is_word, chars in runs if is_word}
