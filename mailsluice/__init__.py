@@ -4,15 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from mailsluice.api import (
-    DeliveryError,
-    Export,
-    Exporter,
-    ManifestError,
-    Run,
-    SettingsError,
-    resolve_attachments,
-)
+from mailsluice.api import DeliveryError, Export, Exporter, ManifestError, Run, SettingsError, resolve_attachments
 from mailsluice.jobs.ingest import BodyTable, MessageTable
 from mailsluice.session import build_session
 from mailsluice.sinks.stores import file_store, table_store

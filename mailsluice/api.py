@@ -16,15 +16,14 @@ from mailsluice.jobs.delivery import Delivery, Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.resolution import Resolution
 from mailsluice.operators import probes, settings
-from mailsluice.operators.decisions import decide
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.resolver import PICK_MODES
 from mailsluice.operators.search import find_candidates
 from mailsluice.operators.search_string import filter_by_search_string
-from mailsluice.sinks.scratch import Scratch, new_work_folder
 from mailsluice.sinks.stores import Store
 from mailsluice.sources.mail import Mail
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.scratch import Scratch, new_work_folder
 
 _ADVICE = {
     "zone": "zone_name must be an IANA zone name",
@@ -176,8 +175,7 @@ class Exporter:
     def has_new_work(self, export: Export, run: Run) -> bool:
         """Whether any matching message has not been processed by another run."""
         search = _as_search(self._spark, export, run)
-        decided = decide(self._messages(export, search), search, self._store, self.ledger.marks())
-        probe = probes.new_work(decided, search).first()
+        probe = probes.probe_store(self._messages(export, search), search, self._store, self.ledger.marks()).first()
         if probe.answer == "error":
             raise ManifestError(f"The manifest of message {probe.message_id} is damaged")
         return probe.answer == "work"

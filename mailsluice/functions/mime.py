@@ -20,7 +20,7 @@ KeptParts = Literal["all", "named", "none"]
 _PART = pa.struct(
     [
         ("part_path", pa.string()),
-        ("has_children", pa.bool_()),
+        ("n_descendants", pa.int64()),
         ("mime_type", pa.string()),
         ("filename", pa.string()),
         ("decoded_name", pa.string()),
@@ -49,13 +49,13 @@ def _header(part: dict, wanted: str) -> str:
     return ""
 
 
-def _describe(path: str, part: dict) -> tuple:
+def _describe(path: str, part: dict, n_descendants: int) -> tuple:
     body = part.get("body")
     body = body if type(body) is dict else {}
     filename, size = _text(part.get("filename")) or "", body.get("size")
     return (
         path,
-        bool(part.get("parts")),
+        n_descendants,
         _text(part.get("mimeType")) or "",
         filename,
         _text(decode_words(filename)) if "=?" in filename else None,
@@ -68,16 +68,21 @@ def _describe(path: str, part: dict) -> tuple:
 
 
 def _parts(root: dict, named_only: bool) -> list[tuple]:
-    found, pending = [], [("", root)]
+    """A kept part takes its slot when it is reached, and is described once all below it are done."""
+    found, pending = [], [("", root, None)]
     while pending:
-        path, part = pending.pop()
+        path, part, slot = pending.pop()
+        if slot is not None:
+            found[slot] = _describe(path[1:], part, len(found) - slot - 1)
+            continue
         if not named_only or _text(part.get("filename")):
-            found.append(_describe(path[1:], part))
+            pending.append((path, part, len(found)))
+            found.append(None)
         children = part.get("parts")
         if type(children) is list:
             for position in reversed(range(len(children))):
                 node = children[position]
-                pending.append((f"{path}.{position}", node if type(node) is dict else {}))
+                pending.append((f"{path}.{position}", node if type(node) is dict else {}, None))
     return found
 
 
@@ -90,7 +95,7 @@ def flatten_tree(payload: Column, keep: KeptParts) -> Column:
 
     It is null unless the payload is one JSON object, or null, which is a tree without parts.
     Fields of an unexpected type count as absent. Searches and deliveries need only the ``named``
-    parts, so containers and text bodies usually never leave the UDF.
+    parts, so containers and text bodies usually never leave the UDF, nor count as descendants.
     """
 
     def flatten_payloads(payloads: pa.Array) -> pa.Array:
@@ -116,8 +121,7 @@ def flatten_tree(payload: Column, keep: KeptParts) -> Column:
     return F.arrow_udf(flatten_payloads, from_arrow_type(_TREE))(payload)
 
 
-def is_below(path: Column, ancestor_path: Column) -> Column:
-    """Whether the part at one path lies anywhere below the part at another."""
+def _is_below(path: Column, ancestor_path: Column) -> Column:
     below_root = (ancestor_path == "") & (path != "")
     return below_root | F.startswith(path, F.concat(ancestor_path, F.lit(".")))
 
@@ -132,7 +136,7 @@ def _own_flaw(part: Column) -> Column:
 
 def enclosing_paths(named_parts: Column) -> Column:
     """The paths of the files that have parts of their own, such as forwarded mail."""
-    enclosing = F.filter(named_parts, lambda part: part["has_children"] & F.isnull(_own_flaw(part)))
+    enclosing = F.filter(named_parts, lambda part: (part["n_descendants"] > 0) & F.isnull(_own_flaw(part)))
     return enclosing["part_path"]
 
 
@@ -142,5 +146,5 @@ def drop_reason(named_part: Column, enclosing: Column) -> Column:
     A file is delivered whole, so nothing inside it counts; a name without a body points at
     nothing; and an inline image is a logo rather than a report.
     """
-    inside = F.exists(enclosing, lambda path: is_below(named_part["part_path"], path))
+    inside = F.exists(enclosing, lambda path: _is_below(named_part["part_path"], path))
     return F.when(inside, "inside_attachment").otherwise(_own_flaw(named_part))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailsluice.functions.columns import let
 from mailsluice.functions.paths import MANIFEST_NAME, UNSAFE_KEY_CHAR_CLASS
 from mailsluice.functions.text import trimmed
 
@@ -37,8 +38,8 @@ def _head(text: Column, n_bytes: Column) -> Column:
 
 
 def _bare_segment(name: Column) -> Column:
-    segment = F.regexp_replace(name, r"(?s)\A.*[/\\]|\p{Cntrl}", "")
-    return trimmed(F.replace(segment, F.lit("..")))
+    segment = F.substring_index(F.substring_index(name, "/", -1), "\\", -1)
+    return trimmed(F.replace(F.regexp_replace(segment, r"\p{Cntrl}", ""), F.lit("..")))
 
 
 def _key_safe(segment: Column, index: Column) -> Column:
@@ -78,14 +79,15 @@ def distinct_names(names: Column) -> Column:
     equal a numbered one. Arrays without a repeat, the usual case, skip the fold.
     """
 
+    def first_free(around_number: Column, taken: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(taken)).cast("array<string>")
+        numbered = F.transform(numbers, lambda number: F.concat(around_number[0], number, around_number[1]))
+        return F.array_except(numbered, taken)[0]
+
     def claim(taken: Column, name: Column) -> Column:
-        stem, extension = _stem(name), _extension(name)
-        numbered = F.transform(
-            F.sequence(F.lit(1), F.size(taken)),
-            lambda n: F.concat(stem, F.lit("_"), n.cast("string"), extension),
-        )
-        free = F.when(F.array_contains(taken, name), F.array_except(numbered, taken)[0])
-        return F.array_append(taken, F.coalesce(free, name))
+        around_number = F.array(F.concat(_stem(name), F.lit("_")), _extension(name))
+        numbered = let(around_number, lambda parts: first_free(parts, taken))
+        return F.array_append(taken, F.when(F.array_contains(taken, name), numbered).otherwise(name))
 
     reserved = F.array(F.lit(MANIFEST_NAME))
     all_free = F.size(F.array_except(names, reserved)) == F.size(names)

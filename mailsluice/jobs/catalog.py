@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsluice.operators.frames import latest_per_key
 from mailsluice.operators.manifests import CATALOG_SCHEMA, catalog, with_problem
 from mailsluice.sinks.table import Table
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.frames import latest_per_key
 
 
 def _current_versions(versions: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsluice.jobs.delivery import Delivery
 from mailsluice.jobs.resolution import Resolution
-from mailsluice.operators.decisions import decide, plan_delivery
-from mailsluice.operators.frames import broadcast_if_small
+from mailsluice.operators.decisions import located_matches, plan_delivery
+from mailsluice.operators.messages import MESSAGE_KEY
 from mailsluice.operators.probes import new_work
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sinks.table import Table
+from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.support.scratch import Scratch
 
 _STAGE = """CASE
     WHEN answer != 'work' THEN 'probe' WHEN status != 'delivered' THEN 'delivery' ELSE 'resolving'
@@ -42,12 +43,13 @@ class DailyFlow:
         """Run the flow and return the file lists that it wrote. Mail is searched only once."""
         delivery = self._delivery
         with Scratch(self._spark) as scratch:
-            decided = scratch.save(decide(messages, runs, delivery.store, delivery.ledger.marks()))
+            decided = scratch.save(delivery.decide(scratch.save(located_matches(messages, runs)), runs))
             answers = broadcast_if_small(
                 new_work(decided, runs).select("run_key", "answer").join(runs, "run_key")
             )
             working = answers.where("answer = 'work'")
-            plan = plan_delivery(decided.join(working, "run_key", "left_semi"), delivery.bodies)
+            work = decided.join(working, "run_key", "left_semi")
+            plan = plan_delivery(work, possibly_among(delivery.bodies, work, MESSAGE_KEY))
             summaries = delivery.execute(scratch.save(plan), working)
 
             picks = working.selectExpr("run_key", "coalesce(pick_mode, 'all') AS pick_mode")

@@ -15,18 +15,21 @@ from mailsluice.operators.contents import with_contents
 from mailsluice.operators.decisions import (
     DELIVERED,
     DOWNLOADED,
-    decide,
+    located_matches,
     manifest_document,
     plan_delivery,
     summarise_runs,
+    with_decision,
 )
-from mailsluice.operators.frames import broadcast_if_small
 from mailsluice.operators.messages import MESSAGE_KEY
+from mailsluice.operators.search import without_marked
 from mailsluice.operators.settings import warn_of_ignored_lookback
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table, concurrently
+from mailsluice.sinks.table import Table
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.support.scratch import Scratch
+from mailsluice.support.threads import concurrently
 
 _OUTCOMES = """
     run_key bigint, message_id string, outcome string, reason string, dt date, manifest_path string,
@@ -81,7 +84,7 @@ def store_messages(plan: DataFrame, bodies: DataFrame, store: Store) -> None:
     needed = bodies.where(F.col("landed_at").between(*stretch))
     lost = F.raise_error(F.format_string("The body of %s has gone since planning", "file_path"))
     store.files.put(
-        with_contents(files, needed, "content", few_files=True).withColumn(
+        with_contents(files, needed, "content").withColumn(
             "file_bytes", F.coalesce("content", lost)
         )
     )
@@ -90,7 +93,11 @@ def store_messages(plan: DataFrame, bodies: DataFrame, store: Store) -> None:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Delivers runs into a store, taking bytes from decoded ``bodies``."""
+    """Delivers runs into a store, taking bytes from decoded ``bodies``.
+
+    Its steps take saved rows. Manifests, marks and bodies are filtered by those rows' keys as they
+    are scanned, so what is shuffled grows with the runs' work and not with all history.
+    """
 
     bodies: DataFrame
     store: Store
@@ -100,8 +107,14 @@ class Delivery:
     def run(self, messages: DataFrame, runs: DataFrame) -> DataFrame:
         """Execute valid runs side by side and return their summaries."""
         with Scratch(runs.sparkSession) as scratch:
-            decided = decide(messages, runs, self.store, self.ledger.marks())
-            return self.execute(scratch.save(plan_delivery(decided, self.bodies)), runs)
+            located = scratch.save(located_matches(messages, runs))
+            bodies = possibly_among(self.bodies, located, MESSAGE_KEY)
+            return self.execute(scratch.save(plan_delivery(self.decide(located, runs), bodies)), runs)
+
+    def decide(self, located: DataFrame, runs: DataFrame) -> DataFrame:
+        """The candidates among the runs' located matches, judged by the store and marks as they are now."""
+        candidates = without_marked(located, runs, self.ledger.marks().near(located))
+        return with_decision(candidates, self.store.near(located)).drop("prior_subject", "prior_names")
 
     def execute(self, plan: DataFrame, runs: DataFrame) -> DataFrame:
         """Carry out a plan and return its runs' summaries.
@@ -109,7 +122,7 @@ class Delivery:
         The plan must be saved: recomputed after the first writes, it would decide differently.
         A run with a failed message keeps what else it stored, but hands over and marks nothing.
         """
-        self._refuse_races(runs)
+        self.store.refuse_races(runs)
         warn_of_ignored_lookback(runs)
         spark, journal = runs.sparkSession, self.journal
         _, summaries = concurrently(
@@ -136,10 +149,3 @@ class Delivery:
         if not runs.where("mark_processed").isEmpty():
             self.ledger.mark(outcomes.where("mark_processed AND status != 'failed'"))
         return recorded
-
-    def _refuse_races(self, runs: DataFrame) -> None:
-        """Two runs under one root could both find no manifest, and both deliver the message."""
-        if "run_key" not in self.store.scope:
-            crowded = runs.groupBy("root_path", *self.store.scope).count().where("count > 1").first()
-            if crowded:
-                raise ValueError(f"Runs under {crowded.root_path} must go one after another.")

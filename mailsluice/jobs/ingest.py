@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import MESSAGE_KEY, latest_fetches, parse_fetches
-from mailsluice.sinks.scratch import cached
-from mailsluice.sinks.table import Table, concurrently
+from mailsluice.sinks.table import Table
 from mailsluice.sources.landing import UNREADABLE_LINE
 from mailsluice.sources.mail import narrow
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.scratch import cached
+from mailsluice.support.threads import concurrently
 
 _MESSAGES = """
     mailbox_id bigint, message_id string, fetch_id bigint, fetched_at timestamp,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks
-from mailsluice.sinks.table import Table, concurrently
+from mailsluice.sinks.table import Table
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.threads import concurrently
 
 
 class Ledger:

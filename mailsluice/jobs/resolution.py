@@ -5,12 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsluice.operators import resolver
-from mailsluice.operators.frames import broadcast_if_small
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table, concurrently
-
-FILE_COLUMNS = ["run_key", "seq", "entry_id", "manifest_path", "message_id", "file_no", "full_path"]
+from mailsluice.sinks.table import Table
+from mailsluice.support.scratch import Scratch
+from mailsluice.support.threads import concurrently
 
 
 class Resolved(NamedTuple):
@@ -30,19 +28,18 @@ class Resolution:
 
     def resolve(self, entries: DataFrame, scratch: Scratch) -> Resolved:
         """Resolve each list in its own pick mode. The files can be read while ``scratch`` lasts."""
-        checked = scratch.save(resolver.check_entries(entries, self._store))
-        lists = broadcast_if_small(resolver.judge_lists(checked))
+        checked = scratch.save(resolver.check_entries(entries, self._store).select(resolver.CHECKED_COLUMNS))
+        lists = scratch.save(resolver.judge_lists(checked))
 
         def pick_files() -> DataFrame:
-            newest = resolver.newest_files(lists).select(FILE_COLUMNS)
+            newest = resolver.newest_files(lists)
             if lists.where("status = 'ok' AND pick_mode = 'all'").isEmpty():
                 return newest
-            return resolver.all_files(checked, lists, scratch).select(FILE_COLUMNS).union(newest)
-
-        def record_failures() -> DataFrame:
-            return self.failures.commit(resolver.failed_lists(lists))
+            return resolver.all_files(checked, lists, scratch).unionByName(newest)
 
-        return Resolved(*concurrently(self._spark, pick_files, record_failures))
+        return Resolved(
+            *concurrently(self._spark, pick_files, lambda: self.failures.commit(resolver.failed_lists(lists)))
+        )
 
 
 class FileInbox:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.jobs.delivery import Delivery
-from mailsluice.operators.decisions import with_decision, with_outcome, with_sized_files
-from mailsluice.operators.frames import broadcast_if_small
-from mailsluice.operators.layout import with_folder
-from mailsluice.operators.search import find_matches, without_marked
-from mailsluice.sinks.scratch import Scratch
+from mailsluice.operators.decisions import located_matches, with_outcome, with_sized_files
+from mailsluice.operators.messages import MESSAGE_KEY
+from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.support.scratch import Scratch
 
 
 def _first_per_root(runs: DataFrame) -> DataFrame:
@@ -20,18 +19,17 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
     """Execute runs so that each sees what the earlier ones under its root have written.
 
     Each turn takes the oldest waiting run of every root, so roots advance in parallel while no
-    two runs ever write under one. Mail and bodies are searched and measured once for all turns.
+    two runs ever write under one. Mail is searched, and bodies are measured, once for all turns.
     Runs that already have a summary are left out, so a stopped job continues where it stopped.
     """
     finished = delivery.journal.summaries.read()
     waiting = broadcast_if_small(runs.join(finished, "run_key", "left_anti"))
     with Scratch(runs.sparkSession) as scratch:
-        matches = with_folder(find_matches(messages, waiting))
-        sized = scratch.save(with_sized_files(matches, delivery.bodies, ["run_key", "message_id"]))
+        located = scratch.save(located_matches(messages, waiting))
+        bodies = possibly_among(delivery.bodies, located, MESSAGE_KEY)
+        sized = scratch.save(with_sized_files(located, bodies, ["run_key", "message_id"]))
         while not waiting.isEmpty():
             turn = _first_per_root(waiting)
-            own = sized.join(turn, "run_key", "left_semi")
-            candidates = without_marked(own, turn, delivery.ledger.marks())
-            plan = with_outcome(with_decision(candidates, delivery.store))
-            delivery.execute(scratch.save(plan), turn)
+            decided = delivery.decide(sized.join(turn, "run_key", "left_semi"), turn)
+            delivery.execute(scratch.save(with_outcome(decided)), turn)
             waiting = broadcast_if_small(waiting.join(turn, "run_key", "left_anti"))

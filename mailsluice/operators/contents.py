@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.base64url import decoded, decoded_length
+from mailsluice.support.frames import possibly_among
 
 BODY_KEY = ["mailbox_id", "message_id", "attachment_id"]
 
@@ -31,22 +32,22 @@ def decode_bodies(landed: DataFrame) -> DataFrame:
     return _decode(landed, "body_data").withColumnRenamed("fetched_at", "landed_at")
 
 
-def with_contents(files: DataFrame, bodies: DataFrame, *wanted: str, few_files: bool = False) -> DataFrame:
+def with_contents(files: DataFrame, bodies: DataFrame, *wanted: str) -> DataFrame:
     """Add ``status`` and the ``wanted`` columns of decoded ``bodies`` to each attachment.
 
     An attachment with an id takes them from its body, and has status ``missing_body`` without
     one; any other takes them from its ``inline_text``. Lengths and hashes are taken before the
-    shuffle, so the bodies' bytes only move if ``content`` is wanted.
-
-    Set ``few_files`` if the files are cheap to read again and need only part of the bodies. The
-    others are then dropped at the scan whenever the files' keys are small enough to broadcast.
+    shuffle, so the bodies' bytes only move if ``content`` is wanted. The files are then read
+    twice, first to drop the bodies that none of them needs at the scan.
     """
     fields = f"struct({', '.join(['status', *wanted])})"
-    fetched = bodies.select(*BODY_KEY, "status", *wanted).distinct()
-    if few_files:
-        fetched = fetched.join(files.select(BODY_KEY), BODY_KEY, "left_semi")
+    fetched = bodies.select(*BODY_KEY, "status", *wanted)
+    if "content" in wanted:
+        fetched = possibly_among(fetched, files, BODY_KEY).dropDuplicates(BODY_KEY)
+    else:
+        fetched = fetched.distinct()
     kept = [name for name in files.columns if name not in (*wanted, "status")]
-    inline = _decode(files.select(kept), "inline_text").withColumn("landed_at", F.expr("timestamp(NULL)"))
+    inline = _decode(files.selectExpr(*kept), "inline_text").withColumn("landed_at", F.expr("timestamp(NULL)"))
     return (
         inline.selectExpr(*kept, f"{fields} AS inline")
         .join(fetched.selectExpr(*BODY_KEY, f"{fields} AS body"), BODY_KEY, "left")

@@ -15,22 +15,28 @@ from mailsluice.functions.manifest_json import file_entry_json, manifest_json
 from mailsluice.functions.text import one_line, unless_empty
 from mailsluice.functions.times import local_iso
 from mailsluice.operators.contents import with_contents
-from mailsluice.operators.frames import per_run
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.layout import list_placed_files, with_folder
 from mailsluice.operators.manifests import with_manifest
-from mailsluice.operators.search import find_candidates
+from mailsluice.operators.search import find_matches, without_marked
 from mailsluice.sinks.stores import Store
+from mailsluice.support.frames import per_run
 
 DOWNLOADED = "outcome = 'download_and_deliver'"
 DELIVERED = "outcome IN ('download_and_deliver', 'deliver_only')"
 
-# What is still needed of a message and its search once the message has been found.
-_CARRIED = (
-    "run_key export_id run_id overwrite_on sink source_name zone_name label_name mark_processed"
-    " skip_marked mailbox_id message_id fetch_id fetched_at arrival_ms label_ids sender subject dt"
-    " manifest_path prior_problem prior_run_id prior_subject prior_names decision"
-).split()
+_RUN_COLUMNS = ["run_key", "run_id", "overwrite_on", "skip_marked"]
+_EXPORT_COLUMNS = ["export_id", "sink", "before_key", "source_name", "zone_name", "label_name", "mark_processed"]
+_MESSAGE_COLUMNS = ["mailbox_id", "message_id", "fetch_id", "arrival_ms", "label_ids", "sender", "subject"]
+_PLACE_COLUMNS = ["dt", "folder_path", "manifest_path"]
+
+
+def located_matches(messages: DataFrame, searches: DataFrame) -> DataFrame:
+    """The matches of exports or runs with their folders, reduced to what a delivery needs."""
+    of_run = _RUN_COLUMNS if "run_key" in searches.columns else []
+    return with_folder(find_matches(messages, searches)).selectExpr(
+        *of_run, *_EXPORT_COLUMNS, *_MESSAGE_COLUMNS, *_PLACE_COLUMNS, "matched", "inline_texts"
+    )
 
 
 def with_prior_manifest(matches: DataFrame, store: Store) -> DataFrame:
@@ -65,20 +71,24 @@ def with_decision(candidates: DataFrame, store: Store) -> DataFrame:
     return with_prior_manifest(candidates, store).selectExpr("*", decision)
 
 
-def with_sized_files(matches: DataFrame, bodies: DataFrame, keys: list[str]) -> DataFrame:
-    """Matches, one per ``keys``, with their placed and measured ``files``.
+def decide(messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
+    """One row per run and candidate, with its folder and decision. No body is read."""
+    return with_decision(without_marked(located_matches(messages, runs), runs, marks), store)
+
+
+def with_sized_files(located: DataFrame, bodies: DataFrame, keys: list[str]) -> DataFrame:
+    """Located matches, one per ``keys``, with their placed and measured ``files``.
 
     ``obstacle`` says why the message cannot be stored, if so: ``key_too_long`` or the status of
     the first file without bytes. Only the bodies' keys and lengths are shuffled, and each list
     holds the attachments of one message.
     """
-    files = with_contents(list_placed_files(matches, keep_empty=True), bodies, "n_bytes", "landed_at")
-    file = """struct(
-        file_no, filename, file_path, listed_path, n_bytes, attachment_id, landed_at, inline_text
-    )"""
+    files = with_contents(list_placed_files(located, keep_empty=True), bodies, "n_bytes", "landed_at")
+    used_up = ("matched", "inline_texts", "folder_path", "before_key")
+    file = "struct(file_no, filename, file_path, listed_path, n_bytes, attachment_id, landed_at, inline_text)"
     obstacle = "CASE WHEN too_long THEN 'key_too_long' WHEN status != 'ok' THEN status END"
     aggregates = [
-        *(f"first({c}) AS {c}" for c in _CARRIED if c in matches.columns and c not in keys),
+        *(f"first({name}) AS {name}" for name in located.columns if name not in (*keys, *used_up)),
         f"sort_array(collect_list(if(file_no IS NULL, NULL, {file}))) AS files",
         f"min_by({obstacle}, if({obstacle} IS NULL, NULL, file_no)) AS obstacle",
         "count(file_no) AS n_files",
@@ -101,17 +111,9 @@ def with_outcome(decided_and_sized: DataFrame) -> DataFrame:
     )
 
 
-def decide(
-    messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None
-) -> DataFrame:
-    """One row per run and candidate, with its folder and decision. No body is read."""
-    return with_decision(with_folder(find_candidates(messages, runs, marks)), store)
-
-
 def plan_delivery(decided: DataFrame, bodies: DataFrame) -> DataFrame:
     """The decided candidates with their outcomes; only downloads look up their bodies."""
-    downloads = F.expr("if(decision = 'download_and_deliver', matched, array())")
-    narrowed = decided.withColumn("matched", downloads)
+    narrowed = decided.withColumn("matched", F.expr("if(decision = 'download_and_deliver', matched, array())"))
     return with_outcome(with_sized_files(narrowed, bodies, ["run_key", "message_id"]))
 
 
@@ -126,9 +128,7 @@ def manifest_document() -> Column:
         "from": F.col("sender"),
         "run_id": F.col("run_id"),
     }
-    entries = F.transform(
-        "files", lambda f: file_entry_json(f["filename"], f["n_bytes"], f["listed_path"])
-    )
+    entries = F.transform("files", lambda file: file_entry_json(file["filename"], file["n_bytes"], file["listed_path"]))
     return manifest_json(texts, entries)
 
 

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsluice.support.frames import possibly_among
+
 LABEL_KEY = ["mailbox_id", "label_name"]
 MARK_KEY = ["mailbox_id", "message_id", "label_name"]
 
@@ -15,26 +17,27 @@ class Marks(NamedTuple):
     labels: DataFrame
     ledger: DataFrame
 
+    def near(self, rows: DataFrame) -> "Marks":
+        """The same marks for looking up these rows, with most others dropped at the scan."""
+        return Marks(self.labels, possibly_among(self.ledger, rows, MARK_KEY))
+
 
 def label_ids(labels: DataFrame) -> DataFrame:
     """The id of each exact label name in each mailbox; of namesakes, the first listed."""
     return labels.groupBy(LABEL_KEY).agg(F.min_by("label_id", "label_key").alias("label_id"))
 
 
+def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``label_id`` of each row's export, and ``by_label``: the message was fetched with it."""
+    joined = rows.join(label_ids(labels), LABEL_KEY, "left")
+    return joined.selectExpr("*", "array_contains(label_ids, label_id) IS TRUE AS by_label")
+
+
 def with_marks(rows: DataFrame, marks: Marks) -> DataFrame:
     """Add ``label_id``, ``by_label``, ``by_ledger`` and ``marked`` to rows of message and export.
 
     A message's labels are as old as its last fetch, so the ledger is asked as well.
     """
-    in_ledger = marks.ledger.select(MARK_KEY).distinct().withColumn("by_ledger", F.lit(True))
-    return (
-        rows.join(label_ids(marks.labels), LABEL_KEY, "left")
-        .join(in_ledger, MARK_KEY, "left")
-        .withColumns(
-            {
-                "by_label": F.expr("array_contains(label_ids, label_id) IS TRUE"),
-                "by_ledger": F.expr("by_ledger IS TRUE"),
-            }
-        )
-        .withColumn("marked", F.expr("by_label OR by_ledger"))
-    )
+    in_ledger = marks.ledger.selectExpr(*MARK_KEY, "true AS in_ledger").distinct()
+    joined = with_label(rows, marks.labels).join(in_ledger, MARK_KEY, "left")
+    return joined.selectExpr("* EXCEPT (in_ledger)", "in_ledger IS TRUE AS by_ledger", "by_label OR by_ledger AS marked")

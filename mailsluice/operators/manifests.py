@@ -9,7 +9,7 @@ from mailsluice.functions.columns import descending, once
 from mailsluice.functions.manifest_json import file_entries, manifest_fields, manifest_problem
 from mailsluice.functions.paths import anchored, layout_columns
 from mailsluice.functions.times import iso_instant_us
-from mailsluice.operators.frames import latest_per_key
+from mailsluice.support.frames import latest_per_key
 
 CATALOG_SCHEMA = """
     manifest_path string, root_path string, dt date, folder_id string, source_name string,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsluice.functions import mime
 from mailsluice.functions.columns import once
 from mailsluice.functions.names import safe_names, tokens
-from mailsluice.operators.frames import latest_per_key
+from mailsluice.support.frames import latest_per_key
 
 MESSAGE_KEY = ["mailbox_id", "message_id"]
 
@@ -87,16 +87,9 @@ def current_messages(fetches: DataFrame, keep: mime.KeptParts = "named") -> Data
 
 def list_parts(fetches: DataFrame) -> DataFrame:
     """One row per part of each message, at any depth, numbered in walk order."""
-
-    def with_descendants(part: Column) -> Column:
-        below = F.filter("parts.part_path", lambda path: mime.is_below(path, part["part_path"]))
-        count = F.when(part["has_children"], F.size(below)).otherwise(0)
-        return part.withField("n_descendants", count.cast("long"))
-
-    numbered = F.posexplode(F.transform("parts", with_descendants)).alias("position", "part")
     return (
         current_messages(fetches, keep="all")
-        .select(*MESSAGE_KEY, numbered)
+        .selectExpr(*MESSAGE_KEY, "posexplode(parts) AS (position, part)")
         .selectExpr(
             *MESSAGE_KEY,
             "position + 1 AS part_no",
@@ -139,16 +132,18 @@ def list_safe_names(messages: DataFrame) -> DataFrame:
 def index_name_tokens(messages: DataFrame) -> DataFrame:
     """Per mailbox and file name token: how many parts and messages have it, and the last arrival.
 
-    Tokens are counted inside each message first, so no distinct count is left for the shuffle.
+    Each message yields its parts' tokens and then its own distinct ones, so both counts are plain
+    sums and no distinct count is left for the shuffle.
     """
     per_part = F.transform("part_names", lambda name: F.array_distinct(tokens(name)))
     return (
         messages.select("mailbox_id", "arrival_ms", once(F.flatten(per_part)).alias("tokens"))
-        .selectExpr("*", "explode(array_distinct(tokens)) AS token")
+        .selectExpr("*", "size(tokens) AS n_uses")
+        .selectExpr("*", "posexplode(tokens || array_distinct(tokens)) AS (position, token)")
         .groupBy("mailbox_id", "token")
         .agg(
-            F.expr("sum(size(tokens) - size(array_remove(tokens, token))) AS n_parts"),
-            F.count("*").alias("n_messages"),
+            F.expr("count_if(position < n_uses) AS n_parts"),
+            F.expr("count_if(position >= n_uses) AS n_messages"),
             F.max("arrival_ms").alias("last_arrival_ms"),
         )
     )

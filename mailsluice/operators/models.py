@@ -12,7 +12,7 @@ from mailsluice.functions.names import shape
 from mailsluice.functions.patterns import literal_pattern
 from mailsluice.functions.times import DAY_MS, MINUTE_MS, floor_div
 from mailsluice.operators.layout import with_folder
-from mailsluice.sinks.scratch import Scratch
+from mailsluice.support.scratch import Scratch
 
 _DAY_MINUTES = DAY_MS // MINUTE_MS
 _EXAMPLE_KEY = ["export_id", "message_id", "att_no"]

@@ -7,13 +7,13 @@ from mailsluice.functions.columns import total
 from mailsluice.functions.times import DAY_S, floor_div, local_day
 from mailsluice.operators.contents import with_contents
 from mailsluice.operators.decisions import with_prior_manifest
-from mailsluice.operators.frames import broadcast_if_small
 from mailsluice.operators.labels import Marks, with_marks
 from mailsluice.operators.layout import with_folder
 from mailsluice.operators.manifests import dated_reports
 from mailsluice.operators.messages import MESSAGE_KEY
 from mailsluice.operators.search import in_window, list_matched
 from mailsluice.sinks.stores import Store
+from mailsluice.support.frames import broadcast_if_small
 
 # Latencies are ranked within bands of this many seconds, which bounds the rows of any one window.
 _LATENCY_BAND_S = 16_384

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.operators.frames import per_run
+from mailsluice.operators.decisions import with_prior_manifest
 from mailsluice.operators.labels import Marks
+from mailsluice.operators.layout import with_folder
 from mailsluice.operators.search import find_candidates, in_window
+from mailsluice.sinks.stores import Store
+from mailsluice.support.frames import per_run
 
 # A manifest of this very run still counts as work, or a retry would never hand its message over.
 UNPROCESSED = "prior_run_id IS NULL OR prior_run_id = run_id"
@@ -33,6 +36,12 @@ def new_work(decided: DataFrame, runs: DataFrame) -> DataFrame:
     return oldest.selectExpr("run_key", answer, "oldest.message_id")
 
 
+def probe_store(messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
+    """``new_work`` straight from the mail. The candidates are used twice, but share one parse and shuffle."""
+    candidates = with_folder(find_candidates(messages, runs, marks))
+    return new_work(with_prior_manifest(candidates, store.near(candidates)), runs)
+
+
 def window_mismatch(messages: DataFrame, mail_probes: DataFrame, marks: Marks) -> DataFrame:
     """Per run: how much of the mail that wakes its probe lies outside its own, shorter window."""
     seen = (

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions import paths
-from mailsluice.operators.frames import number_rows
 from mailsluice.operators.manifests import describe_manifests
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sinks.stores import Store
+from mailsluice.support.frames import number_rows
+from mailsluice.support.scratch import Scratch
 
 PICK_MODES = ("all", "latest")
 
+# What is needed of a checked entry to judge and expand its list.
+CHECKED_COLUMNS = "run_key pick_mode entry_id manifest_path status instant_us message_id full_paths".split()
+
 # A path that is listed over and over is spread over this many keys, and read once for each.
 _SALTS = 1024
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from mailsluice.functions.columns import once, total
 from mailsluice.functions.names import tokens
 from mailsluice.functions.times import floor_to_day_ms
-from mailsluice.operators.frames import per_run
 from mailsluice.operators.labels import Marks, with_marks
+from mailsluice.support.frames import per_run
 
 
 def in_window(epoch_ms: str = "arrival_ms") -> Column:

@@ -14,7 +14,7 @@ from mailsluice.functions.paths import S3_SCHEME, UNSAFE_KEY_CHAR_CLASS
 from mailsluice.functions.patterns import jvm_pattern
 from mailsluice.functions.text import trimmed, unless_empty
 from mailsluice.functions.times import day_start_s, is_zone, local_day, strict_date
-from mailsluice.operators.frames import broadcast_if_small
+from mailsluice.support.frames import broadcast_if_small
 
 log = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsluice.operators import audits
 from mailsluice.operators.layout import with_folder
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sources.tables import Tables
+from mailsluice.support.scratch import Scratch
 
 
 def store_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,11 @@ from mailsluice.jobs.delivery import Delivery, Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.serial import deliver_in_turns
 from mailsluice.operators.decisions import decide, plan_delivery, with_prior_manifest
-from mailsluice.operators.frames import broadcast_if_small
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks, label_ids
-from mailsluice.sinks.scratch import Scratch, new_work_folder
 from mailsluice.sinks.stores import file_store
 from mailsluice.sources.tables import DAILY, REPLAYS, TO_FOLDER, TO_STORE, Tables
+from mailsluice.support.frames import broadcast_if_small
+from mailsluice.support.scratch import Scratch, new_work_folder
 
 _AS_STORED = ("bigint(octet_length(file_bytes)) AS n_bytes", "sha2(file_bytes, 256) AS sha256")
 

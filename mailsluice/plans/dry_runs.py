@@ -25,9 +25,10 @@ def storage_layout(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_documents(spark: SparkSession, folder: str, run_id: str = "rebuild") -> DataFrame:
     """The manifest of every match that can be stored, exactly as it would be written."""
     tables = Tables(spark, folder)
-    key = ["export_id", "message_id"]
+    exports, key = tables.exports(), ["export_id", "message_id"]
+    located = decisions.located_matches(tables.messages(exports), exports)
     return (
-        decisions.with_sized_files(with_folder(tables.matches()), tables.bodies(), key)
+        decisions.with_sized_files(located, tables.bodies(), key)
         .where("obstacle IS NULL")
         .withColumn("run_id", F.lit(run_id))
         .select(*key, "manifest_path", decisions.manifest_document().alias("manifest_json"))
@@ -76,7 +77,7 @@ def probe_new_work(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting object-store run has a message that no other run has processed."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE)
-    return probes.new_work(decisions.decide(tables.messages(runs), runs, tables.store()), runs)
+    return probes.probe_store(tables.messages(runs), runs, tables.store())
 
 
 def probe_window_mismatch(spark: SparkSession, folder: str) -> DataFrame:

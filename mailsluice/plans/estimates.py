@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsluice.operators import estimates, models
-from mailsluice.sinks.scratch import Scratch, new_work_folder
 from mailsluice.sinks.table import Table
 from mailsluice.sources.tables import WITH_PATTERN, Tables
+from mailsluice.support.scratch import Scratch, new_work_folder
 
 # Unless told otherwise, models learn from the mail before this instant and are tried on the rest.
 TRAINING_END = datetime(2026, 3, 22, tzinfo=UTC)

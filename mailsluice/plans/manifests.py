@@ -8,9 +8,9 @@ from mailsluice.jobs.resolution import FileInbox, Resolution
 from mailsluice.operators import resolver
 from mailsluice.operators.decisions import DOWNLOADED, decide, manifest_document, plan_delivery
 from mailsluice.operators.manifests import dated_reports, list_manifest_files, newest_reports
-from mailsluice.sinks.scratch import Scratch, new_work_folder
 from mailsluice.sinks.stores import table_store
 from mailsluice.sources.tables import REPLAYS, TO_STORE, Tables
+from mailsluice.support.scratch import Scratch, new_work_folder
 
 
 def manifest_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from mailsluice.functions.times import local_day, local_iso
 from mailsluice.operators import settings
-from mailsluice.operators.frames import number_rows
 from mailsluice.operators.labels import with_marks
-from mailsluice.operators.search import (
-    count_in_windows,
-    find_candidates,
-    find_matches,
-    list_matched,
-)
+from mailsluice.operators.search import count_in_windows, find_candidates, find_matches, list_matched
 from mailsluice.operators.search_string import filter_by_search_string
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sources.tables import Tables
+from mailsluice.support.frames import number_rows
+from mailsluice.support.scratch import Scratch
 
 INVOICE_CONDITION = """
     contains(lower(subject), 'invoice')

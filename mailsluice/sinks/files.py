@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from mailsluice.sinks.scratch import Scratch
+from mailsluice.support.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 

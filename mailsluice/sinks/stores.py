@@ -8,6 +8,7 @@ With ``isolate_by``, a column such as ``run_key``, each value of that column see
 writes. Runs that share a prefix can then be executed side by side in one job.
 """
 
+import copy
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from mailsluice.functions.paths import is_addressable, to_stand_in
 from mailsluice.sinks.files import FileSystems, read_files, write_files
 from mailsluice.sinks.table import Table
+from mailsluice.support.frames import possibly_among
 
 
 class Objects(Protocol):
@@ -29,6 +31,9 @@ class Objects(Protocol):
     def get(self, rows: DataFrame) -> DataFrame:
         """Add the ``<kind>_bytes`` at each row's ``<kind>_path``; null if nothing is there."""
 
+    def near(self, rows: DataFrame) -> "Objects":
+        """The same objects, prepared for looking up no other paths than those of these rows."""
+
 
 @dataclass(frozen=True)
 class Store:
@@ -38,6 +43,17 @@ class Store:
     manifests: Objects
     scope: tuple[str, ...] = ()
 
+    def near(self, rows: DataFrame) -> "Store":
+        """The same store for looking up these rows' manifests, with most others dropped at the scan."""
+        return Store(self.files, self.manifests.near(rows), self.scope)
+
+    def refuse_races(self, writers: DataFrame) -> None:
+        """Two runs or exports under one root could both find no manifest, and both deliver the message."""
+        if "run_key" in self.scope:
+            return
+        if crowded := writers.groupBy("root_path", *self.scope).count().where("count > 1").first():
+            raise ValueError(f"Writers under {crowded.root_path} must go one after another.")
+
 
 class TableObjects:
     """Objects as rows of a table, on top of inherited rows that are never changed."""
@@ -51,7 +67,7 @@ class TableObjects:
         inherited: DataFrame | None,
     ):
         self._path, self._bytes = f"{kind}_path", f"{kind}_bytes"
-        self._keys, self._inherited = [*scope, self._path], inherited
+        self._keys, self._inherited, self._wanted = [*scope, self._path], inherited, None
         schema = "".join(f"{column} bigint, " for column in scope)
         schema += f"{self._path} string, written_at timestamp, {self._bytes} binary"
         self.table = Table(spark, f"{folder}/{kind}s", schema, self._keys)
@@ -60,16 +76,24 @@ class TableObjects:
         self.table.commit(objects.withColumn("written_at", F.current_timestamp()))
 
     def get(self, rows: DataFrame) -> DataFrame:
-        found = rows.join(self.table.read().drop("written_at"), self._keys, "left")
+        found = rows.join(self.table.read(self._narrow).drop("written_at"), self._keys, "left")
         if self._inherited is None:
             return found
-        older = self._inherited.select(self._path, F.col(self._bytes).alias("inherited_bytes"))
+        older = self._narrow(self._inherited).select(self._path, F.col(self._bytes).alias("inherited_bytes"))
         return (
             found.join(older, self._path, "left")
             .withColumn(self._bytes, F.coalesce(self._bytes, "inherited_bytes"))
             .drop("inherited_bytes")
         )
 
+    def near(self, rows: DataFrame) -> "TableObjects":
+        narrowed = copy.copy(self)
+        narrowed._wanted = rows
+        return narrowed
+
+    def _narrow(self, objects: DataFrame) -> DataFrame:
+        return objects if self._wanted is None else possibly_among(objects, self._wanted, [self._path])
+
 
 class FileObjects:
     """Objects as real files, at their own paths or below a folder that stands in for all roots."""
@@ -86,6 +110,9 @@ class FileObjects:
     def get(self, rows: DataFrame) -> DataFrame:
         return read_files(rows, self._location(), self._bytes, self._systems)
 
+    def near(self, rows: DataFrame) -> "FileObjects":
+        return self
+
     def _location(self) -> Column:
         location = path = F.col(self._path)
         if self._folder is not None:

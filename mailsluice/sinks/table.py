@@ -3,15 +3,13 @@
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailsluice.operators.frames import latest_per_key
-from mailsluice.sinks import hadoop
+from mailsluice.support import hadoop
+from mailsluice.support.frames import latest_per_key
 
 _SNAPSHOT = "snapshot"
 
@@ -22,6 +20,7 @@ class Table:
     A commit counts once Spark has put its ``_SUCCESS`` file there, so a stopped write is never
     read, and nothing is ever overwritten. With ``keys``, a commit is an upsert that costs only its
     own rows: ``read`` keeps the last row per key, or applies ``merge`` if one is given.
+    ``compact`` spares readers that work; small tables can ask for it beyond ``max_commits``.
     """
 
     def __init__(
@@ -31,9 +30,10 @@ class Table:
         schema: str,
         keys: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        max_commits: int | None = None,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._keys, self._merge = list(keys), merge
+        self._keys, self._merge, self._max_commits = list(keys), merge, max_commits
         self.columns = StructType.fromDDL(schema).fieldNames()
 
     def commit(self, rows: DataFrame, name: str | None = None) -> DataFrame:
@@ -41,6 +41,8 @@ class Table:
 
         A name that is already committed is not written again, which makes retries harmless.
         """
+        if self._max_commits and len(self._live()) >= self._max_commits:
+            self.compact()
         if name is None:
             return self._write(rows, uuid.uuid4().hex)
         if name == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", name):
@@ -95,13 +97,3 @@ class Table:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*(f"{self._path}/{f}" for f in folders))
-
-
-def concurrently(spark: SparkSession, *writes: Callable[[], object]) -> tuple:
-    """Run independent writes side by side, so that small ones do not leave the cluster idle.
-
-    Their results are returned in order, once all of them have ended.
-    """
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    return tuple(write.result() for write in running)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.mime import KeptParts
-from mailsluice.operators.frames import broadcast_if_small
 from mailsluice.operators.messages import MESSAGE_KEY, current_messages, with_arrival
+from mailsluice.support.frames import broadcast_if_small
 
 # Arrivals have at most 13 digits.
 _LAST_MS = 10**13 - 1

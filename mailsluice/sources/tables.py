@@ -7,10 +7,10 @@ from mailsluice.operators.contents import decode_bodies
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.search import find_hits, find_matches
 from mailsluice.operators.settings import valid_exports, valid_runs
-from mailsluice.sinks.scratch import new_work_folder
 from mailsluice.sinks.stores import Store, table_store
 from mailsluice.sources.mail import LandedMail
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.scratch import new_work_folder
 
 # Conditions by which exports and runs are commonly chosen.
 TO_STORE = "sink = 's3'"

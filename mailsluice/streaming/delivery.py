@@ -4,21 +4,22 @@ A batch's name is its run id, so a repeated batch recognises its own manifests,
 the hand-over log are committed under that name, and so only once.
 """
 
+import abc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.jobs.delivery import store_messages
-from mailsluice.operators.decisions import DELIVERED, with_decision, with_outcome, with_sized_files
-from mailsluice.operators.frames import latest_per_key
-from mailsluice.operators.labels import Marks, with_marks
-from mailsluice.operators.layout import with_folder
-from mailsluice.operators.messages import usable_fetches
-from mailsluice.operators.search import find_matches
-from mailsluice.sinks.scratch import Scratch
+from mailsluice.operators.decisions import DELIVERED, located_matches, with_decision, with_outcome, with_sized_files
+from mailsluice.operators.labels import MARK_KEY, Marks, with_label
+from mailsluice.operators.messages import MESSAGE_KEY, usable_fetches
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table, concurrently
+from mailsluice.sinks.table import Table
 from mailsluice.streaming.runner import for_each_batch
+from mailsluice.support.frames import latest_per_key, possibly_among
+from mailsluice.support.scratch import Scratch
+from mailsluice.support.threads import concurrently
 
 _LOG = """
     export_id bigint, manifest_path string, mailbox_id bigint, message_id string, dt date,
@@ -27,77 +28,77 @@ _LOG = """
 _QUARANTINE = "export_id bigint, fetch_id bigint, manifest_path string, reason string"
 
 
-class StoreDeliveryStream:
-    """Delivers object-store exports; the store's manifests keep messages from being repeated.
+class DeliveryStream(abc.ABC):
+    """What continuous deliveries share; they differ in how they know a message to be delivered.
 
     ``log`` lists what has been handed over. A fetch that cannot be delivered goes to ``quarantine``
-    and stops nothing, so a later fetch of the same message may still succeed.
+    and stops nothing, so another fetch of the same message may still succeed.
     """
 
-    # Of the fetches in a batch that agree in these columns, one is delivered.
-    _delivery_key = ("export_id", "manifest_path")
+    # Of all fetches that agree in these columns, one is delivered.
+    delivery_key: tuple[str, str]
 
-    def __init__(
-        self, spark: SparkSession, folder: str, exports: DataFrame, bodies: DataFrame, store: Store
-    ):
+    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame, bodies: DataFrame, store: Store):
         self._folder, self._exports, self._bodies, self._store = folder, exports, bodies, store
         self.log = Table(spark, f"{folder}/handed_over", _LOG)
         self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, ["export_id", "fetch_id"])
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume delivering a stream of fetches."""
+        self._store.refuse_races(self._exports)
         return for_each_batch(fetches, self.deliver_batch, self._folder, every)
 
     def deliver_batch(self, fetches: DataFrame, run_id: str) -> DataFrame:
         """Store files, then manifests, then log entries; return the batch's log entries."""
         spark = fetches.sparkSession
-        distinct = usable_fetches(fetches).dropDuplicates(["fetch_id"])
-        matches = with_folder(find_matches(distinct, self._exports))
-        decided = self._decide(matches.withColumn("run_id", F.lit(run_id)))
+        located = located_matches(usable_fetches(fetches), self._exports).dropDuplicates(["export_id", "fetch_id"])
+        bodies = possibly_among(self._bodies, fetches, MESSAGE_KEY)
+        sized = with_sized_files(self._eligible(located), bodies, ["export_id", "fetch_id"])
         with Scratch(spark) as scratch:
-            sized = with_sized_files(decided, self._bodies, ["export_id", "fetch_id"])
-            plan = scratch.save(with_outcome(sized))
-            deliverable = plan.where(f"{DELIVERED} AND obstacle IS NULL")
-            chosen, _ = concurrently(
+            chosen = scratch.save(latest_per_key(sized, [*self.delivery_key, "obstacle"], ["fetch_id"]))
+            plan = scratch.save(with_outcome(self._decide(chosen.withColumn("run_id", F.lit(run_id)))))
+            concurrently(
                 spark,
-                lambda: scratch.save(
-                    latest_per_key(deliverable, self._delivery_key, ["fetched_at", "fetch_id"])
-                ),
+                lambda: store_messages(plan, self._bodies, self._store),
                 lambda: self.quarantine.commit(plan.where("outcome = 'failed'"), run_id),
             )
-            store_messages(chosen, self._bodies, self._store)
-            return self.log.commit(chosen, run_id)
+            return self.log.commit(plan.where(f"{DELIVERED} AND obstacle IS NULL"), run_id)
 
     def handed_over(self) -> DataFrame:
         """The log by export and message, with ``n_handed_over``, the number of its entries."""
-        return latest_per_key(
-            self.log.read(), self._delivery_key, ["fetch_id", "run_id"], n_handed_over=F.count("*")
-        )
+        return latest_per_key(self.log.read(), self.delivery_key, ["fetch_id", "run_id"], n_handed_over=F.count("*"))
+
+    def _eligible(self, fetch_matches: DataFrame) -> DataFrame:
+        """Drop the fetches that rule themselves out."""
+        return fetch_matches
 
-    def _decide(self, matches: DataFrame) -> DataFrame:
-        judged = with_decision(matches.withColumn("overwrite_on", F.lit(False)), self._store)
-        return judged.where("decision != 'skip'")
+    @abc.abstractmethod
+    def _decide(self, chosen: DataFrame) -> DataFrame:
+        """Add ``decision`` and ``prior_problem``, or drop the messages that are already delivered."""
 
 
-class FolderDeliveryStream(StoreDeliveryStream):
-    """Delivers folder exports, which remember nothing; marks keep messages from being repeated.
+class StoreDeliveryStream(DeliveryStream):
+    """Delivers object-store exports; the store's manifests keep messages from being repeated."""
+
+    delivery_key = ("export_id", "manifest_path")
+
+    def _decide(self, chosen: DataFrame) -> DataFrame:
+        return with_decision(chosen.withColumn("overwrite_on", F.lit(False)), self._store.near(chosen))
+
+
+class FolderDeliveryStream(DeliveryStream):
+    """Delivers folder exports, which remember nothing; ``marks`` keep messages from being repeated.
 
     Marks are written last, from the log, so a message is never marked without being handed over.
     """
 
-    _delivery_key = ("export_id", "message_id")
+    delivery_key = ("export_id", "message_id")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        exports: DataFrame,
-        bodies: DataFrame,
-        store: Store,
-        earlier_marks: Marks,
+        self, spark: SparkSession, folder: str, exports: DataFrame, bodies: DataFrame, store: Store, earlier: Marks
     ):
         super().__init__(spark, folder, exports, bodies, store)
-        self._earlier_marks = earlier_marks
+        self._earlier = earlier
         schema = "export_id bigint, mailbox_id bigint, message_id string, label_name string"
         self.marks = Table(spark, f"{folder}/marks", schema)
 
@@ -107,10 +108,13 @@ class FolderDeliveryStream(StoreDeliveryStream):
         self.marks.commit(logged, run_id)
         return logged
 
-    def _decide(self, matches: DataFrame) -> DataFrame:
+    def _eligible(self, fetch_matches: DataFrame) -> DataFrame:
+        return with_label(fetch_matches, self._earlier.labels).where("NOT by_label").drop("label_id", "by_label")
+
+    def _decide(self, chosen: DataFrame) -> DataFrame:
+        key = list(self.delivery_key)
         return (
-            with_marks(matches, self._earlier_marks)
-            .where("NOT marked")
-            .join(self.marks.read(), list(self._delivery_key), "left_anti")
-            .withColumns({"decision": F.lit("download_and_deliver"), "prior_problem": F.expr("string(NULL)")})
+            chosen.join(self._earlier.near(chosen).ledger.select(MARK_KEY).distinct(), MARK_KEY, "left_anti")
+            .join(possibly_among(self.marks.read(), chosen, key), key, "left_anti")
+            .selectExpr("*", "'download_and_deliver' AS decision", "string(NULL) AS prior_problem")
         )

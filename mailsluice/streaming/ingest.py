@@ -11,7 +11,8 @@ from mailsluice.jobs.ingest import MessageTable
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import usable_fetches
 from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import for_each_batch
+from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
+from mailsluice.support.frames import possibly_among
 
 
 class MessageStream(MessageTable):
@@ -35,7 +36,7 @@ class ArrivalCounts:
             mailbox_id bigint, hour_start timestamp, n_fetches bigint, n_messages bigint,
             n_late bigint
         """
-        self.counts = Table(spark, f"{folder}/counts", schema, ["mailbox_id", "hour_start"])
+        self.counts = Table(spark, f"{folder}/counts", schema, ["mailbox_id", "hour_start"], max_commits=COMPACT_AT)
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume counting a stream of fetches.
@@ -107,7 +108,7 @@ class BodyPairing:
         new = self._arrivals.commit(batch.distinct().sortWithinPartitions("landed_us"), name)
         first_us, last_us = new.selectExpr("nvl(min(landed_us), 0)", "nvl(max(landed_us), 0)").first()
         stretch = F.col("landed_us").between(first_us - self._tolerance_us, last_us + self._tolerance_us)
-        touched = self._arrivals.read().where(stretch).join(new.select(BODY_KEY), BODY_KEY, "left_semi")
+        touched = possibly_among(self._arrivals.read().where(stretch), new, BODY_KEY)
         attachments = touched.where("NOT is_body").selectExpr(
             *BODY_KEY, "fetch_id", "att_no", "landed_us AS fetched_us"
         )

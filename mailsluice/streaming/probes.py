@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.functions.times import floor_div, floor_to_day_ms
 from mailsluice.operators.decisions import with_prior_manifest
-from mailsluice.operators.frames import per_run
 from mailsluice.operators.layout import with_folder
 from mailsluice.operators.messages import usable_fetches
 from mailsluice.operators.probes import UNPROCESSED
 from mailsluice.operators.search import find_matches, in_window
 from mailsluice.sinks.stores import Store
 from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import for_each_batch
+from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
+from mailsluice.support.frames import per_run
+from mailsluice.support.scratch import cached
 
 
 class WorkQueue:
@@ -32,16 +33,15 @@ class WorkQueue:
         unseen = candidates.select(
             "run_key", "export_id", "run_id", "sink", "manifest_path", "message_id"
         ).dropDuplicates(["run_key", "manifest_path"])
+        return for_each_batch(unseen, self._enqueue, self._folder, every)
+
+    def _enqueue(self, unseen: DataFrame, _: str) -> None:
         work_kind = """CASE
-            WHEN prior_problem IS NOT NULL THEN 'damaged' WHEN prior_run_id IS NULL THEN 'new'
-            ELSE 'redeliver'
+            WHEN prior_problem IS NOT NULL THEN 'damaged' WHEN prior_run_id IS NULL THEN 'new' ELSE 'redeliver'
         END AS work_kind"""
-        work = (
-            with_prior_manifest(unseen, self._store)
-            .where(UNPROCESSED)
-            .selectExpr("run_key", "manifest_path", "message_id", work_kind)
-        )
-        return for_each_batch(work, lambda new, _: self.queue.commit(new), self._folder, every)
+        with cached(unseen):
+            work = with_prior_manifest(unseen, self._store.near(unseen)).where(UNPROCESSED)
+            self.queue.commit(work.selectExpr("*", work_kind))
 
 
 class MailWaits:
@@ -63,7 +63,7 @@ class MailWaits:
         self._poll_us = poll_every // timedelta(microseconds=1)
         self._last_poll = timeout // poll_every
         schema = "run_key bigint, outcome string, poll_no int, found_at timestamp"
-        self.table = Table(spark, f"{folder}/waits", schema, merge=self._earliest)
+        self.table = Table(spark, f"{folder}/waits", schema, merge=self._earliest, max_commits=COMPACT_AT)
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching a stream of fetches."""
@@ -125,7 +125,9 @@ class ReportBursts:
             export_id bigint, first_ms bigint, last_ms bigint, n_events bigint,
             latest_message_id string
         """
-        self.slots = Table(spark, f"{folder}/slots", f"{schema}, slot bigint", ["export_id", "slot"])
+        self.slots = Table(
+            spark, f"{folder}/slots", f"{schema}, slot bigint", ["export_id", "slot"], max_commits=COMPACT_AT
+        )
         self.bursts = Table(spark, f"{folder}/bursts", schema)
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:

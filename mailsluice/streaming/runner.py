@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Tables of running totals are small, so they are compacted whenever they have this many commits.
+COMPACT_AT = 50
+
 # Applied unless the session has its own values: state without a watermark must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

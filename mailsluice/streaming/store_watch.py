@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.functions import paths
 from mailsluice.operators.manifests import describe_manifests, newest_reports
-from mailsluice.sinks.scratch import cached
-from mailsluice.sinks.table import Table, concurrently
-from mailsluice.streaming.runner import for_each_batch
+from mailsluice.sinks.table import Table
+from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
+from mailsluice.support.scratch import cached
+from mailsluice.support.threads import concurrently
 
 
 class LatestManifests:
@@ -22,7 +23,7 @@ class LatestManifests:
             root_path string, manifest_path string, message_id string, instant_us bigint,
             n_files bigint, n_manifests bigint
         """
-        self.pointers = Table(spark, f"{folder}/pointers", schema, merge=self._newest)
+        self.pointers = Table(spark, f"{folder}/pointers", schema, merge=self._newest, max_commits=COMPACT_AT)
         self.quarantine = Table(spark, f"{folder}/quarantine", "manifest_path string, reason string")
 
     def start(self, manifests: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -53,7 +54,7 @@ class UnfinishedFolders:
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)):
         self._folder, self._patience_us = folder, patience // timedelta(microseconds=1)
         schema = "folder_path string, alert string, first_written timestamp, n_files bigint"
-        self.table = Table(spark, f"{folder}/alerts", schema, ["folder_path"])
+        self.table = Table(spark, f"{folder}/alerts", schema, ["folder_path"], max_commits=COMPACT_AT)
 
     def start(self, files: DataFrame, manifests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following streams of written files and manifests."""

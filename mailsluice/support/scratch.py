@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsluice.sinks import hadoop
+from mailsluice.support import hadoop
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

@@ -14,8 +14,8 @@ from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.resolution import FileInbox, Resolution
 from mailsluice.jobs.serial import deliver_in_turns
 from mailsluice.plans.deliveries import store_delivery
-from mailsluice.sinks.scratch import Scratch
 from mailsluice.sources.manifest_tree import inspect_manifest_tree
+from mailsluice.support.scratch import Scratch
 from tests.brute_force import expected
 from tests.builders import NOON, body, frame, manifest, path_of, stored_file
 from tests.compare import assert_same_rows, rows_of

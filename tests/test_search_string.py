@@ -6,7 +6,7 @@ import pytest
 
 from mailsluice.operators.messages import current_messages
 from mailsluice.operators.search_string import filter_by_search_string
-from mailsluice.sinks.scratch import Scratch
+from mailsluice.support.scratch import Scratch
 from tests.builders import NOON, attached, fetch, frame
 
 
