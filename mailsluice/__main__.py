@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import datetime
 
 from mailsluice import plans
 from mailsluice.session import build_session
@@ -34,11 +35,15 @@ def main(arguments: list[str] | None = None) -> None:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("tables", help="folder that holds the input tables")
         command.add_argument("--output", help="new folder for the result")
+        for option in list(inspect.signature(query).parameters.values())[2:]:
+            parse = datetime.fromisoformat if option.annotation is datetime else str
+            command.add_argument(f"--{option.name.replace('_', '-')}", type=parse, default=option.default)
         command.set_defaults(query=query)
-    options = parser.parse_args(arguments)
-    result = options.query(build_session(), options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    options = vars(parser.parse_args(arguments))
+    query, tables, output = (options.pop(name) for name in ("query", "tables", "output"))
+    result = query(build_session(), tables, **options)
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 

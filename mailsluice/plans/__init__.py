@@ -1,4 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
-Those that write do so below a new folder in ``spark.checkpoint.dir`` and never change their input.
+None changes its input. Those that write do so below the folder ``work``, by default a new one in
+``spark.checkpoint.dir``; given the same folder again, they continue from what is there.
 """

@@ -19,37 +19,34 @@ _AS_STORED = ("bigint(octet_length(file_bytes)) AS n_bytes", "sha2(file_bytes, 2
 
 def store_delivery(tables: Tables, work: str, isolate_by: str | None = "run_key") -> Delivery:
     """A delivery to the object store that keeps all it writes below the folder ``work``."""
-    spark = tables.spark
     store = tables.store(f"{work}/store", isolate_by)
-    return Delivery(tables.bodies(), store, Journal(spark, work), Ledger(spark, work))
+    return Delivery(tables.bodies(), store, Journal(tables.spark, work), Ledger(tables.spark, work))
 
 
-def deliver_to_object_store(spark: SparkSession, folder: str) -> DataFrame:
+def deliver_to_object_store(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The daily delivery: execute the waiting scheduled runs and report on each candidate."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE, DAILY)
-    delivery = store_delivery(tables, new_work_folder(spark, "delivery"))
+    delivery = store_delivery(tables, work or new_work_folder(spark, "delivery"))
     delivery.run(tables.messages(runs), runs)
     return delivery.journal.outcomes.read().drop("reason", "dt", "file_paths")
 
 
-def deliver_to_folder(spark: SparkSession, folder: str) -> DataFrame:
+def deliver_to_folder(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Execute the waiting runs of folder exports, and describe each file as it is read back."""
-    tables, work = Tables(spark, folder), new_work_folder(spark, "folders")
+    tables, work = Tables(spark, folder), work or new_work_folder(spark, "folders")
     runs = tables.due_runs(TO_FOLDER)
     store, journal = file_store(f"{work}/store", isolate_by="run_key"), Journal(spark, work)
-    delivery = Delivery(tables.bodies(), store, journal, Ledger(spark, work, tables.marks()))
-    delivery.run(tables.messages(runs), runs)
-    return store.files.get(journal.stored_files()).selectExpr(
-        "run_key", "message_id", "file_no", "file_path", *_AS_STORED, "handed_over"
-    )
+    Delivery(tables.bodies(), store, journal, Ledger(spark, work, tables.marks())).run(tables.messages(runs), runs)
+    read_back = store.files.get(journal.stored_files())
+    return read_back.selectExpr("run_key", "message_id", "file_no", "file_path", *_AS_STORED, "handed_over")
 
 
-def backfill_date_range(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_date_range(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Execute the waiting manual runs, and describe each stored file and whether it replaced one."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE, REPLAYS)
-    delivery = store_delivery(tables, new_work_folder(spark, "backfill"))
+    delivery = store_delivery(tables, work or new_work_folder(spark, "backfill"))
     delivery.run(tables.messages(runs), runs)
     written = delivery.store.files.table.read().selectExpr("run_key", "file_path", *_AS_STORED)
     earlier = tables.read("stored_files").selectExpr("file_path", "true AS replaced")
@@ -62,18 +59,18 @@ def backfill_date_range(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_export(spark: SparkSession, folder: str) -> DataFrame:
+def daily_export(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Probe, deliver and resolve the waiting scheduled runs, and return their ordered file lists."""
-    tables, work = Tables(spark, folder), new_work_folder(spark, "daily")
+    tables, work = Tables(spark, folder), work or new_work_folder(spark, "daily")
     runs = tables.due_runs(TO_STORE, DAILY)
     return DailyFlow(spark, store_delivery(tables, work), work).run(tables.messages(runs), runs)
 
 
-def serial_due_runs(spark: SparkSession, folder: str) -> DataFrame:
+def serial_due_runs(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Work off all waiting object-store runs on one store, and tell whose manifests remain."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE)
-    delivery = store_delivery(tables, new_work_folder(spark, "serial"), isolate_by=None)
+    delivery = store_delivery(tables, work or new_work_folder(spark, "serial"), isolate_by=None)
     deliver_in_turns(delivery, tables.messages(runs), runs)
     outcomes = delivery.journal.outcomes.read().withColumn("sink", F.lit("s3"))
     return with_prior_manifest(outcomes, delivery.store).selectExpr(
@@ -81,11 +78,11 @@ def serial_due_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_processed_marks(spark: SparkSession, folder: str) -> DataFrame:
+def merge_processed_marks(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The ledger after the waiting runs that would not fail have marked their candidates."""
     tables = Tables(spark, folder)
     given, runs = tables.marks(), tables.due_runs("mark_processed")
-    ledger = Ledger(spark, new_work_folder(spark, "ledger"), Marks(given.labels, given.ledger.limit(0)))
+    ledger = Ledger(spark, work or new_work_folder(spark, "ledger"), Marks(given.labels, given.ledger.limit(0)))
     ledger.merge(given.ledger)
     with Scratch(spark) as scratch:
         plan = plan_delivery(decide(tables.messages(runs), runs, tables.store(), given), tables.bodies())

@@ -18,11 +18,11 @@ def _epoch_ms(instant: datetime) -> int:
     return int(instant.timestamp() * 1000)
 
 
-def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_senders(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Write daily summaries, and estimate from them each mailbox's distinct senders and names."""
     summaries = Table(
         spark,
-        new_work_folder(spark, "daily-summaries"),
+        f"{work or new_work_folder(spark, 'summaries')}/daily_summaries",
         "mailbox_id bigint, day date, n_messages bigint, senders binary, filenames binary",
         keys=["mailbox_id", "day"],
     )
@@ -48,7 +48,7 @@ def approx_export_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def renamed_report_classifier(
-    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END
+    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, work: str | None = None
 ) -> DataFrame:
     """Score later attachments by how wanted they look, whatever their names.
 
@@ -57,8 +57,12 @@ def renamed_report_classifier(
     hits, scratch = Tables(spark, folder).hits(WITH_PATTERN), Scratch(spark)
     scored = scratch.save(models.score_later_attachments(hits, _epoch_ms(training_end), scratch))
     key = ["export_id", "message_id", "att_no"]
-    suspects = scored.where("NOT is_matched").orderBy(F.desc("score"), *key)
-    suspects.write.parquet(new_work_folder(spark, "suspected-renames"))
+    suspects = Table(
+        spark,
+        f"{work or new_work_folder(spark, 'classifier')}/suspected_renames",
+        "export_id bigint, message_id string, att_no int, filename string, score double",
+    )
+    suspects.replace(scored.where("NOT is_matched").orderBy(F.desc("score"), *key))
     return scored.select(*key, "is_matched", "score")
 
 

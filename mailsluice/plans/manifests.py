@@ -13,24 +13,24 @@ from mailsluice.sources.tables import REPLAYS, TO_STORE, Tables
 from mailsluice.support.scratch import Scratch, new_work_folder
 
 
-def manifest_validation(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_validation(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Every stored manifest's first problem; the invalid ones are also put in quarantine."""
     tables = Tables(spark, folder)
-    invalid = quarantine_invalid(tables.manifests(), new_work_folder(spark, "validation"))
+    invalid = quarantine_invalid(tables.manifests(), work or new_work_folder(spark, "validation"))
     paths = tables.read("stored_manifests").select("manifest_path")
     return paths.join(invalid.select("manifest_path", "problem"), "manifest_path", "left")
 
 
-def manifest_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_catalog(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Write the typed catalog of all valid manifests and return it."""
-    catalog = Catalog(spark, new_work_folder(spark, "catalog"))
+    catalog = Catalog(spark, work or new_work_folder(spark, "catalog"))
     catalog.add_stored(Tables(spark, folder).manifests())
     return catalog.read().drop("merge_result")
 
 
-def merge_replay_into_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def merge_replay_into_catalog(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The catalog after the manifests of the waiting backfills have been upserted into it."""
-    tables, catalog = Tables(spark, folder), Catalog(spark, new_work_folder(spark, "catalog"))
+    tables, catalog = Tables(spark, folder), Catalog(spark, work or new_work_folder(spark, "catalog"))
     catalog.add_stored(tables.manifests())
     runs = tables.due_runs(TO_STORE, REPLAYS)
     catalog.merge_replays(
@@ -63,22 +63,22 @@ def resolve_input_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _resolve_lists(tables: Tables, pick_mode: str) -> DataFrame:
+def _resolve_lists(tables: Tables, pick_mode: str, work: str | None) -> DataFrame:
     spark = tables.spark
     entries = tables.read("handoff_lists").withColumn("pick_mode", F.lit(pick_mode))
-    resolution = Resolution(spark, tables.store(), new_work_folder(spark, "resolution"))
+    resolution = Resolution(spark, tables.store(), work or new_work_folder(spark, "resolution"))
     return resolution.resolve(entries, Scratch(spark)).files
 
 
-def resolve_all(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_all(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Every hand-over list as one flat list of attachment paths, oldest message first."""
-    files = _resolve_lists(Tables(spark, folder), "all")
+    files = _resolve_lists(Tables(spark, folder), "all", work)
     return files.select("run_key", "seq", "entry_id", "file_no", "full_path")
 
 
-def resolve_latest(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_latest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The attachment paths of the newest message in every hand-over list."""
-    files = _resolve_lists(Tables(spark, folder), "latest")
+    files = _resolve_lists(Tables(spark, folder), "latest", work)
     return files.select("run_key", "file_no", "entry_id", "message_id", "full_path")
 
 
@@ -89,13 +89,13 @@ def resolve_summary(spark: SparkSession, folder: str) -> DataFrame:
     return resolver.summarise_lists(finished, tables.read("handoff_lists"), tables.store())
 
 
-def read_resolved_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_resolved_files(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Load the bytes behind every resolved path into a table for the parsing layer, and describe it."""
-    tables, work = Tables(spark, folder), new_work_folder(spark, "inbox")
+    tables, work = Tables(spark, folder), work or new_work_folder(spark, "inbox")
     store = table_store(spark, f"{work}/store", files=tables.read("stored_files"))
     return (
         FileInbox(spark, work)
-        .load(_resolve_lists(tables, "all"), store)
+        .load(_resolve_lists(tables, "all", work), store)
         .selectExpr(
             "* EXCEPT (file_bytes)",
             "file_bytes IS NOT NULL AS is_present",

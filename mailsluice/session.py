@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": False,
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
