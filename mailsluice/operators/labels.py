@@ -40,4 +40,6 @@ def with_marks(rows: DataFrame, marks: Marks) -> DataFrame:
     """
     in_ledger = marks.ledger.selectExpr(*MARK_KEY, "true AS in_ledger").distinct()
     joined = with_label(rows, marks.labels).join(in_ledger, MARK_KEY, "left")
-    return joined.selectExpr("* EXCEPT (in_ledger)", "in_ledger IS TRUE AS by_ledger", "by_label OR by_ledger AS marked")
+    return joined.selectExpr(
+        "* EXCEPT (in_ledger)", "in_ledger IS TRUE AS by_ledger", "by_label OR by_ledger AS marked"
+    )

@@ -4,6 +4,8 @@ Spark's writers choose their own file names and its readers hide names that star
 underscore, so ``_manifest.json`` and its neighbours go through ``pyarrow.fs`` inside tasks.
 """
 
+import collections
+import itertools
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -112,41 +114,41 @@ def read_files(rows: DataFrame, location: Column, name: str, systems: FileSystem
     return rows.withColumn(name, location).mapInArrow(read_batches, schema)
 
 
-def find_files(
-    spark: SparkSession, root: str, systems: FileSystems, folders_per_task: int = 5000
-) -> DataFrame:
+def find_files(spark: SparkSession, root: str, systems: FileSystems, entries_per_task: int = 2000) -> DataFrame:
     """The ``subpath``, with its leading slash, of every file below a folder, at any depth.
 
-    A task descends into a bounded number of folders and returns the rest, which the next pass
-    spreads over all tasks again. So no task is left alone with a large day or export.
+    A task lists the folders that it is given, and goes deeper only until it has seen a bounded
+    number of entries. The next pass spreads the folders that are left over all tasks again, so no
+    task walks a large day or export alone.
     """
     entry = pa.schema([("subpath", pa.string()), ("is_file", pa.bool_())])
 
-    def walk(batches: Batches) -> Batches:
+    def walk(batches: Batches) -> Iterator[dict]:
         file_system, base = systems.open(root)
-        allowance, found = folders_per_task, []
-        for batch in batches:
-            pending = batch["subpath"].to_pylist()
-            while pending:
-                folder = pending.pop()
-                selector = fs.FileSelector(base + folder, allow_not_found=True)
-                for info in file_system.get_file_info(selector):
-                    subpath = f"{folder}/{info.base_name}"
-                    if info.is_file or not allowance:
-                        found.append({"subpath": subpath, "is_file": info.is_file})
+        n_seen = 0
+        for given in (subpath for batch in batches for subpath in batch["subpath"].to_pylist()):
+            pending = collections.deque([given])
+            while pending and (n_seen < entries_per_task or pending[0] == given):
+                folder = pending.popleft()
+                for info in file_system.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
+                    n_seen += 1
+                    if info.is_file:
+                        yield {"subpath": f"{folder}/{info.base_name}", "is_file": True}
                     else:
-                        allowance -= 1
-                        pending.append(subpath)
-                if len(found) >= folders_per_task or not pending:
-                    yield pa.RecordBatch.from_pylist(found, entry)
-                    found = []
+                        pending.append(f"{folder}/{info.base_name}")
+            yield from ({"subpath": folder, "is_file": False} for folder in pending)
+
+    def walk_batches(batches: Batches) -> Batches:
+        entries = walk(batches)
+        while some := list(itertools.islice(entries, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, entry)
 
     scratch = Scratch(spark)
     folders = spark.sql("SELECT '' AS subpath")
     files = folders.limit(0)
     while not folders.isEmpty():
         shared_out = folders.repartition(spark.sparkContext.defaultParallelism, "subpath")
-        entries = scratch.save(shared_out.mapInArrow(walk, "subpath string, is_file boolean"))
+        entries = scratch.save(shared_out.mapInArrow(walk_batches, "subpath string, is_file boolean"))
         files = files.union(entries.where("is_file").select("subpath"))
         folders = entries.where("NOT is_file").select("subpath")
     return files

@@ -80,4 +80,6 @@ class Tables:
     def _read_for_parsing(self, name: str) -> DataFrame:
         """JSON costs far more to parse than to move, so a table of very few splits is spread out."""
         rows, n_cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+        if 2 * rows.rdd.getNumPartitions() > n_cores:
+            return rows
+        return rows.repartition(n_cores, "_metadata.row_index").select(rows.columns)

@@ -11,7 +11,7 @@ from mailsluice.jobs.ingest import MessageTable
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import usable_fetches
 from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
+from mailsluice.streaming.runner import COMPACT_AT, first_sightings, for_each_batch
 from mailsluice.support.frames import possibly_among
 
 
@@ -49,13 +49,15 @@ class ArrivalCounts:
         facts = f"""stack(3,
             'fetch', string(fetch_id), 'message', message_id, 'timely', if({in_time}, message_id, NULL)
         ) AS (fact, id)"""
-        hourly = (
+        stated = (
             usable_fetches(fetches, keep="none")
             .selectExpr("*", f"arrival_ms - arrival_ms % {HOUR_MS} AS hour_ms")
-            .selectExpr("mailbox_id", "timestamp_millis(hour_ms) AS hour_start", facts)
+            .selectExpr("mailbox_id", "hour_ms", facts)
             .where("id IS NOT NULL")
-            .dropDuplicates()
-            .groupBy("mailbox_id", "hour_start")
+        )
+        hourly = (
+            first_sightings(stated)
+            .groupBy("mailbox_id", F.timestamp_millis("hour_ms").alias("hour_start"))
             .agg(
                 F.expr("count_if(fact = 'fetch') AS n_fetches"),
                 F.expr("count_if(fact = 'message') AS n_messages"),

@@ -14,9 +14,9 @@ from mailsluice.operators.probes import UNPROCESSED
 from mailsluice.operators.search import find_matches, in_window
 from mailsluice.sinks.stores import Store
 from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
+from mailsluice.streaming.runner import COMPACT_AT, first_sightings, for_each_batch
 from mailsluice.support.frames import per_run
-from mailsluice.support.scratch import cached
+from mailsluice.support.scratch import Scratch
 
 
 class WorkQueue:
@@ -30,18 +30,17 @@ class WorkQueue:
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume queueing the work in a stream of fetches."""
         candidates = with_folder(find_matches(usable_fetches(fetches), self._runs))
-        unseen = candidates.select(
-            "run_key", "export_id", "run_id", "sink", "manifest_path", "message_id"
-        ).dropDuplicates(["run_key", "manifest_path"])
+        unseen = first_sightings(candidates.select("run_key", "manifest_path", "message_id"))
         return for_each_batch(unseen, self._enqueue, self._folder, every)
 
     def _enqueue(self, unseen: DataFrame, _: str) -> None:
         work_kind = """CASE
             WHEN prior_problem IS NOT NULL THEN 'damaged' WHEN prior_run_id IS NULL THEN 'new' ELSE 'redeliver'
         END AS work_kind"""
-        with cached(unseen):
-            work = with_prior_manifest(unseen, self._store.near(unseen)).where(UNPROCESSED)
-            self.queue.commit(work.selectExpr("*", work_kind))
+        with Scratch(unseen.sparkSession) as scratch:
+            saved = scratch.save(unseen)
+            judged = with_prior_manifest(saved.join(self._runs, "run_key"), self._store.near(saved))
+            self.queue.commit(judged.where(UNPROCESSED).selectExpr("*", work_kind))
 
 
 class MailWaits:
@@ -132,10 +131,9 @@ class ReportBursts:
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of fetches."""
+        matches = find_matches(usable_fetches(fetches), self._exports)
         slots = (
-            find_matches(usable_fetches(fetches), self._exports)
-            .select("export_id", "message_id", "arrival_ms")
-            .dropDuplicates()
+            first_sightings(matches.select("export_id", "message_id", "arrival_ms"))
             .groupBy("export_id", floor_div(F.col("arrival_ms"), self._gap_ms).alias("slot"))
             .agg(
                 F.min("arrival_ms").alias("first_ms"),

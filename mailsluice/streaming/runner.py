@@ -1,9 +1,10 @@
-"""Starting streaming queries with the settings that all jobs share."""
+"""What the streaming jobs share: how they start, and how they drop repeats."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 # Tables of running totals are small, so they are compacted whenever they have this many commits.
 COMPACT_AT = 50
@@ -17,33 +18,40 @@ _STATE_SETTINGS = {
 }
 
 
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+def for_each_batch(
+    rows: DataFrame, action: Callable[[DataFrame, str], object], folder: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that polls ``every`` interval, or else takes what has landed and ends."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Call ``action`` with each batch and a name for it that a retry of the batch shares.
+
+    The query polls ``every`` interval, or without one takes what has landed and ends.
+    """
+
+    def run_batch(batch: DataFrame, batch_no: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        action(batch, f"stream__{query_id}__{batch_no}")
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    settings = rows.sparkSession.conf
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+            settings.set(name, _STATE_SETTINGS[name])
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
     finally:
         for name in unset:
-            spark.conf.unset(name)
+            settings.unset(name)
 
 
-def for_each_batch(
-    rows: DataFrame,
-    action: Callable[[DataFrame, str], object],
-    folder: str,
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``action`` with each batch and a name for it that a retry of the batch shares."""
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first has it.
 
-    def run_batch(batch: DataFrame, batch_no: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        action(batch, f"stream__{query_id}__{batch_no}")
+    A streaming ``dropDuplicates`` sends every copy of a row to one task, so copies are first
+    dropped within the tasks that read them.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(run_batch)
-    return start_query(rows.sparkSession, writer, folder, every)
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()

@@ -46,8 +46,9 @@ class Scratch:
 
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes in a block. They must be safe to compute again if lost."""
+    """Compute rows once for several writes in a block. They must be safe to compute again if lost."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
