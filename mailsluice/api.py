@@ -5,6 +5,7 @@ What those report per run is raised here, so that the calling task fails.
 """
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
@@ -25,6 +26,8 @@ from mailsluice.sources.mail import Mail
 from mailsluice.sources.schemas import SCHEMAS
 from mailsluice.support.scratch import Scratch, new_work_folder
 
+log = logging.getLogger(__name__)
+
 _ADVICE = {
     "zone": "zone_name must be an IANA zone name",
     "pattern": "attachment_pattern must be a well-formed regular expression",
@@ -184,6 +187,7 @@ class Exporter:
         """Execute the run and return its hand-over list, which is empty if nothing was new."""
         search = _as_search(self._spark, export, run)
         summary = self._delivery.run(self._messages(export, search), search).first()
+        log.info("Run %s of %s ended: %s", run.run_id, export.source_name, summary.asDict())
         is_own = F.col("run_key") == summary.run_key
         if summary.status == "failed":
             example = self.journal.failures().where(is_own).first()

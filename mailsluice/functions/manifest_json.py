@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailsluice.functions.columns import let
-from mailsluice.functions.text import json_string
 
 # The text fields of a manifest, in the order in which they are written; "files" follows them.
 TEXT_FIELDS = ("source", "message_id", "internal_date", "subject", "from", "run_id")
@@ -23,22 +22,17 @@ _AS_WRITTEN = (
 )
 
 
-def _json_object(members: dict[str, Column]) -> Column:
-    pairs = [F.concat(F.lit(f'"{key}": '), value) for key, value in members.items()]
-    return F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))
+def _lower_hex_escapes(text: Column) -> Column:
+    for digit in "ABCDEF":
+        text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
+    return text
 
 
-def file_entry_json(name: Column, size: Column, path: Column) -> Column:
-    """One element of a manifest's ``files``."""
-    return _json_object(
-        {"name": json_string(name), "size": size.cast("string"), "path": json_string(path)}
-    )
-
-
-def manifest_json(texts: dict[str, Column], file_entries: Column) -> Column:
-    """A manifest from its text fields and an array of ``file_entry_json`` texts."""
-    files = F.concat(F.lit("["), F.array_join(file_entries, ", "), F.lit("]"))
-    return _json_object({**{key: json_string(texts[key]) for key in TEXT_FIELDS}, "files": files})
+def spaced_json(value: Column) -> Column:
+    """JSON spelt as consumers of manifests know it: a space after separators, and lower-case escapes."""
+    up_to_separator = r'\G(?:[^",:]+|"(?:[^"\\]+|\\.)*+")*+[,:]'
+    spaced = F.regexp_replace(F.to_json(value), up_to_separator, "$0 ")
+    return let(spaced, lambda text: F.when(text.contains("\\u00"), _lower_hex_escapes(text)).otherwise(text))
 
 
 def _is_one_json_value(text: Column) -> Column:

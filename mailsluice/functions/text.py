@@ -1,4 +1,4 @@
-"""Small text expressions shared by names, options, logs and manifests."""
+"""Small text expressions shared by names, options and logs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +9,6 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The control characters that JSON escapes by a letter, and those letters.
-_LETTER_ESCAPED, _ESCAPE_LETTERS = "\b\t\n\f\r", "btnfr"
-
 
 def trimmed(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
@@ -26,21 +23,3 @@ def one_line(text: Column) -> Column:
 def unless_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
     return F.when(text != "", text)
-
-
-def json_string(text: Column) -> Column:
-    """The text as a JSON string literal, with non-ASCII characters left as they are.
-
-    ``to_json`` writes upper-case hex escapes, while manifests are compared byte for byte.
-    """
-
-    def escape_control(escaped: Column, code: Column) -> Column:
-        char = F.char(code)
-        letter = F.translate(char, _LETTER_ESCAPED, _ESCAPE_LETTERS)
-        spelling = F.when(letter != char, letter).otherwise(F.format_string("u%04x", code))
-        return F.replace(escaped, char, F.concat(F.lit("\\"), spelling))
-
-    plain = F.regexp_replace(text, r'["\\]', r"\\$0")
-    with_controls = F.aggregate(F.sequence(F.lit(0), F.lit(0x1F)), plain, escape_control)
-    body = F.when(text.rlike(r"[\x00-\x1f]"), with_controls).otherwise(plain)
-    return F.concat(F.lit('"'), body, F.lit('"'))

@@ -29,7 +29,7 @@ _BODIES = """
 
 def _quarantine(spark: SparkSession, folder: str, table: str) -> Table:
     schema = f"{SCHEMAS[table]}, {UNREADABLE_LINE} string, reason string"
-    return Table(spark, f"{folder}/quarantine", schema, merge=lambda r: r.drop("commit_no").distinct())
+    return Table(spark, f"{folder}/quarantine", schema, merge=lambda rows: rows.drop("commit_no").distinct())
 
 
 def _with_unreadable(landed: DataFrame, required: list[str]) -> DataFrame:
@@ -69,8 +69,8 @@ class MessageTable:
             concurrently(
                 self._spark,
                 lambda: self.table.commit(latest_fetches(usable), name),
-                lambda: self.fetch_ids.commit(usable[self.fetch_ids.columns].distinct(), name),
-                lambda: self.quarantine.commit(damaged[self.quarantine.columns].distinct(), name),
+                lambda: self.fetch_ids.commit(usable.select(self.fetch_ids.columns).distinct(), name),
+                lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct(), name),
             )
 
     def messages(self, searches: DataFrame | None = None) -> DataFrame:
@@ -99,18 +99,20 @@ class BodyTable:
 
     def load(self, bodies: DataFrame) -> None:
         """Add the bodies that the table lacks, and set the text of unusable ones aside."""
-        landed = _with_unreadable(bodies, [*BODY_KEY, "fetched_at"]).distinct()
-        unseen = landed.join(self.table.read().select(BODY_KEY), BODY_KEY, "left_anti")
-        judged = decode_bodies(unseen).withColumns(
-            {
-                "fetched_at": F.col("landed_at"),
-                "reason": F.expr("if(unreadable, 'unreadable', status)"),
-                "body_data": F.expr("if(unreadable OR status != 'ok', body_data, NULL)"),
-            }
+        judged = decode_bodies(_with_unreadable(bodies, [*BODY_KEY, "fetched_at"])).selectExpr(
+            "* EXCEPT (body_data)",
+            "landed_at AS fetched_at",
+            "if(unreadable, 'unreadable', nullif(status, 'ok')) AS reason",
+            "if(reason IS NULL, NULL, body_data) AS body_data",
         )
         with cached(judged):
-            self.quarantine.commit(judged.where("reason != 'ok'"))
-            self.table.commit(judged.where("NOT unreadable"))
+            readable, damaged = judged.where("NOT unreadable"), judged.where("reason IS NOT NULL")
+            known = possibly_among(self.table.read().select(BODY_KEY), readable, BODY_KEY)
+            concurrently(
+                judged.sparkSession,
+                lambda: self.table.commit(readable.dropDuplicates(BODY_KEY).join(known, BODY_KEY, "left_anti")),
+                lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct()),
+            )
 
     def bodies(self) -> DataFrame:
         """The decoded bodies, as deliveries and audits take them."""

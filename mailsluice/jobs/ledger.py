@@ -27,7 +27,7 @@ class Ledger:
     def merge(self, marks: DataFrame) -> DataFrame:
         """Add the marks that the ledger lacks, each once and as first set, and return those."""
         first = marks.groupBy(MARK_KEY).agg(F.min(F.struct("marked_at", "run_key")).alias("first"))
-        known = self.marks().ledger.select(MARK_KEY).distinct()
+        known = self.marks().near(marks).ledger.select(MARK_KEY).distinct()
         unknown = first.join(known, MARK_KEY, "left_anti")
         return self.mark_table.commit(unknown.select(*MARK_KEY, "first.*"))
 

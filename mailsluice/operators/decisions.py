@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.columns import total
-from mailsluice.functions.manifest_json import file_entry_json, manifest_json
+from mailsluice.functions.manifest_json import spaced_json
 from mailsluice.functions.text import one_line, unless_empty
 from mailsluice.functions.times import local_iso
 from mailsluice.operators.contents import with_contents
@@ -120,16 +120,17 @@ def plan_delivery(decided: DataFrame, bodies: DataFrame) -> DataFrame:
 @functools.cache
 def manifest_document() -> Column:
     """The manifest of a row that has its sized ``files`` and a ``run_id``."""
-    texts = {
-        "source": F.col("source_name"),
-        "message_id": F.col("message_id"),
-        "internal_date": local_iso(F.col("arrival_ms"), F.col("zone_name")),
-        "subject": F.col("subject"),
-        "from": F.col("sender"),
-        "run_id": F.col("run_id"),
-    }
-    entries = F.transform("files", lambda file: file_entry_json(file["filename"], file["n_bytes"], file["listed_path"]))
-    return manifest_json(texts, entries)
+    files = "transform(files, f -> struct(f.filename AS name, f.n_bytes AS size, f.listed_path AS path)) AS files"
+    document = F.struct(
+        F.col("source_name").alias("source"),
+        "message_id",
+        local_iso(F.col("arrival_ms"), F.col("zone_name")).alias("internal_date"),
+        "subject",
+        F.col("sender").alias("from"),
+        "run_id",
+        F.expr(files),
+    )
+    return spaced_json(document)
 
 
 def summarise_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:

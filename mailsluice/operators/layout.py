@@ -25,12 +25,7 @@ def with_folder(hits: DataFrame) -> DataFrame:
 
 @functools.cache
 def _name_columns() -> tuple[Column, Column]:
-    def add_names(file: Column, names: Column) -> Column:
-        return file.withField("safe_name", names["safe"]).withField("stored_name", names["stored"])
-
-    safe = F.col("safe_names")
-    names = F.arrays_zip(safe.alias("safe"), distinct_names(safe).alias("stored"))
-    return safe_names(F.col("matched.decoded_name")), F.zip_with("matched", names, add_names)
+    return safe_names(F.col("matched.decoded_name")), distinct_names(F.col("safe_names"))
 
 
 def list_placed_files(matches: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -39,15 +34,14 @@ def list_placed_files(matches: DataFrame, keep_empty: bool = False) -> DataFrame
     ``file_path`` is its full path, and ``listed_path`` what the manifest records: the bare key in
     an object store. ``too_long`` tells that the store would refuse its key or its manifest's.
     """
-    safe, named = _name_columns()
-    with_names = matches.withColumn("safe_names", safe).withColumn("matched", named)
+    safe, stored = _name_columns()
+    named = matches.withColumn("safe_names", safe).withColumn("stored_names", stored)
     longest_key = "greatest(octet_length(file_path), octet_length(manifest_path)) - octet_length(before_key)"
-    return (
-        list_matched(with_names.drop("safe_names"), keep_empty)
-        .withColumn("file_path", paths.child(F.col("folder_path"), F.col("stored_name")))
-        .selectExpr(
-            "*",
-            "substr(file_path, length(before_key) + 1) AS listed_path",
-            f"sink = 's3' AND {longest_key} > {paths.MAX_KEY_BYTES} AS too_long",
-        )
+    return list_matched(named, keep_empty).selectExpr(
+        "* EXCEPT (safe_names, stored_names)",
+        "element_at(safe_names, file_no) AS safe_name",
+        "element_at(stored_names, file_no) AS stored_name",
+        "folder_path || '/' || stored_name AS file_path",
+        "substr(file_path, length(before_key) + 1) AS listed_path",
+        f"sink = 's3' AND {longest_key} > {paths.MAX_KEY_BYTES} AS too_long",
     )

@@ -85,6 +85,27 @@ def current_messages(fetches: DataFrame, keep: mime.KeptParts = "named") -> Data
     return latest_fetches(usable_fetches(fetches, keep))
 
 
+def list_unusable(fetches: DataFrame) -> DataFrame:
+    """One row per mail with unusable fetches: their number, the last one's ``problem``, and the ``effect``.
+
+    That is ``invisible`` without any usable fetch, ``stale`` if only older ones are usable, and
+    otherwise ``none``. Mail of the first two kinds should be fetched again.
+    """
+    fetch = "struct(fetched_at, fetch_id, problem)"
+    effect = "CASE WHEN last_good IS NULL THEN 'invisible' WHEN last_good < last_bad THEN 'stale' ELSE 'none' END"
+    return (
+        parse_fetches(fetches, keep="none")
+        .groupBy(MESSAGE_KEY)
+        .agg(
+            F.expr("count(DISTINCT if(problem IS NULL, NULL, fetch_id)) AS n_unusable"),
+            F.expr(f"max({fetch}) FILTER (WHERE problem IS NOT NULL) AS last_bad"),
+            F.expr(f"max({fetch}) FILTER (WHERE problem IS NULL) AS last_good"),
+        )
+        .where("n_unusable > 0")
+        .selectExpr(*MESSAGE_KEY, "n_unusable", "last_bad.problem", f"{effect} AS effect")
+    )
+
+
 def list_parts(fetches: DataFrame) -> DataFrame:
     """One row per part of each message, at any depth, numbered in walk order."""
     return (

@@ -7,8 +7,9 @@ from mailsluice.jobs.daily import DailyFlow
 from mailsluice.jobs.delivery import Delivery, Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.serial import deliver_in_turns
-from mailsluice.operators.decisions import decide, plan_delivery, with_prior_manifest
+from mailsluice.operators.decisions import DELIVERED, decide, plan_delivery, with_prior_manifest
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks, label_ids
+from mailsluice.operators.manifests import catalog
 from mailsluice.sinks.stores import file_store
 from mailsluice.sources.tables import DAILY, REPLAYS, TO_FOLDER, TO_STORE, Tables
 from mailsluice.support.frames import broadcast_if_small
@@ -23,6 +24,24 @@ def store_delivery(tables: Tables, work: str, isolate_by: str | None = "run_key"
     return Delivery(tables.bodies(), store, Journal(tables.spark, work), Ledger(tables.spark, work))
 
 
+def read_back_manifests(delivery: Delivery, runs: DataFrame) -> DataFrame:
+    """What a ``store_delivery`` holds for the messages that runs have delivered, over all their attempts.
+
+    A message only has a row if a valid manifest with its run's id lies at its path. ``inherited``
+    tells that the manifest was in the store from the start.
+    """
+    key = ["run_key", "manifest_path"]
+    delivered = delivery.journal.outcomes.read().where(DELIVERED).selectExpr(*key, "message_id AS id", "handed_over")
+    written = delivery.store.manifests.table.read().selectExpr(*key, "false AS inherited")
+    return (
+        catalog(delivery.store.manifests.get(delivered))
+        .join(runs, ["run_key", "run_id"], "left_semi")
+        .join(written, key, "left")
+        .fillna(True, "inherited")
+        .selectExpr("run_key", "id AS message_id", "manifest_path", "n_files", "n_bytes", "inherited", "handed_over")
+    )
+
+
 def deliver_to_object_store(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The daily delivery: execute the waiting scheduled runs and report on each candidate."""
     tables = Tables(spark, folder)

@@ -66,6 +66,13 @@ def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.log_records(plan)
 
 
+def failed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that would fail their waiting runs, each with the reason, so that they can be repaired first."""
+    tables = Tables(spark, folder)
+    plan = decisions.plan_delivery(_decide(tables, tables.due_runs()), tables.bodies())
+    return plan.where("outcome = 'failed'").select("run_key", "message_id", "manifest_path", "reason")
+
+
 def probe_matching_mail(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting run's mailbox holds any matching mail."""
     tables = Tables(spark, folder)

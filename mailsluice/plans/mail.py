@@ -8,6 +8,11 @@ from mailsluice.operators.messages import MESSAGE_KEY
 from mailsluice.sources.tables import Tables
 
 
+def unusable_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Damaged fetches, and whether they hide their message or leave an older fetch of it in force."""
+    return messages.list_unusable(Tables(spark, folder).fetches())
+
+
 def message_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every message's decoded sender and subject."""
     return Tables(spark, folder).messages(keep="none").select(*MESSAGE_KEY, "sender", "subject")

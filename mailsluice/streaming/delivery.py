@@ -5,6 +5,7 @@ the hand-over log are committed under that name, and so only once.
 """
 
 import abc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from mailsluice.support.frames import latest_per_key, possibly_among
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
+ReadBodies = Callable[[], DataFrame]
+
 _LOG = """
     export_id bigint, manifest_path string, mailbox_id bigint, message_id string, dt date,
     label_name string, run_id string, fetch_id bigint, n_files bigint, n_bytes bigint
@@ -32,13 +35,14 @@ class DeliveryStream(abc.ABC):
     """What continuous deliveries share; they differ in how they know a message to be delivered.
 
     ``log`` lists what has been handed over. A fetch that cannot be delivered goes to ``quarantine``
-    and stops nothing, so another fetch of the same message may still succeed.
+    and stops nothing, so another fetch or a backfill may still deliver its message. Bodies keep
+    landing too, so ``bodies`` is a function that reads them anew for each batch.
     """
 
     # Of all fetches that agree in these columns, one is delivered.
     delivery_key: tuple[str, str]
 
-    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame, bodies: DataFrame, store: Store):
+    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame, bodies: ReadBodies, store: Store):
         self._folder, self._exports, self._bodies, self._store = folder, exports, bodies, store
         self.log = Table(spark, f"{folder}/handed_over", _LOG)
         self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, ["export_id", "fetch_id"])
@@ -50,16 +54,16 @@ class DeliveryStream(abc.ABC):
 
     def deliver_batch(self, fetches: DataFrame, run_id: str) -> DataFrame:
         """Store files, then manifests, then log entries; return the batch's log entries."""
-        spark = fetches.sparkSession
+        spark, bodies = fetches.sparkSession, self._bodies()
         located = located_matches(usable_fetches(fetches), self._exports).dropDuplicates(["export_id", "fetch_id"])
-        bodies = possibly_among(self._bodies, fetches, MESSAGE_KEY)
-        sized = with_sized_files(self._eligible(located), bodies, ["export_id", "fetch_id"])
+        nearby = possibly_among(bodies, fetches, MESSAGE_KEY)
+        sized = with_sized_files(self._eligible(located), nearby, ["export_id", "fetch_id"])
         with Scratch(spark) as scratch:
             chosen = scratch.save(latest_per_key(sized, [*self.delivery_key, "obstacle"], ["fetch_id"]))
             plan = scratch.save(with_outcome(self._decide(chosen.withColumn("run_id", F.lit(run_id)))))
             concurrently(
                 spark,
-                lambda: store_messages(plan, self._bodies, self._store),
+                lambda: store_messages(plan, bodies, self._store),
                 lambda: self.quarantine.commit(plan.where("outcome = 'failed'"), run_id),
             )
             return self.log.commit(plan.where(f"{DELIVERED} AND obstacle IS NULL"), run_id)
@@ -95,7 +99,7 @@ class FolderDeliveryStream(DeliveryStream):
     delivery_key = ("export_id", "message_id")
 
     def __init__(
-        self, spark: SparkSession, folder: str, exports: DataFrame, bodies: DataFrame, store: Store, earlier: Marks
+        self, spark: SparkSession, folder: str, exports: DataFrame, bodies: ReadBodies, store: Store, earlier: Marks
     ):
         super().__init__(spark, folder, exports, bodies, store)
         self._earlier = earlier

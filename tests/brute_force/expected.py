@@ -1,6 +1,7 @@
 """The expected rows of each query, under the query's own name."""
 
 import math
+import re
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
@@ -22,6 +23,16 @@ def ingest_attachment_bodies(w):
         yield *key, status, *measure(data)
 
 
+def unusable_fetches(w):
+    usable, current = {f.fetch_id for f in w.fetches}, {m.key: (m.fetched_at, m.fetch_id) for m in w.messages}
+    damaged = {row.fetch_id: row for row in w.landed if row.fetch_id not in usable}.values()
+    for key, same in grouped(damaged, lambda row: (row.mailbox_id, row.message_id)).items():
+        last = max(same, key=lambda row: (row.fetched_at, row.fetch_id))
+        newer = key in current and (last.fetched_at, last.fetch_id) > current[key]
+        effect = "invisible" if key not in current else "stale" if newer else "none"
+        yield *key, len(same), "payload" if re.fullmatch("[0-9]{1,13}", last.internal_date or "") else "date", effect
+
+
 def message_headers(w):
     return [(*m.key, m.sender, m.subject) for m in w.messages]
 
@@ -179,6 +190,15 @@ def delivery_log(w):
         yield r.run_key, h.message_id, outcome, h.path, subject or "(no subject)", names
 
 
+def failed_deliveries(w):
+    for r, h, outcome, _ in w.executed():
+        if w.decision(r, h) == "failed":
+            yield r.run_key, h.message_id, h.path, f"manifest_{w.manifests[h.path].problem}"
+        elif outcome == "failed":
+            first = next(f for f in h.files if f.too_long or f.status != "ok")
+            yield r.run_key, h.message_id, h.path, "key_too_long" if first.too_long else first.status
+
+
 def probe_matching_mail(w):
     return [(r.run_key, r.export_id, bool(w.candidates(r, as_probe=True))) for r in w.due()]
 
