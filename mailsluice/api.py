@@ -191,9 +191,7 @@ class Exporter:
         is_own = F.col("run_key") == summary.run_key
         if summary.status == "failed":
             example = self.journal.failures().where(is_own).first()
-            raise DeliveryError(
-                f"{summary.n_failed} message(s) failed, such as {example.message_id}: {example.reason}"
-            )
+            raise DeliveryError(f"{summary.n_failed} message(s) failed, such as {example.message_id}: {example.reason}")
         handoffs = self.journal.handoffs.read().where(is_own)
         return handoffs.select("entry_id", "manifest_path").orderBy("entry_id")
 

@@ -23,7 +23,7 @@ def shape(name: Column) -> Column:
 
 
 def _extension(name: Column) -> Column:
-    has_one = F.ltrim(name, F.lit(".")).contains(".")
+    has_one = name.rlike(r"[^.]\.")
     return F.when(has_one, F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise("")
 
 
@@ -44,10 +44,8 @@ def _bare_segment(name: Column) -> Column:
 
 def _key_safe(segment: Column, index: Column) -> Column:
     by_position = F.concat(F.lit("attachment_"), (index + 1).cast("string"))
-    is_blank = F.ltrim(segment, F.lit(".")) == ""
-    return F.when(is_blank, by_position).otherwise(
-        F.regexp_replace(segment, UNSAFE_KEY_CHAR_CLASS, "_")
-    )
+    is_blank = segment.rlike(r"\A\.*\z")
+    return F.when(is_blank, by_position).otherwise(F.regexp_replace(segment, UNSAFE_KEY_CHAR_CLASS, "_"))
 
 
 def _short_enough(name: Column) -> Column:
@@ -91,6 +89,4 @@ def distinct_names(names: Column) -> Column:
 
     reserved = F.array(F.lit(MANIFEST_NAME))
     all_free = F.size(F.array_except(names, reserved)) == F.size(names)
-    return F.when(all_free, names).otherwise(
-        F.slice(F.aggregate(names, reserved, claim), 2, F.size(names))
-    )
+    return F.when(all_free, names).otherwise(F.slice(F.aggregate(names, reserved, claim), 2, F.size(names)))

@@ -77,9 +77,7 @@ def anchored(manifest_path: Column, listed_path: Column) -> Column:
     """
     key = without_stray_slashes(listed_path)
     in_bucket = F.concat(F.lit(S3_SCHEME), child(s3_bucket(manifest_path), key))
-    return F.when(~is_s3(manifest_path), listed_path).when(
-        F.octet_length(key).between(1, MAX_KEY_BYTES), in_bucket
-    )
+    return F.when(~is_s3(manifest_path), listed_path).when(F.octet_length(key).between(1, MAX_KEY_BYTES), in_bucket)
 
 
 def is_addressable(path: Column) -> Column:

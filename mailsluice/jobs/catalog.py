@@ -23,9 +23,7 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, folder: str):
         history = "was_listed boolean, replay_interval_end timestamp, replay_run_key bigint"
-        self.table = Table(
-            spark, f"{folder}/catalog", f"{CATALOG_SCHEMA}, {history}", merge=_current_versions
-        )
+        self.table = Table(spark, f"{folder}/catalog", f"{CATALOG_SCHEMA}, {history}", merge=_current_versions)
 
     def add_stored(self, manifests: DataFrame) -> None:
         """List the valid ones of a store's manifests."""

@@ -44,9 +44,7 @@ class DailyFlow:
         delivery = self._delivery
         with Scratch(self._spark) as scratch:
             decided = scratch.save(delivery.decide(scratch.save(located_matches(messages, runs)), runs))
-            answers = broadcast_if_small(
-                new_work(decided, runs).select("run_key", "answer").join(runs, "run_key")
-            )
+            answers = broadcast_if_small(new_work(decided, runs).select("run_key", "answer").join(runs, "run_key"))
             working = answers.where("answer = 'work'")
             work = decided.join(working, "run_key", "left_semi")
             plan = plan_delivery(work, possibly_among(delivery.bodies, work, MESSAGE_KEY))

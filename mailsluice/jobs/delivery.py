@@ -49,9 +49,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes = Table(spark, f"{folder}/outcomes", _OUTCOMES, ["run_key", "message_id"])
-        self.handoffs = Table(
-            spark, f"{folder}/handoffs", SCHEMAS["handoff_lists"], ["run_key", "manifest_path"]
-        )
+        self.handoffs = Table(spark, f"{folder}/handoffs", SCHEMAS["handoff_lists"], ["run_key", "manifest_path"])
         self.summaries = Table(spark, f"{folder}/summaries", _SUMMARIES, ["run_key"])
 
     def failures(self) -> DataFrame:
@@ -84,9 +82,7 @@ def store_messages(plan: DataFrame, bodies: DataFrame, store: Store) -> None:
     needed = bodies.where(F.col("landed_at").between(*stretch))
     lost = F.raise_error(F.format_string("The body of %s has gone since planning", "file_path"))
     store.files.put(
-        with_contents(files, needed, "content").withColumn(
-            "file_bytes", F.coalesce("content", lost)
-        )
+        with_contents(files, needed, "content").withColumn("file_bytes", F.coalesce("content", lost))
     )
     store.manifests.put(downloads.withColumn("manifest_bytes", manifest_document().cast("binary")))
 
@@ -142,9 +138,7 @@ class Delivery:
             .orderBy("run_key", "arrival_ms", "message_id")
             .withColumn("entry_id", F.monotonically_increasing_id())
         )
-        concurrently(
-            spark, lambda: journal.outcomes.commit(outcomes), lambda: journal.handoffs.commit(handoffs)
-        )
+        concurrently(spark, lambda: journal.outcomes.commit(outcomes), lambda: journal.handoffs.commit(handoffs))
         recorded = journal.summaries.commit(summaries)
         if not runs.where("mark_processed").isEmpty():
             self.ledger.mark(outcomes.where("mark_processed AND status != 'failed'"))

@@ -44,6 +44,4 @@ class Ledger:
         """Ids come from the names, so two jobs that create the same label agree on it."""
         missing = needed.select(LABEL_KEY).distinct().join(self.marks().labels, LABEL_KEY, "left_anti")
         key = F.shiftrightunsigned(F.xxhash64(*LABEL_KEY), 2).bitwiseOR(2**62)
-        self.label_table.commit(
-            missing.withColumns({"label_key": key, "label_id": F.format_string("Label_%x", key)})
-        )
+        self.label_table.commit(missing.withColumns({"label_key": key, "label_id": F.format_string("Label_%x", key)}))

@@ -1,6 +1,6 @@
 """Working off a queue of runs on one shared store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsluice.jobs.delivery import Delivery
@@ -10,11 +10,6 @@ from mailsluice.support.frames import broadcast_if_small, possibly_among
 from mailsluice.support.scratch import Scratch
 
 
-def _first_per_root(runs: DataFrame) -> DataFrame:
-    first = F.min_by("run_key", F.struct("interval_end", "run_key")).alias("run_key")
-    return broadcast_if_small(runs.join(runs.groupBy("root_path").agg(first), "run_key", "left_semi"))
-
-
 def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -> None:
     """Execute runs so that each sees what the earlier ones under its root have written.
 
@@ -22,14 +17,15 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
     two runs ever write under one. Mail is searched, and bodies are measured, once for all turns.
     Runs that already have a summary are left out, so a stopped job continues where it stopped.
     """
-    finished = delivery.journal.summaries.read()
-    waiting = broadcast_if_small(runs.join(finished, "run_key", "left_anti"))
+    unfinished = runs.join(delivery.journal.summaries.read(), "run_key", "left_anti")
+    queue = Window.partitionBy("root_path").orderBy("interval_end", "run_key")
+    waiting = broadcast_if_small(unfinished.withColumn("turn", F.row_number().over(queue)))
+    n_turns = waiting.agg(F.max("turn")).first()[0] or 0
     with Scratch(runs.sparkSession) as scratch:
         located = scratch.save(located_matches(messages, waiting))
         bodies = possibly_among(delivery.bodies, located, MESSAGE_KEY)
         sized = scratch.save(with_sized_files(located, bodies, ["run_key", "message_id"]))
-        while not waiting.isEmpty():
-            turn = _first_per_root(waiting)
+        for number in range(1, n_turns + 1):
+            turn = waiting.where(F.col("turn") == number)
             decided = delivery.decide(sized.join(turn, "run_key", "left_semi"), turn)
             delivery.execute(scratch.save(with_outcome(decided)), turn)
-            waiting = broadcast_if_small(waiting.join(turn, "run_key", "left_anti"))

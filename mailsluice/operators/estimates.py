@@ -85,9 +85,7 @@ def export_overlap(matches: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.theta_sketch_agg(F.xxhash64("message_id"), _SKETCH_BITS).alias("sketch"),
     )
-    a, b = (
-        sketches.toDF("mailbox_id", f"export_{side}", f"n_{side}", f"sketch_{side}") for side in "ab"
-    )
+    a, b = (sketches.toDF("mailbox_id", f"export_{side}", f"n_{side}", f"sketch_{side}") for side in "ab")
     either = F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS)
     both = F.theta_intersection("sketch_a", "sketch_b")
     return (

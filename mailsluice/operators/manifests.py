@@ -49,9 +49,7 @@ def _catalog_columns() -> dict[str, Column]:
         "sender": F.col("manifest.from"),
         "run_id": F.col("manifest.run_id"),
         "n_files": F.expr("bigint(array_size(entries))"),
-        "n_bytes": F.expr(
-            "aggregate(entries, 0L, (n, entry) -> try_add(n, try_cast(entry.size AS bigint)))"
-        ),
+        "n_bytes": F.expr("aggregate(entries, 0L, (n, entry) -> try_add(n, try_cast(entry.size AS bigint)))"),
         "full_paths": F.transform("entries.path", lambda p: anchored(F.col("manifest_path"), p)),
     }
 

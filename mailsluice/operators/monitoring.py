@@ -74,9 +74,7 @@ def day_ranges(missed_messages: DataFrame) -> DataFrame:
     )
 
 
-def drifted_marks(
-    matches: DataFrame, handoffs: DataFrame, runs: DataFrame, marks: Marks
-) -> DataFrame:
+def drifted_marks(matches: DataFrame, handoffs: DataFrame, runs: DataFrame, marks: Marks) -> DataFrame:
     """Matches that their export has handed over but not marked, or marked but not handed over."""
     delivered = (
         handoffs.join(runs.select("run_key", "export_id"), "run_key")
@@ -125,9 +123,7 @@ def days_without_matches(hits: DataFrame) -> DataFrame:
 def coverage_by_lookback(matches: DataFrame, longest: int = 14) -> DataFrame:
     """Per export and look-back up to ``longest`` days: the matches that landed within it."""
     zone = F.col("zone_name")
-    delay = F.datediff(
-        local_day(F.unix_millis("first_seen"), zone), local_day(F.col("arrival_ms"), zone)
-    )
+    delay = F.datediff(local_day(F.unix_millis("first_seen"), zone), local_day(F.col("arrival_ms"), zone))
     return (
         matches.groupBy("export_id", delay.alias("delay"))
         .count()
@@ -177,9 +173,7 @@ def write_latency(manifests: DataFrame) -> DataFrame:
         )
     )
     root = Window.partitionBy("root_path")
-    ranked = bands.withColumns(
-        {"n_all": F.sum("n").over(root), "n_so_far": F.sum("n").over(root.orderBy("band"))}
-    )
+    ranked = bands.withColumns({"n_all": F.sum("n").over(root), "n_so_far": F.sum("n").over(root.orderBy("band"))})
 
     def percentile(percent: int):
         rank = f"(n_all * {percent} + 99) div 100"

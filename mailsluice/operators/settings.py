@@ -35,7 +35,7 @@ def _export_columns() -> dict[str, Column]:
         "CASE sink WHEN 's3' THEN coalesce(bucket_name, '') != ''"
         " WHEN 'local' THEN coalesce(base_path, '') LIKE '/%' ELSE false END"
     )
-    segments = F.rtrim(F.regexp_replace(F.concat(F.lit("/"), base), "/+", "/"), F.lit("/"))
+    segments = F.regexp_replace(F.concat(F.lit("/"), base), r"/(?=/|\z)", "")
     bucket = F.when(is_s3, F.concat(F.lit(S3_SCHEME), "bucket_name")).otherwise("")
     return {
         "problem": F.when(~is_zone(F.col("zone_name")), "zone")
@@ -140,17 +140,13 @@ def valid_runs(runs: DataFrame, configs: DataFrame, *conditions: str) -> DataFra
     searches = valid.withColumns(_window_columns()).drop(
         "problem", "default_lookback", "has_range", "first_day", "last_day"
     )
-    return broadcast_if_small(
-        searches.drop("try_number", "lookback_days", "overwrite_flag", "date_from", "date_to")
-    )
+    return broadcast_if_small(searches.drop("try_number", "lookback_days", "overwrite_flag", "date_from", "date_to"))
 
 
 def as_mail_probes(runs: DataFrame) -> DataFrame:
     """The runs as the mail probe sees them: one default look-back and label rule for both sinks."""
     probes = runs.withColumnRenamed("after_s", "run_after_s")
-    return probes.withColumns(
-        {"after_s": F.col("probe_after_s"), "skip_marked": F.col("mark_processed")}
-    )
+    return probes.withColumns({"after_s": F.col("probe_after_s"), "skip_marked": F.col("mark_processed")})
 
 
 def without_filters(searches: DataFrame) -> DataFrame:

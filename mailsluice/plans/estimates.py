@@ -66,9 +66,7 @@ def renamed_report_classifier(
     return scored.select(*key, "is_matched", "score")
 
 
-def arrival_time_model(
-    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END
-) -> DataFrame:
+def arrival_time_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """The time of day in which each export's reports usually arrive, tried on later mail."""
     matches = Tables(spark, folder).matches()
     return models.arrival_spans(matches, _epoch_ms(training_end), Scratch(spark))

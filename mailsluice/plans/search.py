@@ -16,9 +16,7 @@ INVOICE_CONDITION = """
     contains(lower(subject), 'invoice')
     OR (contains(sender, 'billing@') AND NOT startswith(subject, 'Re:'))
 """
-OPEN_INVOICES_SEARCH = (
-    'subject:invoice OR from:billing@ has:attachment -subject:"re:" -label:workflow/processed'
-)
+OPEN_INVOICES_SEARCH = ('subject:invoice OR from:billing@ has:attachment -subject:"re:" -label:workflow/processed')
 
 
 def _if_valid(*columns: str) -> list[str]:
@@ -102,9 +100,7 @@ def run_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("run_key", "message_id", "seq", *details)
 
 
-def raw_condition_search(
-    spark: SparkSession, folder: str, condition: str = INVOICE_CONDITION
-) -> DataFrame:
+def raw_condition_search(spark: SparkSession, folder: str, condition: str = INVOICE_CONDITION) -> DataFrame:
     """The waiting runs' candidates if a Spark SQL condition replaces their exports' filters."""
     tables = Tables(spark, folder)
     runs = settings.without_filters(tables.due_runs())
@@ -112,13 +108,9 @@ def raw_condition_search(
     return candidates.select("run_key", "message_id", "n_matched", "overridden")
 
 
-def mail_search_string(
-    spark: SparkSession, folder: str, search_string: str = OPEN_INVOICES_SEARCH
-) -> DataFrame:
+def mail_search_string(spark: SparkSession, folder: str, search_string: str = OPEN_INVOICES_SEARCH) -> DataFrame:
     """The matches in the waiting runs' windows if a search string replaces their exports' filters."""
     tables = Tables(spark, folder)
     runs = settings.without_filters(tables.due_runs())
     found = filter_by_search_string(tables.messages(runs), search_string, tables.read("mailbox_labels"))
-    return find_matches(found, runs).select(
-        "run_key", "message_id", "arrival_ms", "sender", "subject", "n_matched"
-    )
+    return find_matches(found, runs).select("run_key", "message_id", "arrival_ms", "sender", "subject", "n_matched")

@@ -6,6 +6,10 @@ _DEFAULTS = {
     "spark.ui.enabled": False,
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": False,
+    # Deliveries and streams repeat a few hundred generated classes, which the default cache keeps evicting.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # Adaptive execution renders the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

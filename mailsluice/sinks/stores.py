@@ -137,9 +137,7 @@ def table_store(
     )
 
 
-def file_store(
-    folder: str | None = None, isolate_by: str | None = None, s3: fs.FileSystem | None = None
-) -> Store:
+def file_store(folder: str | None = None, isolate_by: str | None = None, s3: fs.FileSystem | None = None) -> Store:
     """A store of real files.
 
     Without ``folder``, ``s3://`` paths go to their buckets and absolute paths to a disk that all

@@ -21,9 +21,7 @@ def _declare(reader, table: str, file_format: str):
     )
 
 
-def read_landing(
-    spark: SparkSession, paths: str | list[str], table: str, file_format: str = "json"
-) -> DataFrame:
+def read_landing(spark: SparkSession, paths: str | list[str], table: str, file_format: str = "json") -> DataFrame:
     """The rows of an input table that lie in landed files or folders."""
     return _declare(spark.read, table, file_format).load(paths)
 

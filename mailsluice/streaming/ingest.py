@@ -64,9 +64,7 @@ class ArrivalCounts:
                 F.expr("count_if(fact = 'message') - count_if(fact = 'timely') AS n_late"),
             )
         )
-        return for_each_batch(
-            hourly, lambda changed, _: self.counts.commit(changed), self._folder, every, "update"
-        )
+        return for_each_batch(hourly, lambda changed, _: self.counts.commit(changed), self._folder, every, "update")
 
 
 class BodyPairing:

@@ -84,6 +84,4 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], scratch: Scra
         .withColumn("shift", F.sum("n_rows").over(up_to_slice) - F.col("last_place"))
         .select(group, "slice", "shift")
     )
-    return sliced.join(shifts, [group, "slice"]).select(
-        *rows.columns, F.expr("place + shift AS seq")
-    )
+    return sliced.join(shifts, [group, "slice"]).select(*rows.columns, F.expr("place + shift AS seq"))
