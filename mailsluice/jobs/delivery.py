@@ -15,6 +15,7 @@ from mailsluice.operators.contents import with_contents
 from mailsluice.operators.decisions import (
     DELIVERED,
     DOWNLOADED,
+    always_download,
     located_matches,
     manifest_document,
     plan_delivery,
@@ -81,9 +82,7 @@ def store_messages(plan: DataFrame, bodies: DataFrame, store: Store) -> None:
     stretch = (F.timestamp_micros(F.lit(bound)) for bound in (first_us, last_us))
     needed = bodies.where(F.col("landed_at").between(*stretch))
     lost = F.raise_error(F.format_string("The body of %s has gone since planning", "file_path"))
-    store.files.put(
-        with_contents(files, needed, "content").withColumn("file_bytes", F.coalesce("content", lost))
-    )
+    store.files.put(with_contents(files, needed, "content").withColumn("file_bytes", F.coalesce("content", lost)))
     store.manifests.put(downloads.withColumn("manifest_bytes", manifest_document().cast("binary")))
 
 
@@ -110,6 +109,8 @@ class Delivery:
     def decide(self, located: DataFrame, runs: DataFrame) -> DataFrame:
         """The candidates among the runs' located matches, judged by the store and marks as they are now."""
         candidates = without_marked(located, runs, self.ledger.marks().near(located))
+        if runs.where("sink = 's3'").isEmpty():
+            return always_download(candidates)
         return with_decision(candidates, self.store.near(located)).drop("prior_subject", "prior_names")
 
     def execute(self, plan: DataFrame, runs: DataFrame) -> DataFrame:

@@ -71,6 +71,12 @@ def with_decision(candidates: DataFrame, store: Store) -> DataFrame:
     return with_prior_manifest(candidates, store).selectExpr("*", decision)
 
 
+def always_download(candidates: DataFrame) -> DataFrame:
+    """The decision of folder exports, for which no store needs to be asked."""
+    no_prior = ("string(NULL) AS prior_problem", "string(NULL) AS prior_run_id")
+    return candidates.selectExpr("*", *no_prior, "'download_and_deliver' AS decision")
+
+
 def decide(messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
     """One row per run and candidate, with its folder and decision. No body is read."""
     return with_decision(without_marked(located_matches(messages, runs), runs, marks), store)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.support.frames import possibly_among
+from mailsluice.support.frames import broadcast_if_small, possibly_among
 
 LABEL_KEY = ["mailbox_id", "label_name"]
 MARK_KEY = ["mailbox_id", "message_id", "label_name"]
@@ -24,7 +24,7 @@ class Marks(NamedTuple):
 
 def label_ids(labels: DataFrame) -> DataFrame:
     """The id of each exact label name in each mailbox; of namesakes, the first listed."""
-    return labels.groupBy(LABEL_KEY).agg(F.min_by("label_id", "label_key").alias("label_id"))
+    return broadcast_if_small(labels.groupBy(LABEL_KEY).agg(F.min_by("label_id", "label_key").alias("label_id")))
 
 
 def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from mailsluice.functions.names import shape
 from mailsluice.functions.patterns import literal_pattern
 from mailsluice.functions.times import DAY_MS, MINUTE_MS, floor_div
 from mailsluice.operators.layout import with_folder
+from mailsluice.support.frames import broadcast_if_small
 from mailsluice.support.scratch import Scratch
 
 _DAY_MINUTES = DAY_MS // MINUTE_MS
@@ -55,11 +56,8 @@ def _log_odds(chance: str) -> str:
 def fit_match_model(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Naive Bayes per export: its ``prior``, and how far each feature value shifts the log odds."""
     counts = (F.count("*").alias("n"), F.count_if("is_matched").alias("n_matched"))
-    priors = (
-        examples.groupBy("export_id")
-        .agg(*counts)
-        .selectExpr("export_id", "(n_matched + 1) / (n + 2) AS prior")
-    )
+    totals = examples.groupBy("export_id").agg(*counts)
+    priors = broadcast_if_small(totals.selectExpr("export_id", "(n_matched + 1) / (n + 2) AS prior"))
     chance = f"(n_matched + {_SMOOTHING} * prior) / (n + {_SMOOTHING})"
     shift = f"bigint({_ODDS_UNITS} * ({_log_odds(chance)} - {_log_odds('prior')})) AS shift"
     shifts = (

@@ -20,8 +20,9 @@ from mailsluice.support.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 
-# Objects that a task has in flight at one time.
-_OBJECTS_AT_ONCE = 64
+# A task has this many requests to a remote store in flight, and passes on what it has read at this size.
+_REQUESTS_AT_ONCE = 16
+_BATCH_BYTES = 32 * 2**20
 
 
 class FileSystems:
@@ -76,26 +77,23 @@ class FileSystems:
             return None
 
 
-def _slices(batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _OBJECTS_AT_ONCE):
-            yield batch.slice(start, _OBJECTS_AT_ONCE)
-
-
-def _each(action: Callable, locations: list[str | None], *arguments: list) -> list:
+def _each(action: Callable, locations: list[str | None], *arguments: list) -> Iterator:
     """Requests to a remote store mostly wait, so those overlap; local ones gain nothing by it."""
     if all(location.startswith(("/", "file:")) for location in locations if location):
-        return list(map(action, locations, *arguments))
-    with ThreadPoolExecutor(_OBJECTS_AT_ONCE) as pool:
-        return list(pool.map(action, locations, *arguments))
+        yield from map(action, locations, *arguments)
+        return
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        for start in range(0, len(locations), _REQUESTS_AT_ONCE):
+            some = slice(start, start + _REQUESTS_AT_ONCE)
+            yield from pool.map(action, locations[some], *(values[some] for values in arguments))
 
 
 def write_files(rows: DataFrame, location: Column, content: Column, systems: FileSystems) -> None:
     """Write one file per row. Lost, repeated and speculative tasks leave the same files."""
 
     def write_batches(batches: Batches) -> Batches:
-        for some in _slices(batches):
-            _each(systems.put, some["location"].to_pylist(), some["content"].to_pylist())
+        for batch in batches:
+            list(_each(systems.put, batch["location"].to_pylist(), batch["content"].to_pylist()))
         yield from ()
 
     objects = rows.select(location.alias("location"), content.alias("content"))
@@ -106,9 +104,14 @@ def read_files(rows: DataFrame, location: Column, name: str, systems: FileSystem
     """Add the bytes of each row's file as the column ``name``; null if there is no such file."""
 
     def read_batches(batches: Batches) -> Batches:
-        for some in _slices(batches):
-            contents = pa.array(_each(systems.get, some[name].to_pylist()), pa.binary())
-            yield some.drop_columns(name).append_column(name, contents)
+        for batch in batches:
+            start, contents, n_bytes = 0, [], 0
+            for end, content in enumerate(_each(systems.get, batch[name].to_pylist()), 1):
+                contents.append(content)
+                n_bytes += len(content or b"")
+                if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
+                    yield batch[start:end].drop_columns(name).append_column(name, pa.array(contents, pa.binary()))
+                    start, contents, n_bytes = end, [], 0
 
     schema = StructType([*rows.schema.fields, StructField(name, BinaryType())])
     return rows.withColumn(name, location).mapInArrow(read_batches, schema)

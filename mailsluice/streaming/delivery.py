@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.jobs.delivery import store_messages
-from mailsluice.operators.decisions import DELIVERED, located_matches, with_decision, with_outcome, with_sized_files
+from mailsluice.operators.decisions import (
+    DELIVERED,
+    always_download,
+    located_matches,
+    with_decision,
+    with_outcome,
+    with_sized_files,
+)
 from mailsluice.operators.labels import MARK_KEY, Marks, with_label
 from mailsluice.operators.messages import MESSAGE_KEY, usable_fetches
 from mailsluice.sinks.stores import Store
@@ -117,8 +124,7 @@ class FolderDeliveryStream(DeliveryStream):
 
     def _decide(self, chosen: DataFrame) -> DataFrame:
         key = list(self.delivery_key)
-        return (
+        return always_download(
             chosen.join(self._earlier.near(chosen).ledger.select(MARK_KEY).distinct(), MARK_KEY, "left_anti")
             .join(possibly_among(self.marks.read(), chosen, key), key, "left_anti")
-            .selectExpr("*", "'download_and_deliver' AS decision", "string(NULL) AS prior_problem")
         )

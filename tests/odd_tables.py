@@ -74,7 +74,10 @@ DAMAGED_MANIFESTS = {
     "null_file": document("x", files=[None]),
     "text_file": document("x", files=['{"name": "", "size": 1, "path": ""}']),
     "no_path": document("x", files=[{"name": "a", "size": 1}]),
-    **{f"size_{n}": document("x", files=[{"name": "a", "size": size, "path": "p"}]) for n, size in enumerate([5.0, "5", True, None])},
+    **{
+        f"size_{n}": document("x", files=[{"name": "a", "size": size, "path": "p"}])
+        for n, size in enumerate([5.0, "5", True, None])
+    },
 }
 UNUSUAL_MANIFESTS = {
     "padded": b" \n" + json.dumps(json.loads(document("padded", subject="é\\\":")), indent=2).encode() + b"\r\n",
@@ -107,13 +110,16 @@ def _trees():
     yield fetch("forwarded", attached("fw.eml", parts=[attached("in.eml", parts=[REPORT]), logo]), *[{}] * 9, REPORT)
     yield fetch("hollow", attached("fw.eml", body={"attachmentId": ""}, parts=[REPORT]), {**logo, "parts": [REPORT]})
     yield fetch("logo_only", logo)
-    yield fetch("shown", attached("a.pdf", disposition="inline"), attached("b.png", mime_type="image/png", disposition="inlined"))
+    photo = attached("b.png", mime_type="image/png", disposition="inlined")
+    yield fetch("shown", attached("a.pdf", disposition="inline"), photo)
     yield fetch("root_file", payload=json.dumps(attached("a.csv", parts=[REPORT])))
     yield fetch("no_payload", payload=None, label_ids=None)
     yield fetch("mistyped", 5, None, attached(7), attached("t.csv", mimeType=3, headers="x", parts={"a": 1}))
-    yield fetch("odd_bodies", attached("a.csv", body="x"), attached("b.csv", body={"size": "9", "data": 4, "attachmentId": 1}))
+    mistyped_body = {"size": "9", "data": 4, "attachmentId": 1}
+    yield fetch("odd_bodies", attached("a.csv", body="x"), attached("b.csv", body=mistyped_body))
     yield fetch("unsafe", *map(attached, UNSAFE_NAMES), subject='say "hi"\\ \x0b\x1b\u2003now\n')
-    yield fetch("clashing", *(attached(name, name.encode() * n) for n, name in enumerate(CLASHING_NAMES)), subject=" \xa0")
+    clashing = [attached(name, name.encode() * n) for n, name in enumerate(CLASHING_NAMES)]
+    yield fetch("clashing", *clashing, subject=" \xa0")
     for number, payload in enumerate(["", "[]", "null", '{"parts": [', "{} {}", '{"a": NaN}']):
         yield fetch(f"broken{number}", payload=payload)
     for number, text in enumerate([None, "", "12.5", "-5", "1" * 14, "١٢٣", "17\n", "0", "0000000000017"]):
@@ -127,9 +133,11 @@ def _headers():
         "a =?x-unknown?Q?caf=C3=A9_=FF?= b",
         "Re: INVOICE İ ΟΔΟΣ",
     ]
+    report = attached("Сводка_ΟΔΟΣ.cafe\u0301-2.CSV")
     for number, subject in enumerate(subjects):
-        yield fetch(f"header{number}", attached("Сводка_ΟΔΟΣ.cafe\u0301-2.CSV"), subject=subject, sender="billing@x.example")
-    headers = [{"name": "SUBJECT"}, {"name": "Subject", "value": "second"}, {"value": "x"}, {"name": "fRoM", "value": " A "}]
+        yield fetch(f"header{number}", report, subject=subject, sender="billing@x.example")
+    headers = [{"name": "SUBJECT"}, {"name": "Subject", "value": "second"}]
+    headers += [{"value": "x"}, {"name": "fRoM", "value": " A "}]
     yield fetch("repeated_headers", payload=json.dumps({"headers": headers, "parts": [REPORT]}))
 
 
@@ -182,15 +190,16 @@ def _bodies():
 
 
 def _exports():
-    folder = {"sink": "local", "bucket_name": None}
+    folder, marking = {"sink": "local", "bucket_name": None}, {"mark_processed": True}
+    in_capitals = {"subject_contains": "СВОДКА", "filename_contains": "ΟΔΟΣ"}
     return [
-        export(1, attachment_pattern=r"\.csv$", mark_processed=True),
+        export(1, attachment_pattern=r"\.csv$", **marking),
         export(2, base_path="/in//", from_email="SHOP.example", has_attachment=True, attachment_pattern=""),
-        export(3, base_path=None, subject_contains="СВОДКА", filename_contains="ΟΔΟΣ", attachment_pattern=r"(?i)^\w+\."),
+        export(3, base_path=None, **in_capitals, attachment_pattern=r"(?i)^\w+\."),
         export(4, base_path="/".join(["k" * 190] * 5), zone_name="Asia/Kathmandu"),
-        export(5, **folder, base_path="/srv//drop/", attachment_pattern=r"(?P<not_data>.)(?<!\.dat)\Z", mark_processed=True),
-        export(6, **folder, base_path="/", label_suffix="six", mark_processed=True),
-        export(7, mailbox_id=2, base_path="azores", zone_name="Atlantic/Azores", mark_processed=True, label_suffix="new"),
+        export(5, **folder, base_path="/srv//drop/", attachment_pattern=r"(?P<not_data>.)(?<!\.dat)\Z", **marking),
+        export(6, **folder, base_path="/", label_suffix="six", **marking),
+        export(7, mailbox_id=2, base_path="azores", zone_name="Atlantic/Azores", **marking, label_suffix="new"),
         export(8, mailbox_id=2, base_path="island", zone_name="America/St_Johns", attachment_pattern="csv"),
         export(9, **folder, mailbox_id=2, base_path="/srv/../late"),
         export(10, mailbox_id=99, base_path="nobody"),
@@ -214,8 +223,9 @@ def _runs():
         {"date_from": "2026-03-02", "date_to": "2026-03-01"},
         {"date_from": "2026-03-01", "lookback_days": "x"},
     ]
+    picks = {3: "latest", 8: "latest", 11: "ALL"}
     return [
-        *(run(n, n, pick_mode={3: "latest", 8: "latest", 11: "ALL"}.get(n)) for n in [1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 30, 77]),
+        *(run(n, n, pick_mode=picks.get(n)) for n in [1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 30, 77]),
         run(9, 9, interval_end=NOON + 11 * DAY),
         run(101, 1, **replay, overwrite_flag=" TRUE\t", date_from="2026-03-20", lookback_days="\xa03 "),
         run(102, 2, **replay, overwrite_flag="1", date_from="2026-01-01", date_to="2026-03-20"),
@@ -231,7 +241,8 @@ def _runs():
 def _manifests():
     keyless = [{"name": "a", "size": 1, "path": "//"}]
     yield manifest("done")
-    yield manifest("retried", run_id="today", subject=" two\n lines ", files=[{"name": "\t", "size": 2, "path": "k"}] * 2)
+    blank_twice = [{"name": "\t", "size": 2, "path": "k"}] * 2
+    yield manifest("retried", run_id="today", subject=" two\n lines ", files=blank_twice)
     yield manifest("lost", run_id="crashed", written_at=NOON + 2 * DAY)
     yield manifest("no_files", files=[], internal_date="2026-03-20T13:00:00Z", written_at=NOON + HOUR)
     yield manifest("keyless", files=keyless, internal_date="2026-03-20T11:00:00Z")

@@ -75,7 +75,8 @@ def test_unclaimed_shapes(spark, folder, world):
 
 def test_export_overlap(spark, folder, world):
     taken = {key: {h.message_id for h in same} for key, same in grouped(world.matches, lambda h: h.export_id).items()}
-    pairs = [(a, b) for a in taken for b in taken if a < b and world.exports[a].mailbox_id == world.exports[b].mailbox_id]
+    mailbox = {key: export.mailbox_id for key, export in world.exports.items()}
+    pairs = [(a, b) for a in taken for b in taken if a < b and mailbox[a] == mailbox[b]]
     rows = rows_of(estimates.approx_export_overlap(spark, folder))
     assert sorted(row[:4] for row in rows) == sorted((a, b, len(taken[a]), len(taken[b])) for a, b in pairs)
     for a, b, _, _, either, both in rows:
@@ -87,7 +88,9 @@ def test_the_classifier_ranks_unseen_matches_high_and_repeats_itself(spark, samp
     rows = rows_of(estimates.renamed_report_classifier(spark, sample_folder))
     later = [h for h in sample_world.hits if h.export.attachment_pattern and h.arrival_ms >= SPLIT_MS]
     assert sorted(row[:4] for row in rows) == sorted(
-        (h.export_id, h.message_id, a.att_no, a.att_no in [f.att_no for f in h.files]) for h in later for a in h.message.attachments
+        (h.export_id, h.message_id, a.att_no, a.att_no in [f.att_no for f in h.files])
+        for h in later
+        for a in h.message.attachments
     )
     assert all(0 <= row[4] <= 1 for row in rows)
     wanted, others = [row[4] for row in rows if row[3]], sorted(row[4] for row in rows if not row[3])
@@ -100,7 +103,8 @@ def test_the_classifier_ranks_unseen_matches_high_and_repeats_itself(spark, samp
 def test_arrival_spans_are_short_and_hold_later_mail(spark, sample_folder, sample_world):
     by_export, n_tried, n_held = grouped(sample_world.matches, lambda h: h.export_id), 0, 0
     rows = rows_of(estimates.arrival_time_model(spark, sample_folder))
-    assert sorted(row[0] for row in rows) == sorted({h.export_id for h in sample_world.matches if h.arrival_ms < SPLIT_MS})
+    trained = {h.export_id for h in sample_world.matches if h.arrival_ms < SPLIT_MS}
+    assert sorted(row[0] for row in rows) == sorted(trained)
     for export_id, n_train, n_test, start, length, n_inside in rows:
         minutes = grouped(by_export[export_id], lambda h: h.arrival_ms < SPLIT_MS)
         train, test = ([h.arrival_ms // 60_000 % 1440 for h in minutes[early]] for early in (True, False))
@@ -139,5 +143,6 @@ def test_proposals_recover_as_many_messages_as_they_say(spark, sample_folder, sa
     assert proposals
     for proposal in proposals:
         rejected = [h.message for h in sample_world.hits if h.export_id == proposal.export_id and not h.files]
-        recovered = [m for m in rejected if any(re.search(proposal.proposed_pattern, a.filename) for a in m.attachments)]
+        pattern = re.compile(proposal.proposed_pattern)
+        recovered = [m for m in rejected if any(pattern.search(a.filename) for a in m.attachments)]
         assert len(recovered) == proposal.n_recovered

@@ -47,8 +47,10 @@ def test_messages_do_not_depend_on_the_order_or_repetition_of_loads(spark, table
     table.load(first)
     columns = ["mailbox_id", "message_id", "fetch_id", "arrival_ms", "label_ids", "n_fetches", "first_seen"]
     assert_same_rows(table.with_fetch_counts().select(columns), expected.ingest_messages(odd_world))
-    assert_same_rows(table.messages().select("fetch_id", "payload"), [(m.fetch_id, m.payload) for m in odd_world.messages])
-    assert_same_rows(table.quarantine.read().groupBy("reason").count(), [("date", 7), ("payload", 7), ("unreadable", 2)])
+    payloads = table.messages().select("fetch_id", "payload")
+    assert_same_rows(payloads, [(m.fetch_id, m.payload) for m in odd_world.messages])
+    reasons = table.quarantine.read().groupBy("reason").count()
+    assert_same_rows(reasons, [("date", 7), ("payload", 7), ("unreadable", 2)])
 
 
 def test_a_repeated_load_of_bodies_adds_no_rows(spark, tables, odd_world, tmp_path):
@@ -95,9 +97,10 @@ def test_delivery_from_loaded_tables_writes_all_it_should(spark, tables, odd_wor
     run_keys = {run.run_key for run in odd_world.due("s3")}
     assert_same_rows(summaries, [row for row in expected.run_summary(odd_world) if row[0] in run_keys])
     failed = {run.run_key for run, _, outcome, _ in executed if outcome == "failed"}
+    marked = [(run, hit) for run, hit, *_ in executed if run.export.mark_processed and run.run_key not in failed]
     assert_same_rows(
         delivery.ledger.marks().ledger.select("message_id", "label_name"),
-        {(hit.message_id, run.export.label) for run, hit, *_ in executed if run.export.mark_processed and run.run_key not in failed},
+        {(hit.message_id, run.export.label) for run, hit in marked},
     )
     reasons = {row.reason for row in delivery.journal.failures().collect()}
     assert reasons == {"manifest_json", "key_too_long", "missing_body", "no_data", "undecodable"}
@@ -131,7 +134,13 @@ def test_the_daily_flow_records_how_far_each_run_got(spark, tables, tmp_path):
         assert_same_rows(flow.file_lists.read(), rows_of(written))
     assert_same_rows(
         flow.statuses.read(),
-        [(1, "failed", "probe"), (4, "failed", "delivery"), (7, "delivered", "resolving"), (10, "skipped", "probe"), (11, "failed", "resolving")],
+        [
+            (1, "failed", "probe"),
+            (4, "failed", "delivery"),
+            (7, "delivered", "resolving"),
+            (10, "skipped", "probe"),
+            (11, "failed", "resolving"),
+        ],
     )
 
 
@@ -161,7 +170,8 @@ def test_marking_twice_adds_each_mark_and_label_once(spark, tables, tmp_path):
 def test_the_catalog_does_not_depend_on_the_order_or_repetition_of_merges(spark, tmp_path):
     def replay(run_key, hours, *message_ids):
         rows = frame(spark, "stored_manifests", [manifest(m, run_id=f"replay{run_key}") for m in message_ids])
-        return rows.withColumns({"run_key": F.lit(run_key).cast("long"), "interval_end": F.lit(NOON + timedelta(hours=hours))})
+        interval_end = F.lit(NOON + timedelta(hours=hours))
+        return rows.withColumns({"run_key": F.lit(run_key).cast("long"), "interval_end": interval_end})
 
     catalog = Catalog(spark, str(tmp_path))
     catalog.add_stored(frame(spark, "stored_manifests", [manifest("a"), manifest("b"), manifest("c", data=b"")]))

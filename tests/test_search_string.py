@@ -18,8 +18,13 @@ def search(spark):
         fetch("c", subject="Сводка OR not", arrival=NOON - timedelta(days=3), mailbox_id=2, label_ids=["L1"]),
     ]
     messages = Scratch(spark).save(current_messages(frame(spark, "mail_messages", mail)))
-    labels = frame(spark, "mailbox_labels", [{"label_key": 1, "mailbox_id": 1, "label_id": "L1", "label_name": "seen/it"}])
-    return lambda text: "".join(sorted(row.message_id for row in filter_by_search_string(messages, text, labels).collect()))
+    label = {"label_key": 1, "mailbox_id": 1, "label_id": "L1", "label_name": "seen/it"}
+    labels = frame(spark, "mailbox_labels", [label])
+
+    def found_ids(text):
+        return "".join(sorted(row.message_id for row in filter_by_search_string(messages, text, labels).collect()))
+
+    return found_ids
 
 
 @pytest.mark.parametrize(
@@ -43,7 +48,9 @@ def test_terms(search, text, found):
     assert search(text) == found
 
 
-@pytest.mark.parametrize("text", [" ", "OR a", "a OR", "(a b)", "{a b}", 'subject:"open', "from:", "is:unread", "after:soon"])
+@pytest.mark.parametrize(
+    "text", [" ", "OR a", "a OR", "(a b)", "{a b}", 'subject:"open', "from:", "is:unread", "after:soon"]
+)
 def test_what_is_not_understood_is_refused(search, text):
     with pytest.raises(ValueError):
         search(text)
