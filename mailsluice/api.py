@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mailsluice.jobs.delivery import Delivery, Journal
 from mailsluice.jobs.ledger import Ledger
@@ -97,6 +100,11 @@ def _stable_key(*identity: object) -> int:
     return int.from_bytes(hashlib.sha256(repr(identity).encode()).digest()[:7])
 
 
+def _as_table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows passed through Arrow become part of the plan, so reading them starts no Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))))
+
+
 def _as_search(spark: SparkSession, export: Export, run: Run) -> DataFrame:
     if run.interval_end.tzinfo is None:
         raise SettingsError("interval_end must have a time zone")
@@ -108,8 +116,8 @@ def _as_search(spark: SparkSession, export: Export, run: Run) -> DataFrame:
         "export_id": export_id,
         "interval_end": run.interval_end,
     }
-    configs = spark.createDataFrame([{**asdict(export), "export_id": export_id}], SCHEMAS["export_configs"])
-    runs = spark.createDataFrame([run_row], SCHEMAS["export_runs"])
+    configs = _as_table(spark, "export_configs", [{**asdict(export), "export_id": export_id}])
+    runs = _as_table(spark, "export_runs", [run_row])
     search = settings.valid_runs(runs, configs)
     if search.isEmpty():
         problem = settings.check_exports(configs).first().problem
@@ -134,7 +142,8 @@ def resolve_attachments(
     if manifests is None or isinstance(manifests, str):
         raise TypeError("manifests must be a list of paths or a DataFrame")
     if not isinstance(manifests, DataFrame):
-        manifests = spark.createDataFrame(list(enumerate(manifests)), "entry_id long, manifest_path string")
+        numbered = [{"entry_id": number, "manifest_path": path} for number, path in enumerate(manifests)]
+        manifests = _as_table(spark, "handoff_lists", numbered)
     entries = manifests.withColumns({"run_key": F.lit(0).cast("long"), "pick_mode": F.lit(pick)})
     resolution = Resolution(spark, store, new_work_folder(spark, "resolution"))
     files, failures = resolution.resolve(entries, Scratch(spark))

@@ -68,7 +68,7 @@ def _schema_problem(skeleton: Column) -> Column:
 def manifest_problem(data: Column) -> Column:
     """The first thing wrong with a manifest's bytes; null if they are valid, or null themselves.
 
-    A document spelt the way ``manifest_json`` spells it passes on one regular expression. Only
+    A document spelt the way deliveries write it passes on one regular expression. Only
     the others are taken apart to see whether and how they are damaged.
     """
     text = data.cast("string")

@@ -107,7 +107,7 @@ class Delivery:
             return self.execute(scratch.save(plan_delivery(self.decide(located, runs), bodies)), runs)
 
     def decide(self, located: DataFrame, runs: DataFrame) -> DataFrame:
-        """The candidates among the runs' located matches, judged by the store and marks as they are now."""
+        """The candidates among the runs' located matches, decided by the store and marks as they are now."""
         candidates = without_marked(located, runs, self.ledger.marks().near(located))
         if runs.where("sink = 's3'").isEmpty():
             return always_download(candidates)

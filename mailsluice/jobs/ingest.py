@@ -62,11 +62,11 @@ class MessageTable:
     def load(self, fetches: DataFrame, name: str | None = None) -> None:
         """Upsert the usable fetches, and set the others aside with a ``reason``."""
         landed = _with_unreadable(fetches, [*MESSAGE_KEY, "fetch_id", "fetched_at"])
-        judged = parse_fetches(landed).selectExpr(
+        assessed = parse_fetches(landed).selectExpr(
             "* EXCEPT (parts, enclosing)", "if(unreadable, 'unreadable', problem) AS reason"
         )
-        with cached(judged):
-            usable, damaged = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+        with cached(assessed):
+            usable, damaged = assessed.where("reason IS NULL"), assessed.where("reason IS NOT NULL")
             concurrently(
                 self._spark,
                 lambda: self.table.commit(latest_fetches(usable), name),
@@ -100,17 +100,17 @@ class BodyTable:
 
     def load(self, bodies: DataFrame) -> None:
         """Add the bodies that the table lacks, and set the text of unusable ones aside."""
-        judged = decode_bodies(_with_unreadable(bodies, [*BODY_KEY, "fetched_at"])).selectExpr(
+        assessed = decode_bodies(_with_unreadable(bodies, [*BODY_KEY, "fetched_at"])).selectExpr(
             "* EXCEPT (body_data)",
             "landed_at AS fetched_at",
             "if(unreadable, 'unreadable', nullif(status, 'ok')) AS reason",
             "if(reason IS NULL, NULL, body_data) AS body_data",
         )
-        with cached(judged):
-            readable, damaged = judged.where("NOT unreadable"), judged.where("reason IS NOT NULL")
+        with cached(assessed):
+            readable, damaged = assessed.where("NOT unreadable"), assessed.where("reason IS NOT NULL")
             known = possibly_among(self.table.read().select(BODY_KEY), readable, BODY_KEY)
             concurrently(
-                judged.sparkSession,
+                assessed.sparkSession,
                 lambda: self.table.commit(readable.dropDuplicates(BODY_KEY).join(known, BODY_KEY, "left_anti")),
                 lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct()),
             )

@@ -29,7 +29,7 @@ class Resolution:
     def resolve(self, entries: DataFrame, scratch: Scratch) -> Resolved:
         """Resolve each list in its own pick mode. The files can be read while ``scratch`` lasts."""
         checked = scratch.save(resolver.check_entries(entries, self._store).select(resolver.CHECKED_COLUMNS))
-        lists = scratch.save(resolver.judge_lists(checked))
+        lists = scratch.save(resolver.assess_lists(checked))
 
         def pick_files() -> DataFrame:
             newest = resolver.newest_files(lists)

@@ -65,7 +65,7 @@ def replay_impact(decided: DataFrame, replays: DataFrame, daily_runs: DataFrame)
     find another run's id there and skip the messages without ever having handed them over.
     """
     unfinished = daily_runs.selectExpr("export_id", "run_id AS prior_run_id", "true AS unfinished")
-    judged = decided.join(unfinished.distinct(), ["export_id", "prior_run_id"], "left").selectExpr(
+    assessed = decided.join(unfinished.distinct(), ["export_id", "prior_run_id"], "left").selectExpr(
         "run_key",
         "prior_problem",
         "prior_run_id",
@@ -73,7 +73,7 @@ def replay_impact(decided: DataFrame, replays: DataFrame, daily_runs: DataFrame)
         "prior_problem IS NULL AND prior_run_id IS NULL AS is_new",
     )
     return per_run(
-        judged,
+        assessed,
         replays,
         F.count_if("is_new").alias("n_new"),
         F.count("prior_problem").alias("n_repaired"),

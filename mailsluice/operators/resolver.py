@@ -16,7 +16,7 @@ from mailsluice.support.scratch import Scratch
 
 PICK_MODES = ("all", "latest")
 
-# What is needed of a checked entry to judge and expand its list.
+# What is needed of a checked entry to assess and expand its list.
 CHECKED_COLUMNS = "run_key pick_mode entry_id manifest_path status instant_us message_id full_paths".split()
 
 # A path that is listed over and over is spread over this many keys, and read once for each.
@@ -53,7 +53,7 @@ def check_entries(entries: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def judge_lists(checked: DataFrame) -> DataFrame:
+def assess_lists(checked: DataFrame) -> DataFrame:
     """One row per list: ``status``, counts, its newest entry and, if it failed, an ``offender``.
 
     Every entry must be readable and dated in both modes, but ``latest`` only needs usable keys in
@@ -89,7 +89,7 @@ def judge_lists(checked: DataFrame) -> DataFrame:
 def summarise_lists(runs: DataFrame, handoffs: DataFrame, store: Store) -> DataFrame:
     """Per run: its ``pick_mode``, the ``status`` of its list, and manifests in and files out."""
     picks = runs.selectExpr("run_key", "coalesce(pick_mode, 'all') AS pick_mode")
-    lists = judge_lists(check_entries(handoffs, store).join(picks, "run_key"))
+    lists = assess_lists(check_entries(handoffs, store).join(picks, "run_key"))
     status_if_empty = F.when(F.col("pick_mode").isin(*PICK_MODES), "ok").otherwise("bad_pick")
     return (
         picks.join(lists.drop("pick_mode"), "run_key", "left")

@@ -1,4 +1,4 @@
--- uses: judged_parts
+-- uses: classified_parts
 SELECT mailbox_id, message_id, part_path, filename, reason
-FROM judged_parts
+FROM classified_parts
 WHERE filename != '' AND reason IS NOT NULL

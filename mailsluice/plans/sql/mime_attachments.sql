@@ -1,7 +1,7 @@
--- uses: judged_parts
+-- uses: classified_parts
 SELECT
     mailbox_id, message_id,
     row_number() OVER (PARTITION BY mailbox_id, message_id ORDER BY steps)::INT AS att_no,
     filename, mime_type, attachment_id
-FROM judged_parts
+FROM classified_parts
 WHERE reason IS NULL

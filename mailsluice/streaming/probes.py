@@ -39,8 +39,8 @@ class WorkQueue:
         END AS work_kind"""
         with Scratch(unseen.sparkSession) as scratch:
             saved = scratch.save(unseen)
-            judged = with_prior_manifest(saved.join(self._runs, "run_key"), self._store.near(saved))
-            self.queue.commit(judged.where(UNPROCESSED).selectExpr("*", work_kind))
+            assessed = with_prior_manifest(saved.join(self._runs, "run_key"), self._store.near(saved))
+            self.queue.commit(assessed.where(UNPROCESSED).selectExpr("*", work_kind))
 
 
 class MailWaits:

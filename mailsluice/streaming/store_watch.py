@@ -32,19 +32,19 @@ class LatestManifests:
             WHEN dt IS NULL THEN 'outside_layout' WHEN instant_us IS NULL THEN 'bad_date'
         END) AS reason"""
         counted = describe_manifests(manifests).selectExpr("*", "1L AS n_manifests")
-        judged = counted.selectExpr(*self.pointers.columns, reason)
-        return for_each_batch(judged, self._update, self._folder, every)
+        assessed = counted.selectExpr(*self.pointers.columns, reason)
+        return for_each_batch(assessed, self._update, self._folder, every)
 
     @staticmethod
     def _newest(reports: DataFrame) -> DataFrame:
         return newest_reports(reports, ["root_path"])
 
-    def _update(self, judged: DataFrame, name: str) -> None:
-        with cached(judged):
+    def _update(self, assessed: DataFrame, name: str) -> None:
+        with cached(assessed):
             concurrently(
-                judged.sparkSession,
-                lambda: self.pointers.commit(self._newest(judged.where("reason IS NULL")), name),
-                lambda: self.quarantine.commit(judged.where("reason IS NOT NULL"), name),
+                assessed.sparkSession,
+                lambda: self.pointers.commit(self._newest(assessed.where("reason IS NULL")), name),
+                lambda: self.quarantine.commit(assessed.where("reason IS NOT NULL"), name),
             )
 
 
