@@ -6,6 +6,7 @@ parts. Which of those are attachments is then decided by ordinary array expressi
 
 import json
 import re
+import sys
 from typing import Literal
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ _PART = pa.struct(
         ("declared_bytes", pa.int64()),
     ]
 )
-_TREE = pa.struct([("sender", pa.string()), ("subject", pa.string()), ("parts", pa.list_(_PART))])
+_TREE = pa.struct({"sender": pa.string(), "recipient": pa.string(), "subject": pa.string(), "parts": pa.list_(_PART)})
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -44,7 +45,7 @@ def _text(value: object) -> str | None:
 def _header(part: dict, wanted: str) -> str:
     headers = part.get("headers")
     for header in headers if type(headers) is list else ():
-        if type(header) is dict and str(header.get("name")).lower() == wanted:
+        if type(header) is dict and type(name := header.get("name")) is str and name.lower() == wanted:
             return _text(header.get("value")) or ""
     return ""
 
@@ -90,8 +91,28 @@ def _not_json(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _whole_number(digits: str) -> int | None:
+    """Python refuses to convert thousands of digits, and no field has a use for more than a long."""
+    return int(digits) if len(digits) <= 20 else None
+
+
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_constant=_not_json, parse_int=_whole_number)
+
+
+def _decode_at_any_depth(text: str) -> object:
+    """The fast scanner is bound by the C stack. The one written in Python is bound by memory alone."""
+    decoder, limit = _decoder(), sys.getrecursionlimit()
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    sys.setrecursionlimit(limit + 2 * (text.count("{") + text.count("[")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def flatten_tree(payload: Column, keep: KeptParts) -> Column:
-    """A struct of the decoded ``sender`` and ``subject`` and the ``parts`` in walk order.
+    """A struct of the decoded ``sender``, ``recipient`` and ``subject`` and the ``parts`` in walk order.
 
     It is null unless the payload is one JSON object, or null, which is a tree without parts.
     Fields of an unexpected type count as absent. Searches and deliveries need only the ``named``
@@ -99,19 +120,26 @@ def flatten_tree(payload: Column, keep: KeptParts) -> Column:
     """
 
     def flatten_payloads(payloads: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_constant=_not_json).decode
+        decode_quickly = _decoder().decode
+
+        def decode(text: str) -> object:
+            try:
+                return decode_quickly(text)
+            except RecursionError:
+                return _decode_at_any_depth(text)
 
         def read(text: str | None) -> tuple | None:
             if text is None:
-                return "", "", []
+                return "", "", "", []
             try:
                 root = decode(text)
-            except (ValueError, RecursionError):
+            except ValueError:
                 return None
             if type(root) is not dict:
                 return None
             return (
                 _text(decode_words(_header(root, "from"))),
+                _text(decode_words(_header(root, "to"))),
                 _text(decode_words(_header(root, "subject"))),
                 [] if keep == "none" else _parts(root, keep == "named"),
             )

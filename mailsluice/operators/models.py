@@ -159,8 +159,9 @@ def propose_patterns(hits: DataFrame, scratch: Scratch, min_messages: int = 3, m
 
     A renamed report takes the place of the old one, so its name shape turns up in rejected hits
     and hardly ever beside a matched file; terms and leaflets turn up in both. It also keeps the
-    MIME type of the matched files, and must number at least ``min_share`` of those. Of such shapes,
-    the one that would win back the most messages is added to the pattern as an alternative.
+    MIME type of the matched files, and must number at least ``min_share`` of those that came since
+    its first day. Of such shapes, the one that would win back the most messages is added to the
+    pattern as an alternative.
     """
     is_matched = F.expr("array_contains(matched.att_no, att_no)")
     kinds = scratch.save(
@@ -170,6 +171,7 @@ def propose_patterns(hits: DataFrame, scratch: Scratch, min_messages: int = 3, m
             "export_id",
             "attachment_pattern",
             F.when(is_matched, F.col("mime_type")).alias("matched_type"),
+            F.when(is_matched, F.col("dt")).alias("matched_day"),
             F.when(~is_matched, literal_pattern(F.col("filename"))).alias("name_pattern"),
         )
         .agg(
@@ -180,15 +182,17 @@ def propose_patterns(hits: DataFrame, scratch: Scratch, min_messages: int = 3, m
             F.max("dt").alias("last_day"),
         )
     )
-    matched_types = kinds.selectExpr("export_id", "matched_type AS mime_type", "n_in_matches AS n_of_type")
+    matched_types = kinds.selectExpr("export_id", "matched_type AS mime_type", "matched_day", "n_in_matches AS n")
     evidence = "n_recovered, name_pattern, n_in_matches, newest.filename AS example_name, first_day, last_day"
     return (
         kinds.where(f"n_recovered >= greatest({min_messages}, 10 * n_in_matches)")
         .withColumn("mime_type", F.col("newest.mime_type"))
         .join(matched_types, ["export_id", "mime_type"])
-        .where(f"n_recovered >= {min_share} * n_of_type")
+        .groupBy("export_id", "attachment_pattern", F.expr(f"struct({evidence}) AS evidence"))
+        .agg(F.expr("sum(if(matched_day >= first_day, n, 0)) AS n_matched_since"))
+        .where(f"evidence.n_recovered >= {min_share} * n_matched_since")
         .groupBy("export_id", "attachment_pattern")
-        .agg(F.expr(f"max(struct({evidence})) AS best"))
+        .agg(F.max("evidence").alias("best"))
         .selectExpr("* EXCEPT (best)", "attachment_pattern || '|' || best.name_pattern AS proposed_pattern", "best.*")
         .drop("name_pattern")
     )

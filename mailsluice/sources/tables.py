@@ -43,8 +43,8 @@ class Tables:
         return self.runs("run_state = 'due'", *conditions)
 
     def fetches(self) -> DataFrame:
-        """The landed fetches, for jobs that parse them."""
-        return self._read_for_parsing("mail_messages")
+        """The landed fetches."""
+        return self.read("mail_messages")
 
     def messages(self, searches: DataFrame | None = None, keep: KeptParts = "named") -> DataFrame:
         """All current messages, or at least those that the searches could find."""
@@ -65,8 +65,8 @@ class Tables:
         return decode_bodies(self.read("attachment_bodies"))
 
     def manifests(self) -> DataFrame:
-        """The stored manifests, for jobs that parse all of them."""
-        return self._read_for_parsing("stored_manifests")
+        """The stored manifests."""
+        return self.read("stored_manifests")
 
     def marks(self) -> Marks:
         """The labels and the ledger of processed marks."""
@@ -76,10 +76,3 @@ class Tables:
         """A store that starts with the stored manifests and writes to a folder of its own."""
         folder = folder or new_work_folder(self.spark, "store")
         return table_store(self.spark, folder, self.read("stored_manifests"), isolate_by=isolate_by)
-
-    def _read_for_parsing(self, name: str) -> DataFrame:
-        """JSON costs far more to parse than to move, so a table of very few splits is spread out."""
-        rows, n_cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() > n_cores:
-            return rows
-        return rows.repartition(n_cores, "_metadata.row_index").select(rows.columns)

@@ -146,3 +146,11 @@ def test_proposals_recover_as_many_messages_as_they_say(spark, sample_folder, sa
         pattern = re.compile(proposal.proposed_pattern)
         recovered = [m for m in rejected if any(pattern.search(a.filename) for a in m.attachments)]
         assert len(recovered) == proposal.n_recovered
+
+
+def test_a_long_history_does_not_hide_a_rename(spark, tmp_path):
+    names = [f"stock_{n}.csv" for n in range(1000)] + [f"inventory_{n}.csv" for n in range(7)]
+    mail = [fetch(f"m{n}", attached(name), arrival=NOON + timedelta(days=n)) for n, name in enumerate(names)]
+    folder = write_tables(tmp_path, mail_messages=mail, export_configs=[export(1, attachment_pattern="^stock_")])
+    [proposal] = estimates.attachment_pattern_proposal(spark, folder).collect()
+    assert proposal.n_recovered == 7 and re.search(proposal.proposed_pattern, "inventory_8.csv")

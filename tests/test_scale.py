@@ -50,8 +50,7 @@ def plan_of(configure, capsys):
         "approx_export_overlap",
     ],
 )
-def test_mail_is_parsed_once_and_no_bytes_are_shuffled(spark, sample_folder, plan_of, monkeypatch, name):
-    monkeypatch.setattr(Tables, "fetches", lambda tables: tables.read("mail_messages"))
+def test_mail_is_parsed_once_and_no_bytes_are_shuffled(spark, sample_folder, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_folder))
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
