@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from mailsluice.llm.support.arrays import Words, among, distinct, hash_strings, text_slices, without_punctuation
 from mailsluice.llm.support.frames import Workspace, ids_and_texts
 
-_BEGINNINGS = (4, 6)
+_BEGINNINGS = range(3, 9)
 # A cue must be in this many toxic texts, and be this unlikely (in nats) to be there by chance.
 _MIN_EXAMPLES = 2
-_MIN_SURPRISE = 3.0
-# What a unit of weight costs, as a share of one missed toxic example.
-_WEIGHT_COST = 0.1
+_MIN_SURPRISE = 1.5
+# The weight decay, in units of one missed toxic example.
+_DECAY = 0.05
 _STEPS = 400
 _LEARNING_RATE = 0.1
 
@@ -177,14 +177,15 @@ def risk_gradient(logits: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.
 def _fit(
     rows: np.ndarray, columns: np.ndarray, strengths: np.ndarray, is_toxic: np.ndarray, n_cues: int, prior: float
 ) -> tuple[np.ndarray, float]:
-    """Adam on the non-negative risk. Weights stay positive, and a penalty on them drops needless cues."""
+    """Adam on the non-negative risk. Weights stay positive, so harmless words cannot hide a toxic one."""
     parameters = np.append(np.zeros(n_cues), math.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, n_cues + 1))
-    penalty = _WEIGHT_COST * prior / is_toxic.sum()
+    decay = _DECAY * prior / is_toxic.sum()
     for step in range(1, _STEPS + 1):
         logits = parameters[-1] + np.bincount(rows, parameters[columns] * strengths, len(is_toxic))
         slopes = risk_gradient(logits, is_toxic, prior)
-        gradient = np.append(np.bincount(columns, slopes[rows] * strengths, n_cues) + penalty, slopes.sum())
+        by_cue = np.bincount(columns, slopes[rows] * strengths, n_cues) + decay * parameters[:-1]
+        gradient = np.append(by_cue, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
