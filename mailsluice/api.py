@@ -4,6 +4,7 @@ Settings become one-row tables and go through the same checks and jobs as whole
 What those report per run is raised here, so that the calling task fails.
 """
 
+import functools
 import hashlib
 import logging
 from collections.abc import Sequence
@@ -16,18 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mailsluice.jobs.delivery import Delivery, Journal
+from mailsluice.jobs.delivery import Delivery
+from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.resolution import Resolution
 from mailsluice.operators import probes, settings
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.resolver import PICK_MODES
 from mailsluice.operators.search import find_candidates
-from mailsluice.operators.search_string import filter_by_search_string
+from mailsluice.operators.search_string import check_search_strings, with_search_strings
 from mailsluice.sinks.stores import Store
+from mailsluice.sources.bodies import ReadBodies
 from mailsluice.sources.mail import Mail
 from mailsluice.sources.schemas import SCHEMAS
-from mailsluice.support.scratch import Scratch, new_work_folder
+from mailsluice.support.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +125,7 @@ def _as_search(spark: SparkSession, export: Export, run: Run) -> DataFrame:
     if search.isEmpty():
         problem = settings.check_exports(configs).first().problem
         raise SettingsError(_ADVICE[problem or settings.check_runs(runs, configs).first().problem])
-    return settings.without_filters(search) if export.condition or export.search_string else search
+    return settings.without_filters(search) if export.condition else search
 
 
 def _check_pick(pick: str) -> None:
@@ -145,8 +148,8 @@ def resolve_attachments(
         numbered = [{"entry_id": number, "manifest_path": path} for number, path in enumerate(manifests)]
         manifests = _as_table(spark, "handoff_lists", numbered)
     entries = manifests.withColumns({"run_key": F.lit(0).cast("long"), "pick_mode": F.lit(pick)})
-    resolution = Resolution(spark, store, new_work_folder(spark, "resolution"))
-    files, failures = resolution.resolve(entries, Scratch(spark))
+    scratch = Scratch(spark)
+    files, failures = Resolution(spark, store, scratch.folder).resolve(entries, scratch)
     if failure := failures.first():
         raise ManifestError(f"Cannot resolve {failure.manifest_path!r}: {failure.reason}")
     return files.select("seq", "full_path").orderBy("seq")
@@ -155,15 +158,16 @@ def resolve_attachments(
 class Exporter:
     """Probes and delivers single runs. Runs under one root must not overlap in time.
 
-    ``mail`` is a ``LandedMail`` or a ``MessageTable``, and ``bodies`` are decoded bodies. The
-    journal and the ledger of marks, which starts from ``marks``, are kept below ``folder``.
+    ``mail`` is a ``LandedMail`` or a ``MessageTable``, and ``bodies`` a function that reads the
+    decoded bodies, such as ``BodyTable.bodies``. Both are read anew for every call. The journal and
+    the ledger of marks, which starts from ``marks``, are kept below ``folder``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         mail: Mail,
-        bodies: DataFrame,
+        bodies: ReadBodies,
         store: Store,
         folder: str,
         marks: Marks | None = None,
@@ -174,19 +178,19 @@ class Exporter:
 
     def find_messages(self, export: Export, run: Run) -> DataFrame:
         """The messages that the run has to consider, each with its ``matched`` attachments."""
-        search = _as_search(self._spark, export, run)
+        search = self._search(export, run)
         found = find_candidates(self._messages(export, search), search, self.ledger.marks())
         return found.select("message_id", "arrival_ms", "sender", "subject", "matched")
 
     def has_mail(self, export: Export, run: Run) -> bool:
-        """Whether the mailbox holds any matching mail, delivered or not."""
-        search = settings.as_mail_probes(_as_search(self._spark, export, run))
-        messages = self._messages(export, search)
-        return probes.matching_mail(messages, search, self.ledger.marks()).first().has_mail
+        """Whether the mailbox holds any matching mail, delivered or not. A recent match ends the search."""
+        search = settings.as_mail_probes(self._search(export, run))
+        mail = functools.partial(self._messages, export)
+        return probes.matching_mail(mail, search, self.ledger.marks()).first().has_mail
 
     def has_new_work(self, export: Export, run: Run) -> bool:
         """Whether any matching message has not been processed by another run."""
-        search = _as_search(self._spark, export, run)
+        search = self._search(export, run)
         probe = probes.probe_store(self._messages(export, search), search, self._store, self.ledger.marks()).first()
         if probe.answer == "error":
             raise ManifestError(f"The manifest of message {probe.message_id} is damaged")
@@ -194,7 +198,7 @@ class Exporter:
 
     def deliver(self, export: Export, run: Run) -> DataFrame:
         """Execute the run and return its hand-over list, which is empty if nothing was new."""
-        search = _as_search(self._spark, export, run)
+        search = self._search(export, run)
         summary = self._delivery.run(self._messages(export, search), search).first()
         log.info("Run %s of %s ended: %s", run.run_id, export.source_name, summary.asDict())
         is_own = F.col("run_key") == summary.run_key
@@ -223,9 +227,14 @@ class Exporter:
         handed_over = self.deliver(export, run) if self.has_new_work(export, run) else []
         return resolve_attachments(self._spark, self._store, handed_over, pick)
 
+    def _search(self, export: Export, run: Run) -> DataFrame:
+        search = _as_search(self._spark, export, run)
+        if not export.search_string:
+            return search
+        strings = search.select("export_id", F.lit(export.search_string).alias("search_string"))
+        if reason := check_search_strings(strings).first().reason:
+            raise SettingsError(f"search_string is not valid: {reason}")
+        return with_search_strings(search, strings, self.ledger.marks().labels)
+
     def _messages(self, export: Export, search: DataFrame) -> DataFrame:
-        messages = self._mail.messages(search)
-        if export.search_string:
-            labels = self.ledger.marks().labels
-            messages = filter_by_search_string(messages, export.search_string, labels)
-        return messages.where(export.condition or "true")
+        return self._mail.messages(search).where(export.condition or "true")

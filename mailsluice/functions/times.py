@@ -15,6 +15,9 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 DAY_S = 86_400
 
+# Arrivals have at most 13 digits.
+LAST_MS = 10**13 - 1
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_INSTANT = rf"\A{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})\z"

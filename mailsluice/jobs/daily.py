@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsluice.jobs.delivery import Delivery
 from mailsluice.jobs.resolution import Resolution
-from mailsluice.operators.decisions import located_matches, plan_delivery
-from mailsluice.operators.messages import MESSAGE_KEY
+from mailsluice.operators.decisions import located_matches
 from mailsluice.operators.probes import new_work
-from mailsluice.sinks.table import Table
-from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.sinks.table import Lists, Table
+from mailsluice.support.frames import broadcast_if_small, one_of
 from mailsluice.support.scratch import Scratch
 
 _STAGE = """CASE
@@ -23,18 +22,14 @@ class DailyFlow:
     """Takes runs from end to end. One run's failure never touches another's results.
 
     ``file_lists`` holds each run's files in order. ``statuses`` records it as ``delivered``,
-    ``skipped`` or ``failed``, with the last stage that it reached.
+    ``skipped`` or ``failed``, with the last stage that it reached. A later attempt replaces both.
     """
 
     def __init__(self, spark: SparkSession, delivery: Delivery, folder: str):
         self._spark, self._delivery = spark, delivery
         self.resolution = Resolution(spark, delivery.store, folder)
-        self.file_lists = Table(
-            spark,
-            f"{folder}/file_lists",
-            "run_key bigint, seq bigint, manifest_path string, full_path string",
-            merge=_last_list_per_run,
-        )
+        listed = "run_key bigint, seq bigint, manifest_path string, full_path string"
+        self.file_lists = Lists(spark, f"{folder}/file_lists", listed, owner=["run_key"])
         self.statuses = Table(
             spark, f"{folder}/statuses", "run_key bigint, status string, last_stage string", ["run_key"]
         )
@@ -43,25 +38,19 @@ class DailyFlow:
         """Run the flow and return the file lists that it wrote. Mail is searched only once."""
         delivery = self._delivery
         with Scratch(self._spark) as scratch:
-            decided = scratch.save(delivery.decide(scratch.save(located_matches(messages, runs)), runs))
+            decided = scratch.save(delivery.decide(located_matches(messages, runs), runs))
             answers = broadcast_if_small(new_work(decided, runs).select("run_key", "answer").join(runs, "run_key"))
-            working = answers.where("answer = 'work'")
-            work = decided.join(working, "run_key", "left_semi")
-            plan = plan_delivery(work, possibly_among(delivery.bodies, work, MESSAGE_KEY))
-            summaries = delivery.execute(scratch.save(plan), working)
-
+            working, idle = answers.where("answer = 'work'"), answers.where("answer != 'work'")
+            work = decided.where(one_of(working, "run_key"))
+            summaries = delivery.execute(delivery.plan(work, working, scratch), working)
+            handoffs = delivery.journal.handoffs
             picks = working.selectExpr("run_key", "coalesce(pick_mode, 'all') AS pick_mode")
-            delivered = summaries.where("status = 'delivered'")
-            entries = delivery.journal.handoffs.read().join(delivered, "run_key", "left_semi")
-            files, failures = self.resolution.resolve(entries.join(picks, "run_key"), scratch)
-            written = self.file_lists.commit(files)
+            entries = handoffs.read().join(picks, "run_key")
+            handoffs.commit(entries.limit(0), idle)
+
+            files, failures = self.resolution.resolve(entries, scratch, runs)
+            written = self.file_lists.commit(files, runs)
 
             stages = answers.join(summaries, "run_key", "left").join(failures, "run_key", "left")
             self.statuses.commit(stages.selectExpr("run_key", _STATUS, _STAGE))
             return written
-
-
-def _last_list_per_run(versions: DataFrame) -> DataFrame:
-    """A later attempt replaces a run's list whole, also with a shorter one."""
-    last = versions.groupBy("run_key").max("commit_no").toDF("run_key", "commit_no")
-    return versions.join(last, ["run_key", "commit_no"], "left_semi")

@@ -1,4 +1,4 @@
-"""Delivery: store attachments, then their manifests, then hand over, and mark last.
+"""Delivery: store attachments, then their manifests, then hand over, then mark, and sum up last.
 
 That order is the whole recovery scheme. A manifest proves that its files have landed, and a run
 that stops anywhere is simply run again: it redoes the messages without a manifest and hands over
@@ -7,82 +7,35 @@ those that carry its own run id. Any number of runs is executed by the same few
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.operators.contents import with_contents
 from mailsluice.operators.decisions import (
-    DELIVERED,
     DOWNLOADED,
-    always_download,
+    decide,
     located_matches,
     manifest_document,
     plan_delivery,
     summarise_runs,
-    with_decision,
 )
 from mailsluice.operators.messages import MESSAGE_KEY
-from mailsluice.operators.search import without_marked
 from mailsluice.operators.settings import warn_of_ignored_lookback
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table
-from mailsluice.sources.schemas import SCHEMAS
-from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.sources.bodies import Measured, ReadBodies, days_of_windows, measure
+from mailsluice.support.frames import broadcast_if_small, one_of
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
-_OUTCOMES = """
-    run_key bigint, message_id string, outcome string, reason string, dt date, manifest_path string,
-    file_paths array<string>, n_files bigint, n_bytes bigint, handed_over boolean
-"""
-_SUMMARIES = """
-    run_key bigint, status string, n_downloaded bigint, n_files bigint, n_bytes bigint,
-    n_redelivered bigint, n_skipped bigint, n_failed bigint
-"""
-
-
-class Journal:
-    """What runs have done: ``outcomes`` per message, ``handoffs`` and, last, ``summaries``.
-
-    A later attempt of a run replaces the rows of an earlier one, so nothing is listed twice.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.outcomes = Table(spark, f"{folder}/outcomes", _OUTCOMES, ["run_key", "message_id"])
-        self.handoffs = Table(spark, f"{folder}/handoffs", SCHEMAS["handoff_lists"], ["run_key", "manifest_path"])
-        self.summaries = Table(spark, f"{folder}/summaries", _SUMMARIES, ["run_key"])
-
-    def failures(self) -> DataFrame:
-        """The messages that could not be delivered, each with its ``reason``."""
-        failed = self.outcomes.read().where("outcome = 'failed'")
-        return failed.select("run_key", "message_id", "manifest_path", "reason")
 
-    def stored_files(self) -> DataFrame:
-        """One row per run and file that it stored."""
-        files = self.outcomes.read().selectExpr(
-            "run_key", "message_id", "dt", "handed_over", "posexplode(file_paths) AS (i, file_path)"
-        )
-        return files.selectExpr("* EXCEPT (i)", "i + 1 AS file_no")
-
-
-def store_messages(plan: DataFrame, bodies: DataFrame, store: Store) -> None:
-    """Write the files, and after all of them the manifests, of the downloads in a saved plan.
-
-    The plan knows when its bodies landed, so only that stretch of the bodies is read, and their
-    bytes pass through one shuffle.
-    """
-    downloads = plan.where(DOWNLOADED)
+def store_messages(plan: Measured, store: Store) -> None:
+    """Write the files, and after all of them the manifests, of the downloads in a plan."""
+    downloads = plan.rows.where(DOWNLOADED)
     files = downloads.selectExpr(*store.scope, *MESSAGE_KEY, "inline(files)")
-    n_files, first_us, last_us = files.selectExpr(
-        "count(*)", "nvl(unix_micros(min(landed_at)), 0)", "nvl(unix_micros(max(landed_at)), 0)"
-    ).first()
-    if not n_files:
-        return
-    stretch = (F.timestamp_micros(F.lit(bound)) for bound in (first_us, last_us))
-    needed = bodies.where(F.col("landed_at").between(*stretch))
     lost = F.raise_error(F.format_string("The body of %s has gone since planning", "file_path"))
-    store.files.put(with_contents(files, needed, "content").withColumn("file_bytes", F.coalesce("content", lost)))
+    store.files.put(with_contents(files, plan.bodies, "content").withColumn("file_bytes", F.coalesce("content", lost)))
     store.manifests.put(downloads.withColumn("manifest_bytes", manifest_document().cast("binary")))
 
 
@@ -90,11 +43,11 @@ def store_messages(plan: DataFrame, bodies: DataFrame, store: Store) -> None:
 class Delivery:
     """Delivers runs into a store, taking bytes from decoded ``bodies``.
 
-    Its steps take saved rows. Manifests, marks and bodies are filtered by those rows' keys as they
-    are scanned, so what is shuffled grows with the runs' work and not with all history.
+    Manifests and bodies are read for the runs' own days only, so a run costs its window and not
+    all history.
     """
 
-    bodies: DataFrame
+    bodies: ReadBodies
     store: Store
     journal: Journal
     ledger: Ledger
@@ -102,45 +55,31 @@ class Delivery:
     def run(self, messages: DataFrame, runs: DataFrame) -> DataFrame:
         """Execute valid runs side by side and return their summaries."""
         with Scratch(runs.sparkSession) as scratch:
-            located = scratch.save(located_matches(messages, runs))
-            bodies = possibly_among(self.bodies, located, MESSAGE_KEY)
-            return self.execute(scratch.save(plan_delivery(self.decide(located, runs), bodies)), runs)
+            return self.execute(self.plan(self.decide(located_matches(messages, runs), runs), runs, scratch), runs)
 
     def decide(self, located: DataFrame, runs: DataFrame) -> DataFrame:
         """The candidates among the runs' located matches, decided by the store and marks as they are now."""
-        candidates = without_marked(located, runs, self.ledger.marks().near(located))
-        if runs.where("sink = 's3'").isEmpty():
-            return always_download(candidates)
-        return with_decision(candidates, self.store.near(located)).drop("prior_subject", "prior_names")
+        return decide(located, runs, self.store, self.ledger.marks())
+
+    def plan(self, decided: DataFrame, runs: DataFrame, scratch: Scratch) -> Measured:
+        """The candidates' outcomes. They are saved: recomputed after the first writes, they would differ."""
+        return measure(lambda bodies: plan_delivery(decided, bodies), self.bodies(), days_of_windows(runs), scratch)
 
-    def execute(self, plan: DataFrame, runs: DataFrame) -> DataFrame:
-        """Carry out a plan and return its runs' summaries.
+    def execute(self, plan: Measured, runs: DataFrame) -> DataFrame:
+        """Carry out a plan and return its runs' summaries, which are written after everything else.
 
-        The plan must be saved: recomputed after the first writes, it would decide differently.
         A run with a failed message keeps what else it stored, but hands over and marks nothing.
         """
         self.store.refuse_races(runs)
         warn_of_ignored_lookback(runs)
-        spark, journal = runs.sparkSession, self.journal
         _, summaries = concurrently(
-            spark,
-            lambda: store_messages(plan, self.bodies, self.store),
-            lambda: broadcast_if_small(summarise_runs(plan, runs)),
-        )
-        outcomes = plan.join(summaries.select("run_key", "status"), "run_key").selectExpr(
-            "* EXCEPT (n_files, n_bytes)",
-            "n_new_files AS n_files",
-            "n_new_bytes AS n_bytes",
-            f"if({DOWNLOADED}, files.file_path, array()) AS file_paths",
-            f"status != 'failed' AND {DELIVERED} AS handed_over",
-        )
-        handoffs = (
-            outcomes.where("handed_over")
-            .orderBy("run_key", "arrival_ms", "message_id")
-            .withColumn("entry_id", F.monotonically_increasing_id())
+            runs.sparkSession,
+            lambda: store_messages(plan, self.store),
+            lambda: broadcast_if_small(summarise_runs(plan.rows, runs)),
         )
-        concurrently(spark, lambda: journal.outcomes.commit(outcomes), lambda: journal.handoffs.commit(handoffs))
-        recorded = journal.summaries.commit(summaries)
-        if not runs.where("mark_processed").isEmpty():
-            self.ledger.mark(outcomes.where("mark_processed AND status != 'failed'"))
-        return recorded
+        unfailed = one_of(summaries.where("status != 'failed'"), "run_key")
+        self.journal.record(plan.rows, runs, hands_over=unfailed)
+        marking = unfailed & F.col("mark_processed")
+        if not runs.where(marking).isEmpty():
+            self.ledger.mark(plan.rows.where(marking), runs.where(marking))
+        return self.journal.summaries.commit(summaries.coalesce(1))

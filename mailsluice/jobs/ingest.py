@@ -3,28 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsluice.functions.times import DAY_MS, utc_day
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import MESSAGE_KEY, latest_fetches, parse_fetches
 from mailsluice.sinks.table import Table
+from mailsluice.sources.bodies import days_around
 from mailsluice.sources.landing import UNREADABLE_LINE
 from mailsluice.sources.mail import narrow
 from mailsluice.sources.schemas import SCHEMAS
-from mailsluice.support.frames import possibly_among
-from mailsluice.support.scratch import cached
+from mailsluice.support.scratch import Scratch
+from mailsluice.support.spans import days_between
 from mailsluice.support.threads import concurrently
 
 _MESSAGES = """
     mailbox_id bigint, message_id string, fetch_id bigint, fetched_at timestamp,
     first_seen timestamp, arrival_ms bigint, label_ids array<string>, sender string, subject string,
-    part_names array<string>, inline_texts array<string>, payload string,
+    recipient string, part_names array<string>, inline_texts array<string>, payload string,
     attachments array<struct<
         att_no: int, decoded_name: string, filename: string, mime_type: string,
         attachment_id: string, declared_bytes: bigint
-    >>
+    >>,
+    day date
 """
 _BODIES = """
     mailbox_id bigint, message_id string, attachment_id string, landed_at timestamp, status string,
-    n_bytes bigint, sha256 string, content binary
+    n_bytes bigint, sha256 string, content binary, day date
 """
 
 
@@ -41,16 +44,26 @@ def _with_unreadable(landed: DataFrame, required: list[str]) -> DataFrame:
     return landed.withColumn("unreadable", F.expr(" OR ".join(tests)))
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows arranged for a table of days: few files per ``day``, in which a mailbox's rows lie together."""
+    return rows.hint("rebalance", "day").sortWithinPartitions("day", "mailbox_id")
+
+
+def _on_days_of(first_ms: int, last_ms: int) -> str:
+    return days_between("day")(first_ms // DAY_MS, last_ms // DAY_MS)
+
+
 class MessageTable:
     """The current messages, parsed and with their payloads; a mail source for all other jobs.
 
     A load costs only its own size. Its order among other loads, and loading it twice, change
-    nothing: the table keeps each message's latest fetch by the fetches' own times.
+    nothing: the table keeps each message's latest fetch by the fetches' own times. It is
+    partitioned by the UTC ``day`` of arrival.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.table = Table(spark, f"{folder}/messages", _MESSAGES, merge=latest_fetches)
+        self.table = Table(spark, f"{folder}/messages", _MESSAGES, merge=latest_fetches, partition_by="day")
         self.quarantine = _quarantine(spark, folder, "mail_messages")
         self.fetch_ids = Table(
             spark,
@@ -65,18 +78,19 @@ class MessageTable:
         assessed = parse_fetches(landed).selectExpr(
             "* EXCEPT (parts, enclosing)", "if(unreadable, 'unreadable', problem) AS reason"
         )
-        with cached(assessed):
+        with Scratch(self._spark) as scratch:
+            assessed = scratch.save(assessed.withColumn("day", utc_day(F.col("arrival_ms"))))
             usable, damaged = assessed.where("reason IS NULL"), assessed.where("reason IS NOT NULL")
             concurrently(
                 self._spark,
-                lambda: self.table.commit(latest_fetches(usable), name),
+                lambda: self.table.commit(by_day(latest_fetches(usable)), name),
                 lambda: self.fetch_ids.commit(usable.select(self.fetch_ids.columns).distinct(), name),
                 lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct(), name),
             )
 
     def messages(self, searches: DataFrame | None = None) -> DataFrame:
         """All current messages, or at least those that the searches could find."""
-        return self.table.read(lambda versions: narrow(versions, searches))
+        return self.table.read(lambda versions: narrow(versions, searches, "arrival_ms", _on_days_of))
 
     def with_fetch_counts(self) -> DataFrame:
         """The current messages with ``n_fetches``, their distinct usable fetches in all loads."""
@@ -92,10 +106,11 @@ class BodyTable:
     """Decoded bodies. Lengths and hashes are columns of their own, so planning reads no bytes.
 
     A body without usable text keeps its row and status, which tells it from one that never landed.
+    The table is partitioned by the UTC ``day`` of landing, which the copies of a body share.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/bodies", _BODIES)
+        self.table = Table(spark, f"{folder}/bodies", _BODIES, partition_by="day")
         self.quarantine = _quarantine(spark, folder, "attachment_bodies")
 
     def load(self, bodies: DataFrame) -> None:
@@ -106,12 +121,15 @@ class BodyTable:
             "if(unreadable, 'unreadable', nullif(status, 'ok')) AS reason",
             "if(reason IS NULL, NULL, body_data) AS body_data",
         )
-        with cached(assessed):
+        on_days = days_between("day")
+        with Scratch(bodies.sparkSession) as scratch:
+            assessed = scratch.save(assessed.withColumn("day", utc_day(F.unix_millis("landed_at"))))
             readable, damaged = assessed.where("NOT unreadable"), assessed.where("reason IS NOT NULL")
-            known = possibly_among(self.table.read().select(BODY_KEY), readable, BODY_KEY)
+            known = self.table.read(lambda every: every.where(days_around(readable, "landed_at").hold(on_days)))
+            new = readable.dropDuplicates(BODY_KEY).join(known, BODY_KEY, "left_anti")
             concurrently(
                 assessed.sparkSession,
-                lambda: self.table.commit(readable.dropDuplicates(BODY_KEY).join(known, BODY_KEY, "left_anti")),
+                lambda: self.table.commit(by_day(new)),
                 lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct()),
             )
 

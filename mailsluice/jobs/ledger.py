@@ -19,24 +19,28 @@ class Ledger:
 
     def marks(self) -> Marks:
         """All labels and marks as they stand now."""
-        own = Marks(self.label_table.read(), self.mark_table.read())
+        own = Marks(self.label_table.read(), self.mark_table.read().withColumn("is_own", F.lit(True)))
         if self._inherited is None:
             return own
-        return Marks(*(new.unionByName(old) for new, old in zip(own, self._inherited)))
+        labels, ledger = self._inherited
+        return Marks(own.labels.unionByName(labels), own.ledger.unionByName(ledger.withColumn("is_own", F.lit(False))))
 
-    def merge(self, marks: DataFrame) -> DataFrame:
-        """Add the marks that the ledger lacks, each once and as first set, and return those."""
+    def merge(self, marks: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+        """Add the marks that the ledger lacks, each once and as first set, and return those.
+
+        Given the ``runs`` that set them, only their mailboxes and labels are read of the ledger.
+        """
         first = marks.groupBy(MARK_KEY).agg(F.min(F.struct("marked_at", "run_key")).alias("first"))
-        known = self.marks().near(marks).ledger.select(MARK_KEY).distinct()
-        unknown = first.join(known, MARK_KEY, "left_anti")
+        known = self.marks() if runs is None else self.marks().of(runs)
+        unknown = first.join(known.ledger.select(MARK_KEY).distinct(), MARK_KEY, "left_anti")
         return self.mark_table.commit(unknown.select(*MARK_KEY, "first.*"))
 
-    def mark(self, messages: DataFrame) -> DataFrame:
+    def mark(self, messages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
         """Mark rows of message, ``label_name`` and ``run_key`` now; return the marks that are new."""
         _, added = concurrently(
             self._spark,
             lambda: self._create_labels(messages),
-            lambda: self.merge(messages.withColumn("marked_at", F.current_timestamp())),
+            lambda: self.merge(messages.withColumn("marked_at", F.current_timestamp()), runs),
         )
         return added
 

@@ -3,10 +3,12 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsluice.operators import resolver
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table
+from mailsluice.sinks.table import Lists
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
@@ -19,16 +21,21 @@ class Resolved(NamedTuple):
 
 
 class Resolution:
-    """Resolves lists against a store; ``failures`` names an entry to blame for each failed list."""
+    """Resolves lists against a store; ``failures`` names an entry to blame for each list that last failed."""
 
     def __init__(self, spark: SparkSession, store: Store, folder: str):
         self._spark, self._store = spark, store
         schema = "run_key bigint, reason string, entry_id bigint, manifest_path string"
-        self.failures = Table(spark, f"{folder}/failed_lists", schema, ["run_key"])
+        self.failures = Lists(spark, f"{folder}/failed_lists", schema, owner=["run_key"])
 
-    def resolve(self, entries: DataFrame, scratch: Scratch) -> Resolved:
-        """Resolve each list in its own pick mode. The files can be read while ``scratch`` lasts."""
-        checked = scratch.save(resolver.check_entries(entries, self._store).select(resolver.CHECKED_COLUMNS))
+    def resolve(self, entries: DataFrame, scratch: Scratch, runs: DataFrame | None = None) -> Resolved:
+        """Resolve each list in its own pick mode. The files can be read while ``scratch`` lasts.
+
+        Only the listed roots and days are read of the store. Give the ``runs`` if some of their
+        lists may be empty, so that those lose an earlier failure too.
+        """
+        store = self._store.on(Shelves.of_paths(entries, "manifest_path"))
+        checked = scratch.save(resolver.check_entries(entries, store).select(resolver.CHECKED_COLUMNS))
         lists = scratch.save(resolver.assess_lists(checked))
 
         def pick_files() -> DataFrame:
@@ -37,22 +44,31 @@ class Resolution:
                 return newest
             return resolver.all_files(checked, lists, scratch).unionByName(newest)
 
-        return Resolved(
-            *concurrently(self._spark, pick_files, lambda: self.failures.commit(resolver.failed_lists(lists)))
-        )
+        def record_failures() -> DataFrame:
+            return self.failures.commit(resolver.failed_lists(lists), lists if runs is None else runs)
+
+        return Resolved(*concurrently(self._spark, pick_files, record_failures))
 
 
 class FileInbox:
-    """The input of the parsing layer: resolved paths with their bytes, and those that have none."""
+    """The input of the parsing layer: each list's resolved paths with their bytes, and those that have none."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        listed, keys = "run_key bigint, seq bigint, full_path string", ["run_key", "seq"]
-        self.contents = Table(spark, f"{folder}/contents", f"{listed}, file_bytes binary", keys)
-        self.missing = Table(spark, f"{folder}/missing", listed, keys)
+        listed = "run_key bigint, seq bigint, full_path string"
+        self.contents = Lists(spark, f"{folder}/contents", f"{listed}, file_bytes binary", owner=["run_key"])
+        self.missing = Lists(spark, f"{folder}/missing", listed, owner=["run_key"])
 
     def load(self, resolved: DataFrame, store: Store) -> DataFrame:
-        """Fetch the bytes behind resolved paths and return the rows as stored; null if absent."""
-        found = store.files.get(resolved.selectExpr("*", "full_path AS file_path"))
-        loaded = self.contents.commit(found)
-        self.missing.commit(loaded.where("file_bytes IS NULL"))
+        """Fetch the bytes behind resolved paths and return the rows as stored; null if absent.
+
+        A path may be listed over and over. Its entries are salted, and its bytes are fetched once
+        per salt, so that all tasks share in writing the copies.
+        """
+        n_tasks = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys, runs = [*store.scope, "file_path", "salt"], resolved.select("run_key").distinct()
+        salt = F.pmod(F.xxhash64("run_key", "seq"), F.lit(4 * n_tasks))
+        salted = resolved.withColumns({"file_path": F.col("full_path"), "salt": salt})
+        found = store.on(Shelves.of_paths(resolved, "full_path")).files.get(salted.select(keys).distinct())
+        loaded = self.contents.commit(salted.repartition(n_tasks, *keys).join(found, keys, "left"), runs)
+        self.missing.commit(loaded.where("file_bytes IS NULL"), runs)
         return loaded

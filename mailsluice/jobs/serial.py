@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mailsluice.jobs.delivery import Delivery
 from mailsluice.operators.decisions import located_matches, with_outcome, with_sized_files
-from mailsluice.operators.messages import MESSAGE_KEY
-from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.sources.bodies import days_of_windows, measure
+from mailsluice.support.frames import broadcast_if_small, one_of
 from mailsluice.support.scratch import Scratch
 
 
@@ -15,17 +15,21 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
 
     Each turn takes the oldest waiting run of every root, so roots advance in parallel while no
     two runs ever write under one. Mail is searched, and bodies are measured, once for all turns.
-    Runs that already have a summary are left out, so a stopped job continues where it stopped.
+    A summary is a run's last write, so leaving out the runs that have one continues a stopped job.
     """
     unfinished = runs.join(delivery.journal.summaries.read(), "run_key", "left_anti")
     queue = Window.partitionBy("root_path").orderBy("interval_end", "run_key")
     waiting = broadcast_if_small(unfinished.withColumn("turn", F.row_number().over(queue)))
     n_turns = waiting.agg(F.max("turn")).first()[0] or 0
+    located = located_matches(messages, waiting)
     with Scratch(runs.sparkSession) as scratch:
-        located = scratch.save(located_matches(messages, waiting))
-        bodies = possibly_among(delivery.bodies, located, MESSAGE_KEY)
-        sized = scratch.save(with_sized_files(located, bodies, ["run_key", "message_id"]))
+        sized = measure(
+            lambda bodies: with_sized_files(located, bodies, ["run_key", "message_id"]),
+            delivery.bodies(),
+            days_of_windows(waiting),
+            scratch,
+        )
         for number in range(1, n_turns + 1):
             turn = waiting.where(F.col("turn") == number)
-            decided = delivery.decide(sized.join(turn, "run_key", "left_semi"), turn)
-            delivery.execute(scratch.save(with_outcome(decided)), turn)
+            decided = delivery.decide(sized.rows.where(one_of(turn, "run_key")), turn)
+            delivery.execute(sized._replace(rows=scratch.save(with_outcome(decided))), turn)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.base64url import decoded, decoded_length
-from mailsluice.support.frames import possibly_among
 
 BODY_KEY = ["mailbox_id", "message_id", "attachment_id"]
 
@@ -38,12 +37,12 @@ def with_contents(files: DataFrame, bodies: DataFrame, *wanted: str) -> DataFram
     An attachment with an id takes them from its body, and has status ``missing_body`` without
     one; any other takes them from its ``inline_text``. Lengths and hashes are taken before the
     shuffle, so the bodies' bytes only move if ``content`` is wanted. The files are then read
-    twice, first to drop the bodies that none of them needs at the scan.
+    twice, first to drop the bodies that none of them needs.
     """
     fields = f"struct({', '.join(['status', *wanted])})"
     fetched = bodies.select(*BODY_KEY, "status", *wanted)
     if "content" in wanted:
-        fetched = possibly_among(fetched, files, BODY_KEY).dropDuplicates(BODY_KEY)
+        fetched = fetched.join(files, BODY_KEY, "left_semi").dropDuplicates(BODY_KEY)
     else:
         fetched = fetched.distinct()
     kept = [name for name in files.columns if name not in (*wanted, "status")]

@@ -19,6 +19,7 @@ from mailsluice.operators.labels import Marks
 from mailsluice.operators.layout import list_placed_files, with_folder
 from mailsluice.operators.manifests import with_manifest
 from mailsluice.operators.search import find_matches, without_marked
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
 from mailsluice.support.frames import per_run
 
@@ -27,7 +28,7 @@ DELIVERED = "outcome IN ('download_and_deliver', 'deliver_only')"
 
 _RUN_COLUMNS = ["run_key", "run_id", "overwrite_on", "skip_marked"]
 _EXPORT_COLUMNS = ["export_id", "sink", "before_key", "source_name", "zone_name", "label_name", "mark_processed"]
-_MESSAGE_COLUMNS = ["mailbox_id", "message_id", "fetch_id", "arrival_ms", "label_ids", "sender", "subject"]
+_MESSAGE_COLUMNS = "mailbox_id message_id fetch_id fetched_at arrival_ms label_ids sender subject".split()
 _PLACE_COLUMNS = ["dt", "folder_path", "manifest_path"]
 
 
@@ -73,21 +74,29 @@ def with_decision(candidates: DataFrame, store: Store) -> DataFrame:
 
 def always_download(candidates: DataFrame) -> DataFrame:
     """The decision of folder exports, for which no store needs to be asked."""
-    no_prior = ("string(NULL) AS prior_problem", "string(NULL) AS prior_run_id")
-    return candidates.selectExpr("*", *no_prior, "'download_and_deliver' AS decision")
+    no_prior = [f"string(NULL) AS prior_{name}" for name in ("problem", "run_id", "subject")]
+    no_names = "CAST(NULL AS array<string>) AS prior_names"
+    return candidates.selectExpr("*", *no_prior, no_names, "'download_and_deliver' AS decision")
 
 
-def decide(messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
-    """One row per run and candidate, with its folder and decision. No body is read."""
-    return with_decision(without_marked(located_matches(messages, runs), runs, marks), store)
+def decide(located: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
+    """The candidates among the runs' located matches, with their decisions. No body is read.
+
+    Only the runs' own roots and days are read of the store, and only their labels of the ledger.
+    """
+    candidates, remembering = without_marked(located, runs, marks), runs.where("sink = 's3'")
+    if remembering.isEmpty():
+        return always_download(candidates)
+    return with_decision(candidates, store.on(Shelves.of_runs(remembering)))
 
 
 def with_sized_files(located: DataFrame, bodies: DataFrame, keys: list[str]) -> DataFrame:
     """Located matches, one per ``keys``, with their placed and measured ``files``.
 
     ``obstacle`` says why the message cannot be stored, if so: ``key_too_long`` or the status of
-    the first file without bytes. Only the bodies' keys and lengths are shuffled, and each list
-    holds the attachments of one message.
+    the first file without bytes. ``n_missing`` counts the files without bytes, and ``absent_ids``
+    names those whose bodies may yet land. Only the bodies' keys and lengths are shuffled, and each
+    list holds the attachments of one message.
     """
     files = with_contents(list_placed_files(located, keep_empty=True), bodies, "n_bytes", "landed_at")
     used_up = ("matched", "inline_texts", "folder_path", "before_key")
@@ -97,6 +106,9 @@ def with_sized_files(located: DataFrame, bodies: DataFrame, keys: list[str]) ->
         *(f"first({name}) AS {name}" for name in located.columns if name not in (*keys, *used_up)),
         f"sort_array(collect_list(if(file_no IS NULL, NULL, {file}))) AS files",
         f"min_by({obstacle}, if({obstacle} IS NULL, NULL, file_no)) AS obstacle",
+        "bool_or(too_long) AS too_long",
+        "count_if(file_no IS NOT NULL AND status != 'ok') AS n_missing",
+        "collect_list(if(status = 'missing_body', attachment_id, NULL)) AS absent_ids",
         "count(file_no) AS n_files",
         "sum(n_bytes) AS n_bytes",
     ]
@@ -159,18 +171,25 @@ def summarise_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
     return counts.selectExpr("run_key", status, "* EXCEPT (run_key)")
 
 
-def log_records(plan: DataFrame) -> DataFrame:
-    """One single-line record per delivered message. Senders are left out on purpose.
+@functools.cache
+def _log_columns() -> dict[str, Column]:
+    subject = one_line(F.expr(f"if({DOWNLOADED}, subject, prior_subject)"))
+    names = F.expr(f"if({DOWNLOADED}, files.filename, prior_names)")
+    return {
+        "subject_line": F.when(F.expr(DELIVERED), F.coalesce(unless_empty(subject), F.lit("(no subject)"))),
+        "name_lines": F.when(F.expr(DELIVERED), F.transform(names, one_line)),
+    }
+
+
+def with_log_lines(plan: DataFrame) -> DataFrame:
+    """Add the single-line ``subject_line`` and ``name_lines`` of each delivered message.
 
     A message that is only handed over again is described by its stored manifest.
     """
-    subject = one_line(F.expr(f"if({DOWNLOADED}, subject, prior_subject)"))
-    names = F.expr(f"if({DOWNLOADED}, files.filename, prior_names)")
-    return plan.where(DELIVERED).select(
-        "run_key",
-        "message_id",
-        "outcome",
-        "manifest_path",
-        F.coalesce(unless_empty(subject), F.lit("(no subject)")).alias("subject_line"),
-        F.transform(names, one_line).alias("name_lines"),
-    )
+    return plan.withColumns(_log_columns())
+
+
+def log_records(described: DataFrame) -> DataFrame:
+    """One record per delivered message that has its log lines. Senders are left out on purpose."""
+    columns = ["run_key", "message_id", "outcome", "manifest_path", "subject_line", "name_lines"]
+    return described.where(DELIVERED).select(columns)

@@ -5,21 +5,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.support.frames import broadcast_if_small, possibly_among
+from mailsluice.support.frames import broadcast_if_small, one_of
 
 LABEL_KEY = ["mailbox_id", "label_name"]
 MARK_KEY = ["mailbox_id", "message_id", "label_name"]
 
 
 class Marks(NamedTuple):
-    """The mailboxes' labels, and the ledger of the labels that runs have set on messages."""
+    """The mailboxes' labels, and the ledger of the labels that runs have set on messages.
+
+    A ledger may tell by ``is_own`` that a mark was set by a run of the job that is asking.
+    """
 
     labels: DataFrame
     ledger: DataFrame
 
-    def near(self, rows: DataFrame) -> "Marks":
-        """The same marks for looking up these rows, with most others dropped at the scan."""
-        return Marks(self.labels, possibly_among(self.ledger, rows, MARK_KEY))
+    def of(self, searches: DataFrame) -> "Marks":
+        """The same marks for these exports or runs, with other mailboxes and labels skipped at the scan."""
+        return Marks(self.labels, self.ledger.where(one_of(searches, "mailbox_id") & one_of(searches, "label_name")))
 
 
 def label_ids(labels: DataFrame) -> DataFrame:
@@ -36,9 +39,13 @@ def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def with_marks(rows: DataFrame, marks: Marks) -> DataFrame:
     """Add ``label_id``, ``by_label``, ``by_ledger`` and ``marked`` to rows of message and export.
 
-    A message's labels are as old as its last fetch, so the ledger is asked as well.
+    A message's labels are as old as its last fetch, so the ledger is asked as well. ``marked_by``
+    is the run behind one of the ledger's own marks.
     """
-    in_ledger = marks.ledger.selectExpr(*MARK_KEY, "true AS in_ledger").distinct()
+    is_own = "is_own" if "is_own" in marks.ledger.columns else "false"
+    in_ledger = marks.ledger.groupBy(MARK_KEY).agg(
+        F.expr("true AS in_ledger"), F.expr(f"if(every({is_own}), min(run_key), NULL) AS marked_by")
+    )
     joined = with_label(rows, marks.labels).join(in_ledger, MARK_KEY, "left")
     return joined.selectExpr(
         "* EXCEPT (in_ledger)", "in_ledger IS TRUE AS by_ledger", "by_label OR by_ledger AS marked"

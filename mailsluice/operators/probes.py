@@ -1,24 +1,42 @@
 """Cheap questions to ask before a delivery. They read no bodies and write nothing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsluice.functions.times import DAY_S
 from mailsluice.operators.decisions import with_prior_manifest
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.layout import with_folder
 from mailsluice.operators.search import find_candidates, in_window
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.support.frames import per_run
+from mailsluice.support.frames import one_of, per_run
 
 # A manifest of this very run still counts as work, or a retry would never hand its message over.
 UNPROCESSED = "prior_run_id IS NULL OR prior_run_id = run_id"
 
+# How many days back the mail probe has looked after each of its steps; the last takes all the rest.
+_STRETCH_DAYS = (1, 16, None)
+
 
-def matching_mail(messages: DataFrame, mail_probes: DataFrame, marks: Marks | None) -> DataFrame:
-    """Per run: ``has_mail``, whether any unmarked match lies in its probe's window."""
-    found = find_candidates(messages, mail_probes, marks).select("run_key", "message_id")
-    answers = per_run(found, mail_probes, F.expr("count(message_id) > 0 AS has_mail"))
-    return answers.join(mail_probes, "run_key").select("run_key", "export_id", "has_mail")
+def matching_mail(mail: Callable[[DataFrame], DataFrame], mail_probes: DataFrame, marks: Marks | None) -> DataFrame:
+    """Per run: ``has_mail``, whether any unmarked match lies in its probe's window.
+
+    ``mail`` gives the messages that some searches could find. Windows are searched from their end,
+    in growing stretches, and a run's older mail is not read once it has a match.
+    """
+    end_s, unanswered, searched_from = "least(before_s, unix_seconds(interval_end))", mail_probes, "NULL"
+    for days in _STRETCH_DAYS:
+        start_s = f"{end_s} - {days * DAY_S}" if days else "NULL"
+        bounds = {"after_s": f"greatest(after_s, {start_s})", "before_s": f"least(before_s, {searched_from})"}
+        stretches = unanswered.withColumns({name: F.expr(bound) for name, bound in bounds.items()})
+        stretches, searched_from = stretches.where("(after_s < before_s) IS NOT FALSE"), start_s
+        if not stretches.isEmpty():
+            answered = find_candidates(mail(stretches), stretches, marks).select("run_key").distinct()
+            unanswered = unanswered.where(~one_of(answered, "run_key"))
+    return mail_probes.select("run_key", "export_id", (~one_of(unanswered, "run_key")).alias("has_mail"))
 
 
 def new_work(decided: DataFrame, runs: DataFrame) -> DataFrame:
@@ -37,9 +55,9 @@ def new_work(decided: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def probe_store(messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
-    """``new_work`` straight from the mail. The candidates are used twice, but share one parse and shuffle."""
+    """``new_work`` straight from the mail, reading only the runs' own roots and days of the store."""
     candidates = with_folder(find_candidates(messages, runs, marks))
-    return new_work(with_prior_manifest(candidates, store.near(candidates)), runs)
+    return new_work(with_prior_manifest(candidates, store.on(Shelves.of_runs(runs))), runs)
 
 
 def window_mismatch(messages: DataFrame, mail_probes: DataFrame, marks: Marks) -> DataFrame:

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from mailsluice.functions.columns import once, total
 from mailsluice.functions.names import tokens
+from mailsluice.functions.patterns import found_by_python
+from mailsluice.functions.search_terms import search_holds
+from mailsluice.functions.text import mentions
 from mailsluice.functions.times import floor_to_day_ms
 from mailsluice.operators.labels import Marks, with_marks
 from mailsluice.support.frames import per_run
 
+_ONLY_PYTHON_READS_IT = "attachment_pattern != '' AND name_regex IS NULL"
+
 
 def in_window(epoch_ms: str = "arrival_ms") -> Column:
     """Whether the instant in the named column lies in the window of the row's search."""
@@ -24,11 +29,6 @@ def in_window(epoch_ms: str = "arrival_ms") -> Column:
     )
 
 
-def mentions(text: Column, wanted: Column) -> Column:
-    """Whether the text holds the wanted text literally, in any case."""
-    return F.contains(F.lower(text), F.lower(wanted))
-
-
 def has_named_part() -> Column:
     """Whether any part of the message has a file name; inline images count."""
     return F.expr("size(part_names) > 0")
@@ -58,18 +58,23 @@ def find_hits(messages: DataFrame, searches: DataFrame, keep_others: bool = Fals
     condition = F.expr("mailbox_id = searched_mailbox") & _passes_filters()
     if "after_s" in searches.columns:
         condition = in_window() & condition
+    if "search_steps" in searches.columns:
+        condition &= search_holds(F.col("search_steps"))
+    hits = messages.join(
+        searches.withColumnRenamed("mailbox_id", "searched_mailbox"), condition, "left" if keep_others else "inner"
+    )
     matched = F.expr(
         "CASE WHEN export_id IS NULL THEN array() WHEN name_regex IS NULL THEN attachments"
         " ELSE filter(attachments, a -> regexp_like(a.filename, name_regex)) END"
     )
+    if not searches.where(_ONLY_PYTHON_READS_IT).isEmpty():
+        pattern = F.expr(f"if({_ONLY_PYTHON_READS_IT}, attachment_pattern, NULL)")
+        hits = hits.withColumn("fits", found_by_python(pattern, F.col("attachments.filename")))
+        matched = F.when(F.isnull("fits"), matched).otherwise(F.expr("filter(attachments, (a, i) -> fits[i])"))
     return (
-        messages.join(
-            searches.withColumnRenamed("mailbox_id", "searched_mailbox"),
-            condition,
-            "left" if keep_others else "inner",
-        )
-        .withColumn("matched", once(matched))
-        .selectExpr("* EXCEPT (searched_mailbox)", "bigint(size(matched)) AS n_matched")
+        hits.withColumn("matched", once(matched))
+        .drop("searched_mailbox", "fits", "search_steps", "known_labels")
+        .withColumn("n_matched", F.expr("bigint(size(matched))"))
     )
 
 
@@ -79,10 +84,12 @@ def find_matches(messages: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def without_marked(matches: DataFrame, runs: DataFrame, marks: Marks | None) -> DataFrame:
-    """Drop the marked matches of the runs that skip those."""
-    if marks is None or runs.where("skip_marked").isEmpty():
+    """Drop the marked matches of the runs that skip those. A retry is not held back by its own marks."""
+    skipping = runs.where("skip_marked")
+    if marks is None or skipping.isEmpty():
         return matches
-    return with_marks(matches, marks).where("NOT (skip_marked AND marked)").select(matches.columns)
+    held_back = "skip_marked AND (by_label OR by_ledger) AND marked_by IS DISTINCT FROM run_key"
+    return with_marks(matches, marks.of(skipping)).where(f"NOT ({held_back})").select(matches.columns)
 
 
 def find_candidates(messages: DataFrame, runs: DataFrame, marks: Marks | None = None) -> DataFrame:

@@ -1,72 +1,37 @@
-"""Search strings as people type them into a mail client, turned into a Spark filter.
+"""Exports with a search string of their own, which replaces their structured filters."""
 
-Terms are ``from:``, ``subject:``, ``filename:``, ``has:attachment``, ``label:``, ``after:``,
-``before:`` (epoch seconds or a UTC day) and bare words, which are looked for in the sender, the
-subject and the file names. Values may be quoted. All terms must hold, except that ``-`` negates
-one and ``OR`` joins two. Anything else is refused rather than misread.
-"""
-
-import datetime
-import functools
-import operator
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.operators.labels import label_ids
-from mailsluice.operators.search import has_name_token, has_named_part, mentions
-
-_TERM = re.compile(r'\s*(OR\s+)?(-)?(?:(\w+):)?(?:"((?:[^"\\]|\\.)*)"|([^\s"(){}:]+))(?!\S)\s*')
-
-
-def _epoch_ms(value: str) -> int:
-    if value.isdigit():
-        return int(value) * 1000
-    day = datetime.datetime.strptime(value.replace("-", "/"), "%Y/%m/%d")
-    return int(day.replace(tzinfo=datetime.UTC).timestamp()) * 1000
-
-
-def _term_condition(field: str, value: str) -> Column:
-    wanted = F.lit(value)
-    match field.lower():
-        case "":
-            return mentions(F.concat_ws("\n", "sender", "subject", "part_names"), wanted)
-        case "from":
-            return mentions(F.col("sender"), wanted)
-        case "subject":
-            return mentions(F.col("subject"), wanted)
-        case "filename":
-            return has_name_token(wanted)
-        case "has" if value == "attachment":
-            return has_named_part()
-        case "label":
-            label_id = F.try_element_at("ids_by_name", wanted)
-            return F.coalesce(F.array_contains("label_ids", label_id), F.lit(False))
-        case "after":
-            return F.col("arrival_ms") >= _epoch_ms(value)
-        case "before":
-            return F.col("arrival_ms") < _epoch_ms(value)
-    raise ValueError(f"The search term {field}:{value} is not supported.")
-
-
-def filter_by_search_string(messages: DataFrame, text: str, labels: DataFrame) -> DataFrame:
-    """The messages that a search string finds; ``labels`` gives label names their ids."""
-    if not text.strip() or _TERM.sub("", text):
-        raise ValueError(f"Cannot read the search string {text!r}.")
-    required, label_names = [], []
-    for is_alternative, is_negated, field, quoted, bare in _TERM.findall(text):
-        if (is_alternative and not required) or (bare in ("OR", "AND") and not field):
-            raise ValueError(f"An operator lacks its terms in the search string {text!r}.")
-        value = bare or re.sub(r"\\(.)", r"\1", quoted)
-        condition = _term_condition(field, value)
-        condition = ~condition if is_negated else condition
-        required.append(required.pop() | condition if is_alternative else condition)
-        if field.lower() == "label":
-            label_names.append(value)
-    searched = messages
-    if label_names:
-        named = label_ids(labels).where(F.col("label_name").isin(label_names))
-        ids = F.expr("map_from_entries(collect_list(struct(label_name, label_id))) AS ids_by_name")
-        searched = messages.join(named.groupBy("mailbox_id").agg(ids), "mailbox_id", "left")
-    return searched.where(functools.reduce(operator.and_, required)).select(messages.columns)
+from mailsluice.functions.columns import once
+from mailsluice.functions.search_terms import read_search
+from mailsluice.operators.settings import without_filters
+from mailsluice.support.frames import broadcast_if_small
+
+
+def check_search_strings(rows: DataFrame) -> DataFrame:
+    """Add the ``status`` of each ``search_string``: ``unset``, ``ok`` or ``invalid``.
+
+    One that is ok has ``n_terms`` and ``search_steps``, and an invalid one has a ``reason``.
+    """
+    status = """CASE
+        WHEN coalesce(search_string, '') = '' THEN 'unset' WHEN reading.reason IS NULL THEN 'ok' ELSE 'invalid'
+    END AS status"""
+    return rows.withColumn("reading", once(read_search(F.col("search_string")))).selectExpr(
+        "* EXCEPT (reading)",
+        status,
+        "if(status = 'ok', reading.n_terms, NULL) AS n_terms",
+        "reading.steps AS search_steps",
+        "reading.reason",
+    )
+
+
+def with_search_strings(runs: DataFrame, strings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The runs as searches that obey their exports' ``strings``; ``labels`` gives label names their ids.
+
+    An export without a string keeps its filters. The runs of one with an invalid string are left out.
+    """
+    known = labels.groupBy("mailbox_id").agg(F.collect_list(F.struct("label_name", "label_id")).alias("known_labels"))
+    checked = check_search_strings(runs.join(strings, "export_id", "left")).where("status != 'invalid'")
+    searches = checked.drop("status", "n_terms", "reason").join(known, "mailbox_id", "left")
+    return without_filters(broadcast_if_small(searches), "coalesce(search_string, '') != ''")

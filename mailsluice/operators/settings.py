@@ -10,8 +10,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsluice.functions.columns import once
 from mailsluice.functions.paths import S3_SCHEME, UNSAFE_KEY_CHAR_CLASS
-from mailsluice.functions.patterns import jvm_pattern
+from mailsluice.functions.patterns import is_well_formed, jvm_pattern
 from mailsluice.functions.text import trimmed, unless_empty
 from mailsluice.functions.times import day_start_s, is_zone, local_day, strict_date
 from mailsluice.support.frames import broadcast_if_small
@@ -39,7 +40,7 @@ def _export_columns() -> dict[str, Column]:
     bucket = F.when(is_s3, F.concat(F.lit(S3_SCHEME), "bucket_name")).otherwise("")
     return {
         "problem": F.when(~is_zone(F.col("zone_name")), "zone")
-        .when(F.expr("attachment_pattern != '' AND name_regex IS NULL"), "pattern")
+        .when(~F.col("is_well_formed"), "pattern")
         .when(~located, "location")
         .when(is_s3 & base.rlike(rf"{UNSAFE_KEY_CHAR_CLASS}|[\\\p{{Cntrl}}]"), "prefix"),
         "root_path": F.concat(bucket, segments),
@@ -53,12 +54,13 @@ def _export_columns() -> dict[str, Column]:
 
 def check_exports(configs: DataFrame) -> DataFrame:
     """Add each export's first ``problem``, null if it is valid, and what its settings imply."""
-    return configs.withColumns(
-        {
-            "zone_name": F.coalesce("zone_name", F.lit(DEFAULT_ZONE)),
-            "name_regex": jvm_pattern(unless_empty(F.col("attachment_pattern"))),
-        }
-    ).withColumns(_export_columns())
+    pattern = unless_empty(F.col("attachment_pattern"))
+    return (
+        configs.withColumn("is_well_formed", once(is_well_formed(pattern)))
+        .withColumns({"zone_name": F.coalesce("zone_name", F.lit(DEFAULT_ZONE)), "name_regex": jvm_pattern(pattern)})
+        .withColumns(_export_columns())
+        .drop("is_well_formed")
+    )
 
 
 def _sound_exports(configs: DataFrame) -> DataFrame:
@@ -149,17 +151,18 @@ def as_mail_probes(runs: DataFrame) -> DataFrame:
     return probes.withColumns({"after_s": F.col("probe_after_s"), "skip_marked": F.col("mark_processed")})
 
 
-def without_filters(searches: DataFrame) -> DataFrame:
-    """Searches for mail that the caller has already filtered by a condition of their own.
+def without_filters(searches: DataFrame, applies: str = "true") -> DataFrame:
+    """Searches whose mail is filtered by a raw condition or search string, wherever that ``applies``.
 
     There must be one source of truth, so the four structured filters are cleared. ``overridden``
     tells where any was set, and a warning is logged if there are such searches.
     """
-    was_set = F.col("has_attachment") | F.isnotnull(F.coalesce(*_TEXT_FILTERS))
+    raw = F.expr(applies)
+    was_set = raw & (F.col("has_attachment") | F.isnotnull(F.coalesce(*_TEXT_FILTERS)))
     if not searches.where(was_set).isEmpty():
         log.warning("A raw condition was given; the exports' structured filters are ignored.")
-    cleared = dict.fromkeys(_TEXT_FILTERS, F.lit(None).cast("string"))
-    return searches.withColumns({"overridden": was_set, "has_attachment": F.lit(False), **cleared})
+    cleared = {name: F.when(~raw, F.col(name)) for name in _TEXT_FILTERS}
+    return searches.withColumns({"overridden": was_set, "has_attachment": ~raw & F.col("has_attachment"), **cleared})
 
 
 def warn_of_ignored_lookback(runs: DataFrame) -> None:

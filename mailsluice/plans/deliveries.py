@@ -1,27 +1,32 @@
-"""Deliveries of all waiting runs, into a store that starts out as the stored one."""
+"""Deliveries of all waiting runs, into a store that starts out as the stored one.
+
+What they store lies below ``<work>/store``: as real ``files`` that any tool can open, or as
+``tables`` if ``store`` says so.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsluice.jobs.daily import DailyFlow
-from mailsluice.jobs.delivery import Delivery, Journal
+from mailsluice.jobs.delivery import Delivery
+from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.serial import deliver_in_turns
-from mailsluice.operators.decisions import DELIVERED, decide, plan_delivery, with_prior_manifest
+from mailsluice.operators.decisions import DELIVERED, with_prior_manifest
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks, label_ids
 from mailsluice.operators.manifests import catalog
 from mailsluice.sinks.stores import file_store
 from mailsluice.sources.tables import DAILY, REPLAYS, TO_FOLDER, TO_STORE, Tables
-from mailsluice.support.frames import broadcast_if_small
-from mailsluice.support.scratch import Scratch, new_work_folder
+from mailsluice.support.frames import one_of
+from mailsluice.support.scratch import new_work_folder
 
 _AS_STORED = ("bigint(octet_length(file_bytes)) AS n_bytes", "sha2(file_bytes, 256) AS sha256")
 
 
-def store_delivery(tables: Tables, work: str, isolate_by: str | None = "run_key") -> Delivery:
+def store_delivery(tables: Tables, work: str, store: str = "files", isolate_by: str | None = "run_key") -> Delivery:
     """A delivery to the object store that keeps all it writes below the folder ``work``."""
-    store = tables.store(f"{work}/store", isolate_by)
-    return Delivery(tables.bodies(), store, Journal(tables.spark, work), Ledger(tables.spark, work))
+    objects, ledger = tables.store(f"{work}/store", isolate_by, store), Ledger(tables.spark, work, tables.marks())
+    return Delivery(tables.bodies, objects, Journal(tables.spark, work), ledger)
 
 
 def read_back_manifests(delivery: Delivery, runs: DataFrame) -> DataFrame:
@@ -32,23 +37,25 @@ def read_back_manifests(delivery: Delivery, runs: DataFrame) -> DataFrame:
     """
     key = ["run_key", "manifest_path"]
     delivered = delivery.journal.outcomes.read().where(DELIVERED).selectExpr(*key, "message_id AS id", "handed_over")
-    written = delivery.store.manifests.table.read().selectExpr(*key, "false AS inherited")
+    manifests = delivery.store.manifests
+    traced = manifests.own.get(delivered).selectExpr(*delivered.columns, "manifest_bytes IS NULL AS inherited")
     return (
-        catalog(delivery.store.manifests.get(delivered))
+        catalog(manifests.get(traced))
         .join(runs, ["run_key", "run_id"], "left_semi")
-        .join(written, key, "left")
-        .fillna(True, "inherited")
         .selectExpr("run_key", "id AS message_id", "manifest_path", "n_files", "n_bytes", "inherited", "handed_over")
     )
 
 
-def deliver_to_object_store(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def deliver_to_object_store(
+    spark: SparkSession, folder: str, work: str | None = None, store: str = "files"
+) -> DataFrame:
     """The daily delivery: execute the waiting scheduled runs and report on each candidate."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE, DAILY)
-    delivery = store_delivery(tables, work or new_work_folder(spark, "delivery"))
+    delivery = store_delivery(tables, work or new_work_folder(spark, "delivery"), store)
     delivery.run(tables.messages(runs), runs)
-    return delivery.journal.outcomes.read().drop("reason", "dt", "file_paths")
+    reported = ["run_key", "message_id", "outcome", "manifest_path", "n_files", "n_bytes", "handed_over"]
+    return delivery.journal.outcomes.read().select(reported)
 
 
 def deliver_to_folder(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -56,40 +63,39 @@ def deliver_to_folder(spark: SparkSession, folder: str, work: str | None = None)
     tables, work = Tables(spark, folder), work or new_work_folder(spark, "folders")
     runs = tables.due_runs(TO_FOLDER)
     store, journal = file_store(f"{work}/store", isolate_by="run_key"), Journal(spark, work)
-    Delivery(tables.bodies(), store, journal, Ledger(spark, work, tables.marks())).run(tables.messages(runs), runs)
+    Delivery(tables.bodies, store, journal, Ledger(spark, work, tables.marks())).run(tables.messages(runs), runs)
     read_back = store.files.get(journal.stored_files())
     return read_back.selectExpr("run_key", "message_id", "file_no", "file_path", *_AS_STORED, "handed_over")
 
 
-def backfill_date_range(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def backfill_date_range(spark: SparkSession, folder: str, work: str | None = None, store: str = "files") -> DataFrame:
     """Execute the waiting manual runs, and describe each stored file and whether it replaced one."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE, REPLAYS)
-    delivery = store_delivery(tables, work or new_work_folder(spark, "backfill"))
+    delivery = store_delivery(tables, work or new_work_folder(spark, "backfill"), store)
     delivery.run(tables.messages(runs), runs)
-    written = delivery.store.files.table.read().selectExpr("run_key", "file_path", *_AS_STORED)
     earlier = tables.read("stored_files").selectExpr("file_path", "true AS replaced")
     return (
-        delivery.journal.stored_files()
-        .join(written, ["run_key", "file_path"])
+        delivery.store.files.own.get(delivery.journal.stored_files())
+        .selectExpr("* EXCEPT (file_bytes)", *_AS_STORED)
         .join(earlier, "file_path", "left")
         .fillna(False, "replaced")
         .select("run_key", "message_id", "file_no", "dt", "file_path", "n_bytes", "sha256", "replaced")
     )
 
 
-def daily_export(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def daily_export(spark: SparkSession, folder: str, work: str | None = None, store: str = "files") -> DataFrame:
     """Probe, deliver and resolve the waiting scheduled runs, and return their ordered file lists."""
     tables, work = Tables(spark, folder), work or new_work_folder(spark, "daily")
     runs = tables.due_runs(TO_STORE, DAILY)
-    return DailyFlow(spark, store_delivery(tables, work), work).run(tables.messages(runs), runs)
+    return DailyFlow(spark, store_delivery(tables, work, store), work).run(tables.messages(runs), runs)
 
 
-def serial_due_runs(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def serial_due_runs(spark: SparkSession, folder: str, work: str | None = None, store: str = "files") -> DataFrame:
     """Work off all waiting object-store runs on one store, and tell whose manifests remain."""
     tables = Tables(spark, folder)
     runs = tables.due_runs(TO_STORE)
-    delivery = store_delivery(tables, work or new_work_folder(spark, "serial"), isolate_by=None)
+    delivery = store_delivery(tables, work or new_work_folder(spark, "serial"), store, isolate_by=None)
     deliver_in_turns(delivery, tables.messages(runs), runs)
     outcomes = delivery.journal.outcomes.read().withColumn("sink", F.lit("s3"))
     return with_prior_manifest(outcomes, delivery.store).selectExpr(
@@ -103,11 +109,9 @@ def merge_processed_marks(spark: SparkSession, folder: str, work: str | None = N
     given, runs = tables.marks(), tables.due_runs("mark_processed")
     ledger = Ledger(spark, work or new_work_folder(spark, "ledger"), Marks(given.labels, given.ledger.limit(0)))
     ledger.merge(given.ledger)
-    with Scratch(spark) as scratch:
-        plan = plan_delivery(decide(tables.messages(runs), runs, tables.store(), given), tables.bodies())
-        outcomes = scratch.save(plan.select("run_key", "outcome", *MARK_KEY))
-        failed = broadcast_if_small(outcomes.where("outcome = 'failed'").select("run_key").distinct())
-        added = ledger.mark(outcomes.join(failed, "run_key", "left_anti"))
+    outcomes = tables.outcomes(runs, "run_key", "outcome", "label_name")
+    failed = one_of(outcomes.where("outcome = 'failed'").select("run_key").distinct(), "run_key")
+    added = ledger.mark(outcomes.where(~failed), runs)
     return (
         ledger.mark_table.read()
         .join(added.selectExpr(*MARK_KEY, "true AS is_new"), MARK_KEY, "left")

@@ -1,4 +1,4 @@
-"""What deliveries would do, and whether there is anything to do. Nothing here writes."""
+"""What deliveries would do, and whether there is anything to do. Nothing here changes the store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +35,10 @@ def manifest_documents(spark: SparkSession, folder: str, run_id: str = "rebuild"
     )
 
 
-def _decide(tables: Tables, runs: DataFrame) -> DataFrame:
-    return decisions.decide(tables.messages(runs), runs, tables.store(), tables.marks())
-
-
 def delivery_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting run would download, only hand over, skip or fail on each candidate."""
     tables = Tables(spark, folder)
-    return _decide(tables, tables.due_runs()).selectExpr(
+    return tables.decisions(tables.due_runs()).selectExpr(
         "run_key",
         "message_id",
         "manifest_path",
@@ -55,29 +51,27 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and status with which each waiting run would end."""
     tables = Tables(spark, folder)
     runs = tables.due_runs()
-    plan = decisions.plan_delivery(_decide(tables, runs), tables.bodies())
-    return decisions.summarise_runs(plan, runs)
+    return decisions.summarise_runs(tables.outcomes(runs, "run_key", "outcome", "n_new_files", "n_new_bytes"), runs)
 
 
 def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
     """The one-line record of every message that a waiting run would download or hand over again."""
     tables = Tables(spark, folder)
-    plan = decisions.plan_delivery(_decide(tables, tables.due_runs()), tables.bodies())
+    plan = tables.outcomes(tables.due_runs(), "run_key", "outcome", "manifest_path", "subject_line", "name_lines")
     return decisions.log_records(plan)
 
 
 def failed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that would fail their waiting runs, each with the reason, so that they can be repaired first."""
     tables = Tables(spark, folder)
-    plan = decisions.plan_delivery(_decide(tables, tables.due_runs()), tables.bodies())
+    plan = tables.outcomes(tables.due_runs(), "run_key", "outcome", "manifest_path", "reason")
     return plan.where("outcome = 'failed'").select("run_key", "message_id", "manifest_path", "reason")
 
 
 def probe_matching_mail(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting run's mailbox holds any matching mail."""
     tables = Tables(spark, folder)
-    searches = as_mail_probes(tables.due_runs())
-    return probes.matching_mail(tables.messages(searches), searches, tables.marks())
+    return probes.matching_mail(tables.messages, as_mail_probes(tables.due_runs()), tables.marks())
 
 
 def probe_new_work(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +92,5 @@ def replay_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What each waiting replay would add, repair and replace, and which deliveries it endangers."""
     tables = Tables(spark, folder)
     replays = tables.due_runs(TO_STORE, REPLAYS, "overwrite_on")
-    decided = decisions.decide(tables.messages(replays), replays, tables.store())
     daily_runs = tables.read("export_runs").where(f"run_state = 'due' AND {DAILY}")
-    return probes.replay_impact(decided, replays, daily_runs)
+    return probes.replay_impact(tables.decisions(replays), replays, daily_runs)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from mailsluice.jobs.catalog import Catalog, quarantine_invalid
 from mailsluice.jobs.resolution import FileInbox, Resolution
 from mailsluice.operators import resolver
-from mailsluice.operators.decisions import DOWNLOADED, decide, manifest_document, plan_delivery
+from mailsluice.operators.decisions import DOWNLOADED, manifest_document
 from mailsluice.operators.manifests import dated_reports, list_manifest_files, newest_reports
-from mailsluice.sinks.stores import table_store
 from mailsluice.sources.tables import REPLAYS, TO_STORE, Tables
 from mailsluice.support.scratch import Scratch, new_work_folder
 
@@ -33,12 +32,9 @@ def merge_replay_into_catalog(spark: SparkSession, folder: str, work: str | None
     tables, catalog = Tables(spark, folder), Catalog(spark, work or new_work_folder(spark, "catalog"))
     catalog.add_stored(tables.manifests())
     runs = tables.due_runs(TO_STORE, REPLAYS)
-    catalog.merge_replays(
-        plan_delivery(decide(tables.messages(runs), runs, tables.store()), tables.bodies())
-        .where(DOWNLOADED)
-        .join(runs.select("run_key", "interval_end"), "run_key")
-        .withColumn("manifest_bytes", manifest_document().cast("binary"))
-    )
+    written = F.when(F.expr(DOWNLOADED), manifest_document().cast("binary")).alias("manifest_bytes")
+    rewritten = tables.outcomes(runs, "run_key", "manifest_path", written).where("manifest_bytes IS NOT NULL")
+    catalog.merge_replays(rewritten.join(runs.select("run_key", "interval_end"), "run_key"))
     return catalog.read().select("manifest_path", "merge_result", "run_id", "n_files", "n_bytes")
 
 
@@ -92,10 +88,9 @@ def resolve_summary(spark: SparkSession, folder: str) -> DataFrame:
 def read_resolved_files(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Load the bytes behind every resolved path into a table for the parsing layer, and describe it."""
     tables, work = Tables(spark, folder), work or new_work_folder(spark, "inbox")
-    store = table_store(spark, f"{work}/store", files=tables.read("stored_files"))
     return (
         FileInbox(spark, work)
-        .load(_resolve_lists(tables, "all", work), store)
+        .load(_resolve_lists(tables, "all", work), tables.store())
         .selectExpr(
             "* EXCEPT (file_bytes)",
             "file_bytes IS NOT NULL AS is_present",

@@ -7,16 +7,16 @@ from mailsluice.functions.times import local_day, local_iso
 from mailsluice.operators import settings
 from mailsluice.operators.labels import with_marks
 from mailsluice.operators.search import count_in_windows, find_candidates, find_matches, list_matched
-from mailsluice.operators.search_string import filter_by_search_string
+from mailsluice.operators.search_string import check_search_strings, with_search_strings
+from mailsluice.sinks.table import Table
 from mailsluice.sources.tables import Tables
 from mailsluice.support.frames import number_rows
-from mailsluice.support.scratch import Scratch
+from mailsluice.support.scratch import Scratch, new_work_folder
 
 INVOICE_CONDITION = """
     contains(lower(subject), 'invoice')
     OR (contains(sender, 'billing@') AND NOT startswith(subject, 'Re:'))
 """
-OPEN_INVOICES_SEARCH = ('subject:invoice OR from:billing@ has:attachment -subject:"re:" -label:workflow/processed')
 
 
 def _if_valid(*columns: str) -> list[str]:
@@ -108,9 +108,18 @@ def raw_condition_search(spark: SparkSession, folder: str, condition: str = INVO
     return candidates.select("run_key", "message_id", "n_matched", "overridden")
 
 
-def mail_search_string(spark: SparkSession, folder: str, search_string: str = OPEN_INVOICES_SEARCH) -> DataFrame:
-    """The matches in the waiting runs' windows if a search string replaces their exports' filters."""
+def search_string_check(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Whether each export's search string can be read; the invalid ones are written down with the reason."""
+    checked = check_search_strings(Tables(spark, folder).read("export_searches"))
+    report = f"{work or new_work_folder(spark, 'searches')}/invalid_searches"
+    invalid = Table(spark, report, "export_id bigint, search_string string, reason string")
+    invalid.replace(checked.where("status = 'invalid'"))
+    return checked.select("export_id", "status", "n_terms")
+
+
+def mail_search_string(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches in the waiting runs' windows, with each export's own search string in place of its filters."""
     tables = Tables(spark, folder)
-    runs = settings.without_filters(tables.due_runs())
-    found = filter_by_search_string(tables.messages(runs), search_string, tables.read("mailbox_labels"))
-    return find_matches(found, runs).select("run_key", "message_id", "arrival_ms", "sender", "subject", "n_matched")
+    runs = with_search_strings(tables.due_runs(), tables.read("export_searches"), tables.read("mailbox_labels"))
+    found = find_matches(tables.messages(runs), runs)
+    return found.select("run_key", "message_id", "arrival_ms", "sender", "subject", "n_matched")

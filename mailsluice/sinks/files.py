@@ -6,9 +6,10 @@ underscore, so ``_manifest.json`` and its neighbours go through ``pyarrow.fs`` i
 
 import collections
 import itertools
+import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -76,6 +77,13 @@ class FileSystems:
                 raise
             return None
 
+    def entries(self, folder: str) -> Iterable[tuple[str, bool]]:
+        """The names in a folder, each with whether it is a file. A folder on disk is never held whole."""
+        file_system, path = self.open(folder)
+        if file_system is self._local:
+            return ((entry.name, not entry.is_dir()) for entry in os.scandir(path))
+        return [(info.base_name, info.is_file) for info in file_system.get_file_info(fs.FileSelector(path))]
+
 
 def _each(action: Callable, locations: list[str | None], *arguments: list) -> Iterator:
     """Requests to a remote store mostly wait, so those overlap; local ones gain nothing by it."""
@@ -89,7 +97,10 @@ def _each(action: Callable, locations: list[str | None], *arguments: list) -> It
 
 
 def write_files(rows: DataFrame, location: Column, content: Column, systems: FileSystems) -> None:
-    """Write one file per row. Lost, repeated and speculative tasks leave the same files."""
+    """Write one file per row. Lost, repeated and speculative tasks leave the same files.
+
+    The time goes into requests and not into bytes, so every core gets the same number of files.
+    """
 
     def write_batches(batches: Batches) -> Batches:
         for batch in batches:
@@ -97,7 +108,8 @@ def write_files(rows: DataFrame, location: Column, content: Column, systems: Fil
         yield from ()
 
     objects = rows.select(location.alias("location"), content.alias("content"))
-    objects.mapInArrow(write_batches, "location string").write.format("noop").mode("append").save()
+    spread = objects.repartition(rows.sparkSession.sparkContext.defaultParallelism, "location")
+    spread.mapInArrow(write_batches, "location string").write.format("noop").mode("append").save()
 
 
 def read_files(rows: DataFrame, location: Column, name: str, systems: FileSystems) -> DataFrame:
@@ -122,24 +134,27 @@ def find_files(spark: SparkSession, root: str, systems: FileSystems, entries_per
 
     A task lists the folders that it is given, and goes deeper only until it has seen a bounded
     number of entries. The next pass spreads the folders that are left over all tasks again, so no
-    task walks a large day or export alone.
+    task walks a large day or export alone. A root that does not exist is an error.
     """
     entry = pa.schema([("subpath", pa.string()), ("is_file", pa.bool_())])
 
     def walk(batches: Batches) -> Iterator[dict]:
-        file_system, base = systems.open(root)
-        n_seen = 0
-        for given in (subpath for batch in batches for subpath in batch["subpath"].to_pylist()):
-            pending = collections.deque([given])
-            while pending and (n_seen < entries_per_task or pending[0] == given):
-                folder = pending.popleft()
-                for info in file_system.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
+        given = (subpath for batch in batches for subpath in batch["subpath"].to_pylist())
+        found, n_seen = collections.deque(), 0
+        while True:
+            folders = list(itertools.islice(given, _REQUESTS_AT_ONCE))
+            while found and len(folders) < _REQUESTS_AT_ONCE and n_seen < entries_per_task:
+                folders.append(found.popleft())
+            if not folders:
+                break
+            for folder, entries in zip(folders, _each(systems.entries, [root + folder for folder in folders])):
+                for name, is_file in entries:
                     n_seen += 1
-                    if info.is_file:
-                        yield {"subpath": f"{folder}/{info.base_name}", "is_file": True}
+                    if is_file or n_seen > entries_per_task:
+                        yield {"subpath": f"{folder}/{name}", "is_file": is_file}
                     else:
-                        pending.append(f"{folder}/{info.base_name}")
-            yield from ({"subpath": folder, "is_file": False} for folder in pending)
+                        found.append(f"{folder}/{name}")
+        yield from ({"subpath": folder, "is_file": False} for folder in found)
 
     def walk_batches(batches: Batches) -> Batches:
         entries = walk(batches)

@@ -9,17 +9,25 @@ writes. Runs that share a prefix can then be executed side by side in one job.
 """
 
 import copy
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsluice.functions.paths import is_addressable, to_stand_in
+from mailsluice.functions.paths import is_addressable, layout_columns, to_stand_in
 from mailsluice.sinks.files import FileSystems, read_files, write_files
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.table import Table
-from mailsluice.support.frames import possibly_among
+from mailsluice.support import hadoop
+
+Digest = Callable[[Column], Column]
+
+
+def _whole(content: Column) -> Column:
+    return content
 
 
 class Objects(Protocol):
@@ -28,11 +36,14 @@ class Objects(Protocol):
     def put(self, objects: DataFrame) -> None:
         """Store each row's ``<kind>_bytes`` under its ``<kind>_path``, replacing what is there."""
 
-    def get(self, rows: DataFrame) -> DataFrame:
-        """Add the ``<kind>_bytes`` at each row's ``<kind>_path``; null if nothing is there."""
+    def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
+        """Add the ``<kind>_bytes`` at each row's ``<kind>_path``; null if nothing is there.
 
-    def near(self, rows: DataFrame) -> "Objects":
-        """The same objects, prepared for looking up no other paths than those of these rows."""
+        A ``digest``, such as a length or hash, takes the place of the bytes before any shuffle.
+        """
+
+    def on(self, shelves: Shelves) -> "Objects":
+        """The same objects, prepared for looking up no other paths than those on the shelves."""
 
 
 @dataclass(frozen=True)
@@ -43,9 +54,17 @@ class Store:
     manifests: Objects
     scope: tuple[str, ...] = ()
 
-    def near(self, rows: DataFrame) -> "Store":
-        """The same store for looking up these rows' manifests, with most others dropped at the scan."""
-        return Store(self.files, self.manifests.near(rows), self.scope)
+    def on(self, shelves: Shelves) -> "Store":
+        """The same store for lookups on these shelves, with the rest skipped at the scan."""
+        return Store(self.files.on(shelves), self.manifests.on(shelves), self.scope)
+
+    def over(self, manifests: DataFrame | None = None, files: DataFrame | None = None) -> "Store":
+        """This store on top of tables of objects, which show wherever it has none and are never changed."""
+        return Store(
+            self.files if files is None else LayeredObjects("file", self.files, files),
+            self.manifests if manifests is None else LayeredObjects("manifest", self.manifests, manifests),
+            self.scope,
+        )
 
     def refuse_races(self, writers: DataFrame) -> None:
         """Two runs or exports under one root could both find no manifest, and both deliver the message."""
@@ -56,44 +75,29 @@ class Store:
 
 
 class TableObjects:
-    """Objects as rows of a table, on top of inherited rows that are never changed."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        kind: str,
-        scope: tuple[str, ...],
-        inherited: DataFrame | None,
-    ):
+    """Objects as rows of a table that is partitioned by the day in their paths."""
+
+    def __init__(self, spark: SparkSession, folder: str, kind: str, scope: tuple[str, ...]):
         self._path, self._bytes = f"{kind}_path", f"{kind}_bytes"
-        self._keys, self._inherited, self._wanted = [*scope, self._path], inherited, None
+        self._keys, self._shelves = [*scope, self._path], Shelves()
         schema = "".join(f"{column} bigint, " for column in scope)
-        schema += f"{self._path} string, written_at timestamp, {self._bytes} binary"
-        self.table = Table(spark, f"{folder}/{kind}s", schema, self._keys)
+        schema += f"{self._path} string, written_at timestamp, {self._bytes} binary, dt date"
+        self.table = Table(spark, f"{folder}/{kind}s", schema, self._keys, partition_by="dt")
 
     def put(self, objects: DataFrame) -> None:
-        self.table.commit(objects.withColumn("written_at", F.current_timestamp()))
-
-    def get(self, rows: DataFrame) -> DataFrame:
-        found = rows.join(self.table.read(self._narrow).drop("written_at"), self._keys, "left")
-        if self._inherited is None:
-            return found
-        older = self._narrow(self._inherited).select(self._path, F.col(self._bytes).alias("inherited_bytes"))
-        return (
-            found.join(older, self._path, "left")
-            .withColumn(self._bytes, F.coalesce(self._bytes, "inherited_bytes"))
-            .drop("inherited_bytes")
-        )
+        day = layout_columns(F.col(self._path))["dt"]
+        self.table.commit(objects.withColumns({"written_at": F.current_timestamp(), "dt": day}))
+
+    def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
+        shelves = self._shelves
+        stored = self.table.read(lambda every: every.where(shelves.hold_day("dt") & shelves.hold_path(self._path)))
+        return rows.join(stored.select(*self._keys, digest(F.col(self._bytes)).alias(self._bytes)), self._keys, "left")
 
-    def near(self, rows: DataFrame) -> "TableObjects":
+    def on(self, shelves: Shelves) -> "TableObjects":
         narrowed = copy.copy(self)
-        narrowed._wanted = rows
+        narrowed._shelves = shelves
         return narrowed
 
-    def _narrow(self, objects: DataFrame) -> DataFrame:
-        return objects if self._wanted is None else possibly_among(objects, self._wanted, [self._path])
-
 
 class FileObjects:
     """Objects as real files, at their own paths or below a folder that stands in for all roots."""
@@ -104,44 +108,58 @@ class FileObjects:
 
     def put(self, objects: DataFrame) -> None:
         refusal = F.raise_error(F.format_string("Cannot write to %s", self._path))
-        location = F.coalesce(self._location(), refusal)
+        location = F.coalesce(self._location(objects.sparkSession), refusal)
         write_files(objects, location, F.col(self._bytes), self._systems)
 
-    def get(self, rows: DataFrame) -> DataFrame:
-        return read_files(rows, self._location(), self._bytes, self._systems)
+    def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
+        found = read_files(rows, self._location(rows.sparkSession), self._bytes, self._systems)
+        return found.withColumn(self._bytes, digest(F.col(self._bytes)))
 
-    def near(self, rows: DataFrame) -> "FileObjects":
+    def on(self, shelves: Shelves) -> "FileObjects":
         return self
 
-    def _location(self) -> Column:
+    def _location(self, spark: SparkSession) -> Column:
         location = path = F.col(self._path)
         if self._folder is not None:
             scopes = [F.format_string(f"/{column}=%d", column) for column in self._scope]
-            location = F.concat(F.lit(self._folder), *scopes, to_stand_in(path))
+            location = F.concat(F.lit(hadoop.qualified(spark, self._folder)), *scopes, to_stand_in(path))
         return F.when(is_addressable(path), location)
 
 
-def table_store(
-    spark: SparkSession,
-    folder: str,
-    manifests: DataFrame | None = None,
-    files: DataFrame | None = None,
-    isolate_by: str | None = None,
-) -> Store:
-    """A store of Parquet tables below ``folder`` that starts out with the given objects."""
+@dataclass(frozen=True)
+class LayeredObjects:
+    """``own`` objects, which take all writes, on top of ``inherited`` rows."""
+
+    kind: str
+    own: Objects
+    inherited: DataFrame
+    shelves: Shelves = Shelves()
+
+    def put(self, objects: DataFrame) -> None:
+        self.own.put(objects)
+
+    def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
+        path, content = f"{self.kind}_path", f"{self.kind}_bytes"
+        older = self.inherited.where(self.shelves.hold_path(path)).select(path, digest(F.col(content)).alias("older"))
+        both = self.own.get(rows, digest).join(older, path, "left")
+        return both.withColumn(content, F.coalesce(content, "older")).drop("older")
+
+    def on(self, shelves: Shelves) -> "LayeredObjects":
+        return replace(self, own=self.own.on(shelves), shelves=shelves)
+
+
+def table_store(spark: SparkSession, folder: str, isolate_by: str | None = None) -> Store:
+    """A store of Parquet tables below ``folder``."""
     scope = (isolate_by,) if isolate_by else ()
-    return Store(
-        TableObjects(spark, folder, "file", scope, files),
-        TableObjects(spark, folder, "manifest", scope, manifests),
-        scope,
-    )
+    return Store(TableObjects(spark, folder, "file", scope), TableObjects(spark, folder, "manifest", scope), scope)
 
 
 def file_store(folder: str | None = None, isolate_by: str | None = None, s3: fs.FileSystem | None = None) -> Store:
     """A store of real files.
 
     Without ``folder``, ``s3://`` paths go to their buckets and absolute paths to a disk that all
-    executors share. With it, they go to ``<folder>/s3/<bucket>/...`` and ``<folder>/disk/...``.
+    executors share. With it, they go to ``<folder>/s3/<bucket>/...`` and ``<folder>/disk/...``; a
+    folder without a scheme lies on Spark's default file system.
     """
     if isolate_by and folder is None:
         raise ValueError("Writers can only be kept apart below a folder.")

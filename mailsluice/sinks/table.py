@@ -3,38 +3,44 @@
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from mailsluice.support import hadoop
 from mailsluice.support.frames import latest_per_key
 
+_PREFIX = "commit="
 _SNAPSHOT = "snapshot"
 
 
 class Table:
-    """A folder of commits, each an ordinary Parquet write to ``<number>-<name>/``.
+    """A folder of commits, each an ordinary Parquet write to ``commit=<number>-<name>/``.
 
     A commit counts once Spark has put its ``_SUCCESS`` file there, so a stopped write is never
     read, and nothing is ever overwritten. With ``keys``, a commit is an upsert that costs only its
     own rows: ``read`` keeps the last row per key, or applies ``merge`` if one is given.
     ``compact`` spares readers that work; small tables can ask for it beyond ``max_commits``.
+    Tables that grow with time name a day column to ``partition_by``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        schema: str | StructType,
         keys: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
         max_commits: int | None = None,
+        partition_by: str | None = None,
     ):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._path, self._partition_by = spark, path, partition_by
         self._keys, self._merge, self._max_commits = list(keys), merge, max_commits
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._schema = StructType([*fields, StructField("commit_no", IntegerType())])
+        self.columns = fields.fieldNames()
 
     def commit(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add rows, at most one per key, and return them as stored.
@@ -47,13 +53,18 @@ class Table:
             return self._write(rows, uuid.uuid4().hex)
         if name == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"{name!r} cannot name a commit.")
-        done = [folder for folder in self._finished() if folder.partition("-")[2] == name]
-        return self._scan(done).select(self.columns) if done else self._write(rows, name)
+        done = self.committed(name)
+        return self._write(rows, name) if done is None else done
+
+    def committed(self, name: str) -> DataFrame | None:
+        """The rows of the commit with this name, if there is one."""
+        done = [folder for folder in self._begun() if folder.partition("-")[2] == name and self._is_finished(folder)]
+        return self._scan(done).select(self.columns) if done else None
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may drop keys before their versions are merged."""
         live = self._live()
-        rows = narrow(self._scan(live)) if narrow else self._scan(live)
+        rows = narrow(self._scan(live)) if narrow and live else self._scan(live)
         if len(live) > 1 and self._merge:
             rows = self._merge(rows)
         elif len(live) > 1 and self._keys:
@@ -72,28 +83,72 @@ class Table:
         if len(self._live()) > 1:
             self.replace(self.read())
 
-    def _finished(self) -> list[str]:
-        markers = hadoop.glob(self._spark, f"{self._path}/[0-9]*/_SUCCESS")
-        return [marker.split("/")[-2] for marker in markers]
+    def _begun(self) -> list[str]:
+        return [name for name in hadoop.names_in(self._spark, self._path) if name.startswith(_PREFIX)]
+
+    def _is_finished(self, folder: str) -> bool:
+        return hadoop.exists(self._spark, f"{self._path}/{folder}/_SUCCESS")
 
     def _live(self) -> list[str]:
-        folders = self._finished()
-        snapshots = [i for i, folder in enumerate(folders) if folder.partition("-")[2] == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
+        """The finished commits from the newest back to the last snapshot; older ones are not opened."""
+        live = []
+        for folder in filter(self._is_finished, reversed(self._begun())):
+            live.append(folder)
+            if folder.partition("-")[2] == _SNAPSHOT:
+                break
+        return live
 
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        begun = hadoop.glob(self._spark, f"{self._path}/[0-9]*")
-        number = int(begun[-1].split("/")[-1].partition("-")[0]) + 1 if begun else 1
-        folder = f"{number:09d}-{name}"
+        begun = self._begun()
+        number = int(begun[-1].removeprefix(_PREFIX).partition("-")[0]) + 1 if begun else 1
+        folder = f"{_PREFIX}{number:09d}-{name}"
         (
-            rows.select(*self.columns, F.lit(number).alias("commit_no"))
+            rows.selectExpr(*self.columns, f"{number} AS commit_no")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._path}/{folder}")
+            .parquet(f"{self._path}/{folder}", partitionBy=self._partition_by)
         )
         return self._scan([folder]).select(self.columns)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self._schema}, commit_no int"
         if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{f}" for f in folders))
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders)).drop("commit")
+
+
+class Lists:
+    """A table of one list of rows per owner, in which a new list replaces the old one whole.
+
+    ``owner`` declares the columns that name a list, such as a run. Each list is written with a
+    heading row, so that an empty one replaces its predecessor too.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, owner: Sequence[str], max_commits: int | None = None
+    ):
+        self._owner = list(owner)
+        self.table = Table(spark, path, f"{schema}, is_heading boolean", merge=self._last, max_commits=max_commits)
+
+    def commit(self, rows: DataFrame, owners: DataFrame) -> DataFrame:
+        """Make the rows the lists of their owners, and empty the lists of the other ``owners``."""
+        entries = rows.selectExpr(*self.table.columns[:-1], "false AS is_heading")
+        headings = owners.selectExpr(*self._owner, "true AS is_heading").coalesce(1)
+        return self._entries(self.table.commit(entries.unionByName(headings, allowMissingColumns=True)))
+
+    def read(self) -> DataFrame:
+        """The rows of every owner's last list."""
+        return self._entries(self.table.read())
+
+    @staticmethod
+    def _entries(rows: DataFrame) -> DataFrame:
+        return rows.where("NOT is_heading").drop("is_heading")
+
+    def _last(self, versions: DataFrame) -> DataFrame:
+        last = versions.groupBy(self._owner).agg(F.max("commit_no").alias("commit_no"))
+        return versions.join(last, [*self._owner, "commit_no"], "left_semi")
+
+
+class View(NamedTuple):
+    """Rows that follow from tables, read like a table."""
+
+    read: Callable[[], DataFrame]

@@ -4,18 +4,16 @@ Parsing is the dearest step and a message's latest fetch is only known after a s
 Catalyst cannot push a time window through. Sources therefore narrow their rows first.
 """
 
-from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.mime import KeptParts
-from mailsluice.operators.messages import MESSAGE_KEY, current_messages, with_arrival
-from mailsluice.support.frames import broadcast_if_small
-
-# Arrivals have at most 13 digits.
-_LAST_MS = 10**13 - 1
+from mailsluice.functions.times import DAY_MS, LAST_MS
+from mailsluice.operators.messages import MESSAGE_KEY, current_messages
+from mailsluice.support.frames import broadcast_if_small, one_of
+from mailsluice.support.spans import Between, MailboxSpans
 
 
 class Mail(Protocol):
@@ -25,46 +23,39 @@ class Mail(Protocol):
         """All current messages, or at least those in the searches' mailboxes and windows."""
 
 
-def arrived_between(first_ms: int, last_ms: int) -> Column:
-    """The test of a span for rows that store ``arrival_ms``; it is pushed down to Parquet."""
-    return F.col("arrival_ms").between(first_ms, last_ms)
+def windows_ms(runs: DataFrame) -> DataFrame:
+    """Each run's ``mailbox_id``, and the ``first_ms`` and ``last_ms`` at which its mail can arrive."""
+    return runs.selectExpr(
+        "mailbox_id", "greatest(after_s * 1000, 0) AS first_ms", f"least(before_s * 1000 - 1, {LAST_MS}) AS last_ms"
+    )
 
 
-def narrow(
-    fetches: DataFrame,
-    searches: DataFrame | None,
-    in_span: Callable[[int, int], Column] = arrived_between,
-) -> DataFrame:
-    """All fetches of the messages that the searches could find, and few others.
+def narrow(fetches: DataFrame, searches: DataFrame | None, arrival_ms: str, at_the_scan: Between) -> DataFrame:
+    """The fetches inside a window of their own mailbox, and those that may supersede one of them.
 
-    Fetches of one message can disagree on its arrival. The rare messages with fetches both inside
-    and outside the windows' span are found from the key columns alone, and keep all of them.
+    ``arrival_ms`` is SQL for a fetch's arrival, and ``at_the_scan`` a looser test of a window that
+    the scan can use. Fetches of one message can disagree on its arrival. Rivals are therefore
+    looked for, in the key columns alone, among what has been fetched since a window's first fetch.
     """
     if searches is None:
         return fetches
-    fetches = fetches.join(searches.select("mailbox_id"), "mailbox_id", "left_semi")
     if "after_s" not in searches.columns:
-        return fetches
-    first_ms, last_ms = searches.selectExpr(
-        "greatest(min(coalesce(after_s * 1000, 0)), 0)",
-        f"least(max(coalesce(before_s * 1000 - 1, {_LAST_MS})), {_LAST_MS})",
-    ).first()
-    if (first_ms, last_ms) == (0, _LAST_MS):
-        return fetches
-    within = arrived_between(first_ms, last_ms)
-    spans = fetches.groupBy(MESSAGE_KEY).agg((F.max(within) & F.max(~within)).alias("torn"))
-    torn = broadcast_if_small(spans.where("torn"))
-    return fetches.where(in_span(first_ms, last_ms)).unionByName(
-        fetches.where(~within).join(torn, MESSAGE_KEY, "left_semi")
-    )
-
-
-def _dated_between(first_ms: int, last_ms: int) -> Column:
+        return fetches.where(one_of(searches, "mailbox_id"))
+    windows = MailboxSpans(windows_ms(searches))
+    within = windows.hold(lambda first, last: f"{arrival_ms} >= {first} AND {arrival_ms} <= {last}")
+    inside = fetches.where(windows.hold(at_the_scan) & within)
+    first_day_ms = F.expr(f"min(unix_millis(fetched_at) - pmod(unix_millis(fetched_at), {DAY_MS}))")
+    since = MailboxSpans(inside.groupBy("mailbox_id").agg(first_day_ms, F.lit(LAST_MS)))
+    later = fetches.where(since.hold(lambda first, _: f"fetched_at >= timestamp_millis({first})") & ~within)
+    contested = broadcast_if_small(later.select(MESSAGE_KEY).join(inside, MESSAGE_KEY, "left_semi"))
+    return inside.unionByName(later.join(contested, MESSAGE_KEY, "left_semi"))
+
+
+def _dated_between(first_ms: int, last_ms: int) -> str:
     """Numbers of one length sort like their texts, and a test of the text reaches the scan."""
-    exact = arrived_between(first_ms, last_ms)
-    if len(str(first_ms)) < len(str(_LAST_MS)):
-        return exact
-    return F.col("internal_date").between(str(first_ms), str(last_ms)) & exact
+    if len(str(first_ms)) < len(str(LAST_MS)):
+        return "true"
+    return f"internal_date >= '{first_ms}' AND internal_date <= '{last_ms}'"
 
 
 class LandedMail:
@@ -74,5 +65,5 @@ class LandedMail:
         self._fetches, self._keep = fetches, keep
 
     def messages(self, searches: DataFrame | None = None) -> DataFrame:
-        wanted = narrow(with_arrival(self._fetches), searches, _dated_between)
+        wanted = narrow(self._fetches, searches, "try_cast(internal_date AS bigint)", _dated_between)
         return current_messages(wanted, self._keep)

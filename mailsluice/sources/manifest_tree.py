@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from mailsluice.functions.paths import MANIFEST_NAME, from_stand_in
 from mailsluice.operators.manifests import describe_manifests
 from mailsluice.sinks.files import FileSystems, find_files, read_files
+from mailsluice.support import hadoop
 
 
 def read_manifest_tree(
@@ -16,6 +17,7 @@ def read_manifest_tree(
 
     Set ``stands_in`` for the folder of a ``file_store``, to get the paths that it stands in for.
     """
+    root = hadoop.qualified(spark, root) if stands_in else root
     root, systems, subpath = root.rstrip("/"), FileSystems(s3), F.col("subpath")
     location = F.concat(F.lit(root), subpath)
     manifests = (

@@ -22,6 +22,7 @@ SCHEMAS = {
         filename_contains string, attachment_pattern string, mark_processed boolean,
         label_suffix string, zone_name string
     """,
+    "export_searches": "export_id bigint, search_string string",
     "export_runs": """
         run_key bigint, export_id bigint, run_id string, run_type string, run_state string,
         try_number int, interval_end timestamp, lookback_days string, overwrite_flag string,

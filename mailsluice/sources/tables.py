@@ -1,16 +1,19 @@
 """A folder that holds the input tables, each as ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mailsluice.functions.mime import KeptParts
 from mailsluice.operators.contents import decode_bodies
+from mailsluice.operators.decisions import decide, located_matches, plan_delivery, with_log_lines
 from mailsluice.operators.labels import Marks
+from mailsluice.operators.messages import MESSAGE_KEY
 from mailsluice.operators.search import find_hits, find_matches
 from mailsluice.operators.settings import valid_exports, valid_runs
-from mailsluice.sinks.stores import Store, table_store
+from mailsluice.sinks.stores import Store, file_store, table_store
+from mailsluice.sources.bodies import days_of_windows, measure
 from mailsluice.sources.mail import LandedMail
 from mailsluice.sources.schemas import SCHEMAS
-from mailsluice.support.scratch import new_work_folder
+from mailsluice.support.scratch import Scratch, new_work_folder
 
 # Conditions by which exports and runs are commonly chosen.
 TO_STORE = "sink = 's3'"
@@ -72,7 +75,23 @@ class Tables:
         """The labels and the ledger of processed marks."""
         return Marks(self.read("mailbox_labels"), self.read("processed_marks"))
 
-    def store(self, folder: str | None = None, isolate_by: str | None = None) -> Store:
-        """A store that starts with the stored manifests and writes to a folder of its own."""
+    def decisions(self, runs: DataFrame) -> DataFrame:
+        """The runs' candidates, decided by the stored manifests and marks."""
+        return decide(located_matches(self.messages(runs), runs), runs, self.store(), self.marks())
+
+    def outcomes(self, runs: DataFrame, *columns: str | Column) -> DataFrame:
+        """The message and these columns of what a delivery would do with each candidate; no more is kept."""
+        decided = self.decisions(runs)
+
+        def planned(bodies: DataFrame) -> DataFrame:
+            return with_log_lines(plan_delivery(decided, bodies)).select(*MESSAGE_KEY, "absent_ids", *columns)
+
+        return measure(planned, self.bodies(), days_of_windows(runs), Scratch(self.spark)).rows
+
+    def store(self, folder: str | None = None, isolate_by: str | None = None, kind: str = "tables") -> Store:
+        """A store that starts with the stored objects and writes ``tables`` or real ``files`` below a folder."""
+        if kind not in ("tables", "files"):
+            raise ValueError(f"A store consists of 'tables' or 'files', not {kind!r}.")
         folder = folder or new_work_folder(self.spark, "store")
-        return table_store(self.spark, folder, self.read("stored_manifests"), isolate_by=isolate_by)
+        own = file_store(folder, isolate_by) if kind == "files" else table_store(self.spark, folder, isolate_by)
+        return own.over(self.manifests(), self.read("stored_files"))

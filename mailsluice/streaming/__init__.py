@@ -1,6 +1,6 @@
 """Structured Streaming jobs over landing folders.
 
-Mail can land weeks late and must still count, so no job uses a watermark. State that only grows
-is kept on disk, in RocksDB or in tables. Every job keeps its checkpoint below its own folder and
-continues from there when it is started again.
+Mail can land weeks late and must still count, so no job uses a watermark. What has been seen is kept
+on disk, mostly in tables partitioned by day, of which a batch reads only its own days. Every job
+keeps its checkpoint below its own folder and continues from there when it is started again.
 """

@@ -1,130 +1,197 @@
 """Continuous delivery: each batch of landed fetches is a run of every export.
 
 A batch's name is its run id, so a repeated batch recognises its own manifests, and its entries in
-the hand-over log are committed under that name, and so only once.
+the hand-over log are committed under that name, and so only once. Object stores know a delivered
+message by its manifest. Folders remember nothing, and go by the marks that are set last.
 """
 
-import abc
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.jobs.delivery import store_messages
+from mailsluice.jobs.ingest import BodyTable
 from mailsluice.operators.decisions import (
     DELIVERED,
     always_download,
     located_matches,
     with_decision,
+    with_log_lines,
     with_outcome,
     with_sized_files,
 )
-from mailsluice.operators.labels import MARK_KEY, Marks, with_label
+from mailsluice.operators.labels import Marks, with_marks
 from mailsluice.operators.messages import MESSAGE_KEY, usable_fetches
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import for_each_batch
-from mailsluice.support.frames import latest_per_key, possibly_among
+from mailsluice.sinks.table import Table, View
+from mailsluice.sources.bodies import ReadBodies, days_around, measure
+from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
+from mailsluice.support.frames import latest_per_key
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
-ReadBodies = Callable[[], DataFrame]
+_FETCH = ["export_id", "fetch_id"]
+_MESSAGE = ["export_id", "message_id"]
+# Of all fetches that agree in these columns, one is delivered.
+_DELIVERY = ["export_id", "delivered_as"]
 
 _LOG = """
-    export_id bigint, manifest_path string, mailbox_id bigint, message_id string, dt date,
-    label_name string, run_id string, fetch_id bigint, n_files bigint, n_bytes bigint
+    export_id bigint, delivered_as string, sink string, manifest_path string, mailbox_id bigint,
+    message_id string, dt date, label_name string, run_id string, fetch_id bigint, n_files bigint,
+    n_bytes bigint, outcome string, subject_line string, name_lines array<string>
+"""
+_VERDICTS = """
+    export_id bigint, fetch_id bigint, message_id string, manifest_path string, fetched_at timestamp,
+    is_eligible boolean, reason string, n_missing bigint, absent_ids array<string>
 """
-_QUARANTINE = "export_id bigint, fetch_id bigint, manifest_path string, reason string"
+_MARKS = "export_id bigint, mailbox_id bigint, message_id string, label_name string"
 
 
-class DeliveryStream(abc.ABC):
-    """What continuous deliveries share; they differ in how they know a message to be delivered.
+class DeliveryStream:
+    """Delivers a stream of fetches for exports of either kind; folder exports start from ``earlier`` marks.
 
-    ``log`` lists what has been handed over. A fetch that cannot be delivered goes to ``quarantine``
-    and stops nothing, so another fetch or a backfill may still deliver its message. Bodies keep
-    landing too, so ``bodies`` is a function that reads them anew for each batch.
+    ``log`` lists what has been handed over, with each message's log record. A fetch that cannot be
+    delivered shows in ``quarantine`` and stops nothing. If bodies are what it lacks, it is also kept
+    in ``waiting`` and tried again with every later batch, for which ``bodies`` is called anew.
     """
 
-    # Of all fetches that agree in these columns, one is delivered.
-    delivery_key: tuple[str, str]
-
-    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame, bodies: ReadBodies, store: Store):
-        self._folder, self._exports, self._bodies, self._store = folder, exports, bodies, store
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        exports: DataFrame,
+        bodies: ReadBodies,
+        store: Store,
+        earlier: Marks | None = None,
+    ):
+        self._folder, self._exports, self._bodies, self._store, self._earlier = folder, exports, bodies, store, earlier
         self.log = Table(spark, f"{folder}/handed_over", _LOG)
-        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, ["export_id", "fetch_id"])
+        self.marks = Table(spark, f"{folder}/marks", _MARKS)
+        self.verdicts = Table(spark, f"{folder}/verdicts", _VERDICTS, _FETCH)
+        held = self._located(spark.createDataFrame([], SCHEMAS["mail_messages"])).schema
+        self.held = Table(spark, f"{folder}/waiting", held, merge=_still_waiting, max_commits=COMPACT_AT)
+        self.waiting = View(lambda: self.held.read().where("waits"))
+        self.quarantine = View(
+            lambda: self.verdicts.read().where("reason IS NOT NULL").select(*_FETCH, "manifest_path", "reason")
+        )
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume delivering a stream of fetches."""
         self._store.refuse_races(self._exports)
         return for_each_batch(fetches, self.deliver_batch, self._folder, every)
 
-    def deliver_batch(self, fetches: DataFrame, run_id: str) -> DataFrame:
-        """Store files, then manifests, then log entries; return the batch's log entries."""
-        spark, bodies = fetches.sparkSession, self._bodies()
-        located = located_matches(usable_fetches(fetches), self._exports).dropDuplicates(["export_id", "fetch_id"])
-        nearby = possibly_among(bodies, fetches, MESSAGE_KEY)
-        sized = with_sized_files(self._eligible(located), nearby, ["export_id", "fetch_id"])
+    def deliver_batch(self, fetches: DataFrame, run_id: str, retried: DataFrame | None = None) -> None:
+        """Store files, then manifests, then log entries, then marks, for new fetches and waiting ones."""
+        spark = fetches.sparkSession
+        both = self._located(fetches).unionByName(self.waiting.read() if retried is None else retried)
         with Scratch(spark) as scratch:
-            chosen = scratch.save(latest_per_key(sized, [*self.delivery_key, "obstacle"], ["fetch_id"]))
-            plan = scratch.save(with_outcome(self._decide(chosen.withColumn("run_id", F.lit(run_id)))))
-            concurrently(
-                spark,
-                lambda: store_messages(plan, bodies, self._store),
-                lambda: self.quarantine.commit(plan.where("outcome = 'failed'"), run_id),
+            located = scratch.save(latest_per_key(both, _FETCH, ["waits"]))
+            decided = self._decide(located, run_id)
+            plan = measure(
+                lambda bodies: with_outcome(with_sized_files(decided, bodies, _FETCH)),
+                self._bodies(),
+                days_around(located, "fetched_at", margin=1),
+                scratch,
             )
-            return self.log.commit(plan.where(f"{DELIVERED} AND obstacle IS NULL"), run_id)
+            # Once a batch has its log, a repeat must store nothing more: that would never be handed over.
+            if (logged := self.log.committed(run_id)) is None:
+                ready = plan.rows.where(f"{DELIVERED} AND obstacle IS NULL")
+                chosen = scratch.save(latest_per_key(ready, _DELIVERY, ["fetch_id"]))
+                store_messages(plan._replace(rows=chosen), self._store)
+                logged = self.log.commit(with_log_lines(chosen), run_id)
+            judged = plan.rows.withColumn("is_eligible", F.expr("is_unclaimed AND NOT too_long"))
+            concurrently(spark, lambda: self.verdicts.commit(judged), lambda: self._hold(located, judged, logged))
+            if self._has("local"):
+                self.marks.commit(logged.where("sink = 'local'"), run_id)
 
     def handed_over(self) -> DataFrame:
         """The log by export and message, with ``n_handed_over``, the number of its entries."""
-        return latest_per_key(self.log.read(), self.delivery_key, ["fetch_id", "run_id"], n_handed_over=F.count("*"))
+        return latest_per_key(self.log.read(), _DELIVERY, ["fetch_id", "run_id"], n_handed_over=F.count("*"))
+
+    def states(self) -> DataFrame:
+        """Each export's messages as ``delivered``, ``waiting`` or ``failed``, with a fetch that earns the state.
+
+        Only fetches count that nothing but their bytes could keep from being delivered.
+        """
+        judged = self.verdicts.read().where("is_eligible")
+        fetches = judged.selectExpr(
+            *_MESSAGE, "fetched_at", "int(n_missing = size(absent_ids)) AS rank", "fetch_id", "n_missing"
+        )
+        stored = self.log.read().selectExpr(*_MESSAGE, "NULL", "2", "fetch_id", "0L")
+        best = latest_per_key(
+            fetches.union(stored),
+            _MESSAGE,
+            ["rank", "fetch_id"],
+            first_seen=F.min("fetched_at"),
+            n_handed_over=F.expr("count_if(rank = 2)"),
+        )
+        state = "elt(rank + 1, 'failed', 'waiting', 'delivered') AS state"
+        return best.selectExpr(*_MESSAGE, state, "first_seen", "n_handed_over", "fetch_id", "n_missing")
 
-    def _eligible(self, fetch_matches: DataFrame) -> DataFrame:
-        """Drop the fetches that rule themselves out."""
-        return fetch_matches
+    def _has(self, sink: str) -> bool:
+        return not self._exports.where(F.col("sink") == sink).isEmpty()
 
-    @abc.abstractmethod
-    def _decide(self, chosen: DataFrame) -> DataFrame:
-        """Add ``decision`` and ``prior_problem``, or drop the messages that are already delivered."""
+    def _located(self, fetches: DataFrame) -> DataFrame:
+        return located_matches(usable_fetches(fetches), self._exports).selectExpr(
+            "*", "if(sink = 's3', manifest_path, message_id) AS delivered_as", "false AS waits"
+        )
 
+    def _decide(self, located: DataFrame, run_id: str) -> DataFrame:
+        """Add the ``decision``, and ``is_unclaimed``: nobody but this stream has delivered the message."""
+        fetches = located.withColumns({"run_id": F.lit(run_id), "overwrite_on": F.lit(False)})
+        if self._has("local") and self._earlier:
+            marked = with_marks(fetches, self._earlier.of(self._exports.where("sink = 'local'")))
+            fetches = marked.where("sink = 's3' OR NOT marked").select(fetches.columns)
+        if self._has("s3"):
+            decided = with_decision(fetches, self._store.on(Shelves.of_paths(located, "manifest_path")))
+        else:
+            decided = always_download(fetches)
+        done = self.marks.read().join(located, _MESSAGE, "left_semi").selectExpr(*_MESSAGE, "'skip' AS as_marked")
+        by_this_stream = F.col("prior_run_id").startswith(run_id.rstrip("0123456789"))
+        return decided.join(done, _MESSAGE, "left").withColumns(
+            {
+                "decision": F.coalesce("as_marked", "decision"),
+                "is_unclaimed": F.coalesce(by_this_stream, F.isnull("prior_problem")),
+            }
+        )
 
-class StoreDeliveryStream(DeliveryStream):
-    """Delivers object-store exports; the store's manifests keep messages from being repeated."""
+    def _hold(self, located: DataFrame, judged: DataFrame, logged: DataFrame) -> None:
+        """Keep the fetches that a later batch can still change, and release those that it cannot."""
+        unsettled = judged.where("is_eligible AND decision != 'skip' AND (size(absent_ids) > 0 OR obstacle IS NULL)")
+        staying = unsettled.join(logged, _DELIVERY, "left_anti").selectExpr(*_FETCH, "true AS stays")
+        changed = located.join(staying, _FETCH, "left").where("waits != (stays IS TRUE)")
+        self.held.commit(changed.withColumn("waits", ~F.col("waits")))
 
-    delivery_key = ("export_id", "manifest_path")
 
-    def _decide(self, chosen: DataFrame) -> DataFrame:
-        return with_decision(chosen.withColumn("overwrite_on", F.lit(False)), self._store.near(chosen))
+def _still_waiting(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, _FETCH, ["commit_no"]).where("waits")
 
 
-class FolderDeliveryStream(DeliveryStream):
-    """Delivers folder exports, which remember nothing; ``marks`` keep messages from being repeated.
+class MailAndBodyStream:
+    """Delivers while fetches and bodies land as two streams, in any order.
 
-    Marks are written last, from the log, so a message is never marked without being handed over.
+    Bodies are loaded into a table of the job's own. A waiting fetch is tried again as soon as a body
+    of its message is read, also without new mail, and costs the other batches nothing.
     """
 
-    delivery_key = ("export_id", "message_id")
-
     def __init__(
-        self, spark: SparkSession, folder: str, exports: DataFrame, bodies: ReadBodies, store: Store, earlier: Marks
+        self, spark: SparkSession, folder: str, exports: DataFrame, store: Store, earlier: Marks | None = None
     ):
-        super().__init__(spark, folder, exports, bodies, store)
-        self._earlier = earlier
-        schema = "export_id bigint, mailbox_id bigint, message_id string, label_name string"
-        self.marks = Table(spark, f"{folder}/marks", schema)
-
-    def deliver_batch(self, fetches: DataFrame, run_id: str) -> DataFrame:
-        """Store files, then manifests, then log entries, then marks; return the log entries."""
-        logged = super().deliver_batch(fetches, run_id)
-        self.marks.commit(logged, run_id)
-        return logged
-
-    def _eligible(self, fetch_matches: DataFrame) -> DataFrame:
-        return with_label(fetch_matches, self._earlier.labels).where("NOT by_label").drop("label_id", "by_label")
-
-    def _decide(self, chosen: DataFrame) -> DataFrame:
-        key = list(self.delivery_key)
-        return always_download(
-            chosen.join(self._earlier.near(chosen).ledger.select(MARK_KEY).distinct(), MARK_KEY, "left_anti")
-            .join(possibly_among(self.marks.read(), chosen, key), key, "left_anti")
-        )
+        self._folder, self._exports, self._store = folder, exports, store
+        self.bodies = BodyTable(spark, folder)
+        self.delivery = DeliveryStream(spark, folder, exports, self.bodies.bodies, store, earlier)
+
+    def start(self, fetches: DataFrame, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume delivering a stream of fetches with a stream of bodies."""
+
+        def take(batch: DataFrame, run_id: str) -> None:
+            new_bodies = batch.where("is_body").select(bodies.columns)
+            self.bodies.load(new_bodies)
+            served = self.delivery.waiting.read().join(new_bodies.select(MESSAGE_KEY).distinct(), MESSAGE_KEY)
+            self.delivery.deliver_batch(batch.where("is_body IS NULL").select(fetches.columns), run_id, served)
+
+        self._store.refuse_races(self._exports)
+        either = fetches.unionByName(bodies.withColumn("is_body", F.lit(True)), allowMissingColumns=True)
+        return for_each_batch(either, take, self._folder, every)

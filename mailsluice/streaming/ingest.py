@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsluice.functions.times import HOUR_MS
-from mailsluice.jobs.ingest import MessageTable
+from mailsluice.functions.times import DAY_MS, HOUR_MS, floor_div, utc_day
+from mailsluice.jobs.ingest import MessageTable, by_day
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import usable_fetches
 from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import COMPACT_AT, first_sightings, for_each_batch
-from mailsluice.support.frames import possibly_among
+from mailsluice.streaming.runner import COMPACT_AT, for_each_batch, touched_groups
+from mailsluice.support.spans import MailboxSpans, days_between
 
 
 class MessageStream(MessageTable):
@@ -37,49 +37,43 @@ class ArrivalCounts:
             n_late bigint
         """
         self.counts = Table(spark, f"{folder}/counts", schema, ["mailbox_id", "hour_start"], max_commits=COMPACT_AT)
+        seen = "mailbox_id bigint, hour_ms bigint, message_id string, fetch_id bigint, is_late boolean, day date"
+        self._seen = Table(spark, f"{folder}/fetches", seen, partition_by="day")
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume counting a stream of fetches.
-
-        A stream cannot count distinct values, and an earlier fetch can make a late message timely.
-        So each fetch is turned into facts that never change, and the distinct facts are counted:
-        this fetch exists, its message exists, and its message was fetched in time.
-        """
-        in_time = f"unix_millis(fetched_at) < hour_ms + {self._late_after_ms}"
-        facts = f"""stack(3,
-            'fetch', string(fetch_id), 'message', message_id, 'timely', if({in_time}, message_id, NULL)
-        ) AS (fact, id)"""
-        stated = (
+        """Start or resume counting a stream of fetches."""
+        seen = (
             usable_fetches(fetches, keep="none")
             .selectExpr("*", f"arrival_ms - arrival_ms % {HOUR_MS} AS hour_ms")
-            .selectExpr("mailbox_id", "hour_ms", facts)
-            .where("id IS NOT NULL")
+            .selectExpr("*", f"unix_millis(fetched_at) >= hour_ms + {self._late_after_ms} AS is_late")
+            .withColumn("day", utc_day(F.col("arrival_ms")))
         )
-        hourly = (
-            first_sightings(stated)
-            .groupBy("mailbox_id", F.timestamp_millis("hour_ms").alias("hour_start"))
-            .agg(
-                F.expr("count_if(fact = 'fetch') AS n_fetches"),
-                F.expr("count_if(fact = 'message') AS n_messages"),
-                F.expr("count_if(fact = 'message') - count_if(fact = 'timely') AS n_late"),
-            )
+        return for_each_batch(seen.select(self._seen.columns), self._recount, self._folder, every)
+
+    def _recount(self, seen: DataFrame, name: str) -> None:
+        """Distinct counts cannot be added up, and an earlier fetch can make a late message timely."""
+        self.counts.commit(
+            touched_groups(self._seen, seen, name, ["mailbox_id", "hour_ms"])
+            .groupBy("mailbox_id", F.timestamp_millis("hour_ms").alias("hour_start"), "message_id")
+            .agg(F.count_distinct("fetch_id").alias("n"), F.every("is_late").alias("is_late"))
+            .groupBy("mailbox_id", "hour_start")
+            .agg(F.sum("n").alias("n_fetches"), F.count("*").alias("n_messages"), F.count_if("is_late").alias("n_late"))
         )
-        return for_each_batch(hourly, lambda changed, _: self.counts.commit(changed), self._folder, every, "update")
 
 
 class BodyPairing:
     """Pairs the attachments of each fetch with their bodies, which land separately.
 
     A stream-stream join without a watermark would hold every body in executor state for good.
-    Both sides are appended to a table instead, and each batch is joined with the stretch of that
-    table that landed within ``tolerance`` of it, which Parquet statistics find without a scan.
+    Both sides are appended to a table of days instead, and each batch is joined with the days that
+    lie within ``tolerance`` of its own rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(hours=1)):
         self._folder, self._tolerance_us = folder, tolerance // timedelta(microseconds=1)
         pair = "fetch_id bigint, att_no int, attachment_id string, n_bytes bigint, content binary"
-        either = f"{pair}, mailbox_id bigint, message_id string, landed_us bigint, is_body boolean"
-        self._arrivals = Table(spark, f"{folder}/arrivals", either)
+        either = f"{pair}, mailbox_id bigint, message_id string, landed_us bigint, is_body boolean, day date"
+        self._arrivals = Table(spark, f"{folder}/arrivals", either, partition_by="day")
         self.paired = Table(spark, f"{folder}/paired", pair, ["fetch_id", "att_no"])
 
     def start(self, fetches: DataFrame, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -94,7 +88,8 @@ class BodyPairing:
             *BODY_KEY, "unix_micros(landed_at) AS landed_us", "n_bytes", "content"
         )
         either = wanted.unionByName(offered, allowMissingColumns=True)
-        arrivals = either.withColumn("is_body", F.isnull("att_no"))
+        day = utc_day(floor_div(F.col("landed_us"), 1000))
+        arrivals = either.withColumns({"is_body": F.isnull("att_no"), "day": day})
         return for_each_batch(arrivals, self._pair, self._folder, every)
 
     def statuses(self) -> DataFrame:
@@ -105,10 +100,10 @@ class BodyPairing:
         return wanted.join(paired, key, "left").fillna("unpaired", "status")
 
     def _pair(self, batch: DataFrame, name: str) -> None:
-        new = self._arrivals.commit(batch.distinct().sortWithinPartitions("landed_us"), name)
-        first_us, last_us = new.selectExpr("nvl(min(landed_us), 0)", "nvl(max(landed_us), 0)").first()
-        stretch = F.col("landed_us").between(first_us - self._tolerance_us, last_us + self._tolerance_us)
-        touched = possibly_among(self._arrivals.read().where(stretch), new, BODY_KEY)
+        new = self._arrivals.commit(by_day(batch.dropDuplicates([*BODY_KEY, "fetch_id", "att_no"])), name)
+        ends = (floor_div(F.col("landed_us") + side * self._tolerance_us, 1000 * DAY_MS) for side in (-1, 1))
+        in_reach = MailboxSpans(new.select("mailbox_id", *ends).distinct()).hold(days_between("day"))
+        touched = self._arrivals.read().where(in_reach).join(new.select(BODY_KEY), BODY_KEY, "left_semi")
         attachments = touched.where("NOT is_body").selectExpr(
             *BODY_KEY, "fetch_id", "att_no", "landed_us AS fetched_us"
         )

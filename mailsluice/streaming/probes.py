@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsluice.functions.times import floor_div, floor_to_day_ms
+from mailsluice.functions.times import floor_div, floor_to_day_ms, utc_day
 from mailsluice.operators.decisions import with_prior_manifest
 from mailsluice.operators.layout import with_folder
 from mailsluice.operators.messages import usable_fetches
 from mailsluice.operators.probes import UNPROCESSED
 from mailsluice.operators.search import find_matches, in_window
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import COMPACT_AT, first_sightings, for_each_batch
+from mailsluice.sinks.table import Lists, Table, View
+from mailsluice.streaming.runner import COMPACT_AT, for_each_batch, touched_groups
 from mailsluice.support.frames import per_run
 from mailsluice.support.scratch import Scratch
 
@@ -30,16 +31,17 @@ class WorkQueue:
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume queueing the work in a stream of fetches."""
         candidates = with_folder(find_matches(usable_fetches(fetches), self._runs))
-        unseen = first_sightings(candidates.select("run_key", "manifest_path", "message_id"))
-        return for_each_batch(unseen, self._enqueue, self._folder, every)
+        places = candidates.select("run_key", "manifest_path", "message_id")
+        return for_each_batch(places, self._enqueue, self._folder, every)
 
-    def _enqueue(self, unseen: DataFrame, _: str) -> None:
+    def _enqueue(self, places: DataFrame, _: str) -> None:
         work_kind = """CASE
             WHEN prior_problem IS NOT NULL THEN 'damaged' WHEN prior_run_id IS NULL THEN 'new' ELSE 'redeliver'
         END AS work_kind"""
-        with Scratch(unseen.sparkSession) as scratch:
-            saved = scratch.save(unseen)
-            assessed = with_prior_manifest(saved.join(self._runs, "run_key"), self._store.near(saved))
+        with Scratch(places.sparkSession) as scratch:
+            saved = scratch.save(places.distinct())
+            store = self._store.on(Shelves.of_paths(saved, "manifest_path"))
+            assessed = with_prior_manifest(saved.join(self._runs, "run_key"), store)
             self.queue.commit(assessed.where(UNPROCESSED).selectExpr("*", work_kind))
 
 
@@ -106,9 +108,9 @@ class MailWaits:
 class ReportBursts:
     """Each export's matches in ``bursts`` without a pause longer than ``gap``, and their newest.
 
-    Session windows need a watermark and put a whole export in one task. Here the stream counts
-    matches per slot of the length of the gap, inside which no burst can end, and bursts are put
-    together from the slots, whose number depends on time alone.
+    Session windows need a watermark and put a whole export in one task. Here the bursts are kept
+    cut at UTC midnights, in ``daily_bursts``, so a batch rewrites only the days that it touches.
+    Reading ``bursts`` joins those that run through a midnight.
     """
 
     def __init__(
@@ -124,17 +126,24 @@ class ReportBursts:
             export_id bigint, first_ms bigint, last_ms bigint, n_events bigint,
             latest_message_id string
         """
-        self.slots = Table(
-            spark, f"{folder}/slots", f"{schema}, slot bigint", ["export_id", "slot"], max_commits=COMPACT_AT
-        )
-        self.bursts = Table(spark, f"{folder}/bursts", schema)
+        event = "export_id bigint, message_id string, arrival_ms bigint, day date"
+        self._events = Table(spark, f"{folder}/events", event, partition_by="day")
+        self.daily_bursts = Lists(spark, f"{folder}/bursts", f"{schema}, day date", ["export_id", "day"], COMPACT_AT)
+        self.bursts = View(lambda: self._joined(self.daily_bursts.read(), ["export_id"]))
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of fetches."""
         matches = find_matches(usable_fetches(fetches), self._exports)
+        events = matches.withColumn("day", utc_day(F.col("arrival_ms"))).select(self._events.columns)
+        return for_each_batch(events, self._update, self._folder, every)
+
+    def _update(self, events: DataFrame, name: str) -> None:
+        """Events are first counted per slot of the length of the gap, inside which no burst can end."""
+        day = ["export_id", "day"]
         slots = (
-            first_sightings(matches.select("export_id", "message_id", "arrival_ms"))
-            .groupBy("export_id", floor_div(F.col("arrival_ms"), self._gap_ms).alias("slot"))
+            touched_groups(self._events, events, name, day)
+            .distinct()
+            .groupBy(*day, floor_div(F.col("arrival_ms"), self._gap_ms).alias("slot"))
             .agg(
                 F.min("arrival_ms").alias("first_ms"),
                 F.max("arrival_ms").alias("last_ms"),
@@ -142,21 +151,21 @@ class ReportBursts:
                 F.expr("max(struct(arrival_ms, message_id)).message_id AS latest_message_id"),
             )
         )
-        return for_each_batch(slots, self._update, self._folder, every, "update")
+        self.daily_bursts.commit(self._joined(slots, day), slots.limit(0))
 
-    def _update(self, changed_slots: DataFrame, _: str) -> None:
-        self.slots.commit(changed_slots)
-        in_order = Window.partitionBy("export_id").orderBy("slot")
+    def _joined(self, stretches: DataFrame, keys: list[str]) -> DataFrame:
+        """Join the stretches of events that follow each other within the gap."""
+        in_order = Window.partitionBy(*keys).orderBy("first_ms")
         pause = F.col("first_ms") - F.lag("last_ms").over(in_order)
-        self.bursts.replace(
-            self.slots.read()
-            .withColumn("begins_burst", pause > self._gap_ms)
+        return (
+            stretches.withColumn("begins_burst", pause > self._gap_ms)
             .withColumn("burst", F.count_if("begins_burst").over(in_order))
-            .groupBy("export_id", "burst")
+            .groupBy(*keys, "burst")
             .agg(
                 F.min("first_ms").alias("first_ms"),
                 F.max("last_ms").alias("last_ms"),
                 F.sum("n_events").alias("n_events"),
-                F.max_by("latest_message_id", "slot").alias("latest_message_id"),
+                F.max_by("latest_message_id", "last_ms").alias("latest_message_id"),
             )
+            .drop("burst")
         )

@@ -1,11 +1,13 @@
-"""What the streaming jobs share: how they start, and how they drop repeats."""
+"""What the streaming jobs share: how they start, and how they recount what a batch touches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from mailsluice.sinks.table import Table
+from mailsluice.support.frames import one_of
+
 # Tables of running totals are small, so they are compacted whenever they have this many commits.
 COMPACT_AT = 50
 
@@ -43,15 +45,12 @@ def for_each_batch(
             settings.unset(name)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch that first has it.
+def touched_groups(facts: Table, batch: DataFrame, name: str, group: list[str]) -> DataFrame:
+    """Add a batch to a table of narrow facts by ``day``, and return all facts of the groups that it touches.
 
-    A streaming ``dropDuplicates`` sends every copy of a row to one task, so copies are first
-    dropped within the tasks that read them.
+    Facts of different batches may repeat each other. Only the batch's own days are read, so a
+    late row costs its day and no state is kept for the others.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()
+    new = facts.commit(batch.distinct().hint("rebalance", "day"), name)
+    on_its_days = facts.read().where(one_of(new.select("day").distinct(), "day"))
+    return on_its_days.join(new.select(group).distinct(), group, "left_semi")

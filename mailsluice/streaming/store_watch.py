@@ -10,7 +10,7 @@ from mailsluice.functions import paths
 from mailsluice.operators.manifests import describe_manifests, newest_reports
 from mailsluice.sinks.table import Table
 from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
-from mailsluice.support.scratch import cached
+from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
 
@@ -40,7 +40,8 @@ class LatestManifests:
         return newest_reports(reports, ["root_path"])
 
     def _update(self, assessed: DataFrame, name: str) -> None:
-        with cached(assessed):
+        with Scratch(assessed.sparkSession) as scratch:
+            assessed = scratch.save(assessed)
             concurrently(
                 assessed.sparkSession,
                 lambda: self.pointers.commit(self._newest(assessed.where("reason IS NULL")), name),

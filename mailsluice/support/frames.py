@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mailsluice.support.scratch import Scratch
@@ -10,9 +10,6 @@ from mailsluice.support.scratch import Scratch
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# A Bloom filter of this many 64-bit words passes about a tenth of the others at ten million keys.
-_FILTER_WORDS = 2**20
-
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Settings and per-run results, computed once and marked for broadcast if they prove small.
@@ -26,19 +23,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys occur in ``wanted``, and few others, without shuffling the rows.
+def few(rows: DataFrame) -> list[Row] | None:
+    """Narrow rows as a list, or None if they are too many. Settings that proved small need no job for it."""
+    head = rows.take(MAX_BROADCAST_ROWS + 1)
+    return head if len(head) <= MAX_BROADCAST_ROWS else None
 
-    This lets a day's work be joined with years of history. It is a Bloom filter of the wanted keys,
-    broadcast as at most ``_FILTER_WORDS`` pairs of numbers however many keys there are; too many
-    only let more rows through to the exact join. ``wanted`` is read once more, so it should be saved.
-    """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = f"{hashed} & {_FILTER_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52))
-    words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
-    passes = F.expr(f"filter_word = ({word}) AND (({bits}) & ~filter_bits) = 0")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+
+def one_of(rows: DataFrame, name: str) -> Column:
+    """Whether the named column has one of the values that it has in these rows."""
+    values = rows.select(name)
+    listed = few(values)
+    return F.col(name).isin(values if listed is None else list({value for (value,) in listed}))
 
 
 def latest_per_key(

@@ -1,20 +1,44 @@
-"""The two file system calls that the DataFrame API lacks, made with the session's own settings."""
+"""The few file system calls that the DataFrame API lacks, made with the session's own settings."""
+
+import re
 
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, path = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme that Spark would assume, so that other libraries mean the same place."""
+    if re.match(r"\w+:", location):
+        return location
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _open(spark, location)
+    return file_system.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, path = _open(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder removed when the application ends."""
+    file_system, path = _open(spark, folder)
+    file_system.deleteOnExit(path)
 
 
 def delete_tree(spark: SparkSession, folder: str) -> None:
     """Remove a folder and everything in it."""
     file_system, path = _open(spark, folder)
+    file_system.cancelDeleteOnExit(path)
     file_system.delete(path, True)

@@ -1,9 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,31 +22,32 @@ class Scratch:
     """A new folder for results that are used more than once or must not be recomputed.
 
     Unlike ``checkpoint()``, a written table lets readers skip columns and gives the optimizer its
-    true size. Used in a ``with`` block, the folder is removed at the end of the block.
+    true size. The folder is removed at the end of a ``with`` block, or else, as a returned
+    DataFrame may still read it, when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_work_folder(spark, "scratch")
 
+    @property
+    def folder(self) -> str:
+        """Where the tables lie."""
+        return self._folder
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them without their lineage."""
+        return self._spark.read.schema(rows.schema).parquet(self.write(rows))
+
+    def write(self, rows: DataFrame, **options: object) -> str:
+        """Write the rows as a new Parquet table and return its path."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        rows.write.options(**options).parquet(path)
+        hadoop.delete_on_exit(self._spark, self._folder)
+        return path
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *exception) -> None:
         hadoop.delete_tree(self._spark, self._folder)
-
-
-@contextlib.contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several writes in a block. They must be safe to compute again if lost."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
