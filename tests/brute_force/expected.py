@@ -7,7 +7,7 @@ from datetime import timedelta
 from fractions import Fraction
 from types import SimpleNamespace as Record
 
-from tests.brute_force import rules
+from tests.brute_force import rules, searches
 from tests.brute_force.world import DOWNLOAD, grouped, measure
 
 HOUR = timedelta(hours=1)
@@ -131,20 +131,20 @@ def raw_condition_search(w):
             yield r.run_key, h.message_id, len(h.files), overridden
 
 
-def mail_search_string(w):
-    def holds(_, m):
-        label_id = w.label_ids.get((m.mailbox_id, "workflow/processed"))
-        return (
-            ("invoice" in m.subject.lower() or "billing@" in m.sender.lower())
-            and any(part.filename for part in m.parts)
-            and "re:" not in m.subject.lower()
-            and not (label_id and label_id in m.label_ids)
-        )
+def search_string_check(w):
+    return [(key, s.status, len(s.terms) if s.status == "ok" else None) for key, s in w.searches.items()]
 
-    for h in w.search(w.messages, holds):
-        for r in w.due():
-            if h.files and r.export is h.export and rules.inside(r.window, h.arrival_ms):
-                yield r.run_key, h.message_id, h.arrival_ms, h.message.sender, h.message.subject, len(h.files)
+
+def mail_search_string(w):
+    unfiltered = grouped([h for h in w.search(w.messages, lambda *_: True) if h.files], lambda h: h.export_id)
+    for r in w.due():
+        search = w.searches.get(r.export_id, searches.Search(None))
+        context = rules.micros(r.interval_end) // 1000, w.labels[r.export.mailbox_id]
+        for h in unfiltered[r.export_id] if search.status != "invalid" else []:
+            m = h.message
+            found = searches.holds(search.tree, m, *context) if search.status == "ok" else w.passes(r.export, m)
+            if found and rules.inside(r.window, h.arrival_ms):
+                yield r.run_key, h.message_id, h.arrival_ms, m.sender, m.subject, len(h.files)
 
 
 def collision_free_names(w):
@@ -398,6 +398,28 @@ def stored_content_audit(w):
                 yield h.export_id, h.message_id, f.file_no, f.file_path, verdict, len(f.bytes), len(stored)
 
 
+def publish_store_objects(w):
+    incomplete = {row[0] for row in manifest_file_audit(w) if row[3] != "newer"}
+    for m in (m for m in w.manifests.values() if m.path.startswith("s3://")):
+        if flaw := rules.first_true({"invalid": m.problem, "incomplete": m.path in incomplete}):
+            yield m.path, flaw, None, None, None
+        else:
+            sizes = [len(w.files[path].file_bytes) for path in set(m.full_paths)]
+            yield m.path, "published", len(sizes), sum(sizes), measure(m.manifest_bytes)[1]
+
+
+def repair_store(w):
+    shared, changed = {row[0] for row in shared_root_conflicts(w)}, {row[:2] for row in stored_content_audit(w)}
+    for h in w.matches:
+        if h.export.sink == "s3" and h.path in w.manifests and h.path not in shared:
+            prior, key = w.manifests[h.path], (h.export_id, h.message_id)
+            lost = any(f.file_path not in w.files for f in h.files)
+            damage = rules.first_true({"manifest": prior.problem, "missing_file": lost, "content": key in changed})
+            outcome = ("repaired", len(h.files), h.n_bytes) if h.storable else ("failed", 0, 0)
+            if damage:
+                yield *key, h.path, damage, prior.run_id, *outcome
+
+
 def orphan_files(w):
     for path in w.files.keys() - {row[-1] for row in manifest_files(w)}:
         beside = w.manifests.get(path.rpartition("/")[0] + "/_manifest.json")
@@ -592,3 +614,23 @@ def folder_stream_choices(w):
     for h in w.fetch_matches:
         if h.export.sink == "local" and h.export.mark_processed and h.storable and not w.is_marked(h):
             yield h.export_id, h.message_id, h.export.label, 1, h.message.fetch_id, h.path
+
+
+def waiting_mail_choices(w):
+    """The final states that delivery from two streams may report: any one for each first two columns."""
+
+    def is_eligible(h):
+        if h.export.sink == "s3":
+            return h.path not in w.manifests and not any(f.too_long for f in h.files)
+        return h.export.mark_processed and not w.is_marked(h)
+
+    for key, same in grouped(filter(is_eligible, w.fetch_matches), lambda h: (h.export_id, h.message_id)).items():
+        earning = {
+            "delivered": [h for h in same if h.storable],
+            "waiting": [h for h in same if all(f.status in ("ok", "missing_body") for f in h.files)],
+            "failed": same,
+        }
+        state, first_seen = rules.first_true(earning), min(h.message.fetched_at for h in same)
+        n_handed_over = len({h.path if h.export.sink == "s3" else None for h in earning["delivered"]})
+        for h in earning[state]:
+            yield *key, state, first_seen, n_handed_over, h.message.fetch_id, sum(f.status != "ok" for f in h.files)

@@ -126,6 +126,7 @@ def read_fetch(row):
         key=(row.mailbox_id, row.message_id),
         arrival_ms=int(row.internal_date),
         sender=decode_header(header(root, "from")),
+        recipient=decode_header(header(root, "to")),
         subject=decode_header(header(root, "subject")),
         parts=parts,
         attachments=attachments,

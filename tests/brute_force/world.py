@@ -10,6 +10,7 @@ from types import SimpleNamespace as Record
 import pyarrow.parquet as pq
 
 from tests.brute_force import rules
+from tests.brute_force.searches import Search
 
 DOWNLOAD = "download_and_deliver"
 
@@ -48,6 +49,8 @@ class World:
         self.marks = {(m.mailbox_id, m.message_id, m.label_name) for m in table("processed_marks")}
         labels = sorted(table("mailbox_labels"), key=lambda label: -label.label_key)
         self.label_ids = {(label.mailbox_id, label.label_name): label.label_id for label in labels}
+        self.labels = grouped(labels, lambda label: label.mailbox_id)
+        self.searches = {row.export_id: Search(row.search_string) for row in table("export_searches")}
         self.all_exports = [rules.read_export(row) for row in table("export_configs")]
         self.exports = {e.export_id: e for e in self.all_exports if not e.problem}
         self.all_runs = [rules.read_run(r, self.exports.get(r.export_id)) for r in table("export_runs")]

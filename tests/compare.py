@@ -3,6 +3,7 @@
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def rows_of(result):
@@ -15,6 +16,11 @@ def _bag(rows):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
+def assert_columns(result, declared):
+    """The result has exactly the declared names and types, in that order."""
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(declared)]
+
+
 def assert_same_rows(result, expected):
     """The result holds exactly the expected rows, in any order."""
     got, wanted = _bag(rows_of(result)), _bag(expected)

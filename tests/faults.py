@@ -16,7 +16,7 @@ def dying(store, kind, written_first):
         objects.put(rows.where(written_first))
         raise Died
 
-    return dataclasses.replace(store, **{kind: SimpleNamespace(put=put, get=objects.get, near=objects.near)})
+    return dataclasses.replace(store, **{kind: SimpleNamespace(put=put, get=objects.get, on=objects.on)})
 
 
 def die_after_commit(table):

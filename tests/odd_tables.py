@@ -26,6 +26,7 @@ from tests.builders import (
 
 MS, MINUTE, HOUR, DAY = (timedelta(milliseconds=n) for n in (1, 60_000, 3_600_000, 86_400_000))
 REPORT = attached("a.csv")
+MEND = "s3://bucket/mend"
 
 UNSAFE_NAMES = [
     "../../etc/list.csv",
@@ -86,6 +87,15 @@ UNUSUAL_MANIFESTS = {
     "escaped_key": document("escaped_key").replace(b"run_id", b"run\\u005fid"),
     "size_twice": document("size_twice").replace(b'"size"', b'"size": "many", "size"'),
 }
+SEARCHES = [
+    "{subject:сводка filename:a.csv} -label:workflow/processed",
+    None,
+    "\u3000",
+    "(open",
+    "larger:7 OR older_than:0d",
+    "",
+    "a\x1cb",
+]
 INSTANTS = [
     "2026-03-20T12:00:00Z",
     "2026-03-20T02:30:00-09:30",
@@ -173,6 +183,12 @@ def _times():
         yield fetch("deep" if number == 4 else f"t{number}", REPORT, arrival=arrival, mailbox_id=2, fetched_at=landed)
 
 
+def _to_mend():
+    """Mail of a third mailbox, whose stored copies are in various states."""
+    yield from (fetch(name, REPORT, attached("я.csv"), mailbox_id=3) for name in ["sound", "torn", "bare", "changed"])
+    yield fetch("hopeless", REPORT, by_id("b.csv", "never"), mailbox_id=3)
+
+
 def _bodies():
     landed = NOON + 5 * MINUTE
     return [
@@ -204,8 +220,10 @@ def _exports():
         export(9, **folder, mailbox_id=2, base_path="/srv/../late"),
         export(10, mailbox_id=99, base_path="nobody"),
         export(11, base_path="single", attachment_pattern=r"^p\d\.csv$"),
+        export(12, mailbox_id=3, base_path="mend", attachment_pattern=r"(?a)^\w(x)?(?(1)y|\.)"),
         *(export(20 + n, zone_name=zone) for n, zone in enumerate(["", "+03:00", "PST", "europe/berlin", "Mars/Base"])),
         export(30, attachment_pattern="(a"),
+        export(35, attachment_pattern=r"\p{L}"),
         export(31, sink="ftp"),
         export(32, bucket_name=""),
         export(33, **folder, base_path="relative"),
@@ -241,6 +259,8 @@ def _runs():
 def _manifests():
     keyless = [{"name": "a", "size": 1, "path": "//"}]
     yield manifest("done")
+    yield from (manifest(name, path_of(name, root=MEND)) for name in ["sound", "bare", "changed", "hopeless"])
+    yield manifest("torn", path_of("torn", root=MEND), b"{")
     blank_twice = [{"name": "\t", "size": 2, "path": "k"}] * 2
     yield manifest("retried", run_id="today", subject=" two\n lines ", files=blank_twice)
     yield manifest("lost", run_id="crashed", written_at=NOON + 2 * DAY)
@@ -270,6 +290,9 @@ def _files():
         stored_file("/x/a *.csv", b""),
         stored_file("/x/a b.csv"),
         stored_file("/top"),
+        stored_file(path_of("sound", "a.csv", root=MEND)),
+        stored_file(path_of("changed", "a.csv", root=MEND), b"Content"),
+        stored_file(path_of("hopeless", "a.csv", root=MEND), b"stays"),
     ]
 
 
@@ -300,10 +323,11 @@ def write(folder):
     names = {"L1": "workflow/processed", "L2": "workflow/processed", "L3": "Workflow/Processed/six"}
     return write_tables(
         folder,
-        mail_messages=[*_trees(), *_headers(), *_histories(), *_times()],
+        mail_messages=[*_trees(), *_headers(), *_histories(), *_times(), *_to_mend()],
         attachment_bodies=_bodies(),
         export_configs=_exports(),
         export_runs=_runs(),
+        export_searches=[{"export_id": n, "search_string": text} for n, text in enumerate(SEARCHES, 1)],
         stored_manifests=list(_manifests()),
         stored_files=_files(),
         handoff_lists=_handoffs(),

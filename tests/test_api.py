@@ -4,17 +4,20 @@ import dataclasses
 import gzip
 import json
 import logging
+import operator
 from datetime import date, timedelta
 
 import pytest
 from pyarrow import fs
 
 from mailsluice import (
+    BodyTable,
     DeliveryError,
     Export,
     Exporter,
     LandedMail,
     ManifestError,
+    MessageTable,
     Run,
     SettingsError,
     file_store,
@@ -23,7 +26,7 @@ from mailsluice import (
 )
 from mailsluice.operators.contents import decode_bodies
 from tests.builders import NOON, attached, body, by_id, fetch, frame, manifest, path_of
-from tests.faults import Died, dying
+from tests.faults import Died, die_after_commit, dying
 
 SHOP = Export("shop", 1, bucket_name="bucket", base_path="in")
 TODAY, TOMORROW = Run("today", NOON), Run("tomorrow", NOON + timedelta(days=1))
@@ -43,7 +46,8 @@ def store(request, spark, tmp_path):
 def exporter_for(spark, tmp_path):
     def build(store, mail=MAIL):
         bodies = decode_bodies(frame(spark, "attachment_bodies", [body("newer", "x", b"newer")]))
-        return Exporter(spark, LandedMail(frame(spark, "mail_messages", mail)), bodies, store, f"{tmp_path}/state")
+        landed = LandedMail(frame(spark, "mail_messages", mail))
+        return Exporter(spark, landed, lambda: bodies, store, f"{tmp_path}/state")
 
     return build
 
@@ -105,6 +109,37 @@ def test_a_damaged_manifest_fails_the_run_until_a_backfill_repairs_it(spark, sto
     assert [json.loads(stored(spark, store, path))["run_id"] for path in (OLDER, NEWER)] == ["today", "repair"]
 
 
+def test_a_later_attempt_replaces_the_list_of_an_earlier_one(spark, tmp_path, exporter_for):
+    store = file_store(f"{tmp_path}/store")
+    exporter = exporter_for(store)
+    assert listed(exporter.deliver(SHOP, TODAY)) == [OLDER, NEWER]
+    assert listed(exporter.deliver(SHOP, dataclasses.replace(TODAY, lookback_days=0))) == [NEWER]
+    store.manifests.put(frame(spark, "stored_manifests", [manifest("newer", data=b"{")]))
+    with pytest.raises(DeliveryError):
+        exporter.deliver(SHOP, TODAY)
+    assert exporter.journal.handoffs.read().isEmpty()
+
+
+@pytest.mark.parametrize("last_write", ["journal.handoffs", "ledger.mark_table", "journal.summaries"])
+def test_a_marking_run_that_stops_after_any_write_ends_with_its_list_and_marks(tmp_path, exporter_for, last_write):
+    export = Export("shop", 1, sink="local", base_path=f"{tmp_path}/drop", mark_processed=True)
+    doomed, exporter = exporter_for(file_store()), exporter_for(file_store())
+    die_after_commit(operator.attrgetter(last_write)(doomed))
+    with pytest.raises(Died):
+        doomed.deliver(export, TODAY)
+    assert exporter.journal.summaries.read().count() <= exporter.ledger.mark_table.read().count()
+    assert exporter.deliver(export, TODAY).count() == exporter.ledger.mark_table.read().count() == 1
+
+
+def test_an_exporter_sees_later_loads(spark, tmp_path):
+    mail, bodies = MessageTable(spark, f"{tmp_path}/mail"), BodyTable(spark, f"{tmp_path}/bodies")
+    exporter = Exporter(spark, mail, bodies.bodies, file_store(f"{tmp_path}/store"), f"{tmp_path}/state")
+    assert not exporter.has_mail(SHOP, TODAY)
+    mail.load(frame(spark, "mail_messages", MAIL))
+    bodies.load(frame(spark, "attachment_bodies", [body("newer", "x", fetched_at=NOON - timedelta(days=400))]))
+    assert listed(exporter.deliver(SHOP, TODAY)) == [OLDER, NEWER]
+
+
 def test_daily_export_resolves_what_it_delivered(store, exporter_for):
     exporter = exporter_for(store)
     newest = [path_of("newer", "a.csv"), path_of("newer", "a_1.csv")]
@@ -153,6 +188,7 @@ def test_the_resolver_checks_its_arguments_before_reading(spark):
         ({"zone_name": "Mars/Base"}, {}, "zone_name"),
         ({"attachment_pattern": "("}, {}, "attachment_pattern"),
         ({"base_path": "in/{{ day }}"}, {}, "base_path"),
+        ({"search_string": "is:unread"}, {}, "is: is not a field"),
         ({}, {"lookback_days": True}, "lookback_days"),
         ({}, {"lookback_days": "None"}, "lookback_days"),
         ({}, {"overwrite": "yes"}, "overwrite"),

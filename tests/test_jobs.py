@@ -7,16 +7,20 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from mailsluice import BodyTable, MessageTable, Tables, file_store, read_landing, table_store
+from mailsluice import BodyTable, MessageTable, Tables, file_store, read_landing
 from mailsluice.jobs.catalog import Catalog, quarantine_invalid
 from mailsluice.jobs.daily import DailyFlow
 from mailsluice.jobs.ledger import Ledger
+from mailsluice.jobs.publishing import Publication
+from mailsluice.jobs.repair import Repair
 from mailsluice.jobs.resolution import FileInbox, Resolution
 from mailsluice.jobs.serial import deliver_in_turns
+from mailsluice.operators.labels import MARK_KEY
 from mailsluice.plans.deliveries import store_delivery
 from mailsluice.sources.manifest_tree import inspect_manifest_tree
 from mailsluice.support.scratch import Scratch
 from tests.brute_force import expected
+from tests.brute_force.world import measure
 from tests.builders import NOON, body, frame, manifest, path_of, stored_file
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import Died, die_after_commit, dying
@@ -58,7 +62,7 @@ def test_a_repeated_load_of_bodies_adds_no_rows(spark, tables, odd_world, tmp_pa
     table = BodyTable(spark, f"{tmp_path}/bodies")
     for load in [*loads, loads[0]]:
         table.load(load)
-    assert_same_rows(table.bodies().drop("landed_at", "content"), expected.ingest_attachment_bodies(odd_world))
+    assert_same_rows(table.bodies().drop("landed_at", "content", "day"), expected.ingest_attachment_bodies(odd_world))
     assert table.bodies().where("sha256 IS DISTINCT FROM sha2(content, 256)").isEmpty()
     reasons = table.quarantine.read().groupBy("reason").agg(F.count("*"), F.count("body_data"))
     assert_same_rows(reasons, [("no_data", 1, 0), ("undecodable", 5, 5), ("unreadable", 2, 0)])
@@ -78,17 +82,17 @@ def test_delivery_from_loaded_tables_writes_all_it_should(spark, tables, odd_wor
         mail.load(tables.read("mail_messages").where(half))
     bodies.load(tables.read("attachment_bodies"))
     runs = tables.due_runs("sink = 's3'")
-    delivery = dataclasses.replace(store_delivery(tables, str(tmp_path)), bodies=bodies.bodies())
+    delivery = dataclasses.replace(store_delivery(tables, str(tmp_path), "tables"), bodies=bodies.bodies)
     summaries = delivery.run(mail.messages(runs), runs)
 
     executed = list(odd_world.executed("s3"))
     downloads = [(run, hit) for run, hit, outcome, _ in executed if outcome == "download_and_deliver"]
     assert_same_rows(
-        delivery.store.manifests.table.read().drop("written_at"),
+        delivery.store.manifests.own.table.read().drop("written_at", "dt"),
         [(run.run_key, hit.path, odd_world.manifest_text(hit, run.run_id).encode()) for run, hit in downloads],
     )
     assert_same_rows(
-        delivery.store.files.table.read().drop("written_at"),
+        delivery.store.files.own.table.read().drop("written_at", "dt"),
         [(run.run_key, file.file_path, file.bytes) for run, hit in downloads for file in hit.files],
     )
     handed_over = [(run.run_key, hit.path) for run, hit, _, handed in executed if handed]
@@ -99,9 +103,11 @@ def test_delivery_from_loaded_tables_writes_all_it_should(spark, tables, odd_wor
     failed = {run.run_key for run, _, outcome, _ in executed if outcome == "failed"}
     marked = [(run, hit) for run, hit, *_ in executed if run.export.mark_processed and run.run_key not in failed]
     assert_same_rows(
-        delivery.ledger.marks().ledger.select("message_id", "label_name"),
-        {(hit.message_id, run.export.label) for run, hit in marked},
+        delivery.ledger.mark_table.read().select("mailbox_id", "message_id", "label_name"),
+        {(*hit.message.key, run.export.label) for run, hit in marked} - odd_world.marks,
     )
+    assert_same_rows(delivery.ledger.label_table.read().select("label_name"), [("workflow/processed/new",)])
+    assert_same_rows(delivery.journal.log(), [row for row in expected.delivery_log(odd_world) if row[0] in run_keys])
     reasons = {row.reason for row in delivery.journal.failures().collect()}
     assert reasons == {"manifest_json", "key_too_long", "missing_body", "no_data", "undecodable"}
 
@@ -123,12 +129,65 @@ def test_a_stopped_queue_continues_with_its_unfinished_runs(tables, odd_world, t
     assert 0 < third.journal.summaries.read().count() < runs.count()
     deliver_in_turns(third, tables.messages(runs), runs)
     outcomes = third.journal.outcomes.read().select("run_key", "message_id", "manifest_path", "outcome")
-    assert_same_rows(outcomes, [row[:4] for row in expected.serial_due_runs(odd_world)])
+    wanted = expected.serial_due_runs(odd_world)
+    assert_same_rows(outcomes, [row[:4] for row in wanted])
+    failed = {row[0] for row in wanted if row[3] == "failed"}
+    marking = {r.run_key: r.export for r in odd_world.due("s3") if r.export.mark_processed and r.run_key not in failed}
+    marks = {(marking[key].mailbox_id, message, marking[key].label) for key, message, *_ in wanted if key in marking}
+    assert_same_rows(third.ledger.mark_table.read().select(MARK_KEY), marks - odd_world.marks)
+
+
+@pytest.mark.parametrize("kind", ["files", "tables"])
+def test_a_backfill_leaves_all_other_files_readable(tables, odd_world, tmp_path, kind):
+    runs, delivery = tables.due_runs("run_key = 101"), store_delivery(tables, str(tmp_path), kind)
+    delivery.run(tables.messages(runs), runs)
+    replaced = {row[4]: row[6] for row in expected.backfill_date_range(odd_world) if row[0] == 101}
+    asked = tables.read("stored_files").selectExpr("101L AS run_key", "file_path")
+    assert_same_rows(
+        delivery.store.files.get(asked).selectExpr("file_path", "sha2(file_bytes, 256)"),
+        [(path, replaced.get(path, measure(file.file_bytes)[1])) for path, file in odd_world.files.items()],
+    )
+
+
+def test_a_second_repair_finds_only_what_cannot_be_repaired(spark, tables, tmp_path):
+    exports, store = tables.exports("export_id = 12"), tables.store(f"{tmp_path}/store", kind="files")
+    repair = Repair(spark, tables.bodies, store, str(tmp_path))
+    repair.run(tables.messages(exports), exports, "mending")
+    day = tmp_path / "store/s3/bucket/mend/dt=2026-03-20"
+    repaired = sorted(folder.name for folder in day.iterdir())
+    assert repaired == ["bare", "changed", "torn"] and (day / "changed/a.csv").read_bytes() == b"content"
+    assert json.loads((day / "torn/_manifest.json").read_text())["run_id"] == "mending"
+    paths = [(path_of(name, root="s3://bucket/mend"),) for name in repaired]
+    assert rows_of(repair.journal.handoffs.read().orderBy("entry_id").select("manifest_path")) == paths
+    assert_same_rows(repair.journal.log().select("subject_line", "name_lines"), [("Stock", ["a.csv"])] * 3)
+    repair.run(tables.messages(exports), exports, "again")
+    assert_same_rows(repair.findings.read().select("message_id", "reason"), [("hopeless", "missing_body")])
+    assert repair.journal.handoffs.read().isEmpty()
+
+
+def test_publishing_puts_manifests_last_and_stays_inside_its_target(spark, tmp_path):
+    keys = {"plain": "in/a.csv", "escaping": "../../../b.csv", "long": "x" * 256, "folder": "in", "lost": "gone"}
+    listing = [manifest(name, files=[{"name": "a", "size": 7, "path": key}] * 2) for name, key in keys.items()]
+    files = [stored_file(f"s3://bucket/{key}") for key in keys.values() if key != "gone"]
+    given = frame(spark, "stored_manifests", listing), frame(spark, "stored_files", files)
+    target = file_store(f"{tmp_path}/deep/target")
+    with pytest.raises(Died):
+        Publication(spark, dying(target, "files", "true"), f"{tmp_path}/state").publish(*given)
+    assert not list(tmp_path.rglob("_manifest.json"))
+    publication = Publication(spark, target, f"{tmp_path}/state")
+    publication.publish(*given)
+    assert_same_rows(
+        publication.read_back().select("reason", "n_files", "n_bytes"),
+        [(None, 1, 7)] * 2 + [("unfit_key", None, None)] * 2 + [("file_missing", None, None)],
+    )
+    written = [path for path in (tmp_path / "deep").rglob("*") if path.is_file()]
+    assert len(written) == 4 and all(path.is_relative_to(tmp_path / "deep/target/s3/bucket") for path in written)
 
 
 def test_the_daily_flow_records_how_far_each_run_got(spark, tables, tmp_path):
     runs = tables.due_runs("run_key IN (1, 4, 7, 10, 11)")
-    flow = DailyFlow(spark, store_delivery(tables, str(tmp_path)), str(tmp_path))
+    delivery = store_delivery(tables, str(tmp_path))
+    flow = DailyFlow(spark, delivery, str(tmp_path))
     for _ in range(2):
         written = flow.run(tables.messages(runs), runs)
         assert_same_rows(flow.file_lists.read(), rows_of(written))
@@ -142,10 +201,13 @@ def test_the_daily_flow_records_how_far_each_run_got(spark, tables, tmp_path):
             (11, "failed", "resolving"),
         ],
     )
+    flow.run(tables.messages(runs).limit(0), runs)
+    for table in (flow.file_lists, flow.resolution.failures, delivery.journal.handoffs):
+        assert table.read().isEmpty()
 
 
 def test_failed_lists_and_absent_files_are_reported(spark, tables, odd_world, tmp_path):
-    store = table_store(spark, f"{tmp_path}/store", tables.read("stored_manifests"), tables.read("stored_files"))
+    store = tables.store(f"{tmp_path}/store")
     resolution, inbox = Resolution(spark, store, str(tmp_path)), FileInbox(spark, str(tmp_path))
     entries = tables.read("handoff_lists").withColumn("pick_mode", F.lit("all"))
     inbox.load(resolution.resolve(entries, Scratch(spark)).files, store)
@@ -157,6 +219,10 @@ def test_failed_lists_and_absent_files_are_reported(spark, tables, odd_world, tm
     )
     assert_same_rows(inbox.missing.read(), [row[:3] for row in expected.read_resolved_files(odd_world) if not row[3]])
 
+    store.manifests.put(frame(spark, "stored_manifests", [manifest("keyless")]))
+    resolution.resolve(entries, Scratch(spark))
+    assert {row.run_key for row in resolution.failures.read().collect()} == {e.run_key for e in flawed} - {301, 303}
+
 
 def test_marking_twice_adds_each_mark_and_label_once(spark, tables, tmp_path):
     ledger = Ledger(spark, str(tmp_path), tables.marks())

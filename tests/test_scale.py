@@ -6,13 +6,37 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from mailsluice import MessageTable, Tables
+from mailsluice import BodyTable, MessageTable, Tables, resolve_attachments, table_store
 from mailsluice.__main__ import ready_made_queries
+from mailsluice.jobs.delivery import Delivery
+from mailsluice.jobs.journal import Journal
+from mailsluice.jobs.ledger import Ledger
+from mailsluice.jobs.resolution import FileInbox
+from mailsluice.operators.decisions import located_matches
+from mailsluice.operators.messages import current_messages
+from mailsluice.operators.probes import matching_mail
+from mailsluice.operators.settings import as_mail_probes
+from mailsluice.sources import mail
 from mailsluice.support import frames
 from mailsluice.support.scratch import Scratch
+from mailsluice.support.spans import MailboxSpans
 from tests.brute_force import expected
 from tests.brute_force.world import World
-from tests.builders import NOON, attached, export, fetch, handoff, manifest, path_of, run, write_tables
+from tests.builders import (
+    NOON,
+    attached,
+    body,
+    by_id,
+    export,
+    fetch,
+    frame,
+    handoff,
+    manifest,
+    path_of,
+    run,
+    stored_file,
+    write_tables,
+)
 from tests.compare import assert_same_rows
 
 QUERIES = ready_made_queries()
@@ -26,8 +50,16 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def plan_of(configure, capsys):
-    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000})
+def plan_of(configure, capsys, monkeypatch):
+    """The plan of a result, together with those of all scratch tables that were written on the way to it."""
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 10_000})
+    save = Scratch.save
+
+    def explain_and_save(scratch, rows):
+        rows.explain("formatted")
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", explain_and_save)
 
     def explain(result):
         result.explain("formatted")
@@ -61,9 +93,9 @@ def test_mail_is_parsed_once_and_no_bytes_are_shuffled(spark, sample_folder, pla
 def test_windows_reach_the_scan(spark, sample_folder, plan_of, tmp_path):
     tables, loaded = Tables(spark, sample_folder), MessageTable(spark, str(tmp_path))
     runs = tables.due_runs("run_type = 'scheduled'")
-    assert "GreaterThanOrEqual(internal_date," in plan_of(tables.messages(runs))
     for half in ("fetch_id % 2 = 0", "fetch_id % 2 = 1"):
         loaded.load(tables.read("mail_messages").where(half))
+    assert "GreaterThanOrEqual(internal_date," in plan_of(tables.messages(runs))
     plan = plan_of(loaded.messages(runs).select("subject"))
     assert "GreaterThanOrEqual(arrival_ms," in plan and "payload" not in plan
 
@@ -84,11 +116,80 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, configure):
     assert slices.agg(F.max("count")).first()[0] < 10_000
 
 
-def test_the_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
-    rows = spark.range(1_000_000).selectExpr("id % 7 AS mailbox", "string(id) AS message")
-    kept = frames.possibly_among(rows, rows.where("message LIKE '%0'"), ["mailbox", "message"])
-    n_wanted, n_kept = kept.selectExpr("count_if(message LIKE '%0')", "count(*)").first()
-    assert n_wanted == 100_000 and n_kept < 101_000
+def test_a_hot_path_is_loaded_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 12})
+    store = table_store(spark, f"{tmp_path}/store").over(files=frame(spark, "stored_files", [stored_file("/hot")]))
+    resolved = spark.range(0, 6000, 1, 1).selectExpr("1L AS run_key", "id AS seq", "'/hot' AS full_path")
+    loaded = FileInbox(spark, str(tmp_path)).load(resolved, store).where("file_bytes IS NOT NULL")
+    per_task = [row["count"] for row in loaded.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 1500
+
+
+def test_ranges_beyond_the_limit_get_coarser_but_lose_nothing(spark):
+    rows = spark.range(3000).selectExpr("id % 300 AS mailbox_id", "id * 7 AS n")
+    for wanted in (rows.limit(50), rows.where("mailbox_id < 20"), rows.where("n < 9000")):
+        spans = MailboxSpans(wanted.select("mailbox_id", "n", "n"))
+        passed = rows.where(spans.hold(lambda first, last: f"n BETWEEN {first} AND {last}"))
+        assert_same_rows(passed, wanted.collect())
+
+
+@pytest.fixture(scope="module")
+def history(spark, tmp_path_factory):
+    """A month of mail in two mailboxes, with a daily run of one and an open-ended backfill of the other."""
+    days = [(box, f"m{n}", NOON - timedelta(days=n)) for box in (1, 2) for n in range(30)]
+    folder = write_tables(
+        tmp_path_factory.mktemp("history"),
+        mail_messages=[fetch(name, by_id("a.csv", "x"), arrival=at, mailbox_id=box) for box, name, at in days],
+        attachment_bodies=[body(name, "x", fetched_at=at, mailbox_id=box) for box, name, at in days],
+        stored_manifests=[manifest(name, path_of(name, day=at.date())) for _, name, at in days[:30]],
+        export_configs=[export(1), export(2, mailbox_id=2, base_path="other")],
+        export_runs=[run(1, 1, lookback_days="2"), run(2, 2, run_type="manual", date_to="2026-03-31")],
+    )
+    return Tables(spark, folder)
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """The mailboxes and ids of all landed fetches that get as far as being parsed."""
+    seen = set()
+
+    def note_and_parse(fetches, keep):
+        seen.update(map(tuple, fetches.select("mailbox_id", "message_id").collect()))
+        return current_messages(fetches, keep)
+
+    monkeypatch.setattr(mail, "current_messages", note_and_parse)
+    return seen
+
+
+def test_no_payload_outside_its_mailboxs_windows_is_parsed(history, parsed):
+    history.messages(history.due_runs())
+    assert parsed == {(1, f"m{n}") for n in range(3)} | {(2, f"m{n}") for n in range(30)}
+
+
+def test_the_mail_probe_stops_at_a_recent_match(history, parsed):
+    assert matching_mail(history.messages, as_mail_probes(history.due_runs("run_key = 2")), None).first().has_mail
+    assert parsed == {(2, "m0"), (2, "m1")}
+
+
+def test_a_run_reads_only_its_days_of_loaded_tables(spark, history, plan_of, tmp_path):
+    messages, bodies = MessageTable(spark, f"{tmp_path}/mail"), BodyTable(spark, f"{tmp_path}/bodies")
+    store, runs = table_store(spark, f"{tmp_path}/store"), history.due_runs("run_key = 1")
+    messages.load(history.fetches())
+    bodies.load(history.read("attachment_bodies"))
+    store.manifests.put(history.manifests())
+    delivery = Delivery(bodies.bodies, store, Journal(spark, str(tmp_path)), Ledger(spark, str(tmp_path)))
+    decided = delivery.decide(located_matches(messages.messages(runs), runs), runs)
+    plan = plan_of(delivery.plan(decided, runs, Scratch(spark)).rows)
+    for table, first_day in [("messages", "03-17"), ("bodies", "03-16"), ("manifests", "03-17")]:
+        assert re.search(rf"/{table}/commit=.*\nPartitionFilters: .* >= 2026-{first_day}", plan)
+
+
+def test_dry_runs_and_single_lists_narrow_the_given_tables(spark, history, plan_of):
+    plan = plan_of(history.outcomes(history.due_runs("run_key = 1"), "outcome"))
+    assert "GreaterThanOrEqual(manifest_path,s3://bucket/in/dt=2026-03-17)" in plan
+    assert re.search(r"attachment_bodies.*\nPushedFilters: .*GreaterThanOrEqual\(fetched_at,2026-03-1", plan)
+    plan = plan_of(resolve_attachments(spark, history.store(), [path_of("m0")]))
+    assert f"GreaterThanOrEqual(manifest_path,{path_of('m0')})" in plan
 
 
 @pytest.fixture(scope="module")

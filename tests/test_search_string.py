@@ -1,56 +1,95 @@
 """Search strings over a handful of made-up messages."""
 
+import json
+import random
 from datetime import timedelta
 
 import pytest
 
-from mailsluice.operators.messages import current_messages
-from mailsluice.operators.search_string import filter_by_search_string
-from mailsluice.support.scratch import Scratch
-from tests.builders import NOON, attached, fetch, frame
+from mailsluice.operators.search_string import check_search_strings
+from mailsluice.plans.search import mail_search_string
+from tests.brute_force.searches import Search
+from tests.builders import NOON, attached, export, fetch, frame, run, write_tables
+
+FINDS = {
+    "from:SHOP.example": "ac",
+    "to:desk@": "c",
+    "has:attachment -from:billing@": "ac",
+    "-has:attachment": "",
+    "filename:stock": "a",
+    "filename:stock_7.CSV": "a",
+    "filename:csv.7": "",
+    'filename:"..."': "",
+    "stock": "ab",
+    r'subject:"daily \"stock\""': "a",
+    'subject:"re:" OR subject:сводка': "bc",
+    "filename:csv from:billing OR subject:сводка": "b",
+    "filename:csv AND from:shop": "a",
+    "subject:(sheet daily)": "a",
+    "subject:{invoice from:nobody сводка}": "bc",
+    "-( from:shop -{in:inbox} )": "ab",
+    '"OR not"': "c",
+    "label:Seen/It": "a",
+    "-label:seen -label:seen/it": "bc",
+    "in:anywhere": "abc",
+    f"before:{int(NOON.timestamp())}": "c",
+    f"after:{int(NOON.timestamp())}": "ab",
+    "newer_than:2d": "ab",
+    "older_than:2D": "c",
+    "larger:1k": "b",
+    "smaller:8": "ac",
+    " ": "abc",
+    "(" * 2000 + "sheet" + ")" * 2000: "a",
+}
+REFUSED = [
+    *["OR a", "a OR", "a AND OR b", "{a OR b}", "(a", "a)", "{a)", "()", "(a)(b)", "--a", "a - b", "from:AND"],
+    *['subject:"open', 'subject:""', '"a"b', "from:", "a:b:c", "is:unread", "has:drive", "newer_than:7"],
+    *["after:soon", "before:2026/03/20", "after:12345678901", "larger:٣"],
+]
+
+
+def strings(texts):
+    return [{"export_id": n, "search_string": text} for n, text in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
-def search(spark):
-    mail = [
-        fetch("a", attached("old-stock_7.csv"), subject='Daily "stock" sheet', label_ids=["L1"]),
-        fetch("b", attached("restock.csv"), sender="billing@bank.example", subject="Re: invoice"),
-        fetch("c", subject="Сводка OR not", arrival=NOON - timedelta(days=3), mailbox_id=2, label_ids=["L1"]),
-    ]
-    messages = Scratch(spark).save(current_messages(frame(spark, "mail_messages", mail)))
-    label = {"label_key": 1, "mailbox_id": 1, "label_id": "L1", "label_name": "seen/it"}
-    labels = frame(spark, "mailbox_labels", [label])
-
-    def found_ids(text):
-        return "".join(sorted(row.message_id for row in filter_by_search_string(messages, text, labels).collect()))
-
-    return found_ids
-
-
-@pytest.mark.parametrize(
-    "text, found",
-    [
-        ("from:SHOP.example", "ac"),
-        ("has:attachment -from:billing@", "a"),
-        ("filename:stock", "a"),
-        ("stock", "ab"),
-        (r'subject:"daily \"stock\""', "a"),
-        ('subject:"re:" OR subject:сводка', "bc"),
-        ("has:attachment from:billing OR subject:сводка", "b"),
-        ('"OR not"', "c"),
-        ("label:seen/it", "a"),
-        ("-label:seen -label:seen/it", "bc"),
-        ("before:2026/03/20", "c"),
-        (f"after:{int(NOON.timestamp())}", "ab"),
-    ],
-)
-def test_terms(search, text, found):
-    assert search(text) == found
-
-
-@pytest.mark.parametrize(
-    "text", [" ", "OR a", "a OR", "(a b)", "{a b}", 'subject:"open', "from:", "is:unread", "after:soon"]
-)
-def test_what_is_not_understood_is_refused(search, text):
-    with pytest.raises(ValueError):
-        search(text)
+def found(spark, tmp_path_factory):
+    """What each string finds, all as exports of one mailbox."""
+    headers = {"From": "feeds@shop.example", "Subject": "Сводка OR not", "To": "desk@house.example"}
+    addressed = {"headers": [{"name": n, "value": v} for n, v in headers.items()], "parts": [attached("c.pdf")]}
+    folder = write_tables(
+        tmp_path_factory.mktemp("searches"),
+        mail_messages=[
+            fetch("a", attached("old-stock_7.csv"), subject='Daily "stock" sheet', label_ids=["L1", "INBOX"]),
+            fetch("b", attached("restock.csv", bytes(1025)), sender="billing@bank.example", subject="Re: invoice"),
+            fetch("c", payload=json.dumps(addressed), arrival=NOON - timedelta(days=3), label_ids=[None, "L2"]),
+        ],
+        mailbox_labels=[
+            {"label_key": n, "mailbox_id": n, "label_id": f"L{n}", "label_name": "seen/it"} for n in (1, 2)
+        ],
+        export_configs=[export(n, from_email="overridden") for n in range(len(FINDS))],
+        export_runs=[run(n, n) for n in range(len(FINDS))],
+        export_searches=strings(FINDS),
+    )
+    rows = mail_search_string(spark, folder).collect()
+    return {text: "".join(sorted(row.message_id for row in rows if row.run_key == n)) for n, text in enumerate(FINDS)}
+
+
+@pytest.mark.parametrize("text", FINDS, ids=lambda text: text[:50])
+def test_terms(found, text):
+    assert found[text] == FINDS[text]
+
+
+def test_what_is_not_understood_is_refused_with_a_reason(spark):
+    checked = check_search_strings(frame(spark, "export_searches", strings(REFUSED))).collect()
+    assert [row.search_string for row in checked if row.status != "invalid" or not row.reason] == []
+
+
+def test_random_strings_are_judged_as_by_recursive_descent(spark):
+    chance = random.Random(0)
+    pieces = [*"    aaa(){}-\"\\:\xa0", "AND", " OR ", "to:", "larger:", "7", "k"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 9))) for _ in range(20_000)]
+    checked = check_search_strings(frame(spark, "export_searches", strings(texts)))
+    for text, status, n_terms in checked.select("search_string", "status", "n_terms").collect():
+        search = Search(text)
+        assert (status, n_terms) == (search.status, len(search.terms) if search.status == "ok" else None), text
