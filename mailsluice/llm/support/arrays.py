@@ -17,11 +17,11 @@ SLICE_BYTES = 4 * 2**20
 _BASE = 0x9E3779B97F4A7C15
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``; no text is ever cut."""
+def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes`` of ``text``; no text is ever cut."""
     for batch in batches:
         before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        for start, end in itertools.pairwise(runs_of(before // SLICE_BYTES)):
+        for start, end in itertools.pairwise(runs_of(before // n_bytes)):
             yield batch.slice(start, end - start)
 
 

@@ -1,6 +1,5 @@
 """DataFrame helpers that keep tasks even and the disk small."""
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +9,12 @@ from mailsluice.support.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is written nothing can ask for its shuffle files, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def words_of(text: str | Column) -> Column:
@@ -39,26 +43,23 @@ def bucket_of(n_buckets: int | Column, *keys: str | Column) -> Column:
 
 
 class Workspace(Scratch):
-    """Scratch tables for steps as large as the corpus.
-
-    Once a step is written nothing can ask for its shuffle files again, so they are released at once
-    rather than at some later garbage collection.
-    """
+    """Scratch tables for steps as large as the corpus, written with settings that spare disk and memory."""
 
     def save(self, rows: DataFrame, **options: object) -> DataFrame:
         return self.save_all([rows], **options)
 
     def save_all(self, steps: Iterable[DataFrame], **options: object) -> DataFrame:
         """Compute one or more results of the same schema in turn, and return them as one table."""
-        paths = []
-        for rows in steps:
-            paths.append(f"{self._folder}/{uuid.uuid4().hex}")
-            earlier = self._spark.conf.get(_RELEASE_SHUFFLES)
-            self._spark.conf.set(_RELEASE_SHUFFLES, True)
-            try:
-                rows.write.options(compression="zstd", **options).parquet(paths[-1])
-            finally:
-                self._spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        settings, paths = self._spark.conf, []
+        earlier = {name: settings.get(name) for name in _STEP_SETTINGS}
+        try:
+            for name, value in _STEP_SETTINGS.items():
+                settings.set(name, value)
+            for rows in steps:
+                paths.append(self.write(rows, **{"compression": "zstd", **options}))
+        finally:
+            for name, value in earlier.items():
+                settings.set(name, value)
         return self._spark.read.schema(rows.schema).parquet(*paths)
 
 

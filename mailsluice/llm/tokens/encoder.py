@@ -1,5 +1,7 @@
 """Running a ``tokenizers`` tokenizer over a task's texts, with each distinct word encoded once."""
 
+import array
+import codecs
 import itertools
 import json
 import string
@@ -9,41 +11,58 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mailsluice.llm.support.arrays import bounds_of, distinct, pack, unpack
+from mailsluice.llm.support.arrays import bounds_of, distinct, pack, ranges, text_slices, unpack
 
-_MAX_REMEMBERED_BYTES = 16 * 2**20
-_MAX_REMEMBERED_PIECES = 2**20
-_PIECES_PER_CALL = 256
+# A piece is remembered under its own bytes and length, in three 64-bit words; longer ones are rare.
+_KEY_WORDS = 3
+_LONGEST_PIECE = 8 * _KEY_WORDS - 1
+_SLOT_BITS = 21
+_MAX_REMEMBERED_IDS = 2**23
+_SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
+# The temporary arrays for this much text stay in the processor's cache.
+_BYTES_AT_ONCE = 2**18
 
 _SPACES = " \n"
-_STOPS = ".,;:!?"
+# Punctuation, less the characters that special tokens are usually made of.
+_STOPS = "".join(char for char in string.punctuation if char not in "<>[]|/_")
+# Letters from Latin to Cyrillic, on which all versions of Unicode agree, after one space at most.
+_PLAIN_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
+
+
+def _byte_set(characters: str) -> np.ndarray:
+    return np.bincount(list(characters.encode()), minlength=256) > 0
+
+
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies spell bytes: printable ones as in Latin-1, the others from U+0100 on."""
+    others = map(chr, itertools.count(256))
+    return "".join(char if char.isprintable() and char != " " else next(others) for char in map(chr, range(256)))
 
 
 def encodes_words_apart(definition: str) -> bool:
     """Whether a text may be cut after its words without changing its ids.
 
     That holds for the byte-level pre-tokenizer, whose pattern ends a token wherever white space
-    follows anything else or a stop follows a letter, unless an added token reaches across.
+    follows anything else or a stop follows a letter, unless an added token interferes.
     """
     settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", ())
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_SPACES + _STOPS)
-            for token in settings.get("added_tokens", ())
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() or set(token["content"]) & set(_SPACES + _STOPS) for token in added)
     )
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
 
-    With ``by_word`` the texts are cut into pieces, and the ids of a bounded number of pieces are
-    remembered. Without it every text is one piece.
+    With ``by_word`` the texts are cut into pieces, whose ids are remembered in a table of fixed size.
+    A piece takes the slot that its hash names from whatever was there. Without ``by_word`` every
+    text is one piece.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -54,38 +73,61 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's bounds in it."""
+        slices = text_slices([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
+        ids, counts = map(np.concatenate, zip(*(self._encode(some["text"]) for some in slices), strict=True))
+        return ids, bounds_of(counts)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._ids) > _MAX_REMEMBERED_IDS:
+            self._forget()
         data, bounds = unpack(texts, np.uint8)
         cuts = distinct(np.concatenate([bounds, _word_ends(data)]) if self._by_word else bounds)
-        pieces = pc.dictionary_encode(pack(data, cuts))
-        rows = self._rows_of(pieces.dictionary.to_numpy(zero_copy_only=False))
-        ids = self._ids.take(rows).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        firsts, counts = self._places(data, cuts).view(np.int32).reshape(-1, 2).T
+        ids = np.frombuffer(self._ids, np.uintc).take(ranges(firsts, counts))
+        return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
 
     def _forget(self) -> None:
-        self._row_of, self._n_bytes, self._ids = {}, 0, pa.array([], pa.large_list(pa.uint32()))
-
-    def _rows_of(self, pieces: np.ndarray) -> np.ndarray:
-        """Where the ids of distinct pieces are remembered, after encoding those that were not."""
-        if self._n_bytes > _MAX_REMEMBERED_BYTES or len(self._row_of) > _MAX_REMEMBERED_PIECES:
-            self._forget()
-        rows = np.fromiter(map(self._row_of.get, pieces, itertools.repeat(-1)), np.int64, len(pieces))
-        new = pieces[rows < 0]
-        rows[rows < 0] = np.arange(len(new)) + len(self._row_of)
-        self._row_of.update(zip(new, itertools.count(len(self._row_of))))
-        self._n_bytes += sum(map(len, new))
-        ids, lengths = [], []
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            some = [piece.decode() for piece in new[first : first + _PIECES_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        encoded = pa.LargeListArray.from_arrays(bounds_of(lengths), pa.array(ids, pa.uint32()))
-        self._ids = pa.concat_arrays([self._ids, encoded])
-        return rows
-
-
-def _byte_set(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+        self._table, self._ids = np.zeros((2**_SLOT_BITS, _KEY_WORDS + 1), np.uint64), array.array("I")
+
+    def _places(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Where each piece's ids are remembered, after encoding those that were not: a first index and a count."""
+        keys = _keys(data, cuts)
+        slots = (keys @ _SCRAMBLE >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._table.take(slots, axis=0)
+        is_new = np.diff(cuts) > _LONGEST_PIECE
+        for word in range(_KEY_WORDS):
+            is_new |= entries[:, word] != keys[:, word]
+        places, new = entries[:, -1].copy(), np.flatnonzero(is_new)
+        pieces = pc.dictionary_encode(pack(data, cuts).take(new))
+        places[new] = self._learn(pieces.dictionary)[pieces.indices.to_numpy()]
+        self._table[slots[new]] = np.column_stack([keys[new], places[new]])
+        return places
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """A plain word has nothing left to split, and goes straight to the model, which is far faster."""
+        is_plain = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merge, alphabet, ids = self._tokenizer.model.tokenize, _byte_alphabet(), self._ids
+        bounds = [len(ids)]
+        for piece, plain in zip(pieces.to_numpy(zero_copy_only=False), (is_plain & self._by_word).tolist()):
+            if plain:
+                ids.fromlist([token.id for token in merge(codecs.charmap_decode(piece, "strict", alphabet)[0])])
+            else:
+                ids.fromlist(self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        edges = np.array(bounds, np.int32)
+        return np.column_stack([edges[:-1], np.diff(edges)]).ravel().view(np.uint64)
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each piece's first bytes, padded with zeros, and its length in the last byte."""
+    width = _LONGEST_PIECE + 1
+    lengths = np.minimum(np.diff(cuts), width)
+    stretches = np.ndarray(len(data), f"V{width}", np.append(data, np.zeros(width, np.uint8)), strides=(1,))
+    masks = (255 * np.tri(width + 1, width, -1, np.uint8)).view(np.uint64)
+    keys = stretches[cuts[:-1]].view(np.uint64).reshape(-1, _KEY_WORDS)
+    keys &= masks.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -95,4 +137,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     # White space beyond ASCII has the lead byte C2, E1, E2 or E3.
     wide = (last >= 0x80) & (data[places - 2] != 0xC2) & ~np.isin(data[places - 3], (0xE1, 0xE2, 0xE3))
     visible = wide | ((last > 0x20) & (last < 0x7F))
-    return places[np.where(_byte_set(_SPACES)[data[places]], visible, _byte_set(string.ascii_letters)[last])]
+    is_letter = _byte_set(string.ascii_letters)
+    ends = places[np.where(_byte_set(_SPACES)[data[places]], visible, is_letter[last])]
+    new_lines = ends[data[ends] == ord("\n")] + 1
+    return np.concatenate([ends, new_lines[is_letter[data.take(new_lines, mode="clip")]]])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailsluice.llm.support.arrays import bounds_of, pack, text_slices
-from mailsluice.llm.support.frames import Workspace, readable
+from mailsluice.llm.support.frames import Workspace, ids_and_texts
 from mailsluice.llm.tokens.encoder import Encoder, encodes_words_apart
 from mailsluice.llm.tokens.rans import Coder, scaled_frequencies
 from mailsluice.support.frames import broadcast_if_small
@@ -38,8 +38,10 @@ _CHECKPOINT = pa.struct({"states": pa.binary(), "position": pa.int64(), "crc32":
 _PLAIN_BLOCKS = pa.schema(_HEADER | {"ids": pa.binary(), "tokens": _LONGS, "counts": _LONGS})
 _BLOCKS = pa.schema(_HEADER | {"stream": pa.binary(), "checkpoints": pa.list_(_CHECKPOINT)})
 
-# Blocks are rows of megabytes. Left alone, Parquet would buffer a hundred before it looks at their size.
+# Blocks are rows of megabytes. Left alone, Parquet would buffer a hundred before it looks at their size,
+# and spend much time on compressing them a little.
 _LARGE_ROWS = {
+    "compression": "none",
     "parquet.block.size": 8 * 2**20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -65,13 +67,13 @@ def write_tokens(
     table gives an empty store.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
-    keyed = docs.select(F.col("doc_id").cast("long"), readable("text"), *order, F.xxhash64("text"))
+    keyed = docs.select("doc_id", "text", *order, F.xxhash64("text"))
     keys = [f"key_{position}" for position in range(len(order) + 1)]
     n_bytes = docs.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 0
     n_parts = max(math.ceil(n_bytes / part_bytes), spark.sparkContext.defaultParallelism)
     ordered = keyed.toDF("doc_id", "text", *keys).repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     with Workspace(spark) as workspace:
-        plain = workspace.save(_tokenized(ordered.select("doc_id", "text"), definition, end_id), **_LARGE_ROWS)
+        plain = workspace.save(_tokenized(ids_and_texts(ordered), definition, end_id), **_LARGE_ROWS)
         counted = plain.selectExpr("inline(arrays_zip(tokens, counts))").groupBy("tokens").sum("counts")
         tokens, counts = (column.to_numpy() for column in counted.toArrow().sort_by("tokens").columns)
         table = pa.table({"token": tokens, "frequency": scaled_frequencies(counts)})

@@ -50,7 +50,8 @@ def test_a_segment_decodes_alone_and_damage_is_noticed():
 
 @pytest.mark.parametrize("name, by_word", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name, by_word):
-    monkeypatch.setattr(encoder, "_MAX_REMEMBERED_PIECES", 4000)
+    monkeypatch.setattr(encoder, "_MAX_REMEMBERED_IDS", 50_000)
+    monkeypatch.setattr(encoder, "_SLOT_BITS", 10)
     pieces = [*"   \n\n\t\r\x1c\x00\x85\xa0   　.,*$:'-aZé7ж出📦", "'s", "'ll", "the", "<|endoftext|>"]
     definition, chance = Path(tokenizer_file(name)).read_text(encoding="utf-8"), random.Random(0)
     assert encoder.encodes_words_apart(definition) == by_word
