@@ -182,14 +182,14 @@ def propose_patterns(hits: DataFrame, scratch: Scratch, min_messages: int = 3, m
             F.max("dt").alias("last_day"),
         )
     )
-    matched_types = kinds.selectExpr("export_id", "matched_type AS mime_type", "matched_day", "n_in_matches AS n")
+    matched = kinds.selectExpr("export_id", "matched_type AS mime_type", "matched_day AS day", "n_in_matches AS n")
     evidence = "n_recovered, name_pattern, n_in_matches, newest.filename AS example_name, first_day, last_day"
     return (
         kinds.where(f"n_recovered >= greatest({min_messages}, 10 * n_in_matches)")
         .withColumn("mime_type", F.col("newest.mime_type"))
-        .join(matched_types, ["export_id", "mime_type"])
+        .join(matched, ["export_id", "mime_type"])
         .groupBy("export_id", "attachment_pattern", F.expr(f"struct({evidence}) AS evidence"))
-        .agg(F.expr("sum(if(matched_day >= first_day, n, 0)) AS n_matched_since"))
+        .agg(F.expr("sum(if(day >= first_day, n, 0)) AS n_matched_since"))
         .where(f"evidence.n_recovered >= {min_share} * n_matched_since")
         .groupBy("export_id", "attachment_pattern")
         .agg(F.max("evidence").alias("best"))
