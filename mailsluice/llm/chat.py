@@ -48,6 +48,7 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), m
 
     Null roles and texts are empty, and no text is cut. Turns without a number come last, ties are
     ordered by role and text, and repeated rows are all kept. Null is a conversation like any other.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if max_turns < 1:
         raise ValueError("A segment needs at least one turn.")

@@ -48,6 +48,7 @@ def benchmark_matches(
     Texts of fewer than ``min_tile`` words, null ones included, match nothing. Items with equal
     texts count once, under their smallest id. Documents are matched row by row, whole, whatever
     their id. The corpus is read once for every ``block_bytes`` of items.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1 or min_tile < 1:
         raise ValueError("The coverage must be above 0 and at most 1, and a tile needs a word.")

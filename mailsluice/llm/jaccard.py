@@ -56,6 +56,7 @@ def similar_groups(
 
     A null or blank text has no shingles and stays alone. Rows without an id are left out, and of rows
     that share one the smallest text counts. A text of any length is read whole, by one task.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     with Workspace(docs.sparkSession) as workspace:
         join = _Join(docs, threshold, shingle_words, class_limits, part_bytes, workspace)

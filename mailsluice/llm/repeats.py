@@ -36,6 +36,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int = PART_BYT
 
     A null or blank text has no words. Rows count one by one whatever their id, null included, so
     repeated rows remove each other. A text of any length is read whole, by one task.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

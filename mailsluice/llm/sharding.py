@@ -20,7 +20,8 @@ def write_shards(rows: DataFrame, folder: str, n_shards: int, seed: int = 0, key
     files follow each other in the order of their names.
 
     Rows are numbered by ``key``, nulls first, and then by a hash of their content. Every row is
-    kept as it is, also a repeated one. An empty table gives a folder without shards.
+    kept as it is: repeated ones, and null, empty and very long texts too. An empty table gives a
+    folder without shards.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

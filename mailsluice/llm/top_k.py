@@ -48,6 +48,7 @@ def top_k(
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros. Rows of ``vectors`` count one by one even if they repeat; of queries that share an id,
     the greatest vector counts.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and the fan-in at least 2.")
