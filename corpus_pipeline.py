@@ -40,15 +40,21 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix, one partition per shard. A document that is drawn twice appears twice under its id."""
+    """The standard mix, one partition per shard. A document that is drawn twice appears twice under its id.
+
+    Rows without an id or without words go, rows that share an id count once, and null is a source.
+    """
     return mixed_documents(docs, standard_mix(docs))
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row's token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    The ids follow the order of the rows in their files, which is the shuffled order of the mix.
+    The ids follow the order of the rows in their files, which is the shuffled order of the mix. Rows
+    that are still a join of several tables are written as one first.
     """
+    if len({file.rpartition("/")[0] for file in docs.inputFiles()}) > 1:
+        docs = kept(docs)
     as_written = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
     return stored_token_digests(docs, *as_written)
 
