@@ -4,6 +4,7 @@ import array
 import codecs
 import itertools
 import json
+import operator
 import string
 
 import numpy as np
@@ -11,16 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mailsluice.llm.support.arrays import bounds_of, distinct, pack, ranges, text_slices, unpack
+from mailsluice.llm.support.arrays import bounds_of, distinct, pack, ranges, unpack
 
 # A piece is remembered under its own bytes and length, in three 64-bit words; longer ones are rare.
 _KEY_WORDS = 3
 _LONGEST_PIECE = 8 * _KEY_WORDS - 1
 _SLOT_BITS = 21
 _MAX_REMEMBERED_IDS = 2**23
+_WORDS_PER_CALL = 64
 _SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
-# The temporary arrays for this much text stay in the processor's cache.
-_BYTES_AT_ONCE = 2**18
 
 _SPACES = " \n"
 # Punctuation, less the characters that special tokens are usually made of.
@@ -39,16 +39,24 @@ def _byte_alphabet() -> str:
     return "".join(char if char.isprintable() and char != " " else next(others) for char in map(chr, range(256)))
 
 
+_ALPHABET = _byte_alphabet()
+
+
 def encodes_words_apart(definition: str) -> bool:
     """Whether a text may be cut after its words without changing its ids.
 
     That holds for the byte-level pre-tokenizer, whose pattern ends a token wherever white space
-    follows anything else or a stop follows a letter, unless an added token interferes.
+    follows anything else or a stop follows a letter, unless an added token interferes. The model
+    must be plain BPE, with a token for NUL that merges with nothing.
     """
     settings = json.loads(definition)
     splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", ())
+    model, variants = settings["model"], ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         splitter.get("type") == "ByteLevel"
+        and model.get("type") == "BPE"
+        and not any(map(model.get, variants))
+        and [token for token in model["vocab"] if _ALPHABET[0] in token] == [_ALPHABET[0]]
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
@@ -73,18 +81,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's bounds in it."""
-        slices = text_slices([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
-        ids, counts = map(np.concatenate, zip(*(self._encode(some["text"]) for some in slices), strict=True))
-        return ids, bounds_of(counts)
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget()
         data, bounds = unpack(texts, np.uint8)
         cuts = distinct(np.concatenate([bounds, _word_ends(data)]) if self._by_word else bounds)
         firsts, counts = self._places(data, cuts).view(np.int32).reshape(-1, 2).T
         ids = np.frombuffer(self._ids, np.uintc).take(ranges(firsts, counts))
-        return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
+        return ids, bounds_of(counts)[np.searchsorted(cuts, bounds)]
 
     def _forget(self) -> None:
         self._table, self._ids = np.zeros((2**_SLOT_BITS, _KEY_WORDS + 1), np.uint64), array.array("I")
@@ -104,18 +107,28 @@ class Encoder:
         return places
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
-        """A plain word has nothing left to split, and goes straight to the model, which is far faster."""
-        is_plain = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        merge, alphabet, ids = self._tokenizer.model.tokenize, _byte_alphabet(), self._ids
-        bounds = [len(ids)]
-        for piece, plain in zip(pieces.to_numpy(zero_copy_only=False), (is_plain & self._by_word).tolist()):
-            if plain:
-                ids.fromlist([token.id for token in merge(codecs.charmap_decode(piece, "strict", alphabet)[0])])
-            else:
-                ids.fromlist(self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
-            bounds.append(len(ids))
-        edges = np.array(bounds, np.int32)
-        return np.column_stack([edges[:-1], np.diff(edges)]).ravel().view(np.uint64)
+        """Encode distinct pieces, and tell where their ids are kept."""
+        is_plain = pc.match_substring_regex(pieces.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain, places = is_plain & self._by_word, np.empty((len(pieces), 2), np.int32)
+        for chosen, encode in ((is_plain, self._encode_words), (~is_plain, self._encode_others)):
+            ids, counts = encode(pieces.filter(chosen).to_numpy(zero_copy_only=False))
+            places[chosen] = np.column_stack([len(self._ids) + bounds_of(counts)[:-1], counts])
+            self._ids.frombytes(ids.tobytes())
+        return places.ravel().view(np.uint64)
+
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words have nothing left to split. They go straight to the model, many to a call, kept apart by NUL."""
+        model, starts = self._tokenizer.model, range(0, len(words), _WORDS_PER_CALL)
+        runs = (b"\0".join([*words[start : start + _WORDS_PER_CALL], b""]) for start in starts)
+        tokens = (model.tokenize(codecs.charmap_decode(run, "strict", _ALPHABET)[0]) for run in runs)
+        ids = np.fromiter(map(operator.attrgetter("id"), itertools.chain.from_iterable(tokens)), np.uintc)
+        ends = np.flatnonzero(ids == model.token_to_id(_ALPHABET[0]))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_others(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = (piece.decode(errors="replace") for piece in pieces)
+        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return np.fromiter(itertools.chain.from_iterable(lists), np.uintc), np.fromiter(map(len, lists), int)
 
 
 def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:

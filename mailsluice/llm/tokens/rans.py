@@ -46,19 +46,17 @@ class Coder:
         """The stream and checkpoints of a block. Coding runs backwards, so that decoding runs forwards."""
         n_lanes = min(math.ceil(len(ids) / _STEPS_PER_BLOCK), _MAX_LANES)
         states = np.full(n_lanes, _LOWEST_STATE, "<i8")
-        frequencies, first_slots = self._frequency.take(ids), self._first_slot.take(ids)
         words, n_words, checkpoints = [], 0, []
         for step in reversed(range(math.ceil(len(ids) / n_lanes))):
-            tokens = slice(step * n_lanes, (step + 1) * n_lanes)
-            frequency = frequencies[tokens]
-            state = states[: len(frequency)]
+            tokens = ids[step * n_lanes : (step + 1) * n_lanes].astype(np.intp)
+            frequency, state = self._frequency.take(tokens), states[: len(tokens)]
             full = np.flatnonzero(state >> (63 - PRECISION) >= frequency)
             words.append(state[full].astype("<u4"))
             n_words += len(full)
             state[full] >>= 32
-            state += state // frequency * (2**PRECISION - frequency) + first_slots[tokens]
+            state += state // frequency * (2**PRECISION - frequency) + self._first_slot.take(tokens)
             if step % STEPS_PER_SEGMENT == 0:
-                segment = ids[tokens.start : tokens.start + STEPS_PER_SEGMENT * n_lanes]
+                segment = ids[step * n_lanes : (step + STEPS_PER_SEGMENT) * n_lanes]
                 checkpoints.append((states.tobytes(), n_words, zlib.crc32(segment.astype("<u4"))))
         return np.concatenate(words[::-1]).tobytes(), [
             {"states": lanes, "position": n_words - n_from_here, "crc32": crc32}

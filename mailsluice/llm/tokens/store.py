@@ -12,7 +12,6 @@ A store is a folder of three Parquet tables:
     The ``first_token`` of each ``part``. It is written last, so it proves that the store is whole.
 """
 
-import math
 import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -25,13 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailsluice.llm.support.arrays import bounds_of, pack, text_slices
-from mailsluice.llm.support.frames import Workspace, ids_and_texts
+from mailsluice.llm.support.frames import Workspace
 from mailsluice.llm.tokens.encoder import Encoder, encodes_words_apart
 from mailsluice.llm.tokens.rans import Coder, scaled_frequencies
 from mailsluice.support.frames import broadcast_if_small
 
 PART_BYTES = 128 * 2**20
 
+# The temporary arrays for this much text stay in the processor's cache.
+_BYTES_AT_ONCE = 2**18
+
 _LONGS = pa.list_(pa.int64())
 _HEADER = {"part": pa.int32(), "offset": pa.int64(), "doc_ids": _LONGS, "lengths": _LONGS}
 _CHECKPOINT = pa.struct({"states": pa.binary(), "position": pa.int64(), "crc32": pa.int64()})
@@ -63,17 +65,19 @@ def write_tokens(
     needs it. Each task takes about ``part_bytes`` of text, and every text is tokenized once.
 
     A null or empty text is just the end id, and a long one is never cut. Every row is stored, also
-    a repeated one or one without an id. Nulls sort first, and ties by a hash of the text. An empty
-    table gives an empty store.
+    a repeated one or one without an id. Nulls sort first, and ties by their texts. An empty
+    table gives an empty store. Other columns are ignored whatever their names.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
-    keyed = docs.select("doc_id", "text", *order, F.xxhash64("text"))
-    keys = [f"key_{position}" for position in range(len(order) + 1)]
+    keys, n_cores = [f"key_{position}" for position in range(len(order))], spark.sparkContext.defaultParallelism
+    keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")), *order)
     n_bytes = docs.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 0
-    n_parts = max(math.ceil(n_bytes / part_bytes), spark.sparkContext.defaultParallelism)
-    ordered = keyed.toDF("doc_id", "text", *keys).repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    # Tasks are long, so their number is one that leaves no core idle in the last wave.
+    n_parts = n_cores * max(round(n_bytes / part_bytes / n_cores), 1)
+    parts = keyed.toDF("doc_id", "text", *keys).repartitionByRange(n_parts, *keys)
+    ordered = parts.sortWithinPartitions(*keys, "text").select("doc_id", "text")
     with Workspace(spark) as workspace:
-        plain = workspace.save(_tokenized(ids_and_texts(ordered), definition, end_id), **_LARGE_ROWS)
+        plain = workspace.save(_tokenized(ordered, definition, end_id), **_LARGE_ROWS)
         counted = plain.selectExpr("inline(arrays_zip(tokens, counts))").groupBy("tokens").sum("counts")
         tokens, counts = (column.to_numpy() for column in counted.toArrow().sort_by("tokens").columns)
         table = pa.table({"token": tokens, "frequency": scaled_frequencies(counts)})
@@ -130,18 +134,26 @@ def _tokenized(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, offset = Encoder(definition, by_word), 0
         for batch in text_slices(batches):
-            ids, bounds = encoder.encode(batch["text"])
-            ids = np.insert(ids, bounds[1:], end_id)
-            counts = np.bincount(ids)
-            tokens = np.flatnonzero(counts)
-            header = TaskContext.get().partitionId(), offset, batch["doc_id"].to_pylist(), np.diff(bounds) + 1
-            block = *header, ids.astype(np.min_scalar_type(tokens[-1])).tobytes(), tokens, counts[tokens]
+            ids, lengths = _block_ids(batch, encoder, end_id)
+            header = TaskContext.get().partitionId(), offset, batch["doc_id"].to_pylist(), lengths
+            block = *header, ids.tobytes(), *(column.astype(np.int64) for column in np.unique_counts(ids))
             yield pa.record_batch([[value] for value in block], schema=_PLAIN_BLOCKS)
             offset += len(ids)
 
     return texts.mapInArrow(tokenize, from_arrow_schema(_PLAIN_BLOCKS))
 
 
+def _block_ids(texts: pa.RecordBatch, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts with an end id after each, and how many that makes for each text."""
+    pieces, lengths = [], []
+    for some in text_slices([texts], _BYTES_AT_ONCE):
+        ids, bounds = encoder.encode(some["text"])
+        ids = np.insert(ids, bounds[1:], end_id)
+        pieces.append(ids.astype(np.min_scalar_type(ids.max())))
+        lengths.append(np.diff(bounds) + 1)
+    return np.concatenate(pieces), np.concatenate(lengths)
+
+
 def _compressed(plain: DataFrame, table: pa.Table) -> DataFrame:
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(table)
