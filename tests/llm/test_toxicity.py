@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mailsluice.llm.queries import read_table, toxicity_scores
 from mailsluice.llm.toxicity import risk_gradient, score_toxicity, train_toxicity_model
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, table
 
 
@@ -40,9 +41,21 @@ def test_without_examples_everything_scores_the_prior(spark):
     assert score_toxicity(documents(spark, [(1, "any text")]), model).first().score == pytest.approx(0.2)
 
 
-def test_held_out_accuracy(spark, large_folder):
-    scored = toxicity_scores(spark, large_folder).join(read_table(spark, large_folder, "labels"), "doc_id")
-    precision, recall = scored.where("held_out").selectExpr(
-        "sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)"
-    ).first()
+def test_accuracy_with_each_quarter_of_the_labels_held_out_in_turn(spark, large_folder):
+    docs, labels = (read_table(spark, large_folder, name) for name in ("documents", "labels"))
+    judged = []
+    for quarter in range(4):
+        held_out = F.expr(f"crc32(string(doc_id)) % 4 = {quarter}")
+        scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+        judged += scores.join(labels.where(held_out), "doc_id").selectExpr("score >= 0.3", "toxic = 1").collect()
+    predicted, toxic = np.array(judged).T
+    precision, recall = toxic[predicted].mean(), predicted[toxic].mean()
     assert precision > 0.9 and recall > 0.9
+
+
+def test_held_out_labels_do_not_change_a_score(spark, sample_folder, tmp_path):
+    flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
+    read_table(spark, sample_folder, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    texts = read_table(spark, sample_folder, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(toxicity_scores(spark, str(tmp_path)), rows_of(toxicity_scores(spark, sample_folder)))
