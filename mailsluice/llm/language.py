@@ -70,12 +70,14 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
             yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
 
     counted = rows.mapInArrow(count, "lang string, feature long, n long").groupBy("lang", "feature").sum("n")
-    table = counted.toArrow()
-    languages = pa.array(sorted(table["lang"].unique().to_pylist()), pa.string())
-    counts = np.zeros((len(languages), 2**_FEATURE_BITS), np.float32)
-    counts[pc.index_in(table["lang"], languages).to_numpy(), table["feature"].to_numpy()] = table["sum(n)"].to_numpy()
-    odds = counts / counts.mean(axis=1, keepdims=True)
-    return LanguageModel(languages.to_pylist(), np.log((1 - _UNSEEN_SHARE) * odds + _UNSEEN_SHARE))
+    entry = F.expr("struct(int(feature), float(n))")
+    table = counted.toDF("lang", "feature", "n").groupBy("lang").agg(F.collect_list(entry)).toArrow().sort_by("lang")
+    odds = np.zeros((table.num_rows, 2**_FEATURE_BITS), np.float32)
+    for own, entries in zip(odds, table[1], strict=True):
+        features, counts = (column.to_numpy() for column in entries.values.flatten())
+        own[features] = counts
+        own /= own.mean()
+    return LanguageModel(table["lang"].to_pylist(), np.log((1 - _UNSEEN_SHARE) * odds + _UNSEEN_SHARE))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -110,6 +112,7 @@ def identify_languages(
 
     Missing or unknown tags and hosts are no evidence. Every row is scored on its whole text and gives
     one row, whatever its keys, so repeated rows vote repeatedly.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     names = [*model.languages, UNDETERMINED]
     declared, host = primary_tag("declared"), F.rtrim(F.lower(F.coalesce("host", F.lit(""))), F.lit("."))

@@ -68,6 +68,7 @@ def plan_mix(
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. Null and blank texts have size 0 and are never drawn; long ones are never cut.
     Rows without an id are left out, and rows that share one count as one of them, always the same.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if volume < 0 or max_epochs < 1 or block_words < 1 or (n_shards is not None and n_shards < 1):
         raise ValueError("The volume must not be negative; epochs, shards and block size must be positive.")
@@ -120,9 +121,11 @@ def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epochs: in
         .withColumn("cap", F.col("source_size") * float(max_epochs))
     )
     everyone = Window.partitionBy()
-    in_order = everyone.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    left = F.sum("source_size").over(everyone) * float(volume) - (F.sum("cap").over(in_order) - F.col("cap"))
-    sharing = F.sum("weight").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    room = F.try_divide("cap", "weight")
+    up_to_here = everyone.orderBy(room.asc_nulls_last(), F.asc("source"))
+    from_here_on = everyone.orderBy(room.desc_nulls_first(), F.desc("source"))
+    left = F.sum("source_size").over(everyone) * float(volume) - (F.sum("cap").over(up_to_here) - F.col("cap"))
+    sharing = F.sum("weight").over(from_here_on)
     return sources.withColumn("level", F.try_divide(left, sharing)).select(
         "source",
         "source_size",
