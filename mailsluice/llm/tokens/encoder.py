@@ -17,8 +17,8 @@ from mailsluice.llm.support.arrays import bounds_of, distinct, pack, ranges, unp
 # A piece is remembered under its own bytes and length, in three 64-bit words; longer ones are rare.
 _KEY_WORDS = 3
 _LONGEST_PIECE = 8 * _KEY_WORDS - 1
-_SLOT_BITS = 21
-_MAX_REMEMBERED_IDS = 2**23
+_SLOT_BITS = 20
+_MAX_REMEMBERED_IDS = 6 * 2**20
 _WORDS_PER_CALL = 64
 _SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 

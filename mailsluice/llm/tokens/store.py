@@ -29,7 +29,7 @@ from mailsluice.llm.tokens.encoder import Encoder, encodes_words_apart
 from mailsluice.llm.tokens.rans import Coder, scaled_frequencies
 from mailsluice.support.frames import broadcast_if_small
 
-PART_BYTES = 128 * 2**20
+PART_BYTES = 64 * 2**20
 
 # The temporary arrays for this much text stay in the processor's cache.
 _BYTES_AT_ONCE = 2**18
