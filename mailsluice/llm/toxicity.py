@@ -86,7 +86,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, from its whole text alone.
 
-    A null or empty text scores like any text without cues. Ids are only passed through.
+    A null or empty text scores like any text without cues. Ids are only passed through, so null
+    ids and repeated rows are scored like any other.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     cues, weights, bias = model
 
@@ -132,12 +134,12 @@ def _pick_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float,
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, rows, features = _features(batch["text"])
-            kinds, codes = np.unique(features, return_inverse=True)
-            cells = distinct((rows[:, None] * len(kinds) + codes.reshape(features.shape)[words.codes]).ravel())
-            rows, columns = np.divmod(cells, len(kinds))
-            toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[rows]
-            counts = (np.bincount(columns[side], minlength=len(kinds)) for side in (toxic, ~toxic))
-            yield pa.record_batch([kinds.view(np.int64), *counts], ["feature", "toxic", "unlabelled"])
+            is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
+            for of_one_length in features.T:
+                kinds, codes = np.unique(of_one_length, return_inverse=True)
+                texts, columns = np.divmod(distinct(rows * len(kinds) + codes[words.codes]), len(kinds))
+                counts = (np.bincount(columns[side[texts]], minlength=len(kinds)) for side in (is_toxic, ~is_toxic))
+                yield pa.record_batch([kinds.view(np.int64), *counts], ["feature", "toxic", "unlabelled"])
 
     counted = sample.mapInArrow(count_texts, "feature long, toxic long, unlabelled long").groupBy("feature")
     expected = (F.sum("unlabelled") + 1) * (n_toxic / n_unlabelled)
