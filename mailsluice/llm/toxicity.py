@@ -8,6 +8,10 @@ overfits drives this estimate below zero, so it is kept non-negative (Kiryo et a
 The model is linear in *cues*: words and word beginnings that are markedly more frequent in toxic
 text. Spark chooses the samples, counts and picks the cues, and scores the corpus without a shuffle.
 Only the samples' cue counts are fitted in one place.
+
+Most toxic examples hold several cues, so the risk alone would give each just a share of the weight
+that is needed, and a text with a single one would pass. The weight of a cue that its counts put
+beyond doubt therefore decays towards an *anchor* that is enough by itself, and not towards zero.
 """
 
 import math
@@ -26,11 +30,14 @@ from mailsluice.llm.support.frames import Workspace, ids_and_texts
 _BEGINNINGS = range(3, 9)
 # A cue must be in this many toxic texts, and be this unlikely (in nats) to be there by chance.
 _MIN_EXAMPLES = 2
-_MIN_SURPRISE = 1.5
+_MIN_SURPRISE = 4.0
+# From this surprise on a cue is beyond doubt; if only toxic texts hold it, this is its anchor.
+_SURE_SURPRISE = 10.0
+_SURE_WEIGHT = 8.0
 # The weight decay, in units of one missed toxic example.
 _DECAY = 0.05
-_STEPS = 400
-_LEARNING_RATE = 0.1
+_STEPS = 200
+_LEARNING_RATE = 0.2
 
 
 class ToxicityModel(NamedTuple):
@@ -75,12 +82,12 @@ def train_toxicity_model(
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), math.log(prior / (1 - prior)))
         sample = texts.drop("doc_id").join(F.broadcast(chosen), "key").dropDuplicates(["key", "is_toxic"])
         sample = workspace.save(sample)
-        cues = _pick_cues(sample, int(is_toxic.sum()), int((~is_toxic).sum()), prior, max_cues)
+        cues, anchors = _pick_cues(sample, int(is_toxic.sum()), int((~is_toxic).sum()), prior, max_cues)
         counts = _count_cues(sample, cues).toArrow()
     numbered = examples.append_column("example", pa.array(np.arange(examples.num_rows)))
     counts = counts.join(numbered, ["key", "is_toxic"]).sort_by([("example", "ascending"), ("cue", "ascending")])
     entries = (counts[name].to_numpy() for name in ("example", "cue", "strength"))
-    return ToxicityModel(cues, *_fit(*entries, is_toxic, len(cues), prior))
+    return ToxicityModel(cues, *_fit(*entries, is_toxic, anchors, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,8 +135,10 @@ def _cue_strengths(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.nd
     return *np.divmod(cells, len(cues)), 1 + np.log(counts)
 
 
-def _pick_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, max_cues: int) -> np.ndarray:
-    """The features that make a text more likely toxic than not, the least likely to do so by chance first."""
+def _pick_cues(
+    sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that make a text more likely toxic than not, and least so by chance, with their anchors."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -143,15 +152,19 @@ def _pick_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float,
 
     counted = sample.mapInArrow(count_texts, "feature long, toxic long, unlabelled long").groupBy("feature")
     expected = (F.sum("unlabelled") + 1) * (n_toxic / n_unlabelled)
+    toxic_share = F.least(prior * F.col("seen") / F.col("expected"), F.lit(1.0))
+    anchor = F.when(F.col("surprise") >= _SURE_SURPRISE, _SURE_WEIGHT * (2 * toxic_share - 1)).otherwise(0.0)
     best = (
         counted.agg(F.sum("toxic").alias("seen"), expected.alias("expected"))
         .where((F.col("seen") >= _MIN_EXAMPLES) & (F.col("seen") > F.col("expected") * max(0.5 / prior, 1)))
-        .selectExpr("feature", "seen * ln(seen / expected) - seen + expected AS surprise")
+        .selectExpr("*", "seen * ln(seen / expected) - seen + expected AS surprise")
         .where(F.col("surprise") >= _MIN_SURPRISE)
         .orderBy(F.desc("surprise"), "feature")
         .limit(max_cues)
     )
-    return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    features, anchors = (column.to_numpy() for column in best.select("feature", anchor).toArrow().columns)
+    order = np.argsort(features.view(np.uint64))
+    return features.view(np.uint64)[order], anchors[order]
 
 
 def _count_cues(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -177,16 +190,16 @@ def risk_gradient(logits: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.
 
 
 def _fit(
-    rows: np.ndarray, columns: np.ndarray, strengths: np.ndarray, is_toxic: np.ndarray, n_cues: int, prior: float
+    rows: np.ndarray, cues: np.ndarray, strengths: np.ndarray, is_toxic: np.ndarray, anchors: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
     """Adam on the non-negative risk. Weights stay positive, so harmless words cannot hide a toxic one."""
-    parameters = np.append(np.zeros(n_cues), math.log(prior / (1 - prior)))
-    momentum, energy = np.zeros((2, n_cues + 1))
+    parameters = np.append(anchors, math.log(prior / (1 - prior)))
+    momentum, energy = np.zeros((2, len(parameters)))
     decay = _DECAY * prior / is_toxic.sum()
     for step in range(1, _STEPS + 1):
-        logits = parameters[-1] + np.bincount(rows, parameters[columns] * strengths, len(is_toxic))
+        logits = parameters[-1] + np.bincount(rows, parameters[cues] * strengths, len(is_toxic))
         slopes = risk_gradient(logits, is_toxic, prior)
-        by_cue = np.bincount(columns, slopes[rows] * strengths, n_cues) + decay * parameters[:-1]
+        by_cue = np.bincount(cues, slopes[rows] * strengths, len(anchors)) + decay * (parameters[:-1] - anchors)
         gradient = np.append(by_cue, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)

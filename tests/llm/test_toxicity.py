@@ -1,5 +1,7 @@
 """Positive-unlabelled learning, judged on held-out labels. The insults here are made-up words."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +31,15 @@ def test_confirmed_examples_and_a_prior_are_enough(spark):
     assert np.array_equal(train_toxicity_model(docs.repartition(3), labels, prior=0.1).weights, model.weights)
 
 
+def test_one_insult_is_enough_although_the_examples_hold_several(spark):
+    insults, chance = [f"{start}umbix" for start in ("gr", "sn", "fl", "kr", "zw", "pl")], random.Random(0)
+    rows = [(n, " ".join(prose(n, 30, 400) + chance.sample(insults, 4 * (n % 10 == 0)))) for n in range(1500)]
+    model = train_toxicity_model(documents(spark, rows), labels_of(spark, [(n, 1) for n in range(0, 1500, 30)]), 0.1)
+    unseen = [(n, " ".join([*prose(~n, 30, 400), last])) for n, last in enumerate(["harmless", *insults])]
+    harmless, *toxic = (score for _, score in sorted(rows_of(score_toxicity(documents(spark, unseen), model))))
+    assert harmless < 0.1 and min(toxic) > 0.9
+
+
 def test_a_negative_risk_is_pushed_back():
     is_toxic = np.array([True, False])
     assert np.sign(risk_gradient(np.array([0.0, 0.0]), is_toxic, 0.3)).tolist() == [-1, 1]
