@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.llm.support.frames import kept
+from mailsluice.llm.support.frames import Workspace
+from mailsluice.support.frames import number_rows
 
 ROLE, TEXT, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>"
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
@@ -43,8 +44,8 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), m
     ``start`` from 0 and ``length``, in code points, of each text of the ``loss_roles``.
 
     A conversation is one row, with a null ``segment``. One of more than ``max_turns`` turns is
-    instead cut at every multiple of that turn number, so that no task has to hold it. Its segments
-    are transcripts of their own, and joined in order they are one of the whole conversation.
+    instead cut into segments of that many, however its turns are numbered, so that no task has to
+    hold it. They are transcripts of their own, and joined in order they are one of the whole.
 
     Null roles and texts are empty, and no text is cut. Turns without a number come last, ties are
     ordered by role and text, and repeated rows are all kept. Null is a conversation like any other.
@@ -57,11 +58,9 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), m
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    # Once these are saved their size is known, and Spark broadcasts them if they are as few as usual.
-    long_ones = kept(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > max_turns))
     collected = (
-        rows.join(long_ones, F.expr("conv_id <=> long_id"), "left")
-        .groupBy("conv_id", F.expr(f"if(count IS NULL, NULL, turn DIV {max_turns})").alias("segment"))
+        _with_segments(rows, max_turns)
+        .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
     messages = collected.withColumn("messages", _merged(F.col("turns")))
@@ -92,6 +91,22 @@ def read_loss_texts(transcript: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescaped(F.substr(transcript, span["start"] + 1, span["length"])))
 
 
+def _with_segments(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's ``segment``. Only the turns of long conversations are sorted for it, by many tasks."""
+    workspace, is_long = Workspace(rows.sparkSession), F.expr("conv_id <=> long_id")
+    # Once these are saved their size is known, and Spark broadcasts them if they are as few as usual.
+    long_ones = workspace.save(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(f"count > {max_turns}"))
+    if long_ones.isEmpty():
+        return rows.withColumn("segment", F.lit(None).cast("long"))
+    # Saved row numbers let the sort divide even equal rows, and a struct is a group even if the id is null.
+    told_apart = rows.join(long_ones, is_long, "left_semi").withColumns(
+        {"conversation": F.struct("conv_id"), "row_no": F.monotonically_increasing_id()}
+    )
+    numbered = number_rows(workspace.save(told_apart), "conversation", ["turn", "role", "text", "row_no"], workspace)
+    cut = numbered.selectExpr(*rows.columns, f"(seq - 1) DIV {max_turns} AS segment")
+    return rows.join(long_ones, is_long, "left_anti").unionByName(cut, allowMissingColumns=True)
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into messages of a ``role`` and its ``texts``."""
 

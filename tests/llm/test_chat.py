@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from mailsluice.llm import chat
 from mailsluice.llm.queries import transcript_digests
 from tests.brute_force.world import grouped
@@ -51,5 +53,15 @@ def test_a_long_conversation_is_formatted_in_segments(spark):
     assert_same_rows(segments, [(1, 0), (1, 1), (1, 2), (2, None)])
 
 
+def test_segments_are_full_and_bounded_however_the_turns_are_numbered(spark):
+    numberings = {1: [0] * 10, 2: range(0, 10**6, 10**5), None: [None] * 10}
+    rows = [(conv_id, turn, "user", "a") for conv_id, turns in numberings.items() for turn in turns]
+    segments = chat.format_chats(turns_of(spark, rows), max_turns=4)
+    assert_same_rows(
+        segments.select("conv_id", "segment", F.size(chat.read_turns(F.col("transcript")))),
+        [(conv_id, *segment) for conv_id in numberings for segment in enumerate([4, 4, 2])],
+    )
+
+
 def test_no_rows(spark):
     assert transcript_digests(turns_of(spark, [])).count() == 0
