@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.llm.support.arrays import bounds_of
+from mailsluice.llm.support.arrays import bounds_of, ranges
 from mailsluice.llm.support.frames import Workspace, bucket_of
 
 MATRIX_BYTES = 16 * 2**20
 
 _QUERIES_PER_TILE = 256
+# Up to this many times k contenders of a tile are sorted into a list without a selection.
+_CONTENDERS_PER_PLACE = 3
 _NO_SCORE = -(2**63)
 _LISTS = "query_id long, node int, best array<struct<cost: long, vec_id: long>>"
 
@@ -111,33 +113,50 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip(left.astype(object) @ right.astype(object).T, _NO_SCORE + 1, 2**63 - 1).astype(np.int64)
 
 
-def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of each row without sorting it. Ties go to the left, and columns keep their order."""
-    if scores.shape[1] <= k:
-        return scores, ids
+def _is_among_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Which scores are the ``k`` best of their row, found without sorting it. Ties go to the left."""
     worst = np.partition(scores, -k, axis=1)[:, [-k]]
     better, tied = scores > worst, scores == worst
-    chosen = better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True)))
-    return scores[chosen].reshape(-1, k), ids[chosen].reshape(-1, k)
+    return better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True)))
+
+
+def _improved(
+    scores: np.ndarray, ids: np.ndarray, tile: np.ndarray, tile_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted lists after a tile of vectors with larger ids.
+
+    Only a score above the last of its list contends for a place. After the first tiles few do, so
+    most of a tile costs one comparison.
+    """
+    k = scores.shape[1]
+    contends = tile > scores[:, -1:]
+    crowded = contends.sum(axis=1, dtype=np.int32) > _CONTENDERS_PER_PLACE * k
+    if crowded.any():
+        contends[crowded] = _is_among_best(tile[crowded], k)
+    rows, columns = np.divmod(np.flatnonzero(contends), tile.shape[1])
+    places = k + np.arange(len(rows)) - np.searchsorted(rows, rows)
+    room = (0, 0), (0, places.max(initial=k) + 1 - k)
+    scores, ids = np.pad(scores, room, constant_values=_NO_SCORE), np.pad(ids, room)
+    scores[rows, places], ids[rows, places] = tile[rows, columns], tile_ids[columns]
+    order = np.argsort(~scores, axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, vectors_per_tile: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
     queries, query_ids = _matrix(block), block["vec_id"].to_numpy()
     vectors, vector_ids = _matrix(shard), shard["vec_id"].to_numpy()
-    scores, ids = np.zeros((2, len(queries), min(k, len(vectors))), np.int64)
+    scores = np.full((len(queries), min(k, len(vectors))), _NO_SCORE)
+    ids = np.zeros_like(scores)
     for first_query in range(0, len(queries), _QUERIES_PER_TILE):
         rows = slice(first_query, first_query + _QUERIES_PER_TILE)
-        best = scores[rows, :0], ids[rows, :0]
         for first_vector in range(0, len(vectors), vectors_per_tile):
             columns = slice(first_vector, first_vector + vectors_per_tile)
             tile = _products(queries[rows], vectors[columns])
             if skip_own_id:
-                tile[query_ids[rows, None] == vector_ids[columns]] = _NO_SCORE
-            found = _select(tile, np.broadcast_to(vector_ids[columns], tile.shape), k)
-            best = _select(*map(np.hstack, zip(best, found, strict=True)), k)
-        order = np.argsort(~best[0], axis=1, kind="stable")
-        scores[rows], ids[rows] = (np.take_along_axis(values, order, axis=1) for values in best)
+                first, end = (np.searchsorted(vector_ids[columns], query_ids[rows], side) for side in ("left", "right"))
+                tile[np.repeat(np.arange(len(tile)), end - first), ranges(first, end - first)] = _NO_SCORE
+            scores[rows], ids[rows] = _improved(scores[rows], ids[rows], tile, vector_ids[columns])
     real = scores != _NO_SCORE
     hits = pa.StructArray.from_arrays([-scores[real], ids[real]], ["cost", "vec_id"])
     lists = pa.ListArray.from_arrays(bounds_of(real.sum(axis=1)).astype(np.int32), hits)
