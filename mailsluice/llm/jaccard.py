@@ -22,8 +22,16 @@ from pyspark.sql import functions as F
 
 from mailsluice.llm.support.arrays import RollingHash, Words, among, bounds_of, distinct, pack, ranges, runs_of, unpack
 from mailsluice.llm.support.components import smallest_reachable
-from mailsluice.llm.support.frames import Workspace, bucket_of, ids_and_texts, kept, shuffle_width, with_totals
-from mailsluice.llm.support.parts import PART_BYTES, Parts, packets, replies, short_keys
+from mailsluice.llm.support.frames import (
+    Workspace,
+    bucket_of,
+    ids_and_texts,
+    kept,
+    settle_shared_ids,
+    shuffle_width,
+    with_totals,
+)
+from mailsluice.llm.support.parts import Parts, packets, replies, short_keys
 
 # Tokens in more documents than these numbers are indexed in pairs and in triples.
 CLASS_LIMITS = (64, 4096)
@@ -42,7 +50,7 @@ def similar_groups(
     threshold: float = 0.8,
     shingle_words: int = 5,
     class_limits: tuple[int, ...] = CLASS_LIMITS,
-    part_bytes: int = PART_BYTES,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """Group the documents that are linked, directly or not, by a similarity of ``threshold`` or more.
 
@@ -52,7 +60,8 @@ def similar_groups(
 
     The groups are exact, yet the pairs within a group of near copies are never listed. Each set is
     first verified against one typical set of its lists. After that only candidates that are not
-    yet known to be connected are looked at.
+    yet known to be connected are looked at. A task holds ``part_bytes`` of text at a time, by
+    default what ``fitting_part_bytes`` gives for the corpus.
 
     A null or blank text has no shingles and stays alone. Rows without an id are left out, and of rows
     that share one the smallest text counts. A text of any length is read whole, by one task.
@@ -73,7 +82,7 @@ def similar_pairs(
     threshold: float = 0.8,
     shingle_words: int = 5,
     class_limits: tuple[int, ...] = CLASS_LIMITS,
-    part_bytes: int = PART_BYTES,
+    part_bytes: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and the documents that each set stands for.
 
@@ -87,6 +96,11 @@ def similar_pairs(
         return kept(join.verified(join.all_pairs())), kept(join.members())
 
 
+def _smallest_texts(texts: DataFrame) -> DataFrame:
+    """One text for each id. An aggregate reduces a hot id before the shuffle."""
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace ids by their roots, where they have one. Adaptive execution splits a hot id."""
     joined = rows.join(roots.withColumnRenamed("node", column), column, "left")
@@ -102,13 +116,13 @@ class _Join:
         threshold: float,
         shingle_words: int,
         class_limits: tuple[int, ...],
-        part_bytes: int,
+        part_bytes: int | None,
         workspace: Workspace,
     ):
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
         self._workspace, self._threshold = workspace, Fraction(threshold).limit_denominator(10**6)
-        parts = Parts(ids_and_texts(docs).where("doc_id IS NOT NULL"), part_bytes)
+        parts = Parts(settle_shared_ids(ids_and_texts(docs).where("doc_id IS NOT NULL"), _smallest_texts), part_bytes)
         self._n_parts = parts.n_parts
         self._profiles = workspace.save(_profiles(parts, shingle_words, self._threshold))
         same_for_copies = (F.any_value(name).alias(name) for name in ("size", "typicality", "tokens", "levels"))
@@ -222,9 +236,7 @@ def _level(n_documents: np.ndarray) -> np.ndarray:
 
 
 def _shingle_sets(texts: pa.Table, width: int) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
-    """A part's distinct ids, and their sorted sets as a ragged array."""
-    texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = texts.take(runs_of(texts["doc_id"].to_numpy())[:-1])
+    """A part's ids, and their sorted sets as a ragged array."""
     words = Words(pc.ascii_lower(texts["text"]))
     widths = np.minimum(words.counts, width)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)

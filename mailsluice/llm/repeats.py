@@ -14,10 +14,11 @@ a false hit only a needless extension. Extensions are compared by 128 bits.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailsluice.llm.support.arrays import RollingHash, Words, among, bounds_of, distinct, pack, runs_of, unpack
-from mailsluice.llm.support.frames import ids_and_texts
-from mailsluice.llm.support.parts import PART_BYTES, Parts, packets, replies, short_keys
+from mailsluice.llm.support.frames import ids_and_texts, kept, settle_shared_ids
+from mailsluice.llm.support.parts import Parts, packets, replies, short_keys
 
 _PROBES = "part int, bucket int, tags binary, again binary, blocks binary"
 _ANCHORS = "part int, bucket int, anchors binary"
@@ -26,13 +27,14 @@ _VERDICTS = "part int, bucket int, confirmed binary"
 _RESULT = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, length: long>>, text string"
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int = PART_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int | None = None) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts somewhere else.
 
     Words are split at ASCII white space and compared as they are. All occurrences of a repeat go,
     also those within one document. Each row gives one row of ``doc_id``, ``n_words``,
     ``n_removed``, ``repeats`` (the maximal removed runs, as first word from 0 and length) and
-    ``text`` (what is left, in its original layout).
+    ``text`` (what is left, in its original layout). A task holds ``part_bytes`` of text at a time,
+    by default what ``fitting_part_bytes`` gives for the corpus.
 
     A null or blank text has no words. Rows count one by one whatever their id, null included, so
     repeated rows remove each other. A text of any length is read whole, by one task.
@@ -40,7 +42,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int = PART_BYT
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    parts = Parts(ids_and_texts(docs), part_bytes)
+    parts = Parts(settle_shared_ids(ids_and_texts(docs), _told_apart), part_bytes)
     n_buckets = parts.n_buckets
 
     def probe(texts: pa.Table) -> pa.Table:
@@ -61,6 +63,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int = PART_BYT
     return parts.reread(anchors.unionByName(verdicts, allowMissingColumns=True), cut, _RESULT)
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Number rows, so that those of a hot id spread over all parts. Once saved, the numbers cannot change."""
+    return kept(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 class _Part:
     """The texts of one part, with word positions counted through all of them."""
 

@@ -17,25 +17,39 @@ from pyspark.sql import functions as F
 from mailsluice.llm.support.arrays import pack, runs_of
 from mailsluice.llm.support.frames import bucket_of, shuffle_width
 
-# A task needs about thirty times this much memory. Larger parts make for fewer and fuller packets.
-PART_BYTES = 4 * 2**20
-
+_LEAST_PART_BYTES = 4 * 2**20
+# A packet stands for at least this much text, so that its hashes outweigh its address.
+_TEXT_PER_PACKET = 128
 _ROW_OVERHEAD_BYTES = 64
 _PARTS_PER_BUCKET = 3
 _GROUPS_PER_TASK = 32
 
 
+def fitting_part_bytes(corpus_bytes: int) -> int:
+    """The smallest parts that still fill their packets: 4 MB up to 45 GB, 19 MB at 1 TB and 187 MB at 100 TB.
+
+    Every part writes to every bucket, so the number of packets is quadratic in the number of parts.
+    Parts that grow with the root of the corpus keep it linear. A task needs about thirty times a
+    part's size in memory.
+    """
+    return max(math.isqrt(_PARTS_PER_BUCKET * _TEXT_PER_PACKET * corpus_bytes), _LEAST_PART_BYTES)
+
+
 class Parts:
-    """Rows of ``doc_id`` and ``text`` dealt into parts. The deal depends on the rows alone."""
+    """Rows of ``doc_id`` and ``text`` dealt into parts by all their columns but the text.
+
+    Those columns must tell the rows apart, or equal ones make a part too large. Without
+    ``part_bytes``, the size of the parts follows that of the corpus.
+    """
 
-    def __init__(self, texts: DataFrame, part_bytes: int):
+    def __init__(self, texts: DataFrame, part_bytes: int | None):
         self._spark = texts.sparkSession
         n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         n_cores = self._spark.sparkContext.defaultParallelism
-        self.n_parts = max(math.ceil(n_bytes / part_bytes), n_cores)
+        self.n_parts = max(math.ceil(n_bytes / (part_bytes or fitting_part_bytes(n_bytes))), n_cores)
         self.n_buckets = max(self.n_parts // _PARTS_PER_BUCKET, n_cores)
-        part = bucket_of(self.n_parts, "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-        self._texts = self._grouped(texts.withColumn("part", part), "part", self.n_parts)
+        part = bucket_of(self.n_parts, *texts.drop("text").columns).alias("part")
+        self._texts = self._grouped(texts.select("doc_id", "text", part), "part", self.n_parts)
 
     def read(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run a step on the texts of each part."""
