@@ -2,13 +2,16 @@
 
 A document and an item that share a *seed* of a few words are a candidate. The longest run of
 unmarked words that they have in common is found by Karp-Rabin hashing and marked on both sides as
-a *tile*, again and again. The share of the item's words in tiles is its coverage.
+a *tile*, again and again. The share of the item's words in tiles is its coverage. Only the words of
+the document that lie in the item's seeds are searched, so a page that lists a whole benchmark costs
+no more than as many pages with one item each.
 
 The corpus is never shuffled: the seeds go to the documents, one bounded block of items at a time.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -122,8 +125,8 @@ def _match(texts: DataFrame, shared_index: Broadcast, min_coverage: float, min_t
         index = shared_index.value
         for batch in text_slices(batches):
             matches = []
-            for row, text, seeds in _seeded_texts(batch["text"], index, min_tile):
-                for item in _items_in_reach(seeds, index, min_coverage, min_tile):
+            for row, text in _seeded_texts(batch["text"], index, min_tile):
+                for item in _items_in_reach(distinct(text.seeds), index, min_coverage, min_tile):
                     wanted = index["words"][index["bounds"][item] : index["bounds"][item + 1]]
                     tiles = _greedy_tiles(wanted, text, min_tile)
                     coverage = sum(length for _, _, length in tiles) / len(wanted)
@@ -134,8 +137,21 @@ def _match(texts: DataFrame, shared_index: Broadcast, min_coverage: float, min_t
     return texts.mapInArrow(match, from_arrow_type(_MATCH))
 
 
-def _seeded_texts(texts: pa.Array, index: dict, min_tile: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The row, words and distinct seeds of each text that has a seed."""
+class _SeededText(NamedTuple):
+    """A text's words, its seeds in ascending order, and the word at which each of those starts."""
+
+    words: np.ndarray
+    seeds: np.ndarray
+    starts: np.ndarray
+
+    def places_of(self, seeds: np.ndarray, seed_words: int) -> np.ndarray:
+        """The ascending positions of the words that lie in any of these seeds."""
+        first, end = (np.searchsorted(self.seeds, distinct(seeds), side) for side in ("left", "right"))
+        return distinct((self.starts[ranges(first, end - first), None] + np.arange(seed_words)).ravel())
+
+
+def _seeded_texts(texts: pa.Array, index: dict, min_tile: int) -> Iterator[tuple[int, _SeededText]]:
+    """Each text that has a seed, with its row."""
     words = Words(without_punctuation(texts))
     hashes, starts = words.hashes(), words.window_starts(min_tile)
     windows = RollingHash(hashes).of(starts, min_tile)
@@ -143,8 +159,9 @@ def _seeded_texts(texts: pa.Array, index: dict, min_tile: int) -> Iterator[tuple
     hits = hits[among(windows[hits], index["seeds"])]
     per_text = np.searchsorted(starts[hits], words.bounds)
     for row in np.flatnonzero(np.diff(per_text)):
-        seeds = distinct(windows[hits[per_text[row] : per_text[row + 1]]])
-        yield row, hashes[words.bounds[row] : words.bounds[row + 1]], seeds
+        own, (first, end) = hits[per_text[row] : per_text[row + 1]], words.bounds[row : row + 2]
+        own = own[np.argsort(windows[own])]
+        yield row, _SeededText(hashes[first:end], windows[own], starts[own] - first)
 
 
 def _items_in_reach(seeds: np.ndarray, index: dict, min_coverage: float, min_tile: int) -> np.ndarray:
@@ -159,10 +176,12 @@ def _items_in_reach(seeds: np.ndarray, index: dict, min_coverage: float, min_til
 
 
 class _Unmarked:
-    """One side of a tiling: for each word, how many unmarked words follow from it on."""
+    """One side of a tiling: for the word at each place, how many unmarked ones follow from it on without a gap."""
 
-    def __init__(self, words: np.ndarray):
-        self._rolling, self._free = RollingHash(words), np.arange(len(words), 0, -1)
+    def __init__(self, words: np.ndarray, places: np.ndarray):
+        numbers = np.arange(len(places))
+        stretches = runs_of(places - numbers)
+        self._rolling, self._free = RollingHash(words[places]), np.repeat(stretches[1:], np.diff(stretches)) - numbers
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         starts = np.flatnonzero(self._free >= length)
@@ -173,15 +192,16 @@ class _Unmarked:
         self._free[start : start + length] = 0
 
 
-def _greedy_tiles(item_words: np.ndarray, text_words: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
+def _greedy_tiles(item_words: np.ndarray, seeded: _SeededText, min_tile: int) -> list[tuple[int, int, int]]:
     """Mark longest common runs until none is left. No tile is longer than the one before it."""
-    item, text = _Unmarked(item_words), _Unmarked(text_words)
-    tiles, length = [], min(len(item_words), len(text_words))
+    item = _Unmarked(item_words, np.arange(len(item_words)))
+    places = seeded.places_of(item.runs(min_tile)[1], min_tile)
+    text, tiles, length = _Unmarked(seeded.words, places), [], min(len(item_words), len(places))
     while tile := _longest_common_run(item, text, min_tile, length):
         item_start, text_start, length = tile
         item.mark(item_start, length)
         text.mark(text_start, length)
-        tiles.append(tile)
+        tiles.append((item_start, int(places[text_start]), length))
     return tiles
 
 
