@@ -22,7 +22,7 @@ _LEAST_PART_BYTES = 4 * 2**20
 _TEXT_PER_PACKET = 128
 _ROW_OVERHEAD_BYTES = 64
 _PARTS_PER_BUCKET = 3
-_GROUPS_PER_TASK = 32
+_TASK_BYTES = 128 * 2**20
 
 
 def fitting_part_bytes(corpus_bytes: int) -> int:
@@ -46,7 +46,9 @@ class Parts:
         self._spark = texts.sparkSession
         n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         n_cores = self._spark.sparkContext.defaultParallelism
-        self.n_parts = max(math.ceil(n_bytes / (part_bytes or fitting_part_bytes(n_bytes))), n_cores)
+        part_bytes = part_bytes or fitting_part_bytes(n_bytes)
+        self._groups_per_task = max(_TASK_BYTES // part_bytes, 1)
+        self.n_parts = max(math.ceil(n_bytes / part_bytes), n_cores)
         self.n_buckets = max(self.n_parts // _PARTS_PER_BUCKET, n_cores)
         part = bucket_of(self.n_parts, *texts.drop("text").columns).alias("part")
         self._texts = self._grouped(texts.select("doc_id", "text", part), "part", self.n_parts)
@@ -64,7 +66,7 @@ class Parts:
         return self._texts.cogroup(self._grouped(answers, "part", self.n_parts)).applyInArrow(step, schema)
 
     def _grouped(self, rows: DataFrame, key: str, n_groups: int) -> GroupedData:
-        n_tasks = max(min(n_groups, shuffle_width(self._spark)), n_groups // _GROUPS_PER_TASK)
+        n_tasks = max(min(n_groups, shuffle_width(self._spark)), n_groups // self._groups_per_task)
         return rows.repartitionById(n_tasks, key).groupBy(key)
 
 
