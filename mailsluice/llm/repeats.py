@@ -14,10 +14,9 @@ a false hit only a needless extension. Extensions are compared by 128 bits.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailsluice.llm.support.arrays import RollingHash, Words, among, bounds_of, distinct, pack, runs_of, unpack
-from mailsluice.llm.support.frames import ids_and_texts, kept, settle_shared_ids
+from mailsluice.llm.support.frames import ids_and_texts, told_apart
 from mailsluice.llm.support.parts import Parts, packets, replies, short_keys
 
 _PROBES = "part int, bucket int, tags binary, again binary, blocks binary"
@@ -42,7 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int | None = N
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    parts = Parts(settle_shared_ids(ids_and_texts(docs), _told_apart), part_bytes)
+    parts = Parts(told_apart(ids_and_texts(docs)), part_bytes)
     n_buckets = parts.n_buckets
 
     def probe(texts: pa.Table) -> pa.Table:
@@ -63,11 +62,6 @@ def remove_repeats(docs: DataFrame, window: int = 35, part_bytes: int | None = N
     return parts.reread(anchors.unionByName(verdicts, allowMissingColumns=True), cut, _RESULT)
 
 
-def _told_apart(rows: DataFrame) -> DataFrame:
-    """Number rows, so that those of a hot id spread over all parts. Once saved, the numbers cannot change."""
-    return kept(rows.withColumn("row_no", F.monotonically_increasing_id()))
-
-
 class _Part:
     """The texts of one part, with word positions counted through all of them."""
 

@@ -86,20 +86,25 @@ def with_totals(
     return salted.join(summed, [*keys, "salt"]).drop("salt")
 
 
-def settle_shared_ids(rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pass the rows that share a ``doc_id``, null included, through ``settle``, and leave the others as they are.
+def settle_shared_ids(rows: DataFrame, settle: Callable[[DataFrame], DataFrame], key: str = "doc_id") -> DataFrame:
+    """Pass the rows that share an id, null included, through ``settle``, and leave the others as they are.
 
     Only ids are shuffled to find those rows, of which there are usually none. A column that
     ``settle`` adds is null for the others.
     """
-    shared = rows.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1")
+    shared = rows.groupBy(F.col(key).alias("shared_id")).count().where("count > 1")
     if shared.isEmpty():
         return rows
-    shared, same_id = kept(shared), F.expr("doc_id <=> shared_id")
+    shared, same_id = kept(shared), F.col(key).eqNullSafe(F.col("shared_id"))
     settled = settle(rows.join(shared, same_id, "left_semi"))
     return rows.join(shared, same_id, "left_anti").unionByName(settled, allowMissingColumns=True)
 
 
+def told_apart(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Give a ``row_no`` to any rows that share an id, by which a hot id can be spread. It is saved, and so stays."""
+    return settle_shared_ids(rows, lambda some: kept(some.withColumn("row_no", F.monotonically_increasing_id())), key)
+
+
 def one_row_per_id(docs: DataFrame, preference: str | Column) -> DataFrame:
     """Each ``doc_id`` but null with its whole ``row`` as a struct; of several, the first by ``preference``."""
     packed = docs.where("doc_id IS NOT NULL").select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.llm.support.arrays import bounds_of, ranges
-from mailsluice.llm.support.frames import Workspace, bucket_of
+from mailsluice.llm.support.frames import Workspace, bucket_of, told_apart
 
 MATRIX_BYTES = 16 * 2**20
 
@@ -63,7 +63,7 @@ def top_k(
         queries = workspace.save(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
         n_blocks = _n_matrices(queries, matrix_bytes, extra_numbers=2 * k)
         n_shards = max(_n_matrices(vectors, matrix_bytes), spark.sparkContext.defaultParallelism)
-        shards = vectors.withColumn("shard", bucket_of(n_shards, "vec_id")).repartitionById(n_shards, "shard")
+        shards = _dealt(vectors, n_shards)
 
         def searches() -> Iterator[DataFrame]:
             for number in range(n_blocks):
@@ -80,6 +80,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.toDF("vec_id", "vector").where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
+def _dealt(vectors: DataFrame, n_shards: int) -> DataFrame:
+    """The vectors in even shards, one to a partition, even if many share an id."""
+    vectors = told_apart(vectors, "vec_id")
+    shard = bucket_of(n_shards, *vectors.drop("vector").columns).alias("shard")
+    return vectors.select("vec_id", "vector", shard).repartitionById(n_shards, "shard")
+
+
 def _n_matrices(rows: DataFrame, matrix_bytes: int, extra_numbers: int = 0) -> int:
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     return max(math.ceil(n_rows * 8 * ((width or 0) + 1 + extra_numbers) / matrix_bytes), 1)

@@ -1,9 +1,9 @@
-"""Parts stay small when one id is hot, and their packets stay full when the corpus is large."""
+"""Parts and shards stay small when one id is hot, and packets stay full when the corpus is large."""
 
 import pyarrow as pa
 import pytest
 
-from mailsluice.llm import jaccard, repeats
+from mailsluice.llm import jaccard, repeats, top_k
 from mailsluice.llm.support.parts import Parts, fitting_part_bytes
 from tests.llm.corpus import documents, prose
 
@@ -39,6 +39,12 @@ def test_a_hot_id_enters_the_join_once(docs, monkeypatch):
     assert sum(sizes) == 1000 and max(sizes) < 200
 
 
+def test_vectors_of_a_hot_id_are_spread_over_all_shards(spark):
+    vectors = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS vec_id", "array(1L) AS vector")
+    sizes = [row["count"] for row in top_k._dealt(vectors, 20).groupBy("shard").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 220
+
+
 def test_packets_grow_no_faster_than_the_corpus():
     def pairs_of_parts_per_byte(n_bytes):
         return (n_bytes / fitting_part_bytes(n_bytes)) ** 2 / n_bytes
