@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsluice.llm.chat import format_chats, read_loss_texts, read_turns
+from mailsluice.llm.collocations import mine_collocations
 from mailsluice.llm.decontamination import flag_contaminated
 from mailsluice.llm.jaccard import similar_groups
 from mailsluice.llm.language import document_evidence, identify_languages, page_evidence, train_language_model
+from mailsluice.llm.lines import remove_shared_lines
 from mailsluice.llm.mixing import Mix, cyclic_weights, plan_mix
 from mailsluice.llm.repeats import remove_repeats
 from mailsluice.llm.sharding import write_shards
+from mailsluice.llm.spelling import group_variants
 from mailsluice.llm.support.frames import words_of
 from mailsluice.llm.tokens.store import read_tokens, write_tokens
 from mailsluice.llm.top_k import quantised, top_k
@@ -141,3 +144,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product in steps of 1/64."""
     vectors = read_table(spark, folder, "embeddings").withColumn("vector", quantised(F.col("embedding"), 64))
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def standard_spellings(occurrences: DataFrame) -> DataFrame:
+    """Each word of six letters or more that occurs five times, under a near word that is five times as frequent."""
+    return group_variants(occurrences, min_length=6, min_count=5, min_ratio=5)
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words, among those that occur ten times."""
+    docs = read_table(spark, folder, "documents")
+    return mine_collocations(docs, max_words=3, min_count=10, nested_percent=50, top=2000)
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document if a line of 40 characters that five documents share stays only in the last."""
+    cleaned = remove_shared_lines(read_table(spark, folder, "documents"), min_docs=5, min_chars=40, keep="last")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -12,6 +12,8 @@ STATED_IN_SQL = {
     "repeated_passages": "doc_id long, n_words long, n_removed long, kept_sha256 string",
     "near_duplicate_groups": "doc_id long, n_shingles long, component_id long",
     "nearest_embeddings": "query_id long, rank int, vec_id long, score long",
+    "top_collocations": "lang string, rank long, phrase string, a long, l long, r long, n long, score long",
+    "shared_lines": "doc_id long, n_lines long, n_dropped long, kept_sha256 string",
 }
 ONE_ROW_PER_DOCUMENT = {
     "benchmark_contamination": "contaminated boolean, n_items long, item_id long, coverage double, n_tiles int",

@@ -36,6 +36,8 @@ class Losses:
         queries.shuffled_shards,
         queries.toxicity_scores,
         queries.nearest_embeddings,
+        queries.top_collocations,
+        queries.shared_lines,
         corpus_pipeline.run,
     ],
 )
