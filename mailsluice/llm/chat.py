@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.llm.support.frames import Workspace
-from mailsluice.support.frames import number_rows
+from mailsluice.functions.columns import let
 
 ROLE, TEXT, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>"
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
@@ -37,37 +36,27 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, f"(?s){ESCAPE}(.)", "$1")
 
 
-def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), max_turns: int = 1024) -> DataFrame:
+def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as transcripts.
 
-    The result has ``conv_id``, ``segment``, ``n_messages``, ``transcript`` and ``loss_spans``: the
-    ``start`` from 0 and ``length``, in code points, of each text of the ``loss_roles``.
-
-    A conversation is one row, with a null ``segment``. One of more than ``max_turns`` turns is
-    instead cut into segments of that many, however its turns are numbered, so that no task has to
-    hold it. They are transcripts of their own, and joined in order they are one of the whole.
+    A conversation of any length is one row of ``conv_id``, ``n_messages``, ``transcript`` and
+    ``loss_spans``: the ``start`` from 0 and ``length``, in code points, of each text of the
+    ``loss_roles``. Like any row, it must fit into one task.
 
     Null roles and texts are empty, and no text is cut. Turns without a number come last, ties are
     ordered by role and text, and repeated rows are all kept. Null is a conversation like any other.
     Other columns are ignored whatever their names, and an empty table gives no rows.
     """
-    if max_turns < 1:
-        raise ValueError("A segment needs at least one turn.")
     rows = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    collected = (
-        _with_segments(rows, max_turns)
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    )
-    messages = collected.withColumn("messages", _merged(F.col("turns")))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    messages = rows.groupBy("conv_id").agg(let(in_order, _merged).alias("messages"))
     pieces = messages.withColumn("pieces", F.flatten(F.transform("messages", lambda one: _pieces(one, loss_roles))))
     return pieces.select(
         "conv_id",
-        "segment",
         F.size("messages").alias("n_messages"),
         F.array_join(F.col("pieces")["content"], "").alias("transcript"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
@@ -88,36 +77,49 @@ def read_turns(transcript: Column) -> Column:
 
 def read_loss_texts(transcript: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask."""
-    return F.transform(loss_spans, lambda span: unescaped(F.substr(transcript, span["start"] + 1, span["length"])))
-
-
-def _with_segments(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``segment``. Only the turns of long conversations are sorted for it, by many tasks."""
-    workspace, is_long = Workspace(rows.sparkSession), F.expr("conv_id <=> long_id")
-    # Once these are saved their size is known, and Spark broadcasts them if they are as few as usual.
-    long_ones = workspace.save(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(f"count > {max_turns}"))
-    if long_ones.isEmpty():
-        return rows.withColumn("segment", F.lit(None).cast("long"))
-    # Saved row numbers let the sort divide even equal rows, and a struct is a group even if the id is null.
-    told_apart = rows.join(long_ones, is_long, "left_semi").withColumns(
-        {"conversation": F.struct("conv_id"), "row_no": F.monotonically_increasing_id()}
-    )
-    numbered = number_rows(workspace.save(told_apart), "conversation", ["turn", "role", "text", "row_no"], workspace)
-    cut = numbered.selectExpr(*rows.columns, f"(seq - 1) DIV {max_turns} AS segment")
-    return rows.join(long_ones, is_long, "left_anti").unionByName(cut, allowMissingColumns=True)
 
+    def texts_of(spans: Column) -> Column:
+        first, last = spans[0]["start"], F.element_at(spans, -1)
 
-def _merged(turns: Column) -> Column:
-    """Fold sorted turns into messages of a ``role`` and its ``texts``."""
+        def cut_from(stretch: Column) -> Column:
+            return F.transform(spans, lambda one: unescaped(F.substr(stretch, one["start"] - first + 1, one["length"])))
+
+        return let(F.substr(transcript, first + 1, last["start"] + last["length"] - first), cut_from)
+
+    return F.flatten(F.transform(let(loss_spans, _in_blocks), texts_of))
+
+
+def _cut_at(items: Column, starts: Column) -> Column:
+    """An array in stretches that begin at the given places. ``slice`` would copy all of it for each."""
+
+    def stretches(starts: Column) -> Column:
+        def stretch(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.size(items))
+            return F.transform(F.sequence(start, end - 1), lambda place: items[place])
+
+        return F.transform(starts, stretch)
 
-    def add(messages: Column, turn: Column) -> Column:
-        role, texts, last = turn["role"], F.array(turn["text"]), F.try_element_at(messages, F.lit(-1))
-        continued = last.withField("texts", F.concat(last["texts"], texts))
-        return F.when(
-            last["role"] == role, F.array_append(F.slice(messages, 1, F.size(messages) - 1), continued)
-        ).otherwise(F.array_append(messages, F.struct(role.alias("role"), texts.alias("texts"))))
+    return let(starts, stretches)
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+
+def _places(items: Column) -> Column:
+    return F.transform(items, lambda _, place: place)
+
+
+def _in_blocks(items: Column) -> Column:
+    """A fold copies its array at each step and ``substr`` counts from the start, so both go block by block."""
+
+    def cut(size: Column) -> Column:
+        return _cut_at(items, F.filter(_places(items), lambda place: place % size == 0))
+
+    return let(F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(64)), cut)
+
+
+def _merged(turns: Column) -> Column:
+    """Gather each run of sorted turns with one ``role`` into a message with its ``texts``."""
+    starts = F.filter(_places(turns), lambda place: ~turns[place]["role"].eqNullSafe(F.get(turns, place - 1)["role"]))
+    runs = _cut_at(turns, starts)
+    return F.transform(runs, lambda run: F.struct(run[0]["role"].alias("role"), run["text"].alias("texts")))
 
 
 def _pieces(message: Column, loss_roles: Sequence[str]) -> Column:
@@ -135,13 +137,20 @@ def _pieces(message: Column, loss_roles: Sequence[str]) -> Column:
 
 
 def _loss_spans(pieces: Column) -> Column:
-    def state(offset: Column, spans: Column) -> Column:
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
-
-    def advance(so_far: Column, piece: Column) -> Column:
-        start, length, spans = so_far["offset"], F.length(piece["content"]), so_far["spans"]
-        span = F.struct(start.alias("start"), length.alias("length"))
-        return state(start + length, F.when(piece["learned"], F.array_append(spans, span)).otherwise(spans))
-
-    nothing = state(F.lit(0), F.array().cast("array<struct<start: int, length: int>>"))
-    return F.aggregate(pieces, nothing, advance)["spans"]
+    def running(lengths: Column, first: Column) -> Column:
+        """Where each of the lengths starts, and where the last one ends."""
+        return F.aggregate(
+            lengths, F.array(first).cast("array<int>"), lambda at, n: F.array_append(at, F.element_at(at, -1) + n)
+        )
+
+    def all_starts(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        firsts = running(totals, F.lit(0))
+        starts = F.zip_with(blocks, firsts, lambda block, first: F.slice(running(block, first), 1, F.size(block)))
+        return F.flatten(F.slice(starts, 1, F.size(blocks)))
+
+    def span(piece: Column, start: Column) -> Column:
+        return F.when(piece["learned"], F.struct(start.alias("start"), F.length(piece["content"]).alias("length")))
+
+    blocks = let(F.transform(pieces, lambda piece: F.length(piece["content"])), _in_blocks)
+    return F.array_compact(F.zip_with(pieces, let(blocks, all_starts), span))

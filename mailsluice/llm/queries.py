@@ -106,24 +106,18 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and report for each what reads back from its transcript and loss mask."""
     transcript = F.col("transcript")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    segments = (
+    read_back = (
         format_chats(turns)
         .withColumn("turns", read_turns(transcript))
         .select(
             "conv_id",
-            "segment",
             F.size("turns").cast("long").alias("n_turns"),
             F.length(transcript).cast("long").alias("formatted_chars"),
             F.array_join(lines, "").alias("listing"),
             F.array_join(read_loss_texts(transcript, F.col("loss_spans")), "").alias("learned"),
         )
     )
-    # A digest cannot be put together from parts, so the rare conversation in segments is joined for it.
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "listing", "learned")))
-    totals = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
-    texts = [F.array_join(in_order[name], "").alias(name) for name in ("listing", "learned")]
-    joined = segments.where("segment IS NOT NULL").groupBy("conv_id").agg(*totals, *texts)
-    return joined.unionByName(segments.where("segment IS NULL").drop("segment")).selectExpr(
+    return read_back.selectExpr(
         "conv_id",
         "n_turns",
         "sha2(listing, 256) AS turns_sha256",

@@ -1,10 +1,9 @@
 """Transcripts and their loss masks. All conversations are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 
-from pyspark.sql import functions as F
-
 from mailsluice.llm import chat
 from mailsluice.llm.queries import transcript_digests
 from tests.brute_force.world import grouped
@@ -47,20 +46,24 @@ def test_any_turns_read_back(spark):
     assert_same_rows(transcript_digests(turns_of(spark, rows)).drop("formatted_chars"), wanted)
 
 
-def test_a_long_conversation_is_formatted_in_segments(spark):
-    rows = [(1, n, "user", "a") for n in range(10)] + [(2, n * 100, "user", "a") for n in range(4)]
-    segments = chat.format_chats(turns_of(spark, rows), max_turns=4).select("conv_id", "segment")
-    assert_same_rows(segments, [(1, 0), (1, 1), (1, 2), (2, None)])
-
-
-def test_segments_are_full_and_bounded_however_the_turns_are_numbered(spark):
-    numberings = {1: [0] * 10, 2: range(0, 10**6, 10**5), None: [None] * 10}
-    rows = [(conv_id, turn, "user", "a") for conv_id, turns in numberings.items() for turn in turns]
-    segments = chat.format_chats(turns_of(spark, rows), max_turns=4)
-    assert_same_rows(
-        segments.select("conv_id", "segment", F.size(chat.read_turns(F.col("transcript")))),
-        [(conv_id, *segment) for conv_id in numberings for segment in enumerate([4, 4, 2])],
+def test_a_conversation_of_any_length_is_one_transcript(spark):
+    chance = random.Random(1)
+    dialogue = [(chance.choice(["user", "assistant"]), f"é{n}" * (n % 4)) for n in range(50_000)]
+    conversations, wanted = {1: dialogue, 2: dialogue[:5000], None: [("assistant", "a")] * 1025}, []
+    for conv_id, turns in conversations.items():
+        pieces, runs = [], [list(run) for _, run in itertools.groupby(turns, lambda turn: turn[0])]
+        for run in runs:
+            for n, (role, text) in enumerate(run):
+                pieces += [("<|more|>" if n else f"<|role|>{role}<|text|>", False), (text, role == "assistant")]
+            pieces.append(("<|end|>", False))
+        starts = itertools.accumulate((len(text) for text, _ in pieces), initial=0)
+        spans = [(start, len(text)) for start, (text, is_learned) in zip(starts, pieces) if is_learned]
+        wanted.append((conv_id, len(runs), sha256("".join(text for text, _ in pieces)), *zip(*spans)))
+    rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    found = chat.format_chats(turns_of(spark, rows)).selectExpr(
+        "conv_id", "n_messages", "sha2(transcript, 256)", "loss_spans.start", "loss_spans.length"
     )
+    assert_same_rows(found, wanted)
 
 
 def test_no_rows(spark):
