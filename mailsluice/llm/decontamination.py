@@ -9,12 +9,14 @@ no more than as many pages with one item each.
 The corpus is never shuffled: the seeds go to the documents, one bounded block of items at a time.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,11 @@ from mailsluice.llm.support.arrays import (
 )
 from mailsluice.llm.support.frames import Workspace, bucket_of, ids_and_texts, readable
 
+log = logging.getLogger(__name__)
+
+# A character, with its marks, of the scripts that put no spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
+
 # The index of a block is about six times as large as its text.
 BLOCK_BYTES = 8 * 2**20
 
@@ -44,13 +51,15 @@ def benchmark_matches(
 ) -> DataFrame:
     """The documents and items (``item_id``, ``text``) where tiles cover ``min_coverage`` of the item.
 
-    Words are runs of letters and digits, in any case. Each match is ``doc_id``, ``item_id``,
-    ``coverage`` and ``tiles``: word positions from 0, in the order of marking. Of equally long runs,
-    the first in the item and then the first in the document is marked.
+    Words are runs of letters and digits, in any case; in scripts without spaces, such as Chinese,
+    Japanese and Thai, each character is a word. Each match is ``doc_id``, ``item_id``, ``coverage`` and
+    ``tiles``: word positions from 0, in the order of marking. Of equally long runs, the first in the
+    item and then the first in the document is marked.
 
-    Texts of fewer than ``min_tile`` words, null ones included, match nothing. Items with equal
-    texts count once, under their smallest id. Documents are matched row by row, whole, whatever
-    their id. The corpus is read once for every ``block_bytes`` of items.
+    Texts of fewer than ``min_tile`` words, null ones included, match nothing, as clean text is full
+    of such runs. A warning counts the items that go unchecked for it, and ``unchecked_items`` lists
+    them. Items with equal texts count once, under their smallest id. Documents are matched row by
+    row, whole, whatever their id. The corpus is read once for every ``block_bytes`` of items.
     Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1 or min_tile < 1:
@@ -89,6 +98,20 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> Da
     )
 
 
+def unchecked_items(items: DataFrame, min_tile: int = 4) -> DataFrame:
+    """``item_id`` and ``text`` of the items that are too short for a tile, and so are found in no document."""
+
+    def too_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(_words(batch["text"]).counts < min_tile) for batch in text_slices(batches))
+
+    listed = items.select("item_id", readable("text").alias("text"))
+    return listed.mapInArrow(too_short, listed.schema)
+
+
+def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    return Words(pc.replace_substring_regex(without_punctuation(texts), _UNSPACED, r" \1 "))
+
+
 def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items in blocks, each checked to hold at most ``block_bytes`` beside its longest item."""
     items = items.groupBy(readable("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
@@ -103,7 +126,9 @@ def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 def _seed_index(items: pa.Table, min_tile: int) -> dict:
-    words = Words(without_punctuation(items["text"]))
+    words = _words(items["text"])
+    if n_short := np.count_nonzero(words.counts < min_tile):
+        log.warning("%d benchmark item(s) have fewer than %d words and are not checked.", n_short, min_tile)
     hashes, starts = words.hashes(), words.window_starts(min_tile)
     seeds = RollingHash(hashes).of(starts, min_tile)
     order = np.argsort(seeds)
@@ -152,7 +177,7 @@ class _SeededText(NamedTuple):
 
 def _seeded_texts(texts: pa.Array, index: dict, min_tile: int) -> Iterator[tuple[int, _SeededText]]:
     """Each text that has a seed, with its row."""
-    words = Words(without_punctuation(texts))
+    words = _words(texts)
     hashes, starts = words.hashes(), words.window_starts(min_tile)
     windows = RollingHash(hashes).of(starts, min_tile)
     hits = np.flatnonzero(index["occupied"][windows.view(np.int64) & (len(index["occupied"]) - 1)])
