@@ -54,13 +54,13 @@ def train_toxicity_model(
     prior: float | None = None,
     max_toxic: int = 5_000,
     max_unlabelled: int = 40_000,
-    max_cues: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``labels`` (``doc_id``, ``toxic``) say 1, with all documents as unlabelled.
 
     Other labels are never examples. They only serve to estimate the ``prior`` if none is given,
     which is right if the labelled documents are a random sample. The fit takes at most ``max_toxic``
-    and ``max_unlabelled`` whole texts, chosen by their hash, and ``max_cues`` counts of each.
+    and ``max_unlabelled`` whole texts, chosen by their hash. Every cue in them is kept. A cue
+    is rare outside the toxic examples, so the fit's memory follows the number of words in those.
 
     Equal texts count once, as toxic if any of their labels says so. Null labels and ids confirm
     nothing, and a null text is empty. Without toxic examples, every text scores the prior.
@@ -82,7 +82,7 @@ def train_toxicity_model(
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), math.log(prior / (1 - prior)))
         sample = texts.drop("doc_id").join(F.broadcast(chosen), "key").dropDuplicates(["key", "is_toxic"])
         sample = workspace.save(sample)
-        cues, anchors = _pick_cues(sample, int(is_toxic.sum()), int((~is_toxic).sum()), prior, max_cues)
+        cues, anchors = _pick_cues(sample, int(is_toxic.sum()), int((~is_toxic).sum()), prior)
         counts = _count_cues(sample, cues).toArrow()
     numbered = examples.append_column("example", pa.array(np.arange(examples.num_rows)))
     counts = counts.join(numbered, ["key", "is_toxic"]).sort_by([("example", "ascending"), ("cue", "ascending")])
@@ -135,10 +135,8 @@ def _cue_strengths(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.nd
     return *np.divmod(cells, len(cues)), 1 + np.log(counts)
 
 
-def _pick_cues(
-    sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, max_cues: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that make a text more likely toxic than not, and least so by chance, with their anchors."""
+def _pick_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features that make a text more likely toxic than not, and hardly by chance, with their anchors."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -154,15 +152,13 @@ def _pick_cues(
     expected = (F.sum("unlabelled") + 1) * (n_toxic / n_unlabelled)
     toxic_share = F.least(prior * F.col("seen") / F.col("expected"), F.lit(1.0))
     anchor = F.when(F.col("surprise") >= _SURE_SURPRISE, _SURE_WEIGHT * (2 * toxic_share - 1)).otherwise(0.0)
-    best = (
+    cues = (
         counted.agg(F.sum("toxic").alias("seen"), expected.alias("expected"))
         .where((F.col("seen") >= _MIN_EXAMPLES) & (F.col("seen") > F.col("expected") * max(0.5 / prior, 1)))
         .selectExpr("*", "seen * ln(seen / expected) - seen + expected AS surprise")
         .where(F.col("surprise") >= _MIN_SURPRISE)
-        .orderBy(F.desc("surprise"), "feature")
-        .limit(max_cues)
     )
-    features, anchors = (column.to_numpy() for column in best.select("feature", anchor).toArrow().columns)
+    features, anchors = (column.to_numpy() for column in cues.select("feature", anchor).toArrow().columns)
     order = np.argsort(features.view(np.uint64))
     return features.view(np.uint64)[order], anchors[order]
 

@@ -1,6 +1,7 @@
 """Positive-unlabelled learning, judged on held-out labels. The insults here are made-up words."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -40,6 +41,29 @@ def test_one_insult_is_enough_although_the_examples_hold_several(spark):
     assert harmless < 0.1 and min(toxic) > 0.9
 
 
+def test_a_thousand_different_insults_are_all_learned(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(1000)]
+    rows = [(n, " ".join(prose(n, 8, 400) + [insults[n % 1000]] * (n < 5000))) for n in range(50_000)]
+    model = train_toxicity_model(documents(spark, rows), labels_of(spark, [(n, 1) for n in range(5000)]), prior=0.1)
+    unseen = [(n, " ".join(prose(~n, 8, 400) + insults[n : n + 1])) for n in range(2000)]
+    flagged = {doc_id for doc_id, score in rows_of(score_toxicity(documents(spark, unseen), model)) if score >= 0.3}
+    assert len(flagged) > 950 and max(flagged) < 1000
+
+
+def test_the_gradient_is_the_slope_of_the_risk():
+    is_toxic, prior = np.arange(30) < 8, 0.2
+
+    def risk(logits):
+        scores = 1 / (1 + np.exp(-logits))
+        on_harmless = scores[~is_toxic].mean() - prior * scores[is_toxic].mean()
+        return prior * (1 - scores[is_toxic]).mean() + max(on_harmless, 0)
+
+    logits = np.random.default_rng(0).normal(size=30)
+    slopes = [(risk(logits + step) - risk(logits - step)) / 2e-6 for step in np.eye(30) * 1e-6]
+    assert risk_gradient(logits, is_toxic, prior) == pytest.approx(slopes, abs=1e-8)
+
+
 def test_a_negative_risk_is_pushed_back():
     is_toxic = np.array([True, False])
     assert np.sign(risk_gradient(np.array([0.0, 0.0]), is_toxic, 0.3)).tolist() == [-1, 1]
