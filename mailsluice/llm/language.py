@@ -83,9 +83,13 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """``page_id``, visible ``text``, ``declared`` language and ``host`` of pages with ``url`` and ``html``.
 
-    Menus and footers are left out of the text, as they are often in the language of the site.
+    Menus and footers are left out of the text, as they are often in the language of the site. One
+    that is never closed stays, or it would take the rest of the page with it.
     """
-    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
+    hidden = (
+        r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+        r"|<(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>|<[^<>]*+>|&#?\w++;"
+    )
     declared = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)"""
     host = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
     return pages.select(
