@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given, whatever those
 and empty texts and very long ones are treated as the operators describe, and no rows give no rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, once. Rows without an id go."""
+    """Keep the smallest id of each group of copies and near copies, once.
+
+    Rows without an id go, and of rows that share one, that with the smallest text stays.
+    """
     firsts = similar_groups(docs, threshold=0.8, shingle_words=5).where("doc_id = component_id")
     return one_row_per_id(docs, "text").join(firsts, "doc_id", "left_semi").select("row.*")
 
@@ -51,11 +55,15 @@ def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Store every row's token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
     The ids follow the order of the rows in their files, which is the shuffled order of the mix. Rows
-    that are still a join of several tables are written as one first.
+    that still come from several scans are written as one table first.
     """
-    if len({file.rpartition("/")[0] for file in docs.inputFiles()}) > 1:
+    try:
+        docs.select(F.input_file_name())
+    except AnalysisException:
         docs = kept(docs)
-    as_written = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    # Part numbers outgrow their padding, so a longer name is a later one.
+    file = F.input_file_name()
+    as_written = F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
     return stored_token_digests(docs, *as_written)
 
 
