@@ -40,6 +40,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
     assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]
 
 
+def test_the_token_stage_takes_a_self_join(spark, sample_folder):
+    docs = kept(table(spark, SCHEMA, [(n, "some text", None, None) for n in range(4)]))
+    joined = docs.join(docs.selectExpr("doc_id * 2 AS doc_id"), "doc_id", "left_semi")
+    assert sorted(row.doc_id for row in corpus_pipeline.store_tokens(spark, joined, sample_folder).collect()) == [0, 2]
+
+
 def test_empty_tables_give_an_empty_store(spark, tmp_path):
     table(spark, SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
