@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from mailsluice.functions.times import DAY_MS, utc_day
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import MESSAGE_KEY, latest_fetches, parse_fetches
-from mailsluice.sinks.table import Table
-from mailsluice.sources.bodies import days_around
+from mailsluice.sinks.table import KeepsTables, Table
+from mailsluice.sources.bodies import IndexedBodies, days_around
 from mailsluice.sources.landing import UNREADABLE_LINE
-from mailsluice.sources.mail import narrow
+from mailsluice.sources.mail import fetched_since, has_windows, of_mailboxes, windows_ms
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.frames import broadcast_if_small
 from mailsluice.support.scratch import Scratch
-from mailsluice.support.spans import days_between
+from mailsluice.support.spans import MailboxSpans, days_between, with_key_hash
 from mailsluice.support.threads import concurrently
 
 _MESSAGES = """
@@ -25,10 +26,14 @@ _MESSAGES = """
     >>,
     day date
 """
+_FETCH_KEY = [*MESSAGE_KEY, "fetch_id"]
+_FETCHES = "mailbox_id bigint, message_id string, fetch_id bigint, fetched_ms bigint, arrival_ms bigint"
 _BODIES = """
     mailbox_id bigint, message_id string, attachment_id string, landed_at timestamp, status string,
     n_bytes bigint, sha256 string, content binary, day date
 """
+# The layout of tables of days. A mailbox's rows lie together, so that Parquet can skip those of others.
+BY_DAY = {"partition_by": "day", "sort_by": ["mailbox_id"]}
 
 
 def _quarantine(spark: SparkSession, folder: str, table: str) -> Table:
@@ -44,33 +49,23 @@ def _with_unreadable(landed: DataFrame, required: list[str]) -> DataFrame:
     return landed.withColumn("unreadable", F.expr(" OR ".join(tests)))
 
 
-def by_day(rows: DataFrame) -> DataFrame:
-    """Rows arranged for a table of days: few files per ``day``, in which a mailbox's rows lie together."""
-    return rows.hint("rebalance", "day").sortWithinPartitions("day", "mailbox_id")
-
-
 def _on_days_of(first_ms: int, last_ms: int) -> str:
     return days_between("day")(first_ms // DAY_MS, last_ms // DAY_MS)
 
 
-class MessageTable:
+class MessageTable(KeepsTables):
     """The current messages, parsed and with their payloads; a mail source for all other jobs.
 
     A load costs only its own size. Its order among other loads, and loading it twice, change
     nothing: the table keeps each message's latest fetch by the fetches' own times. It is
-    partitioned by the UTC ``day`` of arrival.
+    partitioned by the UTC ``day`` of arrival, and ``fetch_ids`` has the times of every fetch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.table = Table(spark, f"{folder}/messages", _MESSAGES, merge=latest_fetches, partition_by="day")
+        self.table = Table(spark, f"{folder}/messages", _MESSAGES, merge=latest_fetches, **BY_DAY)
         self.quarantine = _quarantine(spark, folder, "mail_messages")
-        self.fetch_ids = Table(
-            spark,
-            f"{folder}/fetch_ids",
-            "mailbox_id bigint, message_id string, fetch_id bigint",
-            keys=[*MESSAGE_KEY, "fetch_id"],
-        )
+        self.fetch_ids = Table(spark, f"{folder}/fetch_ids", _FETCHES, _FETCH_KEY, sort_by=["fetched_ms"])
 
     def load(self, fetches: DataFrame, name: str | None = None) -> None:
         """Upsert the usable fetches, and set the others aside with a ``reason``."""
@@ -81,58 +76,76 @@ class MessageTable:
         with Scratch(self._spark) as scratch:
             assessed = scratch.save(assessed.withColumn("day", utc_day(F.col("arrival_ms"))))
             usable, damaged = assessed.where("reason IS NULL"), assessed.where("reason IS NOT NULL")
+            timed = usable.withColumn("fetched_ms", F.unix_millis("fetched_at"))
             concurrently(
                 self._spark,
-                lambda: self.table.commit(by_day(latest_fetches(usable)), name),
-                lambda: self.fetch_ids.commit(usable.select(self.fetch_ids.columns).distinct(), name),
+                lambda: self.table.commit(self.table.arranged(latest_fetches(usable)), name),
+                lambda: self.fetch_ids.commit(timed.select(self.fetch_ids.columns).distinct(), name),
                 lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct(), name),
             )
 
     def messages(self, searches: DataFrame | None = None) -> DataFrame:
-        """All current messages, or at least those that the searches could find."""
-        return self.table.read(lambda versions: narrow(versions, searches, "arrival_ms", _on_days_of))
+        """All current messages, or at least those that the searches could find.
+
+        Runs open the days of their windows, and another only if a later fetch has moved a message there.
+        """
+        if not has_windows(searches):
+            return self.table.read(lambda versions: of_mailboxes(versions, searches))
+        windows = MailboxSpans(windows_ms(searches))
+
+        def inside(versions: DataFrame) -> DataFrame:
+            return windows.inside(versions.where(windows.hold(_on_days_of)), "arrival_ms")
+
+        found = inside(self.table.versions(windows.ranges(DAY_MS)))
+        is_later = fetched_since(found).hold(lambda first_ms, _: f"fetched_ms >= {first_ms}L")
+        later = windows.outside(self.fetch_ids.versions().where(is_later), "arrival_ms")
+        rivals = broadcast_if_small(later.join(found, MESSAGE_KEY, "left_semi"))
+        if not (moved := MailboxSpans(rivals.selectExpr("mailbox_id", "arrival_ms AS first", "arrival_ms AS last"))):
+            return self.table.read(inside, windows.ranges(DAY_MS))
+
+        def with_rivals(versions: DataFrame) -> DataFrame:
+            elsewhere = versions.where(moved.hold(_on_days_of)).join(rivals, _FETCH_KEY, "left_semi")
+            return inside(versions).unionByName(elsewhere)
+
+        return self.table.read(with_rivals, (windows | moved).ranges(DAY_MS))
 
     def with_fetch_counts(self) -> DataFrame:
         """The current messages with ``n_fetches``, their distinct usable fetches in all loads."""
         counts = self.fetch_ids.read().groupBy(MESSAGE_KEY).agg(F.count("*").alias("n_fetches"))
         return self.table.read().join(counts, MESSAGE_KEY)
 
-    def compact(self) -> None:
-        """Merge all loads so far, so that readers no longer have to."""
-        concurrently(self._spark, self.table.compact, self.fetch_ids.compact)
 
-
-class BodyTable:
+class BodyTable(KeepsTables):
     """Decoded bodies. Lengths and hashes are columns of their own, so planning reads no bytes.
 
     A body without usable text keeps its row and status, which tells it from one that never landed.
-    The table is partitioned by the UTC ``day`` of landing, which the copies of a body share.
+    The table is partitioned by the UTC ``day`` of landing, which the copies of a body share, and its
+    ``index`` has that day for every key. ``bodies`` reads them, as deliveries and audits take them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/bodies", _BODIES, partition_by="day")
+        self.table = Table(spark, f"{folder}/bodies", _BODIES, **BY_DAY)
+        self.index = Table(spark, f"{folder}/body_days", "key_hash bigint, day_no bigint", sort_by=["key_hash"])
         self.quarantine = _quarantine(spark, folder, "attachment_bodies")
+        self.bodies = IndexedBodies(self.table, self.index)
 
     def load(self, bodies: DataFrame) -> None:
-        """Add the bodies that the table lacks, and set the text of unusable ones aside."""
+        """Add the bodies that the table lacks, after their index entries, and set the text of unusable ones aside."""
         assessed = decode_bodies(_with_unreadable(bodies, [*BODY_KEY, "fetched_at"])).selectExpr(
             "* EXCEPT (body_data)",
             "landed_at AS fetched_at",
             "if(unreadable, 'unreadable', nullif(status, 'ok')) AS reason",
             "if(reason IS NULL, NULL, body_data) AS body_data",
         )
-        on_days = days_between("day")
         with Scratch(bodies.sparkSession) as scratch:
             assessed = scratch.save(assessed.withColumn("day", utc_day(F.unix_millis("landed_at"))))
             readable, damaged = assessed.where("NOT unreadable"), assessed.where("reason IS NOT NULL")
-            known = self.table.read(lambda every: every.where(days_around(readable, "landed_at").hold(on_days)))
+            known = self.bodies.on(days_around(readable, "landed_at"))
             new = readable.dropDuplicates(BODY_KEY).join(known, BODY_KEY, "left_anti")
+            entries = with_key_hash(readable, BODY_KEY).selectExpr("key_hash", "bigint(unix_date(day)) AS day_no")
             concurrently(
                 assessed.sparkSession,
-                lambda: self.table.commit(by_day(new)),
+                lambda: self.index.commit(entries.distinct().sortWithinPartitions("key_hash")),
                 lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct()),
             )
-
-    def bodies(self) -> DataFrame:
-        """The decoded bodies, as deliveries and audits take them."""
-        return self.table.read()
+            self.table.commit(self.table.arranged(new))

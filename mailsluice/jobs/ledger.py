@@ -3,35 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsluice.functions.times import DAY_MS, utc_day
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks
-from mailsluice.sinks.table import Table
+from mailsluice.sinks.table import KeepsTables, Table
+from mailsluice.sources.mail import windows_ms
 from mailsluice.sources.schemas import SCHEMAS
+from mailsluice.support.spans import MailboxSpans
 from mailsluice.support.threads import concurrently
 
 
-class Ledger:
-    """Tables of marks and labels below a folder, on top of inherited ones that never change."""
+class Ledger(KeepsTables):
+    """Tables of marks and labels below a folder, on top of inherited ones that never change.
+
+    A mark lies under the UTC ``day`` on which its message arrived, much as a manifest does, so a run
+    opens only the days of its window. Marks that came without an arrival concern every run.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: Marks | None = None):
         self._spark, self._inherited = spark, inherited
-        self.mark_table = Table(spark, f"{folder}/marks", SCHEMAS["processed_marks"], MARK_KEY)
+        marks = f"{SCHEMAS['processed_marks']}, day date"
+        self.mark_table = Table(spark, f"{folder}/marks", marks, MARK_KEY, partition_by="day", sort_by=LABEL_KEY)
         self.label_table = Table(spark, f"{folder}/labels", SCHEMAS["mailbox_labels"], LABEL_KEY)
 
-    def marks(self) -> Marks:
-        """All labels and marks as they stand now."""
-        own = Marks(self.label_table.read(), self.mark_table.read().withColumn("is_own", F.lit(True)))
-        if self._inherited is None:
-            return own
-        labels, ledger = self._inherited
-        return Marks(own.labels.unionByName(labels), own.ledger.unionByName(ledger.withColumn("is_own", F.lit(False))))
+    def labels(self) -> DataFrame:
+        """All labels as they stand now."""
+        own = self.label_table.read()
+        return own if self._inherited is None else own.unionByName(self._inherited.labels)
+
+    def marks(self, runs: DataFrame | None = None) -> Marks:
+        """All labels and marks as they stand now, or at least the marks of mail in the runs' windows."""
+        days = None if runs is None else MailboxSpans(windows_ms(runs)).ranges(DAY_MS)
+        ledger = self.mark_table.read(within=days).drop("day").withColumn("is_own", F.lit(True))
+        if self._inherited is not None:
+            ledger = ledger.unionByName(self._inherited.ledger.withColumn("is_own", F.lit(False)))
+        return Marks(self.labels(), ledger)
 
     def merge(self, marks: DataFrame, runs: DataFrame | None = None) -> DataFrame:
         """Add the marks that the ledger lacks, each once and as first set, and return those.
 
-        Given the ``runs`` that set them, only their mailboxes and labels are read of the ledger.
+        They should have their messages' ``arrival_ms``. Given the ``runs`` that set them, only their
+        days, mailboxes and labels are read of the ledger.
         """
-        first = marks.groupBy(MARK_KEY).agg(F.min(F.struct("marked_at", "run_key")).alias("first"))
-        known = self.marks() if runs is None else self.marks().of(runs)
+        arrival_ms = F.col("arrival_ms") if "arrival_ms" in marks.columns else F.lit(None).cast("long")
+        setting = F.struct("marked_at", "run_key", utc_day(arrival_ms).alias("day"))
+        first = marks.groupBy(MARK_KEY).agg(F.min(setting).alias("first"))
+        known = self.marks() if runs is None else self.marks(runs).of(runs)
         unknown = first.join(known.ledger.select(MARK_KEY).distinct(), MARK_KEY, "left_anti")
         return self.mark_table.commit(unknown.select(*MARK_KEY, "first.*"))
 
@@ -46,6 +62,6 @@ class Ledger:
 
     def _create_labels(self, needed: DataFrame) -> None:
         """Ids come from the names, so two jobs that create the same label agree on it."""
-        missing = needed.select(LABEL_KEY).distinct().join(self.marks().labels, LABEL_KEY, "left_anti")
+        missing = needed.select(LABEL_KEY).distinct().join(self.labels(), LABEL_KEY, "left_anti")
         key = F.shiftrightunsigned(F.xxhash64(*LABEL_KEY), 2).bitwiseOR(2**62)
         self.label_table.commit(missing.withColumns({"label_key": key, "label_id": F.format_string("Label_%x", key)}))

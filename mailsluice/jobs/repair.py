@@ -10,7 +10,7 @@ from mailsluice.operators.decisions import located_matches, plan_delivery, with_
 from mailsluice.operators.layout import list_placed_files
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Lists
+from mailsluice.sinks.table import KeepsTables, Lists
 from mailsluice.sources.bodies import ReadBodies, days_around, measure
 from mailsluice.support.scratch import Scratch
 
@@ -21,7 +21,7 @@ _FINDINGS = """
 """
 
 
-class Repair:
+class Repair(KeepsTables):
     """Compares stored messages with the mail, and stores those again that differ.
 
     ``findings`` lists what each export's last repair found and did. The ``journal`` has the log
@@ -45,7 +45,7 @@ class Repair:
             damaged = scratch.save(self._damaged(located, bodies, scratch))
             decided = damaged.withColumn("decision", F.lit("download_and_deliver"))
             likely_days = days_around(damaged, "fetched_at", margin=1)
-            plan = measure(lambda near: plan_delivery(decided, near), bodies, likely_days, scratch)
+            plan = measure(lambda near: plan_delivery(decided, near), self._bodies, likely_days, scratch)
             store_messages(plan, self._store)
             self.journal.record(plan.rows, exports.withColumns(as_run), hands_over=F.lit(True))
             return self.findings.commit(self._read_back(plan.rows), exports)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsluice.operators import resolver
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Lists
+from mailsluice.sinks.table import KeepsTables, Lists
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
@@ -20,7 +20,7 @@ class Resolved(NamedTuple):
     failures: DataFrame
 
 
-class Resolution:
+class Resolution(KeepsTables):
     """Resolves lists against a store; ``failures`` names an entry to blame for each list that last failed."""
 
     def __init__(self, spark: SparkSession, store: Store, folder: str):

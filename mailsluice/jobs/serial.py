@@ -25,7 +25,7 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
     with Scratch(runs.sparkSession) as scratch:
         sized = measure(
             lambda bodies: with_sized_files(located, bodies, ["run_key", "message_id"]),
-            delivery.bodies(),
+            delivery.bodies,
             days_of_windows(waiting),
             scratch,
         )

@@ -82,15 +82,15 @@ class TableObjects:
         self._keys, self._shelves = [*scope, self._path], Shelves()
         schema = "".join(f"{column} bigint, " for column in scope)
         schema += f"{self._path} string, written_at timestamp, {self._bytes} binary, dt date"
-        self.table = Table(spark, f"{folder}/{kind}s", schema, self._keys, partition_by="dt")
+        self.table = Table(spark, f"{folder}/{kind}s", schema, self._keys, partition_by="dt", sort_by=[self._path])
 
     def put(self, objects: DataFrame) -> None:
         day = layout_columns(F.col(self._path))["dt"]
         self.table.commit(objects.withColumns({"written_at": F.current_timestamp(), "dt": day}))
 
     def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
-        shelves = self._shelves
-        stored = self.table.read(lambda every: every.where(shelves.hold_day("dt") & shelves.hold_path(self._path)))
+        is_shelved = self._shelves.hold_day("dt") & self._shelves.hold_path(self._path)
+        stored = self.table.read(lambda every: every.where(is_shelved), self._shelves.days)
         return rows.join(stored.select(*self._keys, digest(F.col(self._bytes)).alias(self._bytes)), self._keys, "left")
 
     def on(self, shelves: Shelves) -> "TableObjects":

@@ -1,29 +1,38 @@
-"""Parquet tables that take atomic, repeatable writes."""
+"""Parquet tables that take atomic, repeatable writes, and stay cheap however many there have been."""
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from mailsluice.support import hadoop
-from mailsluice.support.frames import latest_per_key
+from mailsluice.sinks.commits import BUNDLE, SNAPSHOT, WHOLE, Commit, Commits, Pieces
+from mailsluice.support.frames import few, latest_per_key, one_of
 
-_PREFIX = "commit="
-_SNAPSHOT = "snapshot"
+# This many commits of one level become one of the next, so a row is rewritten once for each eightfold growth.
+BUNDLE_SIZE = 8
+# Readers that began before a table compacted itself have this long to finish.
+KEEP_REPLACED = timedelta(days=1)
+
+Narrow = Callable[[DataFrame], DataFrame]
+# Inclusive ranges of partitions: numbers, or days counted from 1970. None stands for all.
+Within = Sequence[tuple[int, int]] | None
 
 
 class Table:
-    """A folder of commits, each an ordinary Parquet write to ``commit=<number>-<name>/``.
+    """A folder of commits with one writer at a time. A stopped write is never read, and nothing is overwritten.
+
+    With ``keys``, a commit is an upsert that costs only its own rows: ``read`` keeps the last row
+    per key, or applies ``merge``, which must also accept its own results among the rows.
 
-    A commit counts once Spark has put its ``_SUCCESS`` file there, so a stopped write is never
-    read, and nothing is ever overwritten. With ``keys``, a commit is an upsert that costs only its
-    own rows: ``read`` keeps the last row per key, or applies ``merge`` if one is given.
-    ``compact`` spares readers that work; small tables can ask for it beyond ``max_commits``.
-    Tables that grow with time name a day column to ``partition_by``.
+    Tables that grow with time name a day or bucket to ``partition_by``, which the versions of a
+    key should share. Each partition is read and compacted on its own. A commit bundles the
+    partitions that it has crowded, in the order of ``sort_by``, so their folders stay few. A small
+    table can have ``max_commits`` instead, at which it is merged whole.
     """
 
     def __init__(
@@ -32,12 +41,14 @@ class Table:
         path: str,
         schema: str | StructType,
         keys: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Narrow | None = None,
         max_commits: int | None = None,
         partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
-        self._spark, self._path, self._partition_by = spark, path, partition_by
+        self._spark, self._path, self._partition_by, self._sort_by = spark, path, partition_by, list(sort_by)
         self._keys, self._merge, self._max_commits = list(keys), merge, max_commits
+        self._commits, self._last_named = Commits(spark, path, bool(partition_by)), None
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._schema = StructType([*fields, StructField("commit_no", IntegerType())])
         self.columns = fields.fieldNames()
@@ -45,103 +56,186 @@ class Table:
     def commit(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add rows, at most one per key, and return them as stored.
 
-        A name that is already committed is not written again, which makes retries harmless.
+        A name that the table still has is not written again. It always has the last one, which
+        makes retries harmless.
         """
-        if self._max_commits and len(self._live()) >= self._max_commits:
-            self.compact()
-        if name is None:
-            return self._write(rows, uuid.uuid4().hex)
-        if name == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", name):
-            raise ValueError(f"{name!r} cannot name a commit.")
-        done = self.committed(name)
-        return self._write(rows, name) if done is None else done
+        if name is not None:
+            if Commit(0, name).level or not re.fullmatch(r"[\w.-]+", name):
+                raise ValueError(f"{name!r} cannot name a commit.")
+            if (done := self.committed(name)) is not None:
+                return done
+        commit, partitions = self._write(rows, name or uuid.uuid4().hex, {})
+        self._last_named = commit if name else self._last_named
+        if commit.number >= (self._max_commits or BUNDLE_SIZE):
+            self._relieve(partitions)
+            self.drop_replaced(KEEP_REPLACED)
+        return self._scan({WHOLE: [commit]} if partitions else {}).select(self.columns)
 
     def committed(self, name: str) -> DataFrame | None:
         """The rows of the commit with this name, if there is one."""
-        done = [folder for folder in self._begun() if folder.partition("-")[2] == name and self._is_finished(folder)]
-        return self._scan(done).select(self.columns) if done else None
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may drop keys before their versions are merged."""
-        live = self._live()
-        rows = narrow(self._scan(live)) if narrow and live else self._scan(live)
-        if len(live) > 1 and self._merge:
-            rows = self._merge(rows)
-        elif len(live) > 1 and self._keys:
-            rows = latest_per_key(rows, self._keys, ["commit_no"])
-        return rows.select(self.columns)
+        commit = self._commits.named(name)
+        return None if commit is None else self._scan({WHOLE: [commit]}).select(self.columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write a snapshot, after which earlier commits are no longer read.
+    def read(self, narrow: Narrow | None = None, within: Within = None) -> DataFrame:
+        """The current rows ``within`` some partitions, and those that have none; no other folder is opened.
 
-        Nothing else may write to the table meanwhile.
+        ``narrow`` may drop keys before their versions are merged.
         """
-        self._write(rows, _SNAPSHOT)
+        return self._merged(self._live(within), narrow)
+
+    def versions(self, within: Within = None) -> DataFrame:
+        """Like ``read`` but not merged, for lookups that an outdated or repeated row does not harm."""
+        return self._scan(self._live(within)).select(self.columns)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in few and sorted files for each partition. Adaptive execution splits a large one."""
+        partition = [self._partition_by] if self._partition_by else []
+        spread, order = rows.hint("rebalance", *partition), [*partition, *self._sort_by]
+        return spread.sortWithinPartitions(order) if order else spread
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write a snapshot, after which earlier commits are no longer read."""
+        self._write(rows, SNAPSHOT, self._live())
+
+    def retain(self, staying: Narrow, within: Within = None) -> None:
+        """Rewrite some partitions with only their ``staying`` rows. The others are not touched."""
+        if pieces := self._live(within, or_without=False):
+            self._write(self.arranged(staying(self._merged(pieces))), SNAPSHOT, pieces)
 
     def compact(self) -> None:
-        """Replace all commits so far by their merged rows."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
-
-    def _begun(self) -> list[str]:
-        return [name for name in hadoop.names_in(self._spark, self._path) if name.startswith(_PREFIX)]
-
-    def _is_finished(self, folder: str) -> bool:
-        return hadoop.exists(self._spark, f"{self._path}/{folder}/_SUCCESS")
-
-    def _live(self) -> list[str]:
-        """The finished commits from the newest back to the last snapshot; older ones are not opened."""
-        live = []
-        for folder in filter(self._is_finished, reversed(self._begun())):
-            live.append(folder)
-            if folder.partition("-")[2] == _SNAPSHOT:
-                break
-        return live
-
-    def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        begun = self._begun()
-        number = int(begun[-1].removeprefix(_PREFIX).partition("-")[0]) + 1 if begun else 1
-        folder = f"{_PREFIX}{number:09d}-{name}"
-        (
-            rows.selectExpr(*self.columns, f"{number} AS commit_no")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._path}/{folder}", partitionBy=self._partition_by)
-        )
-        return self._scan([folder]).select(self.columns)
+        """Replace the commits of every partition that has several by their merged rows."""
+        self._rewrite({partition: live for partition, live in self._live().items() if len(live) > 1}, SNAPSHOT)
+
+    def drop_replaced(self, age: timedelta = timedelta(0)) -> None:
+        """Remove the folders that this object wrote and replaced at least ``age`` ago."""
+        self._commits.drop_replaced(age, spared=self._last_named)
+
+    def unread_folders(self) -> list[str]:
+        """The folders that no longer count but are still there, such as those of earlier applications."""
+        return self._commits.unread()
+
+    def _live(self, within: Within = None, or_without: bool = True) -> Pieces:
+        def is_wanted(partition: str) -> bool:
+            number = _number_of(partition)
+            return or_without if number is None else any(first <= number <= last for first, last in within)
+
+        partitions = self._commits.partitions()
+        return self._commits.live(partitions if within is None else filter(is_wanted, partitions))
+
+    def _relieve(self, partitions: list[str], level: int = 0) -> None:
+        live = self._commits.live(partitions)
+        if self._max_commits:
+            self._rewrite({name: all_ for name, all_ in live.items() if len(all_) >= self._max_commits}, SNAPSHOT)
+            return
+        small = {name: [commit for commit in commits if commit.level <= level] for name, commits in live.items()}
+        if crowded := {name: commits for name, commits in small.items() if len(commits) >= BUNDLE_SIZE}:
+            self._rewrite(crowded, f"{BUNDLE}{level + 1}")
+            self._relieve(list(crowded), level + 1)
+
+    def _rewrite(self, pieces: Pieces, name: str) -> None:
+        if pieces:
+            self._write(self.arranged(self._merged(pieces)), name, pieces)
+
+    def _write(self, rows: DataFrame, name: str, replaced: Pieces) -> tuple[Commit, list[str]]:
+        commit = self._commits.begin(name)
+        numbered = rows.selectExpr(*self.columns, f"{commit.number} AS commit_no")
+        numbered.write.parquet(self._commits.folder(commit), partitionBy=self._partition_by)
+        return commit, self._commits.finish(commit, replaced)
+
+    def _merged(self, pieces: Pieces, narrow: Narrow | None = None) -> DataFrame:
+        rows = narrow(self._scan(pieces)) if narrow and pieces else self._scan(pieces)
+        has_versions = len(set().union(*pieces.values())) > 1
+        if has_versions and self._merge:
+            rows = self._merge(rows)
+        elif has_versions and self._keys:
+            rows = latest_per_key(rows, self._keys, ["commit_no"])
+        return rows.select(self.columns)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, pieces: Pieces) -> DataFrame:
+        if not pieces:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders)).drop("commit")
+        folders = [self._commits.folder(commit, name) for name, commits in pieces.items() for commit in commits]
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders).drop("commit")
 
 
-class Lists:
+def _number_of(partition: str) -> int | None:
+    value = partition.partition("=")[2]
+    try:
+        return int(value) if value.isdigit() else (date.fromisoformat(value) - date(1970, 1, 1)).days
+    except ValueError:
+        return None
+
+
+class KeepsTables:
+    """A job or record whose state is in tables, also in those of its parts."""
+
+    def tables(self) -> list[Table]:
+        """All of these tables."""
+        parts = vars(self).values()
+        nested = [table for part in parts if isinstance(part, KeepsTables) for table in part.tables()]
+        return [part for part in parts if isinstance(part, Table)] + nested
+
+    def compact(self) -> list[str]:
+        """Merge every table into few files, while nothing else uses them. A stop at any point changes no row.
+
+        The replaced commits that this object wrote are removed. The folders of the others are
+        returned: they are never read again, and it is up to their owner to remove them.
+        """
+        for table in self.tables():
+            table.compact()
+            table.drop_replaced()
+        return [folder for table in self.tables() for folder in table.unread_folders()]
+
+
+class Lists(KeepsTables):
     """A table of one list of rows per owner, in which a new list replaces the old one whole.
 
-    ``owner`` declares the columns that name a list, such as a run. Each list is written with a
-    heading row, so that an empty one replaces its predecessor too.
+    ``owner`` declares the columns that name a list, such as a run; the first is a number. Each list
+    is written with a heading row, so that an empty one replaces its predecessor too. With
+    ``n_buckets``, that number chooses a partition, whose compacted files are sorted by it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, owner: Sequence[str], max_commits: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        owner: Sequence[str],
+        max_commits: int | None = None,
+        n_buckets: int = 1,
     ):
-        self._owner = list(owner)
-        self.table = Table(spark, path, f"{schema}, is_heading boolean", merge=self._last, max_commits=max_commits)
+        self._owner, self._n_buckets = list(owner), n_buckets
+        self.table = Table(
+            spark,
+            path,
+            f"{schema}, is_heading boolean, bucket int",
+            merge=self._last,
+            max_commits=max_commits,
+            partition_by="bucket" if n_buckets > 1 else None,
+            sort_by=owner,
+        )
 
     def commit(self, rows: DataFrame, owners: DataFrame) -> DataFrame:
         """Make the rows the lists of their owners, and empty the lists of the other ``owners``."""
-        entries = rows.selectExpr(*self.table.columns[:-1], "false AS is_heading")
+        entries = rows.selectExpr(*self.table.columns[:-2], "false AS is_heading")
         headings = owners.selectExpr(*self._owner, "true AS is_heading").coalesce(1)
-        return self._entries(self.table.commit(entries.unionByName(headings, allowMissingColumns=True)))
+        both = entries.unionByName(headings, allowMissingColumns=True)
+        bucket = f"int(pmod({self._owner[0]}, {self._n_buckets})) AS bucket"
+        return self._entries(self.table.commit(both.selectExpr("*", bucket)))
 
     def read(self) -> DataFrame:
         """The rows of every owner's last list."""
         return self._entries(self.table.read())
 
+    def of(self, owners: DataFrame) -> DataFrame:
+        """The last lists of some owners. Only their buckets are opened, and only their stretches of those are read."""
+        is_wanted, listed = one_of(owners, self._owner[0]), few(owners.select(self._owner[0]))
+        buckets = None if listed is None else list({(number % self._n_buckets,) * 2 for (number,) in listed})
+        return self._entries(self.table.read(lambda versions: versions.where(is_wanted), buckets))
+
     @staticmethod
     def _entries(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT is_heading").drop("is_heading")
+        return rows.where("NOT is_heading").drop("is_heading", "bucket")
 
     def _last(self, versions: DataFrame) -> DataFrame:
         last = versions.groupBy(self._owner).agg(F.max("commit_no").alias("commit_no"))

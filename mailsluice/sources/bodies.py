@@ -1,21 +1,23 @@
 """Finding the bodies of some mail without reading those of all history.
 
 Nothing ties the day on which a body lands to its mail, but it is nearly always close. Bodies are
-therefore looked for on the likely days first. Only if some are not there are the other days of
-their mailboxes searched, in the key columns alone.
+therefore looked for on the likely days first. For those that are not there, loaded bodies have an
+index from key to day. Of bodies that have only landed, the key columns of the other days are read.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.times import DAY_MS, DAY_S, floor_div
 from mailsluice.operators.contents import BODY_KEY
+from mailsluice.sinks.table import Table
 from mailsluice.sources.mail import windows_ms
 from mailsluice.support.scratch import Scratch
-from mailsluice.support.spans import MailboxSpans, days_between
+from mailsluice.support.spans import MailboxSpans, days_between, near_keys, with_key_hash
 
 # Decoded bodies as they are at the time of the call, since they keep landing.
 ReadBodies = Callable[[], DataFrame]
@@ -43,27 +45,54 @@ def days_around(rows: DataFrame, instant: str, margin: int = 0) -> MailboxSpans:
     return MailboxSpans(rows.select("mailbox_id", day - margin, day + margin).distinct())
 
 
+@dataclass(frozen=True)
+class IndexedBodies:
+    """Reads a ``table`` of bodies by ``day``, whose ``index`` has the ``day_no`` of each ``key_hash``."""
+
+    table: Table
+    index: Table
+
+    def __call__(self) -> DataFrame:
+        return self.table.read()
+
+    def on(self, days: MailboxSpans) -> DataFrame:
+        """The bodies that landed on these days; no other day is opened."""
+        return self.table.read(lambda bodies: bodies.where(days.hold(days_between("day"))), days.ranges())
+
+    def days_of(self, keys: DataFrame, _: MailboxSpans) -> MailboxSpans:
+        """The days on which these bodies landed. Keys that share a hash only add a day."""
+        entries = self.index.versions().where(near_keys(keys, BODY_KEY))
+        found = with_key_hash(keys, BODY_KEY).join(entries, "key_hash")
+        return MailboxSpans(found.selectExpr("mailbox_id", "day_no AS first", "day_no AS last").distinct())
+
+
+@dataclass(frozen=True)
+class _ScannedBodies:
+    """The same questions put to any decoded ``bodies``, with only Parquet's statistics for help."""
+
+    bodies: DataFrame
+
+    def on(self, days: MailboxSpans) -> DataFrame:
+        return self.bodies.where(days.hold(_landed_between))
+
+    def days_of(self, keys: DataFrame, searched: MailboxSpans) -> MailboxSpans:
+        strays = self.bodies.where(searched.have_mailbox() & ~searched.hold(_landed_between))
+        return days_around(strays.select(*BODY_KEY, "landed_at").join(keys, BODY_KEY, "left_semi"), "landed_at")
+
+
+def _landed_between(first: int, last: int) -> str:
+    return f"landed_at >= timestamp_seconds({first * DAY_S}) AND landed_at < timestamp_seconds({(last + 1) * DAY_S})"
+
+
 def measure(
-    with_sizes: Callable[[DataFrame], DataFrame], bodies: DataFrame, likely_days: MailboxSpans, scratch: Scratch
+    with_sizes: Callable[[DataFrame], DataFrame], bodies: ReadBodies, likely_days: MailboxSpans, scratch: Scratch
 ) -> Measured:
-    """Save ``with_sizes(bodies)``, whose rows list their ``absent_ids``, reading as few days as possible."""
-    likely = _landed_on(bodies, likely_days)
-    rows = scratch.save(with_sizes(bodies.where(likely)))
+    """Save ``with_sizes`` of the bodies, whose rows list their ``absent_ids``, reading as few days as possible."""
+    source = bodies if isinstance(bodies, IndexedBodies) else _ScannedBodies(bodies())
+    near = source.on(likely_days)
+    rows = scratch.save(with_sizes(near))
     absent = rows.selectExpr("mailbox_id", "message_id", "explode(absent_ids) AS attachment_id")
-    if not absent.isEmpty():
-        strays = bodies.where(likely_days.have_mailbox() & ~likely).select(*BODY_KEY, "landed_at")
-        if further_days := days_around(strays.join(absent, BODY_KEY, "left_semi"), "landed_at"):
-            likely |= _landed_on(bodies, further_days)
-            rows = scratch.save(with_sizes(bodies.where(likely)))
-    return Measured(rows, bodies.where(likely))
-
-
-def _landed_on(bodies: DataFrame, days: MailboxSpans) -> Column:
-    """Loaded bodies are partitioned by ``day``; landed ones have only Parquet's statistics."""
-    if "day" in bodies.columns:
-        return days.hold(days_between("day"))
-    return days.hold(
-        lambda first, last: (
-            f"landed_at >= timestamp_seconds({first * DAY_S}) AND landed_at < timestamp_seconds({(last + 1) * DAY_S})"
-        )
-    )
+    if not absent.isEmpty() and (further_days := source.days_of(absent, likely_days)):
+        near = source.on(likely_days | further_days)
+        rows = scratch.save(with_sizes(near))
+    return Measured(rows, near)

@@ -13,7 +13,7 @@ from mailsluice.functions.mime import KeptParts
 from mailsluice.functions.times import DAY_MS, LAST_MS
 from mailsluice.operators.messages import MESSAGE_KEY, current_messages
 from mailsluice.support.frames import broadcast_if_small, one_of
-from mailsluice.support.spans import Between, MailboxSpans
+from mailsluice.support.spans import MailboxSpans
 
 
 class Mail(Protocol):
@@ -30,25 +30,23 @@ def windows_ms(runs: DataFrame) -> DataFrame:
     )
 
 
-def narrow(fetches: DataFrame, searches: DataFrame | None, arrival_ms: str, at_the_scan: Between) -> DataFrame:
-    """The fetches inside a window of their own mailbox, and those that may supersede one of them.
+def has_windows(searches: DataFrame | None) -> bool:
+    """Whether these are runs, and not exports, which search all time."""
+    return searches is not None and "after_s" in searches.columns
 
-    ``arrival_ms`` is SQL for a fetch's arrival, and ``at_the_scan`` a looser test of a window that
-    the scan can use. Fetches of one message can disagree on its arrival. Rivals are therefore
-    looked for, in the key columns alone, among what has been fetched since a window's first fetch.
+
+def of_mailboxes(fetches: DataFrame, searches: DataFrame | None) -> DataFrame:
+    """The fetches in the searches' mailboxes; all of them without searches."""
+    return fetches if searches is None else fetches.where(one_of(searches, "mailbox_id"))
+
+
+def fetched_since(inside: DataFrame) -> MailboxSpans:
+    """For each mailbox, the milliseconds in which a fetch could supersede one of those ``inside`` its windows.
+
+    Fetches of one message can disagree on its arrival, so such a *rival* may lie outside the windows.
     """
-    if searches is None:
-        return fetches
-    if "after_s" not in searches.columns:
-        return fetches.where(one_of(searches, "mailbox_id"))
-    windows = MailboxSpans(windows_ms(searches))
-    within = windows.hold(lambda first, last: f"{arrival_ms} >= {first} AND {arrival_ms} <= {last}")
-    inside = fetches.where(windows.hold(at_the_scan) & within)
     first_day_ms = F.expr(f"min(unix_millis(fetched_at) - pmod(unix_millis(fetched_at), {DAY_MS}))")
-    since = MailboxSpans(inside.groupBy("mailbox_id").agg(first_day_ms, F.lit(LAST_MS)))
-    later = fetches.where(since.hold(lambda first, _: f"fetched_at >= timestamp_millis({first})") & ~within)
-    contested = broadcast_if_small(later.select(MESSAGE_KEY).join(inside, MESSAGE_KEY, "left_semi"))
-    return inside.unionByName(later.join(contested, MESSAGE_KEY, "left_semi"))
+    return MailboxSpans(inside.groupBy("mailbox_id").agg(first_day_ms, F.lit(LAST_MS)))
 
 
 def _dated_between(first_ms: int, last_ms: int) -> str:
@@ -65,5 +63,14 @@ class LandedMail:
         self._fetches, self._keep = fetches, keep
 
     def messages(self, searches: DataFrame | None = None) -> DataFrame:
-        wanted = narrow(self._fetches, searches, "try_cast(internal_date AS bigint)", _dated_between)
+        wanted = self._in_windows(searches) if has_windows(searches) else of_mailboxes(self._fetches, searches)
         return current_messages(wanted, self._keep)
+
+    def _in_windows(self, runs: DataFrame) -> DataFrame:
+        """The fetches inside a window of their own mailbox, and their rivals, which the key columns show."""
+        windows, arrival_ms = MailboxSpans(windows_ms(runs)), "try_cast(internal_date AS bigint)"
+        inside = windows.inside(self._fetches.where(windows.hold(_dated_between)), arrival_ms)
+        is_later = fetched_since(inside).hold(lambda first_ms, _: f"fetched_at >= timestamp_millis({first_ms})")
+        later = windows.outside(self._fetches.where(is_later), arrival_ms)
+        contested = broadcast_if_small(later.select(MESSAGE_KEY).join(inside, MESSAGE_KEY, "left_semi"))
+        return inside.unionByName(later.join(contested, MESSAGE_KEY, "left_semi"))

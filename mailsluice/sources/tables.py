@@ -86,7 +86,7 @@ class Tables:
         def planned(bodies: DataFrame) -> DataFrame:
             return with_log_lines(plan_delivery(decided, bodies)).select(*MESSAGE_KEY, "absent_ids", *columns)
 
-        return measure(planned, self.bodies(), days_of_windows(runs), Scratch(self.spark)).rows
+        return measure(planned, self.bodies, days_of_windows(runs), Scratch(self.spark)).rows
 
     def store(self, folder: str | None = None, isolate_by: str | None = None, kind: str = "tables") -> Store:
         """A store that starts with the stored objects and writes ``tables`` or real ``files`` below a folder."""

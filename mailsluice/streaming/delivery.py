@@ -24,12 +24,13 @@ from mailsluice.operators.labels import Marks, with_marks
 from mailsluice.operators.messages import MESSAGE_KEY, usable_fetches
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Table, View
+from mailsluice.sinks.table import KeepsTables, Table, View
 from mailsluice.sources.bodies import ReadBodies, days_around, measure
 from mailsluice.sources.schemas import SCHEMAS
 from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
 from mailsluice.support.frames import latest_per_key
 from mailsluice.support.scratch import Scratch
+from mailsluice.support.spans import near_keys, with_key_hash
 from mailsluice.support.threads import concurrently
 
 _FETCH = ["export_id", "fetch_id"]
@@ -46,10 +47,10 @@ _VERDICTS = """
     export_id bigint, fetch_id bigint, message_id string, manifest_path string, fetched_at timestamp,
     is_eligible boolean, reason string, n_missing bigint, absent_ids array<string>
 """
-_MARKS = "export_id bigint, mailbox_id bigint, message_id string, label_name string"
+_MARKS = "export_id bigint, mailbox_id bigint, message_id string, label_name string, key_hash bigint"
 
 
-class DeliveryStream:
+class DeliveryStream(KeepsTables):
     """Delivers a stream of fetches for exports of either kind; folder exports start from ``earlier`` marks.
 
     ``log`` lists what has been handed over, with each message's log record. A fetch that cannot be
@@ -68,7 +69,7 @@ class DeliveryStream:
     ):
         self._folder, self._exports, self._bodies, self._store, self._earlier = folder, exports, bodies, store, earlier
         self.log = Table(spark, f"{folder}/handed_over", _LOG)
-        self.marks = Table(spark, f"{folder}/marks", _MARKS)
+        self.marks = Table(spark, f"{folder}/marks", _MARKS, sort_by=["key_hash"])
         self.verdicts = Table(spark, f"{folder}/verdicts", _VERDICTS, _FETCH)
         held = self._located(spark.createDataFrame([], SCHEMAS["mail_messages"])).schema
         self.held = Table(spark, f"{folder}/waiting", held, merge=_still_waiting, max_commits=COMPACT_AT)
@@ -91,7 +92,7 @@ class DeliveryStream:
             decided = self._decide(located, run_id)
             plan = measure(
                 lambda bodies: with_outcome(with_sized_files(decided, bodies, _FETCH)),
-                self._bodies(),
+                self._bodies,
                 days_around(located, "fetched_at", margin=1),
                 scratch,
             )
@@ -104,7 +105,7 @@ class DeliveryStream:
             judged = plan.rows.withColumn("is_eligible", F.expr("is_unclaimed AND NOT too_long"))
             concurrently(spark, lambda: self.verdicts.commit(judged), lambda: self._hold(located, judged, logged))
             if self._has("local"):
-                self.marks.commit(logged.where("sink = 'local'"), run_id)
+                self.marks.commit(with_key_hash(logged.where("sink = 'local'"), _MESSAGE), run_id)
 
     def handed_over(self) -> DataFrame:
         """The log by export and message, with ``n_handed_over``, the number of its entries."""
@@ -148,7 +149,8 @@ class DeliveryStream:
             decided = with_decision(fetches, self._store.on(Shelves.of_paths(located, "manifest_path")))
         else:
             decided = always_download(fetches)
-        done = self.marks.read().join(located, _MESSAGE, "left_semi").selectExpr(*_MESSAGE, "'skip' AS as_marked")
+        marks = self.marks.read(lambda every: every.where(near_keys(located.where("sink = 'local'"), _MESSAGE)))
+        done = marks.join(located, _MESSAGE, "left_semi").selectExpr(*_MESSAGE, "'skip' AS as_marked")
         by_this_stream = F.col("prior_run_id").startswith(run_id.rstrip("0123456789"))
         return decided.join(done, _MESSAGE, "left").withColumns(
             {
@@ -169,11 +171,11 @@ def _still_waiting(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, _FETCH, ["commit_no"]).where("waits")
 
 
-class MailAndBodyStream:
+class MailAndBodyStream(KeepsTables):
     """Delivers while fetches and bodies land as two streams, in any order.
 
     Bodies are loaded into a table of the job's own. A waiting fetch is tried again as soon as a body
-    of its message is read, also without new mail, and costs the other batches nothing.
+    or another fetch of its message is read, and costs the other batches nothing.
     """
 
     def __init__(
@@ -187,10 +189,9 @@ class MailAndBodyStream:
         """Start or resume delivering a stream of fetches with a stream of bodies."""
 
         def take(batch: DataFrame, run_id: str) -> None:
-            new_bodies = batch.where("is_body").select(bodies.columns)
-            self.bodies.load(new_bodies)
-            served = self.delivery.waiting.read().join(new_bodies.select(MESSAGE_KEY).distinct(), MESSAGE_KEY)
-            self.delivery.deliver_batch(batch.where("is_body IS NULL").select(fetches.columns), run_id, served)
+            self.bodies.load(batch.where("is_body").select(bodies.columns))
+            woken = self.delivery.waiting.read().join(batch.select(MESSAGE_KEY).distinct(), MESSAGE_KEY)
+            self.delivery.deliver_batch(batch.where("is_body IS NULL").select(fetches.columns), run_id, woken)
 
         self._store.refuse_races(self._exports)
         either = fetches.unionByName(bodies.withColumn("is_body", F.lit(True)), allowMissingColumns=True)

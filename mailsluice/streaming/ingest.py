@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.functions.times import DAY_MS, HOUR_MS, floor_div, utc_day
-from mailsluice.jobs.ingest import MessageTable, by_day
+from mailsluice.jobs.ingest import BY_DAY, MessageTable
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import usable_fetches
-from mailsluice.sinks.table import Table
-from mailsluice.streaming.runner import COMPACT_AT, for_each_batch, touched_groups
+from mailsluice.sinks.table import KeepsTables, Table
+from mailsluice.streaming.runner import for_each_batch, touched_groups
 from mailsluice.support.spans import MailboxSpans, days_between
 
 
@@ -27,7 +27,7 @@ class MessageStream(MessageTable):
         return for_each_batch(fetches, self.load, self._folder, every)
 
 
-class ArrivalCounts:
+class ArrivalCounts(KeepsTables):
     """Exact counts of fetches, messages and late messages per mailbox and UTC hour of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=2)):
@@ -36,7 +36,7 @@ class ArrivalCounts:
             mailbox_id bigint, hour_start timestamp, n_fetches bigint, n_messages bigint,
             n_late bigint
         """
-        self.counts = Table(spark, f"{folder}/counts", schema, ["mailbox_id", "hour_start"], max_commits=COMPACT_AT)
+        self.counts = Table(spark, f"{folder}/counts", schema, ["mailbox_id", "hour_start"])
         seen = "mailbox_id bigint, hour_ms bigint, message_id string, fetch_id bigint, is_late boolean, day date"
         self._seen = Table(spark, f"{folder}/fetches", seen, partition_by="day")
 
@@ -61,7 +61,7 @@ class ArrivalCounts:
         )
 
 
-class BodyPairing:
+class BodyPairing(KeepsTables):
     """Pairs the attachments of each fetch with their bodies, which land separately.
 
     A stream-stream join without a watermark would hold every body in executor state for good.
@@ -73,7 +73,7 @@ class BodyPairing:
         self._folder, self._tolerance_us = folder, tolerance // timedelta(microseconds=1)
         pair = "fetch_id bigint, att_no int, attachment_id string, n_bytes bigint, content binary"
         either = f"{pair}, mailbox_id bigint, message_id string, landed_us bigint, is_body boolean, day date"
-        self._arrivals = Table(spark, f"{folder}/arrivals", either, partition_by="day")
+        self._arrivals = Table(spark, f"{folder}/arrivals", either, **BY_DAY)
         self.paired = Table(spark, f"{folder}/paired", pair, ["fetch_id", "att_no"])
 
     def start(self, fetches: DataFrame, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -100,10 +100,12 @@ class BodyPairing:
         return wanted.join(paired, key, "left").fillna("unpaired", "status")
 
     def _pair(self, batch: DataFrame, name: str) -> None:
-        new = self._arrivals.commit(by_day(batch.dropDuplicates([*BODY_KEY, "fetch_id", "att_no"])), name)
+        distinct = batch.dropDuplicates([*BODY_KEY, "fetch_id", "att_no"])
+        new = self._arrivals.commit(self._arrivals.arranged(distinct), name)
         ends = (floor_div(F.col("landed_us") + side * self._tolerance_us, 1000 * DAY_MS) for side in (-1, 1))
-        in_reach = MailboxSpans(new.select("mailbox_id", *ends).distinct()).hold(days_between("day"))
-        touched = self._arrivals.read().where(in_reach).join(new.select(BODY_KEY), BODY_KEY, "left_semi")
+        days = MailboxSpans(new.select("mailbox_id", *ends).distinct())
+        in_reach = self._arrivals.read(within=days.ranges()).where(days.hold(days_between("day")))
+        touched = in_reach.join(new.select(BODY_KEY), BODY_KEY, "left_semi")
         attachments = touched.where("NOT is_body").selectExpr(
             *BODY_KEY, "fetch_id", "att_no", "landed_us AS fetched_us"
         )

@@ -14,13 +14,13 @@ from mailsluice.operators.probes import UNPROCESSED
 from mailsluice.operators.search import find_matches, in_window
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.sinks.table import Lists, Table, View
+from mailsluice.sinks.table import KeepsTables, Lists, Table, View
 from mailsluice.streaming.runner import COMPACT_AT, for_each_batch, touched_groups
 from mailsluice.support.frames import per_run
 from mailsluice.support.scratch import Scratch
 
 
-class WorkQueue:
+class WorkQueue(KeepsTables):
     """A live ``queue`` of the messages that each waiting run still has to deliver."""
 
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, store: Store):
@@ -45,7 +45,7 @@ class WorkQueue:
             self.queue.commit(assessed.where(UNPROCESSED).selectExpr("*", work_kind))
 
 
-class MailWaits:
+class MailWaits(KeepsTables):
     """For each run, the first of its polls that finds matching mail, by the data's own times.
 
     Poll 0 is at the run's ``interval_end``. A run counts as ``timed_out`` until such mail is read.
@@ -105,7 +105,7 @@ class MailWaits:
         self.table.commit(self._earliest(polls))
 
 
-class ReportBursts:
+class ReportBursts(KeepsTables):
     """Each export's matches in ``bursts`` without a pause longer than ``gap``, and their newest.
 
     Session windows need a watermark and put a whole export in one task. Here the bursts are kept
@@ -128,7 +128,7 @@ class ReportBursts:
         """
         event = "export_id bigint, message_id string, arrival_ms bigint, day date"
         self._events = Table(spark, f"{folder}/events", event, partition_by="day")
-        self.daily_bursts = Lists(spark, f"{folder}/bursts", f"{schema}, day date", ["export_id", "day"], COMPACT_AT)
+        self.daily_bursts = Lists(spark, f"{folder}/bursts", f"{schema}, day date", ["export_id", "day"])
         self.bursts = View(lambda: self._joined(self.daily_bursts.read(), ["export_id"]))
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.sinks.table import Table
-from mailsluice.support.frames import one_of
+from mailsluice.support.spans import days_in
 
 # Tables of running totals are small, so they are compacted whenever they have this many commits.
 COMPACT_AT = 50
@@ -48,9 +48,9 @@ def for_each_batch(
 def touched_groups(facts: Table, batch: DataFrame, name: str, group: list[str]) -> DataFrame:
     """Add a batch to a table of narrow facts by ``day``, and return all facts of the groups that it touches.
 
-    Facts of different batches may repeat each other. Only the batch's own days are read, so a
+    Facts of different batches may repeat each other. Only the batch's own days are opened, so a
     late row costs its day and no state is kept for the others.
     """
-    new = facts.commit(batch.distinct().hint("rebalance", "day"), name)
-    on_its_days = facts.read().where(one_of(new.select("day").distinct(), "day"))
+    new = facts.commit(facts.arranged(batch.distinct()), name)
+    on_its_days = facts.read(within=days_in(new, "day"))
     return on_its_days.join(new.select(group).distinct(), group, "left_semi")

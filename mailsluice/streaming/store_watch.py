@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailsluice.functions import paths
 from mailsluice.operators.manifests import describe_manifests, newest_reports
-from mailsluice.sinks.table import Table
+from mailsluice.sinks.table import KeepsTables, Table
 from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.threads import concurrently
 
 
-class LatestManifests:
+class LatestManifests(KeepsTables):
     """Per root, ``pointers`` to the newest report; manifests that cannot count go to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,7 +49,7 @@ class LatestManifests:
             )
 
 
-class UnfinishedFolders:
+class UnfinishedFolders(KeepsTables):
     """Alerts for folders whose manifest has not followed their first file within ``patience``."""
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)):

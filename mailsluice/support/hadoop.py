@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# No path holds this.
+_SEPARATOR = "\0\0"
+
 
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -25,10 +28,19 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder; none if it does not exist. They leave the JVM in one piece."""
     file_system, path = _open(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else ()
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not file_system.exists(path):
+        return []
+    entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(entries, _SEPARATOR)
+    return sorted(entry.rpartition("/")[2] for entry in joined.split(_SEPARATOR) if entry)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file, and the folders above it, unless it is there."""
+    file_system, path = _open(spark, location)
+    file_system.createNewFile(path)
 
 
 def delete_on_exit(spark: SparkSession, folder: str) -> None:

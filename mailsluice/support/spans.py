@@ -1,4 +1,4 @@
-"""Ranges of times, days or paths as literal filters, which is what lets a scan skip partitions and files.
+"""Ranges of times, days, paths or hashes as literal filters, which is what lets a scan skip partitions and files.
 
 Such a filter passes at least the wanted rows. With very many ranges it gets coarser, and so only
 leaves more rows to the exact join behind it.
@@ -6,15 +6,16 @@ leaves more rows to the exact join behind it.
 
 import collections
 import functools
+import itertools
 import math
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.support.frames import few
+from mailsluice.support.frames import broadcast_if_small, few
 
 MAX_TERMS = 128
 
@@ -29,16 +30,27 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions, F.lit(False))
 
 
-def covering(ranges: Iterable[tuple[Bound, Bound]], limit: int = MAX_TERMS) -> list[tuple[Bound, Bound]]:
-    """At most ``limit`` ascending, disjoint ranges that cover the given inclusive ones."""
-    merged = []
+def merged(ranges: Iterable[tuple[Bound, Bound]]) -> list[tuple[Bound, Bound]]:
+    """Inclusive ranges in ascending order, with those that overlap or touch made one."""
+    joined = []
     for first, last in sorted(ranges):
-        if merged and (first - 1 if isinstance(first, int) else first) <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], last)
+        if joined and (first - 1 if isinstance(first, int) else first) <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], last)
         else:
-            merged.append((first, last))
-    step = max(math.ceil(len(merged) / limit), 1)
-    return [(merged[start][0], merged[start : start + step][-1][1]) for start in range(0, len(merged), step)]
+            joined.append((first, last))
+    return joined
+
+
+def covering(ranges: Iterable[tuple[Bound, Bound]], limit: int = MAX_TERMS) -> list[tuple[Bound, Bound]]:
+    """At most ``limit`` ascending, disjoint ranges that cover the given inclusive ones."""
+    exact = merged(ranges)
+    step = max(math.ceil(len(exact) / limit), 1)
+    return [(exact[start][0], exact[start : start + step][-1][1]) for start in range(0, len(exact), step)]
+
+
+def numbers_between(number: str) -> Between:
+    """The test of a number, given as SQL."""
+    return lambda first, last: f"{number} >= {first}L AND {number} <= {last}L"
 
 
 def days_between(column: str) -> Between:
@@ -46,42 +58,95 @@ def days_between(column: str) -> Between:
     return lambda first, last: f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
 
 
+def days_in(rows: DataFrame, column: str) -> list[tuple[int, int]] | None:
+    """The dates in a column as ranges of days counted from 1970; None if they are too many to list."""
+    listed = few(rows.select(F.unix_date(column)).dropna().distinct())
+    return None if listed is None else merged((day, day) for (day,) in listed)
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``key_hash``. A table that is sorted by it can be asked for single keys, whatever their days."""
+    return rows.withColumn("key_hash", F.xxhash64(*keys))
+
+
+def near_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test of ``key_hash`` that passes these rows' keys, and lets Parquet skip the pages between them."""
+    if (listed := few(rows.select(F.xxhash64(*keys)).distinct())) is None:
+        return F.lit(True)
+    spans = covering((key_hash, key_hash) for (key_hash,) in listed)
+    return F.expr(" OR ".join(["false", *itertools.starmap(numbers_between("key_hash"), spans)]))
+
+
 class MailboxSpans:
     """Inclusive ranges for each mailbox, from rows of a mailbox id, a first and a last number."""
 
-    def __init__(self, rows: DataFrame):
-        listed = few(rows)
-        self._terms = None if listed is None else self._shared_terms(listed)
+    def __init__(self, rows: DataFrame, listed: list[tuple[int, int, int]] | None = None):
+        self._rows, self._listed = rows, few(rows) if listed is None else listed
+        self._terms, self._is_exact = (None, False) if self._listed is None else self._shared_terms(self._listed)
 
     def __bool__(self) -> bool:
         return self._terms != {}
 
+    def __or__(self, other: "MailboxSpans") -> "MailboxSpans":
+        are_listed = self._listed is not None and other._listed is not None
+        return MailboxSpans(self._rows.union(other._rows), self._listed + other._listed if are_listed else None)
+
+    def ranges(self, unit: int = 1) -> list[tuple[int, int]] | None:
+        """The ranges of all mailboxes together, in whole units; None if they are too many to list."""
+        if self._listed is None:
+            return None
+        return merged((first // unit, last // unit) for _, first, last in self._listed)
+
     def hold(self, between: Between) -> Column:
-        """Whether a row lies in a range of its own mailbox."""
+        """A test for the scan, which passes at least the rows in a range of their own mailbox."""
         if not self._terms:
             return F.lit(bool(self))
         terms = (f"({self._among(mailboxes)} AND {between(*span)})" for span, mailboxes in self._terms.items())
         return F.expr(" OR ".join(terms))
 
+    def inside(self, rows: DataFrame, number: str) -> DataFrame:
+        """Exactly the rows whose number, given as SQL, lies in a range of their own mailbox."""
+        near = rows.where(self.hold(numbers_between(number)))
+        return near if self._is_exact else self._joined(near, number, "left_semi")
+
+    def outside(self, rows: DataFrame, number: str) -> DataFrame:
+        """Exactly the rows that have a number, but in no range of their own mailbox."""
+        if self._is_exact:
+            return rows.where(~self.hold(numbers_between(number)))
+        return self._joined(rows.where(f"{number} IS NOT NULL"), number, "left_anti")
+
     def have_mailbox(self) -> Column:
         """Whether a row's mailbox has any range."""
         return F.expr(self._among(set().union(*self._terms.values()))) if self._terms else F.lit(bool(self))
 
+    @functools.cached_property
+    def _table(self) -> DataFrame:
+        return broadcast_if_small(self._rows.toDF("span_mailbox", "span_first", "span_last").distinct())
+
+    def _joined(self, rows: DataFrame, number: str, how: str) -> DataFrame:
+        holds = f"mailbox_id = span_mailbox AND {number} >= span_first AND {number} <= span_last"
+        return rows.join(self._table, F.expr(holds), how)
+
     @staticmethod
     def _among(mailboxes: set[int]) -> str:
         return f"mailbox_id IN ({', '.join(f'{mailbox}L' for mailbox in sorted(mailboxes))})"
 
     @staticmethod
-    def _shared_terms(rows: list[tuple[int, int, int]]) -> dict[tuple[int, int], set[int]]:
-        """The mailboxes of each range: the exact ranges, or else one per mailbox, or else one for all."""
-        by_mailbox = collections.defaultdict(list)
+    def _shared_terms(rows: list[tuple[int, int, int]]) -> tuple[dict[tuple[int, int], set[int]], bool]:
+        """The mailboxes of each range, and whether the ranges are the exact ones.
+
+        Too many ranges are rounded outwards until enough of them coincide. Each grows only by the
+        rounding, so the long range of one mailbox never becomes that of another.
+        """
+        by_mailbox, terms = collections.defaultdict(list), collections.defaultdict(set)
         for mailbox, first, last in rows:
             by_mailbox[mailbox].append((first, last))
-        for limit in (MAX_TERMS, 1):
-            terms = collections.defaultdict(set)
-            for mailbox, ranges in by_mailbox.items():
-                for span in covering(ranges, limit):
-                    terms[span].add(mailbox)
-            if len(terms) <= MAX_TERMS:
-                return dict(sorted(terms.items()))
-        return {covering(terms, 1)[0]: set(by_mailbox)}
+        for mailbox, ranges in by_mailbox.items():
+            for span in merged(ranges):
+                terms[span].add(mailbox)
+        end, step = max((last for _, last in terms), default=0), 1
+        while len(terms) > MAX_TERMS:
+            finer, terms, step = terms, collections.defaultdict(set), 2 * step
+            for (first, last), mailboxes in finer.items():
+                terms[first - first % step, min(last | (step - 1), end)] |= mailboxes
+        return dict(sorted(terms.items())), step == 1

@@ -28,3 +28,8 @@ def die_after_commit(table):
         raise Died
 
     table.commit = commit_and_die
+
+
+def make_unreadable(files):
+    """Corrupts some files on purpose, so that a job fails if it opens one."""
+    assert [file.write_bytes(b"unreadable") for file in files]

@@ -19,7 +19,7 @@ from mailsluice.operators.settings import as_mail_probes
 from mailsluice.sources import mail
 from mailsluice.support import frames
 from mailsluice.support.scratch import Scratch
-from mailsluice.support.spans import MailboxSpans
+from mailsluice.support.spans import MailboxSpans, numbers_between
 from tests.brute_force import expected
 from tests.brute_force.world import World
 from tests.builders import (
@@ -129,8 +129,9 @@ def test_ranges_beyond_the_limit_get_coarser_but_lose_nothing(spark):
     rows = spark.range(3000).selectExpr("id % 300 AS mailbox_id", "id * 7 AS n")
     for wanted in (rows.limit(50), rows.where("mailbox_id < 20"), rows.where("n < 9000")):
         spans = MailboxSpans(wanted.select("mailbox_id", "n", "n"))
-        passed = rows.where(spans.hold(lambda first, last: f"n BETWEEN {first} AND {last}"))
-        assert_same_rows(passed, wanted.collect())
+        assert wanted.where(~spans.hold(numbers_between("n"))).isEmpty()
+        assert_same_rows(spans.inside(rows, "n"), wanted.collect())
+        assert_same_rows(spans.outside(rows, "n"), rows.exceptAll(wanted).collect())
 
 
 @pytest.fixture(scope="module")
@@ -166,6 +167,27 @@ def test_no_payload_outside_its_mailboxs_windows_is_parsed(history, parsed):
     assert parsed == {(1, f"m{n}") for n in range(3)} | {(2, f"m{n}") for n in range(30)}
 
 
+def test_a_thousand_windows_and_an_open_backfill_are_all_obeyed(spark, tmp_path, parsed):
+    days = {box: NOON - timedelta(days=box) for box in range(1001)}
+    ranges = [run(box, box, date_from=str(at.date()), date_to=str(at.date())) for box, at in days.items() if box]
+    shifts = {"long_ago": -400, "before": -1, "inside": 0, "after": 1}
+    folder = write_tables(
+        tmp_path,
+        mail_messages=[
+            fetch(name, arrival=at + timedelta(days=shift), mailbox_id=box)
+            for box, at in days.items()
+            for name, shift in shifts.items()
+        ],
+        export_configs=[export(box, mailbox_id=box) for box in days],
+        export_runs=[run(0, 0, date_to="2026-03-31"), *ranges],
+    )
+    tables = Tables(spark, folder)
+    tables.messages(runs := tables.due_runs())
+    assert parsed == {(box, "inside") for box in days} | {(0, name) for name in shifts}
+    at_the_scan = MailboxSpans(mail.windows_ms(runs)).hold(numbers_between("bigint(internal_date)"))
+    assert tables.fetches().where(at_the_scan).where("message_id = 'long_ago'").count() == 1
+
+
 def test_the_mail_probe_stops_at_a_recent_match(history, parsed):
     assert matching_mail(history.messages, as_mail_probes(history.due_runs("run_key = 2")), None).first().has_mail
     assert parsed == {(2, "m0"), (2, "m1")}
