@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsluice.functions.columns import total
 from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
-from mailsluice.operators.contents import with_contents
+from mailsluice.operators.contents import with_bytes
 from mailsluice.operators.decisions import (
     DOWNLOADED,
     decide,
@@ -31,12 +32,20 @@ from mailsluice.support.threads import concurrently
 
 
 def store_messages(plan: Measured, store: Store) -> None:
-    """Write the files, and after all of them the manifests, of the downloads in a plan."""
-    downloads = plan.rows.where(DOWNLOADED)
+    """Write the files, and after all of them the manifests, of the downloads in a plan.
+
+    The plan knows their number and size, and so how many tasks they need.
+    """
+    spark, downloads = plan.rows.sparkSession, plan.rows.where(DOWNLOADED)
+    n_messages, n_files, n_bytes = downloads.agg(F.count("*"), total("n_files"), total("n_bytes")).first()
+    if not n_messages:
+        return
     files = downloads.selectExpr(*store.scope, *MESSAGE_KEY, "inline(files)")
+    filled = with_bytes(files, plan.bodies, n_files, store.write_tasks(spark, n_files, n_bytes))
     lost = F.raise_error(F.format_string("The body of %s has gone since planning", "file_path"))
-    store.files.put(with_contents(files, plan.bodies, "content").withColumn("file_bytes", F.coalesce("content", lost)))
-    store.manifests.put(downloads.withColumn("manifest_bytes", manifest_document().cast("binary")))
+    store.files.put(filled.withColumn("file_bytes", F.coalesce("content", lost)))
+    manifests = downloads.repartition(store.write_tasks(spark, n_messages), "manifest_path")
+    store.manifests.put(manifests.withColumn("manifest_bytes", manifest_document().cast("binary")))
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,9 @@ from mailsluice.functions.base64url import decoded, decoded_length
 
 BODY_KEY = ["mailbox_id", "message_id", "attachment_id"]
 
+# As 8-byte hashes, the keys of this many files are small enough to broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 @functools.cache
 def _length_and_bytes(text: str) -> tuple[Column, Column]:
@@ -56,3 +59,20 @@ def with_contents(files: DataFrame, bodies: DataFrame, *wanted: str) -> DataFram
             *(f"nvl2(attachment_id, body.{name}, inline.{name}) AS {name}" for name in wanted),
         )
     )
+
+
+def with_bytes(files: DataFrame, bodies: DataFrame, n_files: int, n_tasks: int) -> DataFrame:
+    """Add the ``content`` of each of ``n_files`` attachments, in ``n_tasks`` even partitions.
+
+    The bytes cross one shuffle, which drops copies, joins and spreads at once. Bodies that nobody
+    needs stay behind at the scan, unless the files are too many to be named there.
+    """
+    offered, key_hash = bodies.selectExpr(*BODY_KEY, "content AS fetched"), F.xxhash64(*BODY_KEY)
+    if n_files <= MAX_BROADCAST_KEYS:
+        needed = F.broadcast(files.select(key_hash.alias("needed")))
+        offered = offered.join(needed, key_hash == F.col("needed"), "left_semi")
+    fetched = offered.repartition(n_tasks, *BODY_KEY).dropDuplicates(BODY_KEY)
+    joined = files.repartition(n_tasks, *BODY_KEY).join(fetched.hint("merge"), BODY_KEY, "left")
+    text = F.col("inline_text")
+    content = F.when(F.isnotnull("attachment_id"), F.col("fetched")).when(decoded_length(text) >= 0, decoded(text))
+    return joined.select(*files.columns, content.alias("content"))

@@ -97,10 +97,7 @@ def _each(action: Callable, locations: list[str | None], *arguments: list) -> It
 
 
 def write_files(rows: DataFrame, location: Column, content: Column, systems: FileSystems) -> None:
-    """Write one file per row. Lost, repeated and speculative tasks leave the same files.
-
-    The time goes into requests and not into bytes, so every core gets the same number of files.
-    """
+    """Write one file per row, from the rows' own partitions. Lost and repeated tasks leave the same files."""
 
     def write_batches(batches: Batches) -> Batches:
         for batch in batches:
@@ -108,8 +105,7 @@ def write_files(rows: DataFrame, location: Column, content: Column, systems: Fil
         yield from ()
 
     objects = rows.select(location.alias("location"), content.alias("content"))
-    spread = objects.repartition(rows.sparkSession.sparkContext.defaultParallelism, "location")
-    spread.mapInArrow(write_batches, "location string").write.format("noop").mode("append").save()
+    objects.mapInArrow(write_batches, "location string").write.format("noop").mode("append").save()
 
 
 def read_files(rows: DataFrame, location: Column, name: str, systems: FileSystems) -> DataFrame:

@@ -9,6 +9,7 @@ writes. Runs that share a prefix can then be executed side by side in one job.
 """
 
 import copy
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -25,6 +26,13 @@ from mailsluice.support import hadoop
 
 Digest = Callable[[Column], Column]
 
+# What one task writes, and so has to write again if its executor is lost. A real file costs a request.
+TASK_BYTES = 128 * 2**20
+TASK_FILES = 5_000
+TASK_ROWS = 500_000
+# Fewer objects than this are not worth another task, even if a core is idle.
+_FEWEST_PER_TASK = 50
+
 
 def _whole(content: Column) -> Column:
     return content
@@ -34,7 +42,10 @@ class Objects(Protocol):
     """The objects of one kind, ``file`` or ``manifest``."""
 
     def put(self, objects: DataFrame) -> None:
-        """Store each row's ``<kind>_bytes`` under its ``<kind>_path``, replacing what is there."""
+        """Store each row's ``<kind>_bytes`` under its ``<kind>_path``, replacing what is there.
+
+        The rows are not shuffled, so they should come in the store's number of ``write_tasks``.
+        """
 
     def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
         """Add the ``<kind>_bytes`` at each row's ``<kind>_path``; null if nothing is there.
@@ -53,17 +64,23 @@ class Store:
     files: Objects
     manifests: Objects
     scope: tuple[str, ...] = ()
+    objects_per_task: int = TASK_ROWS
+
+    def write_tasks(self, spark: SparkSession, n_objects: int, n_bytes: int = 0) -> int:
+        """The number of tasks that keeps each one's share of a load small, and the cores busy."""
+        busy = min(spark.sparkContext.defaultParallelism, n_objects / _FEWEST_PER_TASK)
+        return math.ceil(max(n_objects / self.objects_per_task, n_bytes / TASK_BYTES, busy, 1))
 
     def on(self, shelves: Shelves) -> "Store":
         """The same store for lookups on these shelves, with the rest skipped at the scan."""
-        return Store(self.files.on(shelves), self.manifests.on(shelves), self.scope)
+        return replace(self, files=self.files.on(shelves), manifests=self.manifests.on(shelves))
 
     def over(self, manifests: DataFrame | None = None, files: DataFrame | None = None) -> "Store":
         """This store on top of tables of objects, which show wherever it has none and are never changed."""
-        return Store(
-            self.files if files is None else LayeredObjects("file", self.files, files),
-            self.manifests if manifests is None else LayeredObjects("manifest", self.manifests, manifests),
-            self.scope,
+        return replace(
+            self,
+            files=self.files if files is None else LayeredObjects("file", self.files, files),
+            manifests=self.manifests if manifests is None else LayeredObjects("manifest", self.manifests, manifests),
         )
 
     def refuse_races(self, writers: DataFrame) -> None:
@@ -168,4 +185,5 @@ def file_store(folder: str | None = None, isolate_by: str | None = None, s3: fs.
         FileObjects("file", scope, folder, systems),
         FileObjects("manifest", scope, folder, systems),
         scope,
+        TASK_FILES,
     )

@@ -2,21 +2,24 @@
 
 import re
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailsluice import BodyTable, MessageTable, Tables, resolve_attachments, table_store
 from mailsluice.__main__ import ready_made_queries
-from mailsluice.jobs.delivery import Delivery
+from mailsluice.jobs.delivery import Delivery, store_messages
 from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.resolution import FileInbox
-from mailsluice.operators.decisions import located_matches
+from mailsluice.operators.decisions import located_matches, plan_delivery
 from mailsluice.operators.messages import current_messages
 from mailsluice.operators.probes import matching_mail
 from mailsluice.operators.settings import as_mail_probes
+from mailsluice.sinks.stores import Store
 from mailsluice.sources import mail
+from mailsluice.sources.bodies import Measured
 from mailsluice.support import frames
 from mailsluice.support.scratch import Scratch
 from mailsluice.support.spans import MailboxSpans, numbers_between
@@ -206,6 +209,22 @@ def test_a_run_reads_only_its_days_of_loaded_tables(spark, history, plan_of, tmp
         assert re.search(rf"/{table}/commit=.*\nPartitionFilters: .* >= 2026-{first_day}", plan)
 
 
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_bytes_cross_one_shuffle_into_as_many_tasks_as_the_load_needs(spark, history, plan_of, monkeypatch, max_keys):
+    monkeypatch.setattr("mailsluice.operators.contents.MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr("mailsluice.sinks.stores.TASK_BYTES", 10)
+    written, runs = [], history.due_runs("run_key = 2")
+    rows = Scratch(spark).save(plan_delivery(history.decisions(runs), history.bodies()))
+    noting = SimpleNamespace(put=written.append)
+    store_messages(Measured(rows, history.bodies().union(history.bodies())), Store(noting, noting, objects_per_task=6))
+    files, manifests = written
+    plan_of(rows)
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan_of(files.select("file_path", "file_bytes")))
+    assert len(shuffles) == 2 and sum(bool(re.search(r"\b(fetched|body_data)#", text)) for text in shuffles) == 1
+    assert (files.rdd.getNumPartitions(), manifests.rdd.getNumPartitions()) == (21, 5)
+    assert_same_rows(files.select("file_bytes"), [(b"fetched",)] * 30)
+
+
 def test_dry_runs_and_single_lists_narrow_the_given_tables(spark, history, plan_of):
     plan = plan_of(history.outcomes(history.due_runs("run_key = 1"), "outcome"))
     assert "GreaterThanOrEqual(manifest_path,s3://bucket/in/dt=2026-03-17)" in plan
