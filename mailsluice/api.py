@@ -9,7 +9,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,13 @@ from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.resolution import Resolution
 from mailsluice.operators import probes, settings
+from mailsluice.operators.decisions import located_hits
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.resolver import PICK_MODES
 from mailsluice.operators.search import find_candidates
 from mailsluice.operators.search_string import check_search_strings, with_search_strings
 from mailsluice.sinks.stores import Store
+from mailsluice.sinks.table import KeepsTables
 from mailsluice.sources.bodies import ReadBodies
 from mailsluice.sources.mail import Mail
 from mailsluice.sources.schemas import SCHEMAS
@@ -155,7 +157,7 @@ def resolve_attachments(
     return files.select("seq", "full_path").orderBy("seq")
 
 
-class Exporter:
+class Exporter(KeepsTables):
     """Probes and delivers single runs. Runs under one root must not overlap in time.
 
     ``mail`` is a ``LandedMail`` or a ``MessageTable``, and ``bodies`` a function that reads the
@@ -179,19 +181,20 @@ class Exporter:
     def find_messages(self, export: Export, run: Run) -> DataFrame:
         """The messages that the run has to consider, each with its ``matched`` attachments."""
         search = self._search(export, run)
-        found = find_candidates(self._messages(export, search), search, self.ledger.marks())
+        found = find_candidates(self._messages(export, search), search, self.ledger.marks(search))
         return found.select("message_id", "arrival_ms", "sender", "subject", "matched")
 
     def has_mail(self, export: Export, run: Run) -> bool:
         """Whether the mailbox holds any matching mail, delivered or not. A recent match ends the search."""
         search = settings.as_mail_probes(self._search(export, run))
         mail = functools.partial(self._messages, export)
-        return probes.matching_mail(mail, search, self.ledger.marks()).first().has_mail
+        return probes.matching_mail(mail, search, self.ledger.marks(search)).first().has_mail
 
     def has_new_work(self, export: Export, run: Run) -> bool:
-        """Whether any matching message has not been processed by another run."""
+        """Whether any matching message has not been processed by another run. The oldest ends the search."""
         search = self._search(export, run)
-        probe = probes.probe_store(self._messages(export, search), search, self._store, self.ledger.marks()).first()
+        mail = functools.partial(self._messages, export)
+        probe = probes.probe_store(mail, search, self._store, self.ledger.marks(search)).first()
         if probe.answer == "error":
             raise ManifestError(f"The manifest of message {probe.message_id} is damaged")
         return probe.answer == "work"
@@ -199,33 +202,46 @@ class Exporter:
     def deliver(self, export: Export, run: Run) -> DataFrame:
         """Execute the run and return its hand-over list, which is empty if nothing was new."""
         search = self._search(export, run)
-        summary = self._delivery.run(self._messages(export, search), search).first()
+        records = self._delivery.run_with_records(self._messages(export, search), search)
+        summary = records.summaries.first()
         log.info("Run %s of %s ended: %s", run.run_id, export.source_name, summary.asDict())
-        is_own = F.col("run_key") == summary.run_key
         if summary.status == "failed":
-            example = self.journal.failures().where(is_own).first()
+            example = records.outcomes.where("outcome = 'failed'").first()
             raise DeliveryError(f"{summary.n_failed} message(s) failed, such as {example.message_id}: {example.reason}")
-        handoffs = self.journal.handoffs.read().where(is_own)
-        return handoffs.select("entry_id", "manifest_path").orderBy("entry_id")
+        return records.handoffs.select("entry_id", "manifest_path").orderBy("entry_id")
+
+    def dropped_mail(self, export: Export, run: Run) -> DataFrame:
+        """Record and return the mail that the run finds but drops. ``deliver`` records the same."""
+        search = self._search(export, run)
+        return self._delivery.report_dropped(located_hits(self._messages(export, search), search), search)
 
     def backfill(
         self,
         export: Export,
         run_id: str,
+        interval_end: datetime,
         date_from: date | str | None,
         date_to: date | str | None,
         overwrite: bool | str = True,
     ) -> DataFrame:
-        """Deliver a range of days, both inclusive, by default replacing what is stored for them."""
+        """Deliver a range of days, both inclusive, by default replacing what is stored for them.
+
+        The ages in a search string count back from ``interval_end``, which a retry must repeat.
+        """
         if date_from is None and date_to is None:
             raise SettingsError("a backfill needs date_from or date_to")
-        return self.deliver(export, Run(run_id, datetime.now(UTC), None, overwrite, date_from, date_to))
+        return self.deliver(export, Run(run_id, interval_end, None, overwrite, date_from, date_to))
 
     def daily_export(self, export: Export, run: Run, pick: str = "all") -> DataFrame:
-        """Probe, deliver if there is new work, and return the delivered files in order."""
+        """Probe, deliver if there is new work, and return the delivered files in order.
+
+        Dropped mail is recorded either way, since a renamed report looks like a day without work.
+        """
         _check_pick(pick)
-        handed_over = self.deliver(export, run) if self.has_new_work(export, run) else []
-        return resolve_attachments(self._spark, self._store, handed_over, pick)
+        if self.has_new_work(export, run):
+            return resolve_attachments(self._spark, self._store, self.deliver(export, run), pick)
+        self.dropped_mail(export, run)
+        return resolve_attachments(self._spark, self._store, [], pick)
 
     def _search(self, export: Export, run: Run) -> DataFrame:
         search = _as_search(self._spark, export, run)
@@ -234,7 +250,7 @@ class Exporter:
         strings = search.select("export_id", F.lit(export.search_string).alias("search_string"))
         if reason := check_search_strings(strings).first().reason:
             raise SettingsError(f"search_string is not valid: {reason}")
-        return with_search_strings(search, strings, self.ledger.marks().labels)
+        return with_search_strings(search, strings, self.ledger.labels())
 
     def _messages(self, export: Export, search: DataFrame) -> DataFrame:
         return self._mail.messages(search).where(export.condition or "true")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsluice.jobs.delivery import Delivery
 from mailsluice.jobs.resolution import Resolution
-from mailsluice.operators.decisions import located_matches
+from mailsluice.operators.decisions import located_hits, matches_among
 from mailsluice.operators.probes import new_work
-from mailsluice.sinks.table import Lists, Table
+from mailsluice.sinks.table import KeepsTables, Lists, Table
 from mailsluice.support.frames import broadcast_if_small, one_of
 from mailsluice.support.scratch import Scratch
+from mailsluice.support.threads import concurrently
 
 _STAGE = """CASE
     WHEN answer != 'work' THEN 'probe' WHEN status != 'delivered' THEN 'delivery' ELSE 'resolving'
@@ -18,7 +19,7 @@ _STATUS = """CASE
 END AS status"""
 
 
-class DailyFlow:
+class DailyFlow(KeepsTables):
     """Takes runs from end to end. One run's failure never touches another's results.
 
     ``file_lists`` holds each run's files in order. ``statuses`` records it as ``delivered``,
@@ -38,19 +39,23 @@ class DailyFlow:
         """Run the flow and return the file lists that it wrote. Mail is searched only once."""
         delivery = self._delivery
         with Scratch(self._spark) as scratch:
-            decided = scratch.save(delivery.decide(located_matches(messages, runs), runs))
+            hits = scratch.save(located_hits(messages, runs))
+            _, decided = concurrently(
+                self._spark,
+                lambda: delivery.report_dropped(hits, runs),
+                lambda: scratch.save(delivery.decide(matches_among(hits), runs)),
+            )
             answers = broadcast_if_small(new_work(decided, runs).select("run_key", "answer").join(runs, "run_key"))
             working, idle = answers.where("answer = 'work'"), answers.where("answer != 'work'")
             work = decided.where(one_of(working, "run_key"))
-            summaries = delivery.execute(delivery.plan(work, working, scratch), working)
-            handoffs = delivery.journal.handoffs
+            records = delivery.execute(delivery.plan(work, working, scratch), working)
             picks = working.selectExpr("run_key", "coalesce(pick_mode, 'all') AS pick_mode")
-            entries = handoffs.read().join(picks, "run_key")
-            handoffs.commit(entries.limit(0), idle)
+            entries = records.handoffs.join(picks, "run_key")
+            delivery.journal.handoffs.commit(entries.limit(0), idle)
 
             files, failures = self.resolution.resolve(entries, scratch, runs)
             written = self.file_lists.commit(files, runs)
 
-            stages = answers.join(summaries, "run_key", "left").join(failures, "run_key", "left")
+            stages = answers.join(records.summaries, "run_key", "left").join(failures, "run_key", "left")
             self.statuses.commit(stages.selectExpr("run_key", _STATUS, _STAGE))
             return written

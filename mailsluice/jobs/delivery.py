@@ -6,6 +6,7 @@ those that carry its own run id. Any number of runs is executed by the same few
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,17 @@ from mailsluice.operators.contents import with_bytes
 from mailsluice.operators.decisions import (
     DOWNLOADED,
     decide,
-    located_matches,
+    dropped_mail,
+    located_hits,
     manifest_document,
+    matches_among,
     plan_delivery,
     summarise_runs,
 )
 from mailsluice.operators.messages import MESSAGE_KEY
 from mailsluice.operators.settings import warn_of_ignored_lookback
 from mailsluice.sinks.stores import Store
+from mailsluice.sinks.table import KeepsTables
 from mailsluice.sources.bodies import Measured, ReadBodies, days_of_windows, measure
 from mailsluice.support.frames import broadcast_if_small, one_of
 from mailsluice.support.scratch import Scratch
@@ -48,8 +52,16 @@ def store_messages(plan: Measured, store: Store) -> None:
     store.manifests.put(manifests.withColumn("manifest_bytes", manifest_document().cast("binary")))
 
 
+class Records(NamedTuple):
+    """What some runs have just added to the journal. Reading it opens no other run's files."""
+
+    outcomes: DataFrame
+    handoffs: DataFrame
+    summaries: DataFrame
+
+
 @dataclass(frozen=True)
-class Delivery:
+class Delivery(KeepsTables):
     """Delivers runs into a store, taking bytes from decoded ``bodies``.
 
     Manifests and bodies are read for the runs' own days only, so a run costs its window and not
@@ -63,19 +75,34 @@ class Delivery:
 
     def run(self, messages: DataFrame, runs: DataFrame) -> DataFrame:
         """Execute valid runs side by side and return their summaries."""
+        return self.run_with_records(messages, runs).summaries
+
+    def run_with_records(self, messages: DataFrame, runs: DataFrame) -> Records:
+        """Execute valid runs side by side and return all that they have recorded."""
+        self.store.refuse_races(runs)
         with Scratch(runs.sparkSession) as scratch:
-            return self.execute(self.plan(self.decide(located_matches(messages, runs), runs), runs, scratch), runs)
+            hits = scratch.save(located_hits(messages, runs))
+            _, plan = concurrently(
+                runs.sparkSession,
+                lambda: self.report_dropped(hits, runs),
+                lambda: self.plan(self.decide(matches_among(hits), runs), runs, scratch),
+            )
+            return self.execute(plan, runs)
+
+    def report_dropped(self, hits: DataFrame, runs: DataFrame) -> DataFrame:
+        """Record and return the located hits that are no candidates, by the marks as they are now."""
+        return self.journal.dropped.commit(dropped_mail(hits, runs, self.ledger.marks(runs)), runs)
 
     def decide(self, located: DataFrame, runs: DataFrame) -> DataFrame:
         """The candidates among the runs' located matches, decided by the store and marks as they are now."""
-        return decide(located, runs, self.store, self.ledger.marks())
+        return decide(located, runs, self.store, self.ledger.marks(runs))
 
     def plan(self, decided: DataFrame, runs: DataFrame, scratch: Scratch) -> Measured:
         """The candidates' outcomes. They are saved: recomputed after the first writes, they would differ."""
-        return measure(lambda bodies: plan_delivery(decided, bodies), self.bodies(), days_of_windows(runs), scratch)
+        return measure(lambda bodies: plan_delivery(decided, bodies), self.bodies, days_of_windows(runs), scratch)
 
-    def execute(self, plan: Measured, runs: DataFrame) -> DataFrame:
-        """Carry out a plan and return its runs' summaries, which are written after everything else.
+    def execute(self, plan: Measured, runs: DataFrame) -> Records:
+        """Carry out a plan. Its runs' summaries are written after everything else.
 
         A run with a failed message keeps what else it stored, but hands over and marks nothing.
         """
@@ -87,8 +114,8 @@ class Delivery:
             lambda: broadcast_if_small(summarise_runs(plan.rows, runs)),
         )
         unfailed = one_of(summaries.where("status != 'failed'"), "run_key")
-        self.journal.record(plan.rows, runs, hands_over=unfailed)
+        outcomes, handoffs = self.journal.record(plan.rows, runs, hands_over=unfailed)
         marking = unfailed & F.col("mark_processed")
         if not runs.where(marking).isEmpty():
             self.ledger.mark(plan.rows.where(marking), runs.where(marking))
-        return self.journal.summaries.commit(summaries.coalesce(1))
+        return Records(outcomes, handoffs, self.journal.summaries.commit(summaries.coalesce(1)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsluice.operators.decisions import DELIVERED, DOWNLOADED, log_records, with_log_lines
-from mailsluice.sinks.table import Lists, Table
+from mailsluice.sinks.table import KeepsTables, Lists, Table
 from mailsluice.sources.schemas import SCHEMAS
 from mailsluice.support.threads import concurrently
 
@@ -13,26 +13,34 @@ _OUTCOMES = """
     file_paths array<string>, n_files bigint, n_bytes bigint, handed_over boolean,
     subject_line string, name_lines array<string>
 """
+_DROPPED = """
+    run_key bigint, message_id string, arrival_ms bigint, reason string, label_name string,
+    attachment_pattern string, filenames array<string>
+"""
 _SUMMARIES = """
     run_key bigint, status string, n_downloaded bigint, n_files bigint, n_bytes bigint,
     n_redelivered bigint, n_skipped bigint, n_failed bigint
 """
+# A prime, so that keys that go up in steps still fill all buckets.
+_RUN_BUCKETS = 13
 
 
-class Journal:
-    """Each run's ``outcomes`` per message, its list of ``handoffs`` and, once it is finished, its summary.
+class Journal(KeepsTables):
+    """Each run's ``dropped`` mail, ``outcomes`` per candidate, ``handoffs`` and, once it is finished, its summary.
 
     A later attempt of a run replaces all rows of an earlier one, also with fewer or none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.outcomes = Lists(spark, f"{folder}/outcomes", _OUTCOMES, owner=["run_key"])
-        self.handoffs = Lists(spark, f"{folder}/handoffs", SCHEMAS["handoff_lists"], owner=["run_key"])
+        by_run = {"owner": ["run_key"], "n_buckets": _RUN_BUCKETS}
+        self.dropped = Lists(spark, f"{folder}/dropped", _DROPPED, **by_run)
+        self.outcomes = Lists(spark, f"{folder}/outcomes", _OUTCOMES, **by_run)
+        self.handoffs = Lists(spark, f"{folder}/handoffs", SCHEMAS["handoff_lists"], **by_run)
         self.summaries = Table(spark, f"{folder}/summaries", _SUMMARIES, ["run_key"])
 
-    def record(self, plan: DataFrame, runs: DataFrame, hands_over: Column) -> None:
-        """Write down a plan that has been stored, and list the deliveries of the runs that hand over."""
+    def record(self, plan: DataFrame, runs: DataFrame, hands_over: Column) -> tuple[DataFrame, DataFrame]:
+        """Write down a plan that has been stored, and the deliveries of the runs that hand over; return both."""
         outcomes = with_log_lines(plan.withColumn("hands_over", hands_over)).selectExpr(
             "* EXCEPT (n_files, n_bytes)",
             "n_new_files AS n_files",
@@ -45,7 +53,7 @@ class Journal:
             .orderBy("run_key", "arrival_ms", "message_id")
             .withColumn("entry_id", F.monotonically_increasing_id())
         )
-        concurrently(
+        return concurrently(
             self._spark, lambda: self.outcomes.commit(outcomes, runs), lambda: self.handoffs.commit(handoffs, runs)
         )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsluice.jobs.delivery import Delivery
-from mailsluice.operators.decisions import located_matches, with_outcome, with_sized_files
+from mailsluice.operators.decisions import located_hits, matches_among, with_outcome, with_sized_files
 from mailsluice.sources.bodies import days_of_windows, measure
 from mailsluice.support.frames import broadcast_if_small, one_of
 from mailsluice.support.scratch import Scratch
@@ -21,15 +21,17 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
     queue = Window.partitionBy("root_path").orderBy("interval_end", "run_key")
     waiting = broadcast_if_small(unfinished.withColumn("turn", F.row_number().over(queue)))
     n_turns = waiting.agg(F.max("turn")).first()[0] or 0
-    located = located_matches(messages, waiting)
     with Scratch(runs.sparkSession) as scratch:
+        hits = scratch.save(located_hits(messages, waiting))
         sized = measure(
-            lambda bodies: with_sized_files(located, bodies, ["run_key", "message_id"]),
+            lambda bodies: with_sized_files(matches_among(hits), bodies, ["run_key", "message_id"]),
             delivery.bodies,
             days_of_windows(waiting),
             scratch,
         )
         for number in range(1, n_turns + 1):
             turn = waiting.where(F.col("turn") == number)
-            decided = delivery.decide(sized.rows.where(one_of(turn, "run_key")), turn)
+            has_its_turn = one_of(turn, "run_key")
+            delivery.report_dropped(hits.where(has_its_turn), turn)
+            decided = delivery.decide(sized.rows.where(has_its_turn), turn)
             delivery.execute(sized._replace(rows=scratch.save(with_outcome(decided))), turn)

@@ -18,7 +18,7 @@ from mailsluice.operators.contents import with_contents
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.layout import list_placed_files, with_folder
 from mailsluice.operators.manifests import with_manifest
-from mailsluice.operators.search import find_matches, without_marked
+from mailsluice.operators.search import find_hits, with_held_back, without_marked
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
 from mailsluice.support.frames import per_run
@@ -32,11 +32,47 @@ _MESSAGE_COLUMNS = "mailbox_id message_id fetch_id fetched_at arrival_ms label_i
 _PLACE_COLUMNS = ["dt", "folder_path", "manifest_path"]
 
 
+def located_hits(messages: DataFrame, searches: DataFrame) -> DataFrame:
+    """The hits of exports or runs with their folders, reduced to what a delivery and its reports need."""
+    of_run = _RUN_COLUMNS if "run_key" in searches.columns else []
+    return with_folder(find_hits(messages, searches)).selectExpr(
+        *of_run,
+        *_EXPORT_COLUMNS,
+        *_MESSAGE_COLUMNS,
+        *_PLACE_COLUMNS,
+        "matched",
+        "if(n_matched > 0, inline_texts, NULL) AS inline_texts",
+        "if(n_matched > 0, NULL, struct(attachment_pattern, attachments.filename AS filenames)) AS rejection",
+    )
+
+
+def matches_among(hits: DataFrame) -> DataFrame:
+    """The located hits that have a matched attachment."""
+    return hits.where("size(matched) > 0").drop("rejection")
+
+
 def located_matches(messages: DataFrame, searches: DataFrame) -> DataFrame:
     """The matches of exports or runs with their folders, reduced to what a delivery needs."""
-    of_run = _RUN_COLUMNS if "run_key" in searches.columns else []
-    return with_folder(find_matches(messages, searches)).selectExpr(
-        *of_run, *_EXPORT_COLUMNS, *_MESSAGE_COLUMNS, *_PLACE_COLUMNS, "matched", "inline_texts"
+    return matches_among(located_hits(messages, searches))
+
+
+def dropped_mail(hits: DataFrame, runs: DataFrame, marks: Marks | None) -> DataFrame:
+    """The runs' located hits that are no candidates, with the ``reason``.
+
+    One that is ``labelled`` has the ``label_name`` that holds it back. Any other is ``no_match``, and
+    has the ``attachment_pattern`` beside the ``filenames`` that miss it, which shows a renamed report.
+    """
+    return (
+        with_held_back(hits, runs, marks)
+        .where("held_back OR rejection IS NOT NULL")
+        .selectExpr(
+            "run_key",
+            "message_id",
+            "arrival_ms",
+            "if(held_back, 'labelled', 'no_match') AS reason",
+            "if(held_back, label_name, NULL) AS label_name",
+            *(f"if(held_back, NULL, rejection.{name}) AS {name}" for name in ("attachment_pattern", "filenames")),
+        )
     )
 
 

@@ -1,5 +1,6 @@
 """Cheap questions to ask before a delivery. They read no bodies and write nothing."""
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,20 +20,30 @@ UNPROCESSED = "prior_run_id IS NULL OR prior_run_id = run_id"
 
 # How many days back the mail probe has looked after each of its steps; the last takes all the rest.
 _STRETCH_DAYS = (1, 16, None)
+# Where the steps of the probe for new work end: days after the start of a window or, if it has none,
+# before its end. A last step takes all the rest.
+_STEPS_FORWARD = ((1, 366), (8, 31))
 
+# Gives the messages that some searches could find.
+FindMail = Callable[[DataFrame], DataFrame]
 
-def matching_mail(mail: Callable[[DataFrame], DataFrame], mail_probes: DataFrame, marks: Marks | None) -> DataFrame:
+
+def _clipped(runs: DataFrame, start_s: str, end_s: str) -> DataFrame:
+    """The runs whose windows reach into a stretch, given as SQL, with only that part of their windows."""
+    bounds = {"after_s": F.expr(f"greatest(after_s, {start_s})"), "before_s": F.expr(f"least(before_s, {end_s})")}
+    return runs.withColumns(bounds).where("(after_s < before_s) IS NOT FALSE")
+
+
+def matching_mail(mail: FindMail, mail_probes: DataFrame, marks: Marks | None) -> DataFrame:
     """Per run: ``has_mail``, whether any unmarked match lies in its probe's window.
 
-    ``mail`` gives the messages that some searches could find. Windows are searched from their end,
-    in growing stretches, and a run's older mail is not read once it has a match.
+    Windows are searched from their end, in growing stretches, and a run's older mail is not read
+    once it has a match.
     """
     end_s, unanswered, searched_from = "least(before_s, unix_seconds(interval_end))", mail_probes, "NULL"
     for days in _STRETCH_DAYS:
         start_s = f"{end_s} - {days * DAY_S}" if days else "NULL"
-        bounds = {"after_s": f"greatest(after_s, {start_s})", "before_s": f"least(before_s, {searched_from})"}
-        stretches = unanswered.withColumns({name: F.expr(bound) for name, bound in bounds.items()})
-        stretches, searched_from = stretches.where("(after_s < before_s) IS NOT FALSE"), start_s
+        stretches, searched_from = _clipped(unanswered, start_s, searched_from), start_s
         if not stretches.isEmpty():
             answered = find_candidates(mail(stretches), stretches, marks).select("run_key").distinct()
             unanswered = unanswered.where(~one_of(answered, "run_key"))
@@ -54,10 +65,23 @@ def new_work(decided: DataFrame, runs: DataFrame) -> DataFrame:
     return oldest.selectExpr("run_key", answer, "oldest.message_id")
 
 
-def probe_store(messages: DataFrame, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
-    """``new_work`` straight from the mail, reading only the runs' own roots and days of the store."""
-    candidates = with_folder(find_candidates(messages, runs, marks))
-    return new_work(with_prior_manifest(candidates, store.on(Shelves.of_runs(runs))), runs)
+def probe_store(mail: FindMail, runs: DataFrame, store: Store, marks: Marks | None = None) -> DataFrame:
+    """``new_work`` straight from the mail.
+
+    Windows are searched from their start, in growing stretches. The first stretch with work holds a
+    run's oldest, so neither the mail nor the manifests of its later days are read.
+    """
+    last_s = "least(before_s, unix_seconds(interval_end))"
+    cuts = [f"coalesce(after_s + {on * DAY_S}, {last_s} - {back * DAY_S})" for on, back in _STEPS_FORWARD]
+    unanswered, answers = runs, []
+    for start_s, end_s in zip(["NULL", *cuts], [*cuts, "NULL"], strict=True):
+        if not (stretches := _clipped(unanswered, start_s, end_s)).isEmpty():
+            candidates = with_folder(find_candidates(mail(stretches), stretches, marks))
+            looked_up = with_prior_manifest(candidates, store.on(Shelves.of_runs(stretches)))
+            answers.append(broadcast_if_small(new_work(looked_up, stretches.limit(0))))
+            unanswered = unanswered.where(~one_of(answers[-1], "run_key"))
+    idle = unanswered.selectExpr("run_key", "'none' AS answer", "string(NULL) AS message_id")
+    return functools.reduce(DataFrame.union, answers, idle)
 
 
 def window_mismatch(messages: DataFrame, mail_probes: DataFrame, marks: Marks) -> DataFrame:

@@ -83,13 +83,18 @@ def find_matches(messages: DataFrame, searches: DataFrame) -> DataFrame:
     return find_hits(messages, searches).where("n_matched > 0")
 
 
-def without_marked(matches: DataFrame, runs: DataFrame, marks: Marks | None) -> DataFrame:
-    """Drop the marked matches of the runs that skip those. A retry is not held back by its own marks."""
+def with_held_back(hits: DataFrame, runs: DataFrame, marks: Marks | None) -> DataFrame:
+    """Add ``held_back``: the hit is marked and its run skips those. A retry is not held back by its own marks."""
     skipping = runs.where("skip_marked")
     if marks is None or skipping.isEmpty():
-        return matches
-    held_back = "skip_marked AND (by_label OR by_ledger) AND marked_by IS DISTINCT FROM run_key"
-    return with_marks(matches, marks.of(skipping)).where(f"NOT ({held_back})").select(matches.columns)
+        return hits.withColumn("held_back", F.lit(False))
+    held_back = "skip_marked AND (by_label OR by_ledger) AND marked_by IS DISTINCT FROM run_key AS held_back"
+    return with_marks(hits, marks.of(skipping)).select(*hits.columns, F.expr(held_back))
+
+
+def without_marked(matches: DataFrame, runs: DataFrame, marks: Marks | None) -> DataFrame:
+    """Drop the matches that their marks hold back."""
+    return with_held_back(matches, runs, marks).where("NOT held_back").drop("held_back")
 
 
 def find_candidates(messages: DataFrame, runs: DataFrame, marks: Marks | None = None) -> DataFrame:

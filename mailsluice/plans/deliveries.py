@@ -12,7 +12,7 @@ from mailsluice.jobs.delivery import Delivery
 from mailsluice.jobs.journal import Journal
 from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.serial import deliver_in_turns
-from mailsluice.operators.decisions import DELIVERED, with_prior_manifest
+from mailsluice.operators.decisions import DELIVERED, dropped_mail, located_hits, with_prior_manifest
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks, label_ids
 from mailsluice.operators.manifests import catalog
 from mailsluice.sinks.stores import file_store
@@ -103,13 +103,21 @@ def serial_due_runs(spark: SparkSession, folder: str, work: str | None = None, s
     )
 
 
+def run_dropped_mail(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Record for each waiting run the mail that it finds but drops, as labelled or without a matching attachment."""
+    tables, journal = Tables(spark, folder), Journal(spark, work or new_work_folder(spark, "dropped"))
+    runs = tables.due_runs()
+    journal.dropped.commit(dropped_mail(located_hits(tables.messages(runs), runs), runs, tables.marks()), runs)
+    return journal.dropped.of(runs)
+
+
 def merge_processed_marks(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The ledger after the waiting runs that would not fail have marked their candidates."""
     tables = Tables(spark, folder)
     given, runs = tables.marks(), tables.due_runs("mark_processed")
     ledger = Ledger(spark, work or new_work_folder(spark, "ledger"), Marks(given.labels, given.ledger.limit(0)))
     ledger.merge(given.ledger)
-    outcomes = tables.outcomes(runs, "run_key", "outcome", "label_name")
+    outcomes = tables.outcomes(runs, "run_key", "outcome", "label_name", "arrival_ms")
     failed = one_of(outcomes.where("outcome = 'failed'").select("run_key").distinct(), "run_key")
     added = ledger.mark(outcomes.where(~failed), runs)
     return (

@@ -77,8 +77,7 @@ def probe_matching_mail(spark: SparkSession, folder: str) -> DataFrame:
 def probe_new_work(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting object-store run has a message that no other run has processed."""
     tables = Tables(spark, folder)
-    runs = tables.due_runs(TO_STORE)
-    return probes.probe_store(tables.messages(runs), runs, tables.store())
+    return probes.probe_store(tables.messages, tables.due_runs(TO_STORE), tables.store())
 
 
 def probe_window_mismatch(spark: SparkSession, folder: str) -> DataFrame:

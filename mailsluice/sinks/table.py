@@ -173,7 +173,7 @@ class KeepsTables:
         """All of these tables."""
         parts = vars(self).values()
         nested = [table for part in parts if isinstance(part, KeepsTables) for table in part.tables()]
-        return [part for part in parts if isinstance(part, Table)] + nested
+        return list(dict.fromkeys([*(part for part in parts if isinstance(part, Table)), *nested]))
 
     def compact(self) -> list[str]:
         """Merge every table into few files, while nothing else uses them. A stop at any point changes no row.

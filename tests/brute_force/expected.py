@@ -108,6 +108,18 @@ def rejected_messages(w):
             yield h.export_id, h.message_id, h.export.attachment_pattern, len(names), names
 
 
+def run_dropped_mail(w):
+    hits = grouped(w.hits, lambda h: h.export_id)
+    for r in w.due():
+        taken = {h.message_id for h in w.candidates(r)}
+        for h in hits[r.export_id]:
+            if rules.inside(r.window, h.arrival_ms) and h.message_id not in taken:
+                why = "no_match", None, r.export.attachment_pattern, [a.filename for a in h.message.attachments]
+                if r.export.sink == "local" and r.export.mark_processed and w.is_marked(h):
+                    why = "labelled", r.export.label, None, None
+                yield r.run_key, h.message_id, h.arrival_ms, *why
+
+
 def processed_messages(w):
     for h in w.search(w.messages, lambda export, message: any(w.mark_sources(export, message)[1:])):
         yield h.export_id, h.message_id, *w.mark_sources(h.export, h.message)

@@ -26,7 +26,8 @@ from mailsluice import (
 )
 from mailsluice.operators.contents import decode_bodies
 from tests.builders import NOON, attached, body, by_id, fetch, frame, manifest, path_of
-from tests.faults import Died, die_after_commit, dying
+from tests.compare import assert_same_rows
+from tests.faults import Died, die_after_commit, dying, make_unreadable
 
 SHOP = Export("shop", 1, bucket_name="bucket", base_path="in")
 TODAY, TOMORROW = Run("today", NOON), Run("tomorrow", NOON + timedelta(days=1))
@@ -105,7 +106,7 @@ def test_a_damaged_manifest_fails_the_run_until_a_backfill_repairs_it(spark, sto
         exporter.deliver(SHOP, TODAY)
     with pytest.raises(ManifestError, match="newer"):
         exporter.has_new_work(SHOP, TOMORROW)
-    assert listed(exporter.backfill(SHOP, "repair", date(2026, 3, 20), "2026-03-20")) == [NEWER]
+    assert listed(exporter.backfill(SHOP, "repair", NOON, date(2026, 3, 20), "2026-03-20")) == [NEWER]
     assert [json.loads(stored(spark, store, path))["run_id"] for path in (OLDER, NEWER)] == ["today", "repair"]
 
 
@@ -131,6 +132,34 @@ def test_a_marking_run_that_stops_after_any_write_ends_with_its_list_and_marks(t
     assert exporter.deliver(export, TODAY).count() == exporter.ledger.mark_table.read().count() == 1
 
 
+def test_a_backfill_counts_ages_from_its_own_instant_and_opens_no_other_runs_files(tmp_path, exporter_for):
+    exporter = exporter_for(file_store(f"{tmp_path}/store"))
+    recent = dataclasses.replace(SHOP, search_string="newer_than:1d")
+    assert listed(exporter.backfill(recent, "first", NOON, "2026-03-01", None)) == [NEWER]
+    make_unreadable(tmp_path.glob("state/**/*.parquet"))
+    assert listed(exporter.backfill(recent, "second", NOON - timedelta(days=2), "2026-03-01", None)) == [OLDER, NEWER]
+
+
+def test_every_run_reports_the_mail_that_it_drops_once(tmp_path, exporter_for):
+    mail = [fetch("usual", attached("a.csv")), fetch("renamed", attached("a.ods"), attached("a.ods")), fetch("bare")]
+    export = Export("shop", 1, "local", base_path=f"{tmp_path}/drop", attachment_pattern="csv$", mark_processed=True)
+    exporter = exporter_for(file_store(), mail)
+    with pytest.raises(DeliveryError):
+        exporter_for(file_store(), [*mail, fetch("torn", by_id("a.csv", "lost"))]).deliver(export, TODAY)
+
+    def assert_recorded(wanted):
+        assert_same_rows(exporter.journal.dropped.read().drop("run_key", "arrival_ms"), wanted)
+
+    rejected = [("renamed", "no_match", None, "csv$", ["a.ods"] * 2), ("bare", "no_match", None, "csv$", [])]
+    assert_recorded(rejected)
+    exporter.deliver(export, TODAY)
+    exporter.dropped_mail(export, TODAY)
+    assert_recorded(rejected)
+    assert exporter.daily_export(export, Run("idle", NOON)).isEmpty()
+    exporter.compact()
+    assert_recorded([*rejected, *rejected, ("usual", "labelled", "workflow/processed", None, None)])
+
+
 def test_an_exporter_sees_later_loads(spark, tmp_path):
     mail, bodies = MessageTable(spark, f"{tmp_path}/mail"), BodyTable(spark, f"{tmp_path}/bodies")
     exporter = Exporter(spark, mail, bodies.bodies, file_store(f"{tmp_path}/store"), f"{tmp_path}/state")

@@ -15,7 +15,7 @@ from mailsluice.jobs.ledger import Ledger
 from mailsluice.jobs.resolution import FileInbox
 from mailsluice.operators.decisions import located_matches, plan_delivery
 from mailsluice.operators.messages import current_messages
-from mailsluice.operators.probes import matching_mail
+from mailsluice.operators.probes import matching_mail, probe_store
 from mailsluice.operators.settings import as_mail_probes
 from mailsluice.sinks.stores import Store
 from mailsluice.sources import mail
@@ -196,6 +196,14 @@ def test_the_mail_probe_stops_at_a_recent_match(history, parsed):
     assert parsed == {(2, "m0"), (2, "m1")}
 
 
+def test_the_probe_for_new_work_stops_at_the_oldest(spark, history, parsed, tmp_path):
+    runs = history.due_runs("run_key = 1")
+    assert_same_rows(probe_store(history.messages, runs, table_store(spark, str(tmp_path))), [(1, "work", "m2")])
+    assert parsed == {(1, "m2")}
+    assert_same_rows(probe_store(history.messages, runs, history.store()), [(1, "none", None)])
+    assert parsed == {(1, f"m{n}") for n in range(3)}
+
+
 def test_a_run_reads_only_its_days_of_loaded_tables(spark, history, plan_of, tmp_path):
     messages, bodies = MessageTable(spark, f"{tmp_path}/mail"), BodyTable(spark, f"{tmp_path}/bodies")
     store, runs = table_store(spark, f"{tmp_path}/store"), history.due_runs("run_key = 1")
