@@ -5,7 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 # No path holds this.
-_SEPARATOR = "\0\0"
+_SEPARATOR = "\0"
 
 
 def _open(spark: SparkSession, location: str):
@@ -33,7 +33,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(entries, _SEPARATOR)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(entries).mkString(_SEPARATOR)
     return sorted(entry.rpartition("/")[2] for entry in joined.split(_SEPARATOR) if entry)
 
 
