@@ -26,7 +26,7 @@ from mailsluice.operators.decisions import located_hits
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.resolver import PICK_MODES
 from mailsluice.operators.search import find_candidates
-from mailsluice.operators.search_string import check_search_strings, with_search_strings
+from mailsluice.operators.search_string import check_search_strings, with_ledger_labels, with_search_strings
 from mailsluice.sinks.stores import Store
 from mailsluice.sinks.table import KeepsTables
 from mailsluice.sources.bodies import ReadBodies
@@ -253,4 +253,5 @@ class Exporter(KeepsTables):
         return with_search_strings(search, strings, self.ledger.labels())
 
     def _messages(self, export: Export, search: DataFrame) -> DataFrame:
-        return self._mail.messages(search).where(export.condition or "true")
+        messages = self._mail.messages(search).where(export.condition or "true")
+        return with_ledger_labels(messages, search, self.ledger.marks(search)) if export.search_string else messages

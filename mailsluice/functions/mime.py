@@ -14,9 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from mailsluice.functions.base64url import decoded, decoded_length
 from mailsluice.functions.encoded_words import decode_words
 
-KeptParts = Literal["all", "named", "none"]
+KeptParts = Literal["all", "named", "searched", "none"]
 
 _PART = pa.struct(
     [
@@ -33,6 +34,7 @@ _PART = pa.struct(
     ]
 )
 _TREE = pa.struct({"sender": pa.string(), "recipient": pa.string(), "subject": pa.string(), "parts": pa.list_(_PART)})
+_SEARCHED_TREE = pa.struct([*_TREE, ("declared_total", pa.int64()), ("text_data", pa.list_(pa.string()))])
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -87,6 +89,22 @@ def _parts(root: dict, named_only: bool) -> list[tuple]:
     return found
 
 
+def _size_and_texts(root: dict) -> tuple[int, list[str]]:
+    """The declared sizes of all parts added up, and the data of the text parts without a name."""
+    total, texts, pending = 0, [], [root]
+    while pending:
+        part = pending.pop()
+        body, children = part.get("body"), part.get("parts")
+        if type(children) is list:
+            pending.extend(child for child in children if type(child) is dict)
+        if type(body) is dict:
+            total += size if type(size := body.get("size")) is int else 0
+            is_text = (_text(part.get("mimeType")) or "").lower().startswith("text/")
+            if is_text and not _text(part.get("filename")) and (data := _text(body.get("data"))):
+                texts.append(data)
+    return max(-(2**63), min(total, 2**63 - 1)), texts
+
+
 def _not_json(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
@@ -117,7 +135,9 @@ def flatten_tree(payload: Column, keep: KeptParts) -> Column:
     It is null unless the payload is one JSON object, or null, which is a tree without parts.
     Fields of an unexpected type count as absent. Searches and deliveries need only the ``named``
     parts, so containers and text bodies usually never leave the UDF, nor count as descendants.
+    For search strings, ``searched`` adds the ``declared_total`` and the ``text_data`` to those.
     """
+    tree = _SEARCHED_TREE if keep == "searched" else _TREE
 
     def flatten_payloads(payloads: pa.Array) -> pa.Array:
         decode_quickly = _decoder().decode
@@ -129,10 +149,8 @@ def flatten_tree(payload: Column, keep: KeptParts) -> Column:
                 return _decode_at_any_depth(text)
 
         def read(text: str | None) -> tuple | None:
-            if text is None:
-                return "", "", "", []
             try:
-                root = decode(text)
+                root = {} if text is None else decode(text)
             except ValueError:
                 return None
             if type(root) is not dict:
@@ -141,12 +159,19 @@ def flatten_tree(payload: Column, keep: KeptParts) -> Column:
                 _text(decode_words(_header(root, "from"))),
                 _text(decode_words(_header(root, "to"))),
                 _text(decode_words(_header(root, "subject"))),
-                [] if keep == "none" else _parts(root, keep == "named"),
+                [] if keep == "none" or text is None else _parts(root, keep != "all"),
+                *(_size_and_texts(root) if keep == "searched" else ()),
             )
 
-        return pa.array([read(text) for text in payloads.to_pylist()], _TREE)
+        return pa.array([read(text) for text in payloads.to_pylist()], tree)
+
+    return F.arrow_udf(flatten_payloads, from_arrow_type(tree))(payload)
+
 
-    return F.arrow_udf(flatten_payloads, from_arrow_type(_TREE))(payload)
+def body_texts(text_data: Column) -> Column:
+    """The texts that can be decoded, read as UTF-8 with replacement characters."""
+    decodable = F.filter(text_data, lambda data: F.isnotnull(decoded_length(data)))
+    return F.transform(decodable, lambda data: F.make_valid_utf8(decoded(data).cast("string")))
 
 
 def _is_below(path: Column, ancestor_path: Column) -> Column:

@@ -21,7 +21,7 @@ from mailsluice.functions.names import tokens
 from mailsluice.functions.text import WHITE_SPACE, mentions
 from mailsluice.functions.times import DAY_MS
 
-# The values that each field takes; a value without a field is looked for in the headers and file names.
+# The values that each field takes; a value without a field is looked for in headers, file names and text.
 _VALUES = {
     **dict.fromkeys(["", "from", "to", "subject", "filename", "label", "in"], r".+"),
     "has": r"attachment",
@@ -125,25 +125,29 @@ def _token_run(name: Column) -> Column:
 def _term_holds(step: Column) -> Column:
     field, text, number = step["action"], step["text"], step["number"]
     arrival_ms, now_ms = F.col("arrival_ms"), F.unix_millis("interval_end")
-    size = F.expr("aggregate(attachments.declared_bytes, 0D, (total, n) -> total + coalesce(n, 0))")
     named = F.exists("part_names", lambda name: _token_run(name).contains(_token_run(text)))
-    ids = F.filter("known_labels", lambda label: F.lower(label["label_name"]) == F.lower(text))["label_id"]
-    labelled = F.arrays_overlap("label_ids", ids) | F.array_contains("label_ids", F.upper(text))
+    named &= F.size(tokens(text)) > 0
+    written = F.concat(F.array("sender", "recipient", "subject"), "body_texts")
+
+    def is_meant(label: Column) -> Column:
+        return F.lower(label["label_name"]) == F.lower(text)
+
+    fetched_with = F.arrays_overlap("label_ids", F.filter("known_labels", is_meant)["label_id"])
+    marked = F.exists("ledger_labels", lambda mark: is_meant(mark) & ~mark["marked_by"].eqNullSafe(F.col("run_key")))
     tests = {
-        ":": mentions(F.concat_ws("\n", "sender", "recipient", "subject", "part_names"), text),
+        ":": named | F.exists(written, lambda place: mentions(place, text)),
         "from:": mentions(F.col("sender"), text),
         "to:": mentions(F.col("recipient"), text),
         "subject:": mentions(F.col("subject"), text),
-        "filename:": named & (F.size(tokens(text)) > 0),
-        "label:": labelled,
-        "in:": labelled | (F.lower(text) == "anywhere"),
+        "filename:": named,
+        **dict.fromkeys(["label:", "in:"], fetched_with | marked),
         "has:": F.size("part_names") > 0,
         "after:": arrival_ms >= number * 1000,
         "before:": arrival_ms < number * 1000,
         "newer_than:": arrival_ms >= now_ms - number,
         "older_than:": arrival_ms < now_ms - number,
-        "larger:": size > number,
-        "smaller:": size < number,
+        "larger:": F.col("declared_total") > number,
+        "smaller:": F.col("declared_total") < number,
     }
     return F.coalesce(*(F.when(field == name, test) for name, test in tests.items()), F.lit(False))
 
@@ -151,9 +155,9 @@ def _term_holds(step: Column) -> Column:
 def search_holds(steps: Column) -> Column:
     """Whether a message meets a search; its row also needs the run's ``interval_end`` and ``known_labels``.
 
-    ``filename:`` wants its tokens in a row in one name. Labels go by name, or by id for the
-    mailbox's built-in ones. Ages count back from the run's instant, and a message's size is the
-    declared size of its attachments.
+    ``filename:`` wants its tokens in a row in one name. A label counts if the message was fetched
+    with it, or has it in its ``ledger_labels`` from another run. Ages count back from the run's
+    instant, and a message's size is the declared size of all its parts.
     """
 
     def take(answers: Column, step: Column) -> Column:

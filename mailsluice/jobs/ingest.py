@@ -24,7 +24,7 @@ _MESSAGES = """
         att_no: int, decoded_name: string, filename: string, mime_type: string,
         attachment_id: string, declared_bytes: bigint
     >>,
-    day date
+    declared_total bigint, body_texts array<string>, day date
 """
 _FETCH_KEY = [*MESSAGE_KEY, "fetch_id"]
 _FETCHES = "mailbox_id bigint, message_id string, fetch_id bigint, fetched_ms bigint, arrival_ms bigint"
@@ -70,7 +70,7 @@ class MessageTable(KeepsTables):
     def load(self, fetches: DataFrame, name: str | None = None) -> None:
         """Upsert the usable fetches, and set the others aside with a ``reason``."""
         landed = _with_unreadable(fetches, [*MESSAGE_KEY, "fetch_id", "fetched_at"])
-        assessed = parse_fetches(landed).selectExpr(
+        assessed = parse_fetches(landed, "searched").selectExpr(
             "* EXCEPT (parts, enclosing)", "if(unreadable, 'unreadable', problem) AS reason"
         )
         with Scratch(self._spark) as scratch:

@@ -36,16 +36,18 @@ def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.selectExpr("*", "array_contains(label_ids, label_id) IS TRUE AS by_label")
 
 
+def distinct_marks(ledger: DataFrame) -> DataFrame:
+    """Each mark once. ``marked_by`` is the run behind one of the ledger's own marks."""
+    is_own = "is_own" if "is_own" in ledger.columns else "false"
+    return ledger.groupBy(MARK_KEY).agg(F.expr(f"if(every({is_own}), min(run_key), NULL) AS marked_by"))
+
+
 def with_marks(rows: DataFrame, marks: Marks) -> DataFrame:
     """Add ``label_id``, ``by_label``, ``by_ledger`` and ``marked`` to rows of message and export.
 
-    A message's labels are as old as its last fetch, so the ledger is asked as well. ``marked_by``
-    is the run behind one of the ledger's own marks.
+    A message's labels are as old as its last fetch, so the ledger is asked as well.
     """
-    is_own = "is_own" if "is_own" in marks.ledger.columns else "false"
-    in_ledger = marks.ledger.groupBy(MARK_KEY).agg(
-        F.expr("true AS in_ledger"), F.expr(f"if(every({is_own}), min(run_key), NULL) AS marked_by")
-    )
+    in_ledger = distinct_marks(marks.ledger).withColumn("in_ledger", F.lit(True))
     joined = with_label(rows, marks.labels).join(in_ledger, MARK_KEY, "left")
     return joined.selectExpr(
         "* EXCEPT (in_ledger)", "in_ledger IS TRUE AS by_ledger", "by_label OR by_ledger AS marked"

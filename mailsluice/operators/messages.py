@@ -48,6 +48,7 @@ def parse_fetches(fetches: DataFrame, keep: mime.KeptParts = "named") -> DataFra
 
     With the ``named`` parts come ``part_names``, ``attachments`` and, in the same order,
     ``inline_texts``. Those are a column of their own so that searches do not shuffle file contents.
+    ``searched`` parts are the same, with the message's ``declared_total`` and ``body_texts``.
     """
     parsed = (
         with_arrival(fetches)
@@ -60,9 +61,11 @@ def parse_fetches(fetches: DataFrame, keep: mime.KeptParts = "named") -> DataFra
             "CASE WHEN isnull(arrival_ms) THEN 'date' WHEN isnull(tree) THEN 'payload' END AS problem",
         )
     )
-    if keep == "named":
+    if keep in ("named", "searched"):
         for step in _attachment_steps():
             parsed = parsed.withColumns(step)
+    if keep == "searched":
+        parsed = parsed.withColumn("body_texts", mime.body_texts(F.col("text_data"))).drop("text_data")
     return parsed
 
 

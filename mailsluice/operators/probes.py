@@ -81,7 +81,7 @@ def probe_store(mail: FindMail, runs: DataFrame, store: Store, marks: Marks | No
             answers.append(broadcast_if_small(new_work(looked_up, stretches.limit(0))))
             unanswered = unanswered.where(~one_of(answers[-1], "run_key"))
     idle = unanswered.selectExpr("run_key", "'none' AS answer", "string(NULL) AS message_id")
-    return functools.reduce(DataFrame.union, answers, idle)
+    return functools.reduce(DataFrame.unionByName, answers, idle)
 
 
 def window_mismatch(messages: DataFrame, mail_probes: DataFrame, marks: Marks) -> DataFrame:

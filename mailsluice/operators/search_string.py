@@ -1,12 +1,18 @@
 """Exports with a search string of their own, which replaces their structured filters."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.columns import once
 from mailsluice.functions.search_terms import read_search
+from mailsluice.operators.labels import Marks, distinct_marks
+from mailsluice.operators.messages import MESSAGE_KEY
 from mailsluice.operators.settings import without_filters
-from mailsluice.support.frames import broadcast_if_small
+from mailsluice.support.frames import broadcast_if_small, one_of
+
+log = logging.getLogger(__name__)
 
 
 def check_search_strings(rows: DataFrame) -> DataFrame:
@@ -29,9 +35,24 @@ def check_search_strings(rows: DataFrame) -> DataFrame:
 def with_search_strings(runs: DataFrame, strings: DataFrame, labels: DataFrame) -> DataFrame:
     """The runs as searches that obey their exports' ``strings``; ``labels`` gives label names their ids.
 
-    An export without a string keeps its filters. The runs of one with an invalid string are left out.
+    An export without a string keeps its filters. The runs of one with an invalid string are left
+    out, with a warning. The messages for these searches must come ``with_ledger_labels``.
     """
     known = labels.groupBy("mailbox_id").agg(F.collect_list(F.struct("label_name", "label_id")).alias("known_labels"))
-    checked = check_search_strings(runs.join(strings, "export_id", "left")).where("status != 'invalid'")
-    searches = checked.drop("status", "n_terms", "reason").join(known, "mailbox_id", "left")
-    return without_filters(broadcast_if_small(searches), "coalesce(search_string, '') != ''")
+    checked = check_search_strings(runs.join(strings, "export_id", "left"))
+    checked = broadcast_if_small(checked.join(known, "mailbox_id", "left"))
+    if skipped := checked.where("status = 'invalid'").select("export_id", "reason").first():
+        log.warning("Exports with an invalid search string are skipped, such as %s: %s", *skipped)
+    searches = checked.where("status != 'invalid'").drop("status", "n_terms", "reason")
+    return without_filters(searches, "coalesce(search_string, '') != ''")
+
+
+def with_ledger_labels(messages: DataFrame, searches: DataFrame, marks: Marks) -> DataFrame:
+    """Add the ``ledger_labels`` that runs have set on each message, where a search asks for labels."""
+    asking = searches.where("exists(search_steps, step -> step.action IN ('label:', 'in:'))")
+    carried = (
+        distinct_marks(marks.ledger.where(one_of(asking, "mailbox_id")))
+        .groupBy(MESSAGE_KEY)
+        .agg(F.collect_list(F.struct("label_name", "marked_by")).alias("ledger_labels"))
+    )
+    return messages.join(carried, MESSAGE_KEY, "left")

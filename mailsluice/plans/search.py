@@ -7,7 +7,7 @@ from mailsluice.functions.times import local_day, local_iso
 from mailsluice.operators import settings
 from mailsluice.operators.labels import with_marks
 from mailsluice.operators.search import count_in_windows, find_candidates, find_matches, list_matched
-from mailsluice.operators.search_string import check_search_strings, with_search_strings
+from mailsluice.operators.search_string import check_search_strings, with_ledger_labels, with_search_strings
 from mailsluice.sinks.table import Table
 from mailsluice.sources.tables import Tables
 from mailsluice.support.frames import number_rows
@@ -108,18 +108,27 @@ def raw_condition_search(spark: SparkSession, folder: str, condition: str = INVO
     return candidates.select("run_key", "message_id", "n_matched", "overridden")
 
 
+def _report_invalid(checked: DataFrame, work: str | None) -> None:
+    report = f"{work or new_work_folder(checked.sparkSession, 'searches')}/invalid_searches"
+    invalid = Table(checked.sparkSession, report, "export_id bigint, search_string string, reason string")
+    invalid.replace(checked.where("status = 'invalid'"))
+
+
 def search_string_check(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Whether each export's search string can be read; the invalid ones are written down with the reason."""
     checked = check_search_strings(Tables(spark, folder).read("export_searches"))
-    report = f"{work or new_work_folder(spark, 'searches')}/invalid_searches"
-    invalid = Table(spark, report, "export_id bigint, search_string string, reason string")
-    invalid.replace(checked.where("status = 'invalid'"))
+    _report_invalid(checked, work)
     return checked.select("export_id", "status", "n_terms")
 
 
-def mail_search_string(spark: SparkSession, folder: str) -> DataFrame:
-    """The matches in the waiting runs' windows, with each export's own search string in place of its filters."""
+def mail_search_string(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The waiting runs' candidates, with each export's own search string in place of its filters.
+
+    Exports with an invalid string are skipped, and written down with the reason.
+    """
     tables = Tables(spark, folder)
-    runs = with_search_strings(tables.due_runs(), tables.read("export_searches"), tables.read("mailbox_labels"))
-    found = find_matches(tables.messages(runs), runs)
-    return found.select("run_key", "message_id", "arrival_ms", "sender", "subject", "n_matched")
+    due, strings, marks = tables.due_runs(), tables.read("export_searches"), tables.marks()
+    _report_invalid(check_search_strings(strings.join(due, "export_id", "left_semi")), work)
+    runs = with_search_strings(due, strings, marks.labels)
+    found = find_candidates(with_ledger_labels(tables.messages(runs), runs, marks), runs, marks)
+    return found.select("run_key", "message_id", "arrival_ms", "n_matched")

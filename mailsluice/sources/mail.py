@@ -64,7 +64,8 @@ class LandedMail:
 
     def messages(self, searches: DataFrame | None = None) -> DataFrame:
         wanted = self._in_windows(searches) if has_windows(searches) else of_mailboxes(self._fetches, searches)
-        return current_messages(wanted, self._keep)
+        has_strings = searches is not None and "search_steps" in searches.columns
+        return current_messages(wanted, "searched" if has_strings else self._keep)
 
     def _in_windows(self, runs: DataFrame) -> DataFrame:
         """The fetches inside a window of their own mailbox, and their rivals, which the key columns show."""

@@ -149,14 +149,15 @@ def search_string_check(w):
 
 def mail_search_string(w):
     unfiltered = grouped([h for h in w.search(w.messages, lambda *_: True) if h.files], lambda h: h.export_id)
+    ledger = grouped(w.marks, lambda mark: mark[:2])
     for r in w.due():
-        search = w.searches.get(r.export_id, searches.Search(None))
-        context = rules.micros(r.interval_end) // 1000, w.labels[r.export.mailbox_id]
-        for h in unfiltered[r.export_id] if search.status != "invalid" else []:
+        search, now_ms = w.searches.get(r.export_id, searches.Search(None)), rules.micros(r.interval_end) // 1000
+        for h in w.candidates(r, unfiltered[r.export_id]) if search.status != "invalid" else []:
             m = h.message
-            found = searches.holds(search.tree, m, *context) if search.status == "ok" else w.passes(r.export, m)
-            if found and rules.inside(r.window, h.arrival_ms):
-                yield r.run_key, h.message_id, h.arrival_ms, m.sender, m.subject, len(h.files)
+            labels = [label.label_name for label in w.labels[m.mailbox_id] if label.label_id in m.label_ids]
+            labels += [name for _, _, name in ledger[m.key]]
+            if searches.holds(search.tree, m, now_ms, labels) if search.status == "ok" else w.passes(r.export, m):
+                yield r.run_key, h.message_id, h.arrival_ms, len(h.files)
 
 
 def collision_free_names(w):

@@ -58,24 +58,27 @@ class Search:
 
 
 def holds(tree, message, now_ms, labels):
-    """Whether a message meets a search, given the run's instant and the labels of its mailbox."""
+    """Whether a message meets a search, given the run's instant and the names of its labels."""
     field, value = tree
     if callable(field):
         return field(holds(branch, message, now_ms, labels) for branch in value)
     names = [part.filename for part in message.parts if part.filename]
-    headers = {"from": [message.sender], "to": [message.recipient], "subject": [message.subject]}
-    if field in (None, *headers):
-        return any(value in text.lower() for text in headers.get(field) or sum(headers.values(), names))
+    headers = {"from": message.sender, "to": message.recipient, "subject": message.subject}
+    if field is None:
+        texts = [p.data for p in message.parts if not p.filename and p.mime_type.lower().startswith("text/")]
+        in_body = any(value in (rules.body_bytes(data)[1] or b"").decode(errors="replace").lower() for data in texts)
+        return in_body or any(holds((other, value), message, now_ms, labels) for other in [*headers, "filename"])
+    if field in headers:
+        return value in headers[field].lower()
     if field == "filename":
         wanted, *runs = (re.findall(r"[^\W_]+", name.lower()) for name in [value, *names])
         return bool(wanted) and any(run[i : i + len(wanted)] == wanted for run in runs for i in range(len(run)))
     if field in ("label", "in"):
-        ids = {value.upper(), *(label.label_id for label in labels if label.label_name.lower() == value)}
-        return bool(ids & set(message.label_ids)) or tree == ("in", "anywhere")
+        return value in map(str.lower, labels)
     if field == "has":
         return bool(names)
     number = int(value.rstrip("dkm")) * {"d": 86_400_000, "k": 1024, "m": 1024**2}.get(value[-1], 1)
-    size, age = sum(a.size or 0 for a in message.attachments), now_ms - message.arrival_ms
+    size, age = sum(a.size or 0 for a in message.parts), now_ms - message.arrival_ms
     after = rules.instant(message.arrival_ms).timestamp() >= number
     answers = {"after": after, "before": not after, "newer_than": age <= number, "older_than": age > number}
     return {**answers, "larger": size > number, "smaller": size < number}[field]

@@ -160,6 +160,13 @@ def test_every_run_reports_the_mail_that_it_drops_once(tmp_path, exporter_for):
     assert_recorded([*rejected, *rejected, ("usual", "labelled", "workflow/processed", None, None)])
 
 
+def test_a_search_string_sees_the_marks_of_other_runs_only(tmp_path, exporter_for):
+    exporter = exporter_for(file_store(f"{tmp_path}/store"))
+    unmarked = dataclasses.replace(SHOP, search_string="-label:workflow/processed", mark_processed=True)
+    assert listed(exporter.deliver(unmarked, TODAY)) == [OLDER, NEWER]
+    assert [exporter.find_messages(unmarked, run).count() for run in (TODAY, TOMORROW)] == [2, 0]
+
+
 def test_an_exporter_sees_later_loads(spark, tmp_path):
     mail, bodies = MessageTable(spark, f"{tmp_path}/mail"), BodyTable(spark, f"{tmp_path}/bodies")
     exporter = Exporter(spark, mail, bodies.bodies, file_store(f"{tmp_path}/store"), f"{tmp_path}/state")

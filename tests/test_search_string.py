@@ -20,7 +20,10 @@ FINDS = {
     "filename:stock_7.CSV": "a",
     "filename:csv.7": "",
     'filename:"..."': "",
-    "stock": "ab",
+    "stock": "a",
+    "restock": "b",
+    "ПРИВЕТ": "c",
+    "content": "",
     r'subject:"daily \"stock\""': "a",
     'subject:"re:" OR subject:сводка': "bc",
     "filename:csv from:billing OR subject:сводка": "b",
@@ -31,13 +34,15 @@ FINDS = {
     '"OR not"': "c",
     "label:Seen/It": "a",
     "-label:seen -label:seen/it": "bc",
-    "in:anywhere": "abc",
+    "in:anywhere": "",
+    "label:BOOKED": "b",
     f"before:{int(NOON.timestamp())}": "c",
     f"after:{int(NOON.timestamp())}": "ab",
     "newer_than:2d": "ab",
     "older_than:2D": "c",
     "larger:1k": "b",
-    "smaller:8": "ac",
+    "smaller:8": "a",
+    "smaller:20": "ac",
     " ": "abc",
     "(" * 2000 + "sheet" + ")" * 2000: "a",
 }
@@ -56,7 +61,8 @@ def strings(texts):
 def found(spark, tmp_path_factory):
     """What each string finds, all as exports of one mailbox."""
     headers = {"From": "feeds@shop.example", "Subject": "Сводка OR not", "To": "desk@house.example"}
-    addressed = {"headers": [{"name": n, "value": v} for n, v in headers.items()], "parts": [attached("c.pdf")]}
+    parts = [attached("c.pdf"), attached("", "Привет".encode(), "Text/plain")]
+    addressed = {"headers": [{"name": n, "value": v} for n, v in headers.items()], "parts": parts}
     folder = write_tables(
         tmp_path_factory.mktemp("searches"),
         mail_messages=[
@@ -65,8 +71,10 @@ def found(spark, tmp_path_factory):
             fetch("c", payload=json.dumps(addressed), arrival=NOON - timedelta(days=3), label_ids=[None, "L2"]),
         ],
         mailbox_labels=[
-            {"label_key": n, "mailbox_id": n, "label_id": f"L{n}", "label_name": "seen/it"} for n in (1, 2)
+            *({"label_key": n, "mailbox_id": n, "label_id": f"L{n}", "label_name": "seen/it"} for n in (1, 2)),
+            {"label_key": 3, "mailbox_id": 1, "label_id": "INBOX", "label_name": "INBOX"},
         ],
+        processed_marks=[{"mailbox_id": 1, "message_id": "b", "label_name": "booked", "run_key": 0, "marked_at": NOON}],
         export_configs=[export(n, from_email="overridden") for n in range(len(FINDS))],
         export_runs=[run(n, n) for n in range(len(FINDS))],
         export_searches=strings(FINDS),
