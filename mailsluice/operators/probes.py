@@ -13,7 +13,7 @@ from mailsluice.operators.layout import with_folder
 from mailsluice.operators.search import find_candidates, in_window
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.support.frames import one_of, per_run
+from mailsluice.support.frames import broadcast_if_small, one_of, per_run
 
 # A manifest of this very run still counts as work, or a retry would never hand its message over.
 UNPROCESSED = "prior_run_id IS NULL OR prior_run_id = run_id"
