@@ -5,6 +5,8 @@ import sys
 from pyspark import cloudpickle
 
 from mailsluice.api import DeliveryError, Export, Exporter, ManifestError, Run, SettingsError, resolve_attachments
+from mailsluice.jobs.expiry import Expiry
+from mailsluice.jobs.history import RunHistory
 from mailsluice.jobs.ingest import BodyTable, MessageTable
 from mailsluice.session import build_session
 from mailsluice.sinks.stores import file_store, table_store
@@ -15,12 +17,14 @@ from mailsluice.sources.tables import Tables
 __all__ = [
     "BodyTable",
     "DeliveryError",
+    "Expiry",
     "Export",
     "Exporter",
     "LandedMail",
     "ManifestError",
     "MessageTable",
     "Run",
+    "RunHistory",
     "SettingsError",
     "Tables",
     "build_session",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mailsluice.functions.paths import is_addressable, layout_columns, to_stand_in
 from mailsluice.sinks.files import FileSystems, read_files, write_files
 from mailsluice.sinks.shelves import Shelves
-from mailsluice.sinks.table import Table
+from mailsluice.sinks.table import Table, Within
 from mailsluice.support import hadoop
 
 Digest = Callable[[Column], Column]
@@ -110,6 +110,11 @@ class TableObjects:
         stored = self.table.read(lambda every: every.where(is_shelved), self._shelves.days)
         return rows.join(stored.select(*self._keys, digest(F.col(self._bytes)).alias(self._bytes)), self._keys, "left")
 
+    def remove(self, paths: DataFrame, days: Within) -> None:
+        """Rewrite some days without these paths. Of the old folders, those that this store wrote itself are removed."""
+        self.table.retain(lambda objects: objects.join(paths, self._keys, "left_anti"), days)
+        self.table.drop_replaced()
+
     def on(self, shelves: Shelves) -> "TableObjects":
         narrowed = copy.copy(self)
         narrowed._shelves = shelves

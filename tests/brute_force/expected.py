@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 from fractions import Fraction
 from types import SimpleNamespace as Record
 
@@ -392,6 +392,34 @@ def store_inventory(w):
             yield root, day, *counts, sum(sizes), max(at for _, at, _ in same)
 
 
+def expire_stored_days(w):
+    def outcome(root, day):
+        asking = [r for r in w.due("s3") if r.export.root == root and not r.overwrite]
+        starts = [(r, datetime.combine(day, time(), r.export.zone).timestamp() * 1000) for r in asking]
+        reasons = {
+            "unowned": all(e.root != root for e in w.exports.values()),
+            "recent": day >= date(2026, 3, 22),
+            "needed": any(rules.inside(r.window, start_ms) for r, start_ms in starts),
+        }
+        return rules.first_true(reasons) or "expired"
+
+    objects = [(path, True, len(m.manifest_bytes)) for path, m in w.manifests.items()]
+    objects += [(path, False, len(f.file_bytes)) for path, f in w.files.items()]
+    days = grouped(objects, lambda o: rules.split_layout(o[0])[:2])
+    outcomes = {place: outcome(*place) for place in days if place[1]}
+    promised = {path for m in w.catalog if outcomes.get((m.root, m.dt)) != "expired" for path in m.full_paths}
+    for place, verdict in outcomes.items():
+        gone = [o for o in days[place] if verdict == "expired" and (o[1] or o[0] not in promised)]
+        n_manifests, n_bytes = (sum(o[field] for o in gone) for field in (1, 2))
+        yield *place, verdict, n_manifests, len(gone) - n_manifests, n_bytes, len(days[place]) - len(gone)
+
+
+def compact_run_history(w):
+    for run_key, entries in w.lists.items():
+        yield from (("entry", run_key, seq, e.manifest_path, None, None, None) for seq, e in enumerate(entries, 1))
+    yield from (("mark", None, None, None, *mark) for mark in w.marks)
+
+
 def manifest_file_audit(w):
     for manifest_path, number, _, size, path in manifest_files(w):
         stored = w.files.get(path)
