@@ -38,6 +38,8 @@ CLASS_LIMITS = (64, 4096)
 
 _POSTINGS_PER_SLICE = 256
 _SETS_PER_BATCH = 256
+# More sets of one group than this make a *crowd* in a list.
+_CROWD = 32
 _COMBINE = np.uint64(0xD6E8FEB86659FD93)
 
 _PROFILES = "doc_id long, size long, typicality float, digest binary, tokens binary, levels binary"
@@ -165,7 +167,8 @@ class _Join:
         """All candidates whose sets have different roots.
 
         One of two such sets lies outside the group of the list's most typical set. Only those
-        outsiders probe the list, so the pairs within that group cost nothing.
+        outsiders probe the list, so the pairs within that group cost nothing. Where two crowds meet,
+        only the sets that could reach the other group as a whole are paired.
         """
         lists = with_totals(
             _renamed(self._lists.drop("pivot").withColumn("group", F.col("doc_id")), "group", roots),
@@ -180,7 +183,39 @@ class _Join:
                 "signature", "n_sets", "doc_id", "size", "reach", "group", "group != main.group AS outside"
             )
         )
-        return self._pairs(mixed, mixed.where("outside"), "NOT indexed.outside OR indexed.group < probing.group")
+        crowd, once_each = ["signature", "group"], "NOT indexed.outside OR indexed.group < probing.group"
+        counted = mixed.where(F.col("n_sets") > 2 * _CROWD).groupBy(crowd).count()
+        crowds = self._workspace.save(counted.where(F.col("count") > _CROWD).select(crowd))
+        met = crowds.join(crowds.withColumnRenamed("group", "rival"), "signature").where("group != rival")
+        if met.isEmpty():
+            return self._pairs(mixed, mixed.where("outside"), once_each)
+        crowded, others = mixed.join(crowds, crowd, "left_semi"), mixed.join(crowds, crowd, "left_anti")
+        facing = mixed.join(met.select(crowd), crowd, "left_semi")
+        hopeful = facing.join(self._within_reach(facing, met.select("group", "rival").distinct()), "doc_id")
+        face_each_other = "indexed.group = probing.rival AND indexed.rival = probing.group"
+        return (
+            self._pairs(others, others.where("outside"), once_each)
+            .union(self._pairs(crowded, others, "true"))
+            .union(self._pairs(hopeful.where("group < rival"), hopeful.where("group > rival"), face_each_other))
+        )
+
+    def _within_reach(self, postings: DataFrame, rivals: DataFrame) -> DataFrame:
+        """``doc_id`` and ``rival`` wherever a set of these postings could be linked to one of a rival group.
+
+        Two revisions of a much copied text can just miss the threshold, which no signature shows. But
+        no set shares more with another than with all of that one's group together.
+        """
+        members = postings.select("doc_id", "group").distinct().join(self._sets, "doc_id")
+        token = "explode(transform(sequence(1, length(tokens), 8), at -> substr(tokens, at, 8))) AS token"
+        tokens = members.selectExpr("doc_id", "group", "size", token)
+        held = self._workspace.save(tokens.select("group", "token").distinct())
+        common = held.join(rivals, "group").join(held.withColumnRenamed("group", "rival"), ["rival", "token"])
+        overlaps = tokens.join(common, ["group", "token"]).groupBy("doc_id", "size", "group", "rival").count()
+        bounds = self._workspace.save(overlaps)
+        best = bounds.groupBy("rival", "group", "size").max("count").toDF("group", "rival", "rival_size", "rival_count")
+        in_reach = self._is_enough(F.least("count", "rival_count"), F.expr("size + rival_size"))
+        reaching = bounds.join(best, ["group", "rival"]).where(in_reach)
+        return self._workspace.save(reaching.select("doc_id", "rival").distinct())
 
     def all_pairs(self) -> DataFrame:
         """All candidates."""
