@@ -1,12 +1,20 @@
 """The ready-made corpus queries on the sample tables."""
 
+import os
+import struct
+import zlib
+from collections import Counter
+
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from tokenizers import Tokenizer
 
 from mailsluice.llm import queries
 from mailsluice.llm.sql import duckdb_sql
 from tests.compare import assert_columns, assert_same_rows
+from tests.llm.corpus import words
 
 STATED_IN_SQL = {
     "repeated_passages": "doc_id long, n_words long, n_removed long, kept_sha256 string",
@@ -52,3 +60,35 @@ def test_query_covers_every_document(spark, sample_folder, monkeypatch, capsys,
     result.explain()
     plans = capsys.readouterr().out
     assert any(node in plans for node in ("Arrow", "Python", "ExistingRDD")) != (name in WITHOUT_PYTHON)
+
+
+@pytest.fixture(scope="module")
+def texts(sample_folder):
+    rows = pq.read_table(f"{sample_folder}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] or "" for row in rows}
+
+
+def test_shards_report_each_texts_own_size_and_checksum(spark, sample_folder, texts):
+    found = queries.shuffled_shards(spark, sample_folder).select("doc_id", "size", "text_crc32")
+    assert_same_rows(found, [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in texts.items()])
+
+
+def test_token_files_report_the_tokenizers_own_ids(spark, sample_folder, texts):
+    tokenizer, wanted, start = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), [], 0
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        wanted.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    assert_same_rows(queries.token_files(spark, sample_folder), wanted)
+
+
+def test_the_mixture_takes_whole_texts_up_to_each_target(spark, sample_folder, texts):
+    rows, sizes, taken = queries.source_mixture(spark, sample_folder).collect(), Counter(), Counter()
+    for row in rows:
+        assert row.size == len(words(texts[row.doc_id])) and row.taken in (0, row.size, 2 * row.size)
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    longest = {row.source: row for row in sorted(rows, key=lambda row: row.size)}.values()
+    assert sum(row.target for row in longest) == pytest.approx(1.5 * sizes.total())
+    for row in longest:
+        assert row.source_size == sizes[row.source] and abs(taken[row.source] - row.target) <= row.size
