@@ -68,7 +68,7 @@ def remove_shared_lines(
         dropped = kept(_by_row(_confirmed(workspace.save(suspects), min_docs, keep)))
     staying = "transform(array_except(sequence(0, size(lines) - 1), line_nos), line_no -> lines[line_no])"
     return (
-        texts.join(dropped, "row", "left")
+        texts.join(_growing(dropped), "row", "left")
         .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",
@@ -79,6 +79,11 @@ def remove_shared_lines(
     )
 
 
+def _growing(rows: DataFrame) -> DataFrame:
+    """Rows that grow with the corpus, and so must not be broadcast on the strength of their compressed size."""
+    return rows.hint("merge")
+
+
 def _keyed(lines: DataFrame) -> DataFrame:
     key = F.translate(F.btrim("line", F.lit(string.whitespace)), string.ascii_uppercase, string.ascii_lowercase)
     return lines.select("row", "line_no", once(key).alias("key"))
@@ -149,4 +154,4 @@ def _confirmed(suspects: DataFrame, min_docs: int, keep: str) -> DataFrame:
         F.collect_set("salt").alias("salts"),
     )
     shared = verdicts.where(F.col("n_docs") >= min_docs).select("key", "keeper", F.explode("salts").alias("salt"))
-    return salted.join(shared, ["key", "salt"]).where("row.doc_id IS DISTINCT FROM keeper")
+    return salted.join(_growing(shared), ["key", "salt"]).where("row.doc_id IS DISTINCT FROM keeper")
