@@ -57,15 +57,17 @@ def remove_shared_lines(
     texts = ids_and_texts(docs).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("version")))
     n_lines = texts.agg(F.sum(F.expr("octet_length(text) - octet_length(replace(text, '\n')) + 1"))).first()[0] or 0
     n_segments = max(math.ceil(n_lines * bits_per_line / 64 / _SEGMENT_WORDS), 1)
-    lines = _keyed(texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
-    hashed = _hashed(lines.where(F.length("key") >= min_chars), n_segments)
+    lines = _trimmed(texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
+    hashed = _hashed(lines.where(F.length("line") >= min_chars), n_segments)
     with Workspace(docs.sparkSession) as workspace:
         seen_twice = workspace.save(_seen_twice(hashed))
         if 8 * _SEGMENT_WORDS * n_segments <= broadcast_bytes:
             suspects = _passing(hashed, F.broadcast(seen_twice)).select(lines.columns)
         else:
-            suspects = _lines_at(_passing(hashed.drop("key"), seen_twice), texts)
-        dropped = kept(_by_row(_confirmed(workspace.save(suspects), min_docs, keep)))
+            suspects = _lines_at(_passing(hashed.drop("line"), seen_twice), texts)
+        key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+        keyed = workspace.save(suspects.select("row", "line_no", key.alias("key")))
+        dropped = kept(_by_row(_confirmed(keyed, min_docs, keep)))
     staying = "transform(array_except(sequence(0, size(lines) - 1), line_nos), line_no -> lines[line_no])"
     return (
         texts.join(_growing(dropped), "row", "left")
@@ -84,13 +86,16 @@ def _growing(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    key = F.translate(F.btrim("line", F.lit(string.whitespace)), string.ascii_uppercase, string.ascii_lowercase)
-    return lines.select("row", "line_no", once(key).alias("key"))
+def _trimmed(lines: DataFrame) -> DataFrame:
+    return lines.select("row", "line_no", once(F.btrim("line", F.lit(string.whitespace))).alias("line"))
 
 
 def _hashed(lines: DataFrame, n_segments: int) -> DataFrame:
-    hashed = F.xxhash64("key")
+    """Lines of one key only need one hash, for which the much faster Unicode lower case will do.
+
+    Some locales have rules of their own for I and J, so those are lowered beforehand.
+    """
+    hashed = F.expr("xxhash64(lower(replace(replace(line, 'I', 'i'), 'J', 'j')))")
     return lines.withColumns(
         {"segment": F.shiftrightunsigned(hashed, 32) % n_segments, "tag": hashed.bitwiseAND(2**32 - 1)}
     )
@@ -101,10 +106,10 @@ def _by_row(lines: DataFrame) -> DataFrame:
 
 
 def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The keyed lines at the given ``row`` and ``line_no``."""
+    """The trimmed lines at the given ``row`` and ``line_no``."""
     asked = texts.join(_by_row(places), "row").select("row", "line_nos", once(F.split("text", "\n")).alias("lines"))
     picked = "transform(line_nos, line_no -> named_struct('line_no', line_no, 'line', lines[line_no]))"
-    return _keyed(asked.selectExpr("row", f"inline({picked})"))
+    return _trimmed(asked.selectExpr("row", f"inline({picked})"))
 
 
 def _seen_twice(hashed: DataFrame) -> DataFrame:
