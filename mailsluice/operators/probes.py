@@ -1,12 +1,13 @@
 """Cheap questions to ask before a delivery. They read no bodies and write nothing."""
 
 import functools
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsluice.functions.times import DAY_S
+from mailsluice.functions.times import DAY_S, LAST_MS
 from mailsluice.operators.decisions import with_prior_manifest
 from mailsluice.operators.labels import Marks
 from mailsluice.operators.layout import with_folder
@@ -20,9 +21,8 @@ UNPROCESSED = "prior_run_id IS NULL OR prior_run_id = run_id"
 
 # How many days back the mail probe has looked after each of its steps; the last takes all the rest.
 _STRETCH_DAYS = (1, 16, None)
-# Where the steps of the probe for new work end: days after the start of a window or, if it has none,
-# before its end. A last step takes all the rest.
-_STEPS_FORWARD = ((1, 366), (8, 31))
+# How many days into a window the probe for new work has looked after each of its steps, but for the last.
+_DAYS_FORWARD = (1, 32, 366)
 
 # Gives the messages that some searches could find.
 FindMail = Callable[[DataFrame], DataFrame]
@@ -69,12 +69,15 @@ def probe_store(mail: FindMail, runs: DataFrame, store: Store, marks: Marks | No
     """``new_work`` straight from the mail.
 
     Windows are searched from their start, in growing stretches. The first stretch with work holds a
-    run's oldest, so neither the mail nor the manifests of its later days are read.
+    run's oldest, so neither the mail nor the manifests of its later days are read. A window without
+    a start begins with all mail but that of its last month.
     """
-    last_s = "least(before_s, unix_seconds(interval_end))"
-    cuts = [f"coalesce(after_s + {on * DAY_S}, {last_s} - {back * DAY_S})" for on, back in _STEPS_FORWARD]
+    last_s, never_s = "least(before_s, unix_seconds(interval_end))", str(LAST_MS // 1000 + 1)
+    cuts = [f"coalesce(after_s, {last_s} - {_DAYS_FORWARD[1] * DAY_S}) + {days * DAY_S}" for days in _DAYS_FORWARD]
+    # Little mail lies beyond a run's own instant, so no step is spent on that alone.
+    cuts = ["NULL", *(f"if({cut} < {last_s}, {cut}, {never_s})" for cut in cuts), never_s]
     unanswered, answers = runs, []
-    for start_s, end_s in zip(["NULL", *cuts], [*cuts, "NULL"], strict=True):
+    for start_s, end_s in itertools.pairwise(cuts):
         if not (stretches := _clipped(unanswered, start_s, end_s)).isEmpty():
             candidates = with_folder(find_candidates(mail(stretches), stretches, marks))
             looked_up = with_prior_manifest(candidates, store.on(Shelves.of_runs(stretches)))

@@ -46,9 +46,12 @@ class Shelves(NamedTuple):
 
     def hold_path(self, column: str) -> Column:
         """A test of full paths, which Parquet answers from its statistics."""
-        return F.lit(True) if self.paths is None else any_of(F.col(column).between(*span) for span in self.paths)
+        if self.paths is None:
+            return F.lit(True)
+        spans = ([f"string(X'{path.encode().hex()}')" for path in span] for span in self.paths)
+        return any_of(f"{column} >= {first} AND {column} <= {last}" for first, last in spans)
 
     def hold_day(self, column: str) -> Column:
         """A test of the partition column; objects outside the layout have no day."""
         terms = ["true"] if self.days is None else [days_between(column)(*span) for span in self.days]
-        return F.expr(" OR ".join([f"{column} IS NULL", *terms]))
+        return any_of([f"{column} IS NULL", *terms])

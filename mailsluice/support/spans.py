@@ -8,7 +8,6 @@ import collections
 import functools
 import itertools
 import math
-import operator
 from collections.abc import Callable, Iterable, Sequence
 from typing import TypeVar
 
@@ -25,9 +24,9 @@ Bound = TypeVar("Bound", int, str)
 Between = Callable[[int, int], str]
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where any of the conditions holds, and so never if there are none."""
-    return functools.reduce(operator.or_, conditions, F.lit(False))
+def any_of(conditions: Iterable[str]) -> Column:
+    """True where any of the SQL conditions holds, and so never if there are none."""
+    return F.expr(" OR ".join(f"({condition})" for condition in conditions) or "false")
 
 
 def merged(ranges: Iterable[tuple[Bound, Bound]]) -> list[tuple[Bound, Bound]]:
@@ -74,7 +73,7 @@ def near_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     if (listed := few(rows.select(F.xxhash64(*keys)).distinct())) is None:
         return F.lit(True)
     spans = covering((key_hash, key_hash) for (key_hash,) in listed)
-    return F.expr(" OR ".join(["false", *itertools.starmap(numbers_between("key_hash"), spans)]))
+    return any_of(itertools.starmap(numbers_between("key_hash"), spans))
 
 
 class MailboxSpans:
@@ -99,10 +98,9 @@ class MailboxSpans:
 
     def hold(self, between: Between) -> Column:
         """A test for the scan, which passes at least the rows in a range of their own mailbox."""
-        if not self._terms:
-            return F.lit(bool(self))
-        terms = (f"({self._among(mailboxes)} AND {between(*span)})" for span, mailboxes in self._terms.items())
-        return F.expr(" OR ".join(terms))
+        if self._terms is None:
+            return F.lit(True)
+        return any_of(f"{self._among(mailboxes)} AND {between(*span)}" for span, mailboxes in self._terms.items())
 
     def inside(self, rows: DataFrame, number: str) -> DataFrame:
         """Exactly the rows whose number, given as SQL, lies in a range of their own mailbox."""
