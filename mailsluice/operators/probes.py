@@ -14,7 +14,7 @@ from mailsluice.operators.layout import with_folder
 from mailsluice.operators.search import find_candidates, in_window
 from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
-from mailsluice.support.frames import broadcast_if_small, one_of, per_run
+from mailsluice.support.frames import computed, one_of, per_run
 
 # A manifest of this very run still counts as work, or a retry would never hand its message over.
 UNPROCESSED = "prior_run_id IS NULL OR prior_run_id = run_id"
@@ -46,7 +46,7 @@ def matching_mail(mail: FindMail, mail_probes: DataFrame, marks: Marks | None) -
         stretches, searched_from = _clipped(unanswered, start_s, searched_from), start_s
         if not stretches.isEmpty():
             answered = find_candidates(mail(stretches), stretches, marks).select("run_key").distinct()
-            unanswered = unanswered.where(~one_of(answered, "run_key"))
+            unanswered = unanswered.where(~one_of(computed(answered), "run_key"))
     return mail_probes.select("run_key", "export_id", (~one_of(unanswered, "run_key")).alias("has_mail"))
 
 
@@ -81,7 +81,7 @@ def probe_store(mail: FindMail, runs: DataFrame, store: Store, marks: Marks | No
         if not (stretches := _clipped(unanswered, start_s, end_s)).isEmpty():
             candidates = with_folder(find_candidates(mail(stretches), stretches, marks))
             looked_up = with_prior_manifest(candidates, store.on(Shelves.of_runs(stretches)))
-            answers.append(broadcast_if_small(new_work(looked_up, stretches.limit(0))))
+            answers.append(computed(new_work(looked_up, stretches.limit(0))))
             unanswered = unanswered.where(~one_of(answers[-1], "run_key"))
     idle = unanswered.selectExpr("run_key", "'none' AS answer", "string(NULL) AS message_id")
     return functools.reduce(DataFrame.unionByName, answers, idle)

@@ -23,6 +23,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """Per-run results without their lineage, so that the plans of a loop do not pile up: broadcast or else saved."""
+    small = broadcast_if_small(rows)
+    return Scratch(rows.sparkSession).save(rows) if small is rows else small
+
+
 def few(rows: DataFrame) -> list[Row] | None:
     """Narrow rows as a list, or None if they are too many. Settings that proved small need no job for it."""
     head = rows.take(MAX_BROADCAST_ROWS + 1)

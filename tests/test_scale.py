@@ -76,7 +76,6 @@ def plan_of(configure, capsys, monkeypatch):
     [
         "attachment_contents",
         "run_windows",
-        "probe_new_work",
         "run_summary",
         "missed_messages",
         "resent_reports",
@@ -86,7 +85,24 @@ def plan_of(configure, capsys, monkeypatch):
     ],
 )
 def test_mail_is_parsed_once_and_no_bytes_are_shuffled(spark, sample_folder, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, sample_folder))
+    assert_parses_once_and_shuffles_no_bytes(plan_of(QUERIES[name](spark, sample_folder)))
+
+
+def test_each_step_of_the_probe_parses_once_and_shuffles_no_bytes(spark, sample_folder, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_compute(rows):
+        plans.append(plan_of(rows))
+        return frames.computed(rows)
+
+    monkeypatch.setattr("mailsluice.operators.probes.computed", explain_and_compute)
+    QUERIES["probe_new_work"](spark, sample_folder)
+    assert len(plans) == 2
+    for plan in plans:
+        assert_parses_once_and_shuffles_no_bytes(plan)
+
+
+def assert_parses_once_and_shuffles_no_bytes(plan):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
     shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
@@ -103,7 +119,9 @@ def test_windows_reach_the_scan(spark, sample_folder, plan_of, tmp_path):
     assert "GreaterThanOrEqual(arrival_ms," in plan and "payload" not in plan
 
 
-@pytest.mark.parametrize("name", ["run_candidates", "probe_matching_mail", "missed_messages", "daily_export"])
+@pytest.mark.parametrize(
+    "name", ["run_candidates", "probe_matching_mail", "probe_new_work", "missed_messages", "daily_export"]
+)
 def test_settings_too_large_to_broadcast_still_work(spark, odd_folder, odd_world, configure, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
