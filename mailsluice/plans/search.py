@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailsluice.functions.times import local_day, local_iso
 from mailsluice.operators import settings
 from mailsluice.operators.labels import with_marks
-from mailsluice.operators.search import count_in_windows, find_candidates, find_matches, list_matched
+from mailsluice.operators.search import count_in_windows, find_candidates, list_matched
 from mailsluice.operators.search_string import check_search_strings, with_ledger_labels, with_search_strings
 from mailsluice.sinks.table import Table
 from mailsluice.sources.tables import Tables

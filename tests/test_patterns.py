@@ -18,11 +18,11 @@ pytestmark = pytest.mark.filterwarnings("ignore::FutureWarning")
 
 # Patterns that the JVM would accept as they stand but read in another way, or only just in the same.
 TREACHEROUS = [
-    *[r"(?x) report [ _] \d+", r"\101\.csv", r"a\vb", r"e\b", r"a\sb", r"(?i)straße", r"(?i)[^k]$", r"(?i)İ", r"(?m)b$"],
+    *[r"(?x) report [ _] \d+", r"\101\.csv", r"a\vb", r"e\b", r"a\sb", r"(?i)straße", r"(?i)[^k]$", r"(?i)İ"],
     *[r"^\w+$", r"\W", r"[^\w.]", r"[\w-]+\.csv\Z", r"\.csv$", r"(?i)^СВОДКА", r"^\d+$", r"^.+$", r"\\w", r"\bé"],
     *[r"(?P<a_b>.)(?P=a_b)", r"^a{,2}$", r"{x}", r"a{2}", r"a(?#note)a", r"\U0001F4E6", r"[^📦]", r"(?<=^.)x"],
     *[r"[[a]", r"[a&&b]", r"[]{(]", r"^(a|bc)*$", r"(a)?\1b", r"(?i:a)b", r"(?a)^\w+$", r"^a*+a", r"a{4000000000}"],
-    *["(", "*a", "[a", "a{2,1}", "a\\"],
+    *[r"(?m)b$", "(", "*a", "[a", "a{2,1}", "a\\"],
 ]
 NAMES = [
     *["report 1.csv", "A.csv", "a\nb", "a\vb", "a\x1cb", "STRAẞE", "K", "i", "📦x", "b", "Ab", "abc" * 4000],
