@@ -1,25 +1,30 @@
 """Exact top-k search by inner product, as tiled matrix products.
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. A task
-multiplies one block with one shard, tile by tile, and keeps only each query's best of every tile.
-The shards' lists are then merged in a tree, a few at a time. Blocks are searched one after the
-other, so memory and disk stay bounded however many queries there are. Nothing is broadcast.
+The vectors are dealt into even shards, which are saved once. The queries are cut into blocks of a
+checked size, and each block is broadcast to a scan of the shards. A task multiplies it with its
+vectors tile by tile, and keeps only each query's best of every tile. The tasks' lists are then merged
+in a tree, a few at a time. Blocks are searched one after the other, so memory and disk stay bounded,
+and the vectors cross one shuffle, however many queries there are.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.llm.support.arrays import bounds_of, ranges
-from mailsluice.llm.support.frames import Workspace, bucket_of, told_apart
+from mailsluice.llm.support.frames import Workspace, bucket_of
 
 MATRIX_BYTES = 16 * 2**20
 
 _QUERIES_PER_TILE = 256
+# Blocks are planned this full, since hashing deals the queries only about evenly.
+_BLOCK_FILL = 0.9
 # Up to this many times k contenders of a tile are sorted into a list without a selection.
 _CONTENDERS_PER_PLACE = 3
 _NO_SCORE = -(2**63)
@@ -55,59 +60,101 @@ def top_k(
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and the fan-in at least 2.")
     spark, vectors = vectors.sparkSession, _usable(vectors)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, skip_own_id, vectors_per_tile)
-
+    n_vectors, width = _shape(vectors)
+    n_shards = max(math.ceil(n_vectors * 8 * (width + 1) / matrix_bytes), spark.sparkContext.defaultParallelism)
     with Workspace(spark) as workspace:
         queries = workspace.save(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
-        n_blocks = _n_matrices(queries, matrix_bytes, extra_numbers=2 * k)
-        n_shards = max(_n_matrices(vectors, matrix_bytes), spark.sparkContext.defaultParallelism)
-        shards = _dealt(vectors, n_shards)
+        shards = workspace.save(vectors.repartition(n_shards).withColumn("shard", F.spark_partition_id()))
 
         def searches() -> Iterator[DataFrame]:
-            for number in range(n_blocks):
-                block = queries.where(bucket_of(n_blocks, "vec_id") == number)
-                visits = block.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-                paired = visits.repartitionById(n_shards, "shard").groupBy("shard").cogroup(shards.groupBy("shard"))
-                yield _merged(paired.applyInArrow(search, _LISTS), n_shards, k, fan_in)
+            for block in _blocks(queries, matrix_bytes, k):
+                shared = spark.sparkContext.broadcast(_Vectors.of(block.toArrow()))
+                yield _merged(_best_of_tasks(shared, shards, k, skip_own_id, vectors_per_tile), n_shards, k, fan_in)
+                shared.destroy()
 
         return Workspace(spark).save_all(searches())
 
 
+class _Vectors(NamedTuple):
+    """Ascending ids, and their vectors as the rows of a matrix."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Vectors":
+        rows = rows.sort_by("vec_id")
+        vectors = rows["vector"].combine_chunks()
+        lengths = vectors.value_lengths().to_numpy()
+        matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+        return cls(rows["vec_id"].to_numpy(), matrix)
+
+    def tiles(self, n_rows: int) -> Iterator[tuple[slice, "_Vectors"]]:
+        for first in range(0, len(self.ids), n_rows):
+            rows = slice(first, first + n_rows)
+            yield rows, _Vectors(self.ids[rows], self.matrix[rows])
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.toDF("vec_id", "vector").where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _dealt(vectors: DataFrame, n_shards: int) -> DataFrame:
-    """The vectors in even shards, one to a partition, even if many share an id."""
-    vectors = told_apart(vectors, "vec_id")
-    shard = bucket_of(n_shards, *vectors.drop("vector").columns).alias("shard")
-    return vectors.select("vec_id", "vector", shard).repartitionById(n_shards, "shard")
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    """The number of vectors and the length of the longest."""
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return n_rows, width or 0
 
 
-def _n_matrices(rows: DataFrame, matrix_bytes: int, extra_numbers: int = 0) -> int:
-    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(math.ceil(n_rows * 8 * ((width or 0) + 1 + extra_numbers) / matrix_bytes), 1)
+def _blocks(queries: DataFrame, matrix_bytes: int, k: int) -> Iterator[DataFrame]:
+    """The queries in blocks, each checked to fit into ``matrix_bytes`` with its lists, or else to be one query."""
+    (fullest, width), n_blocks = _shape(queries), 1
+    room = max(matrix_bytes // (8 * (width + 1 + 2 * k)), 1)
+    while fullest > room:
+        n_blocks = math.ceil(n_blocks * fullest / (_BLOCK_FILL * room))
+        fullest = queries.groupBy(bucket_of(n_blocks, "vec_id")).count().agg(F.max("count")).first()[0]
+    return (queries.where(bucket_of(n_blocks, "vec_id") == number) for number in range(n_blocks))
+
+
+def _best_of_tasks(block: Broadcast, shards: DataFrame, k: int, skip_own_id: bool, vectors_per_tile: int) -> DataFrame:
+    """One list for each query and task, however many shards the task reads. One of those names its ``node``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, node = block.value, None
+        scores = np.full((len(queries.ids), k), _NO_SCORE)
+        ids = np.zeros_like(scores)
+        for batch in batches:
+            node = batch["shard"][0]
+            for _, vectors in _Vectors.of(pa.table(batch)).tiles(vectors_per_tile):
+                for rows, asking in queries.tiles(_QUERIES_PER_TILE):
+                    tile = _tile(asking, vectors, skip_own_id)
+                    scores[rows], ids[rows] = _improved(scores[rows], ids[rows], tile, vectors.ids)
+        if node is not None:
+            real = scores != _NO_SCORE
+            hits = pa.StructArray.from_arrays([-scores[real], ids[real]], ["cost", "vec_id"])
+            lists = pa.ListArray.from_arrays(bounds_of(real.sum(axis=1)).astype(np.int32), hits)
+            yield pa.record_batch({"query_id": queries.ids, "node": pa.repeat(node, len(lists)), "best": lists})
+
+    return shards.mapInArrow(search, _LISTS)
 
 
 def _merged(lists: DataFrame, n_nodes: int, k: int, fan_in: int) -> DataFrame:
     """Merge lists level by level. They hold the negated score as ``cost``, so that they sort best first."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-    while n_nodes > 1:
-        lists = lists.groupBy("query_id", F.expr(f"node DIV {fan_in}").alias("node")).agg(best)
-        n_nodes = math.ceil(n_nodes / fan_in)
+    lists = lists.groupBy("query_id", F.expr(f"node DIV {fan_in}").alias("node")).agg(best)
+    if n_nodes > fan_in:
+        return _merged(lists, math.ceil(n_nodes / fan_in), k, fan_in)
     ranked = lists.selectExpr("query_id", "posexplode(best) AS (place, hit)")
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.cost AS score")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _tile(queries: _Vectors, vectors: _Vectors, skip_own_id: bool) -> np.ndarray:
+    tile = _products(queries.matrix, vectors.matrix)
+    if skip_own_id:
+        first, end = (np.searchsorted(vectors.ids, queries.ids, side) for side in ("left", "right"))
+        tile[np.repeat(np.arange(len(tile)), end - first), ranges(first, end - first)] = _NO_SCORE
+    return tile
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -130,13 +177,13 @@ def _is_among_best(scores: np.ndarray, k: int) -> np.ndarray:
 def _improved(
     scores: np.ndarray, ids: np.ndarray, tile: np.ndarray, tile_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted lists after a tile of vectors with larger ids.
+    """Sorted lists after a tile of vectors, whose ids ascend.
 
-    Only a score above the last of its list contends for a place. After the first tiles few do, so
-    most of a tile costs one comparison.
+    Only a score that reaches the last of its list contends for a place. After the first tiles few do,
+    so most of a tile costs one comparison.
     """
     k = scores.shape[1]
-    contends = tile > scores[:, -1:]
+    contends = tile >= scores[:, -1:]
     crowded = contends.sum(axis=1, dtype=np.int32) > _CONTENDERS_PER_PLACE * k
     if crowded.any():
         contends[crowded] = _is_among_best(tile[crowded], k)
@@ -145,26 +192,5 @@ def _improved(
     room = (0, 0), (0, places.max(initial=k) + 1 - k)
     scores, ids = np.pad(scores, room, constant_values=_NO_SCORE), np.pad(ids, room)
     scores[rows, places], ids[rows, places] = tile[rows, columns], tile_ids[columns]
-    order = np.argsort(~scores, axis=1, kind="stable")[:, :k]
+    order = np.lexsort((ids, ~scores))[:, :k]
     return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, vectors_per_tile: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    queries, query_ids = _matrix(block), block["vec_id"].to_numpy()
-    vectors, vector_ids = _matrix(shard), shard["vec_id"].to_numpy()
-    scores = np.full((len(queries), min(k, len(vectors))), _NO_SCORE)
-    ids = np.zeros_like(scores)
-    for first_query in range(0, len(queries), _QUERIES_PER_TILE):
-        rows = slice(first_query, first_query + _QUERIES_PER_TILE)
-        for first_vector in range(0, len(vectors), vectors_per_tile):
-            columns = slice(first_vector, first_vector + vectors_per_tile)
-            tile = _products(queries[rows], vectors[columns])
-            if skip_own_id:
-                first, end = (np.searchsorted(vector_ids[columns], query_ids[rows], side) for side in ("left", "right"))
-                tile[np.repeat(np.arange(len(tile)), end - first), ranges(first, end - first)] = _NO_SCORE
-            scores[rows], ids[rows] = _improved(scores[rows], ids[rows], tile, vector_ids[columns])
-    real = scores != _NO_SCORE
-    hits = pa.StructArray.from_arrays([-scores[real], ids[real]], ["cost", "vec_id"])
-    lists = pa.ListArray.from_arrays(bounds_of(real.sum(axis=1)).astype(np.int32), hits)
-    return pa.table({"query_id": query_ids, "node": block["shard"], "best": lists})

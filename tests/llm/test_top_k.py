@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from mailsluice.llm.support.frames import Workspace
 from mailsluice.llm.top_k import quantised, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table
@@ -30,6 +31,29 @@ def test_equals_brute_force_over_many_tiles_shards_and_blocks(spark):
         assert_same_rows(found, brute_force([row for row in dict(rows).items() if row[0] % divisor == 0], rows, 5))
 
 
+def test_many_blocks_scan_one_table_of_shards_and_shuffle_no_vector(spark, monkeypatch):
+    steps, write = [], Workspace.write
+
+    def watched(workspace, rows, **options):
+        steps.append((rows._jdf.queryExecution().executedPlan().toString(), frozenset(rows.inputFiles())))
+        return write(workspace, rows, **options)
+
+    monkeypatch.setattr(Workspace, "write", watched)
+    rows = [(n, [n % 7 - 3, n % 5]) for n in range(60)]
+    vectors = vectors_of(spark, rows)
+    assert_same_rows(top_k(vectors, vectors, 3, matrix_bytes=2000), brute_force(rows, rows, 3))
+    searches = [(plan.partition("MapInArrow")[2], files) for plan, files in steps if "MapInArrow" in plan]
+    assert len(searches) >= 3 and len({files for _, files in searches}) == 1
+    assert all("FileScan" in below and "Exchange" not in below for below, _ in searches)
+
+
+def test_ties_go_to_the_smaller_id_in_whatever_order_a_task_meets_them(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 25})
+    rows = [(n, [1, 1]) for n in random.Random(0).sample(range(-300, 300), 600)] + [(7, [1, 1])] * 200
+    found = top_k(vectors_of(spark, [(-299, [2, 0]), (5, [0, 0])]), vectors_of(spark, rows), 3)
+    assert_same_rows(found, brute_force([(-299, [2, 0]), (5, [0, 0])], rows, 3))
+
+
 def test_large_products_stay_exact_and_short_lists_stay_short(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
     vectors = vectors_of(spark, rows)
