@@ -6,7 +6,9 @@ a *tile*, again and again. The share of the item's words in tiles is its coverag
 the document that lie in the item's seeds are searched, so a page that lists a whole benchmark costs
 no more than as many pages with one item each.
 
-The corpus is never shuffled: the seeds go to the documents, one bounded block of items at a time.
+The corpus is read once and never shuffled. A Bloom filter of all seeds, of bounded size, cuts each
+document down to an *excerpt*: the hashes of the words that may lie in a seed. The items then go to
+the excerpts, one bounded block at a time.
 """
 
 import logging
@@ -27,9 +29,11 @@ from mailsluice.llm.support.arrays import (
     Words,
     among,
     distinct,
+    pack,
     ranges,
     runs_of,
     text_slices,
+    unpack,
     without_punctuation,
 )
 from mailsluice.llm.support.frames import Workspace, bucket_of, ids_and_texts, readable
@@ -41,13 +45,25 @@ _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanma
 
 # The index of a block is about six times as large as its text.
 BLOCK_BYTES = 8 * 2**20
+# With 200 MB of items, a filter of this size lets about one window in two hundred pass wrongly.
+FILTER_BYTES = 64 * 2**20
+
+# The six bits of a seed at each of these shifts name one bit of its cell in the filter.
+_BIT_SHIFTS = (0, 6, 12, 18)
+# Stands in an excerpt for the words that were cut out, so that no tile reaches across them.
+_GAP = 0
 
 _TILE = pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length": pa.int64()})
 _MATCH = pa.struct({"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, min_coverage: float = 0.5, min_tile: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    min_coverage: float = 0.5,
+    min_tile: int = 4,
+    block_bytes: int = BLOCK_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """The documents and items (``item_id``, ``text``) where tiles cover ``min_coverage`` of the item.
 
@@ -59,20 +75,27 @@ def benchmark_matches(
     Texts of fewer than ``min_tile`` words, null ones included, match nothing, as clean text is full
     of such runs. A warning counts the items that go unchecked for it, and ``unchecked_items`` lists
     them. Items with equal texts count once, under their smallest id. Documents are matched row by
-    row, whole, whatever their id. The corpus is read once for every ``block_bytes`` of items.
+    row, whole, whatever their id. ``block_bytes`` and ``filter_bytes`` bound what is broadcast and
+    change no result.
     Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1 or min_tile < 1:
         raise ValueError("The coverage must be above 0 and at most 1, and a tile needs a word.")
-    texts, spark = ids_and_texts(docs), docs.sparkSession
+    spark = docs.sparkSession
+    items = items.groupBy(readable("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
+    with Workspace(spark) as workspace:
+        items = workspace.save(items)
+        seed_filter = spark.sparkContext.broadcast(_seed_filter(items, min_tile, filter_bytes))
+        excerpts = workspace.save(_excerpts(ids_and_texts(docs), seed_filter, min_tile))
+        seed_filter.destroy()
 
-    def passes() -> Iterator[DataFrame]:
-        for block in _blocks(items, block_bytes):
-            index = spark.sparkContext.broadcast(_seed_index(block.toArrow(), min_tile))
-            yield _match(texts, index, min_coverage, min_tile)
-            index.destroy()
+        def passes() -> Iterator[DataFrame]:
+            for block in _blocks(items, block_bytes):
+                index = spark.sparkContext.broadcast(_seed_index(block.toArrow(), min_tile))
+                yield _match(excerpts, index, min_coverage, min_tile)
+                index.destroy()
 
-    return Workspace(spark).save_all(passes())
+        return Workspace(spark).save_all(passes())
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
@@ -112,9 +135,53 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(pc.replace_substring_regex(without_punctuation(texts), _UNSPACED, r" \1 "))
 
 
+def _marks(seeds: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of a filter that each seed belongs to, and its bits there."""
+    bits = np.bitwise_or.reduce([np.uint64(1) << (seeds >> shift & 63) for shift in _BIT_SHIFTS])
+    return ((seeds >> 32) * np.uint64(n_cells) >> 32).astype(np.int32), bits.view(np.int64)
+
+
+def _seed_filter(items: DataFrame, min_tile: int, max_bytes: int) -> np.ndarray:
+    """The cells of a Bloom filter of all seeds, as large as the items' text but at most ``max_bytes``."""
+    n_cells = max(min(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0, max_bytes) // 8, 1)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            cells, bits = _marks(RollingHash(words.hashes()).of(words.window_starts(min_tile), min_tile), n_cells)
+            yield pa.record_batch({"cell": cells, "bits": bits})
+
+    marks = items.mapInArrow(mark, "cell int, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells = np.zeros(n_cells, np.int64)
+    cells[marks["cell"].to_numpy()] = marks["bits"].to_numpy()
+    return cells
+
+
+def _excerpts(texts: DataFrame, seed_filter: Broadcast, min_tile: int) -> DataFrame:
+    """For each text with a window that passes the filter: the ``words`` of those windows, and their ``places``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            hashes, starts = words.hashes(), words.window_starts(min_tile)
+            cells, bits = _marks(RollingHash(hashes).of(starts, min_tile), len(seed_filter.value))
+            passing = starts[seed_filter.value[cells] & bits == bits]
+            is_seeded = np.zeros(len(hashes), bool)
+            is_seeded[passing[:, None] + np.arange(min_tile)] = True
+            staying = np.flatnonzero(is_seeded | np.roll(is_seeded, 1))
+            bounds = np.searchsorted(staying, words.bounds)
+            excerpts = {
+                "doc_id": batch["doc_id"],
+                "words": pack(np.where(is_seeded[staying], hashes[staying], _GAP), bounds),
+                "places": pack((staying - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32), bounds),
+            }
+            yield pa.record_batch(excerpts).filter(np.diff(np.searchsorted(passing, words.bounds)) > 0)
+
+    return texts.mapInArrow(cut, "doc_id long, words binary, places binary")
+
+
 def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items in blocks, each checked to hold at most ``block_bytes`` beside its longest item."""
-    items = items.groupBy(readable("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
+    """Distinct items in blocks, each checked to hold at most ``block_bytes`` beside its longest item."""
     n_bytes, n_blocks = F.octet_length("text"), 1
     while True:
         block = bucket_of(n_blocks, "text")
@@ -145,21 +212,25 @@ def _seed_index(items: pa.Table, min_tile: int) -> dict:
     }
 
 
-def _match(texts: DataFrame, shared_index: Broadcast, min_coverage: float, min_tile: int) -> DataFrame:
+def _match(excerpts: DataFrame, shared_index: Broadcast, min_coverage: float, min_tile: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared_index.value
-        for batch in text_slices(batches):
+        for batch in batches:
+            (hashes, bounds), (places, _) = unpack(batch["words"], np.uint64), unpack(batch["places"], np.int32)
             matches = []
-            for row, text in _seeded_texts(batch["text"], index, min_tile):
+            for row, text in _seeded_texts(hashes, bounds, index, min_tile):
                 for item in _items_in_reach(distinct(text.seeds), index, min_coverage, min_tile):
                     wanted = index["words"][index["bounds"][item] : index["bounds"][item + 1]]
-                    tiles = _greedy_tiles(wanted, text, min_tile)
+                    tiles = [
+                        (item_start, int(places[bounds[row] + start]), length)
+                        for item_start, start, length in _greedy_tiles(wanted, text, min_tile)
+                    ]
                     coverage = sum(length for _, _, length in tiles) / len(wanted)
                     if coverage >= min_coverage:
                         matches.append((batch["doc_id"][row].as_py(), index["ids"][item], coverage, tiles))
             yield pa.RecordBatch.from_struct_array(pa.array(matches, _MATCH))
 
-    return texts.mapInArrow(match, from_arrow_type(_MATCH))
+    return excerpts.mapInArrow(match, from_arrow_type(_MATCH))
 
 
 class _SeededText(NamedTuple):
@@ -175,16 +246,17 @@ class _SeededText(NamedTuple):
         return distinct((self.starts[ranges(first, end - first), None] + np.arange(seed_words)).ravel())
 
 
-def _seeded_texts(texts: pa.Array, index: dict, min_tile: int) -> Iterator[tuple[int, _SeededText]]:
-    """Each text that has a seed, with its row."""
-    words = _words(texts)
-    hashes, starts = words.hashes(), words.window_starts(min_tile)
+def _seeded_texts(
+    hashes: np.ndarray, bounds: np.ndarray, index: dict, min_tile: int
+) -> Iterator[tuple[int, _SeededText]]:
+    """Each row of a ragged array of words that has a seed, with its number."""
+    starts = ranges(bounds[:-1], np.diff(bounds) - min_tile + 1)
     windows = RollingHash(hashes).of(starts, min_tile)
     hits = np.flatnonzero(index["occupied"][windows.view(np.int64) & (len(index["occupied"]) - 1)])
     hits = hits[among(windows[hits], index["seeds"])]
-    per_text = np.searchsorted(starts[hits], words.bounds)
+    per_text = np.searchsorted(starts[hits], bounds)
     for row in np.flatnonzero(np.diff(per_text)):
-        own, (first, end) = hits[per_text[row] : per_text[row + 1]], words.bounds[row : row + 2]
+        own, (first, end) = hits[per_text[row] : per_text[row + 1]], bounds[row : row + 2]
         own = own[np.argsort(windows[own])]
         yield row, _SeededText(hashes[first:end], windows[own], starts[own] - first)
 
