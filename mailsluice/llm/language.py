@@ -9,8 +9,12 @@ The posterior of a language is the product of
 The last two are learned from the input itself. Every row votes by its text alone, and votes are
 summed by grouped aggregation. Each level is smoothed towards the one above and leaves out the row's
 own vote, so a new host inherits from its domain, and a tag that is often wrong counts for little.
+
+A model that is to judge the very rows it learned from is *cross-fitted*: the texts fall into folds
+by their hash, and each is scored with the counts of the other folds, so no label confirms itself.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.llm.support.arrays import ranges, text_slices, unpack
-from mailsluice.llm.support.frames import Workspace, kept, readable, with_totals
+from mailsluice.llm.support.frames import Workspace, bucket_of, kept, readable, with_totals
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _ORDERS = (2, 4)
 _FEATURE_BITS = 17
+# The n-grams of a slice of text take about thirty times its size.
+_SLICE_BYTES = 2**20
 # The weight of a uniform distribution in each language's model, which covers what training did not see.
 _UNSEEN_SHARE = 0.01
 # Votes are whole numbers so that their sums do not depend on the order of adding.
@@ -38,7 +44,7 @@ _TRUST = 0.9
 
 
 class LanguageModel(NamedTuple):
-    """For each language and hashed n-gram, the log of how much likelier it is than in random bytes."""
+    """For each fold, language and hashed n-gram, the log of how much likelier it is than in random bytes."""
 
     languages: list[str]
     log_odds: np.ndarray
@@ -49,34 +55,27 @@ def primary_tag(tag: str | Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(tag, F.lit(""))), r"^\s*([a-z]{2,3})(?![a-z])", 1)
 
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
+def train_language_model(labelled: DataFrame, n_folds: int = 1) -> LanguageModel:
     """Count the n-grams of all rows of ``text`` and ``lang``; rows without letters or a tag teach nothing.
 
-    The model takes half a megabyte for each of at most ``MAX_LANGUAGES`` languages.
+    With several folds, a text is never scored with what it or an exact copy of it taught. A language
+    that only texts of its own fold have is then unknown to it. The model takes half a megabyte for
+    each fold and each of at most ``MAX_LANGUAGES`` languages.
     """
+    if n_folds < 1:
+        raise ValueError("A model needs a fold.")
     rows = labelled.select(readable("text").alias("text"), primary_tag("lang").alias("lang"))
     rows = rows.where(~F.col("lang").isin("", UNDETERMINED))
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in text_slices(batches):
-            for lang in batch["lang"].unique().to_pylist():
-                for features, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    totals[lang] = totals.get(lang, 0) + np.bincount(features, minlength=2**_FEATURE_BITS + 1)
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts[:-1])
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
-
-    counted = rows.mapInArrow(count, "lang string, feature long, n long").groupBy("lang", "feature").sum("n")
-    entry = F.expr("struct(int(feature), float(n))")
-    table = counted.toDF("lang", "feature", "n").groupBy("lang").agg(F.collect_list(entry)).toArrow().sort_by("lang")
-    odds = np.zeros((table.num_rows, 2**_FEATURE_BITS), np.float32)
-    for own, entries in zip(odds, table[1], strict=True):
-        features, counts = (column.to_numpy() for column in entries.values.flatten())
-        own[features] = counts
-        own /= own.mean()
+    with Workspace(labelled.sparkSession) as workspace:
+        table = workspace.save(_gram_counts(rows, n_folds)).toArrow().sort_by("lang")
+    odds = np.zeros((n_folds, table.num_rows, 2**_FEATURE_BITS), np.float32)
+    for language, entries in enumerate(table["entries"]):
+        counts = np.zeros((n_folds, 2**_FEATURE_BITS))
+        counts.put(*(column.to_numpy() for column in entries.values.flatten()))
+        taught = counts.sum(axis=0) - counts if n_folds > 1 else counts
+        np.divide(taught, taught.mean(axis=1, keepdims=True), out=odds[:, language], where=taught > 0)
     return LanguageModel(table["lang"].to_pylist(), np.log((1 - _UNSEEN_SHARE) * odds + _UNSEEN_SHARE))
 
 
@@ -159,15 +158,44 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield features, bounds
 
 
+def _with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
+    return rows.withColumn("fold", bucket_of(n_folds, "text"))
+
+
+def _slices_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        for fold in batch["fold"].unique().to_pylist():
+            yield fold, batch.filter(pc.equal(batch["fold"], fold)).drop_columns("fold")
+
+
+def _gram_counts(rows: DataFrame, n_folds: int) -> DataFrame:
+    """The ``entries`` of each ``lang``: how often each cell of a table of folds and features was met."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for fold, batch in _slices_by_fold(batches):
+            for lang in batch["lang"].unique().to_pylist():
+                for features, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    totals[lang, fold] += np.bincount(features, minlength=2**_FEATURE_BITS + 1)
+        for (lang, fold), counts in totals.items():
+            seen = np.flatnonzero(counts[:-1])
+            cells = fold << _FEATURE_BITS | seen
+            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "cell": cells, "n": counts[seen]})
+
+    counted = _with_fold(rows, n_folds).mapInArrow(count, "lang string, cell long, n long")
+    summed = counted.groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    return summed.groupBy("lang").agg(F.expr("collect_list(struct(int(cell), float(n))) AS entries"))
+
+
 def _with_likelihood(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace the text by ``has_letters`` and its ``likelihood`` under each language and none, scaled to sum 1."""
-    shared = rows.sparkSession.sparkContext.broadcast(np.pad(model.log_odds, ((0, 0), (0, 1))))
+    shared = rows.sparkSession.sparkContext.broadcast(np.pad(model.log_odds, ((0, 0), (0, 0), (0, 1))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            scores = np.zeros((batch.num_rows, len(shared.value) + 1))
+        for fold, batch in _slices_by_fold(batches):
+            scores = np.zeros((batch.num_rows, len(shared.value[fold]) + 1))
             for features, bounds in _grams(batch["text"]):
-                for language, log_odds in enumerate(shared.value):
+                for language, log_odds in enumerate(shared.value[fold]):
                     scores[:, language] += np.add.reduceat(log_odds.take(features), bounds[:-1])
             # A byte is part of several n-grams, but is evidence only once.
             odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / sum(_ORDERS))
@@ -176,7 +204,7 @@ def _with_likelihood(rows: DataFrame, model: LanguageModel) -> DataFrame:
             yield scored.append_column("likelihood", likelihood)
 
     added = {"has_letters": F.lit(None).cast("boolean"), "likelihood": F.lit(None).cast("array<double>")}
-    return rows.mapInArrow(score, rows.drop("text").withColumns(added).schema)
+    return _with_fold(rows, len(model.log_odds)).mapInArrow(score, rows.drop("text").withColumns(added).schema)
 
 
 def _with_tallies(scored: DataFrame, n_classes: int) -> DataFrame:

@@ -14,7 +14,13 @@ from mailsluice.llm.chat import format_chats, read_loss_texts, read_turns
 from mailsluice.llm.collocations import mine_collocations
 from mailsluice.llm.decontamination import flag_contaminated
 from mailsluice.llm.jaccard import similar_groups
-from mailsluice.llm.language import document_evidence, identify_languages, page_evidence, train_language_model
+from mailsluice.llm.language import (
+    LanguageModel,
+    document_evidence,
+    identify_languages,
+    page_evidence,
+    train_language_model,
+)
 from mailsluice.llm.lines import remove_shared_lines
 from mailsluice.llm.mixing import Mix, cyclic_weights, plan_mix
 from mailsluice.llm.repeats import remove_repeats
@@ -127,11 +133,16 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def standard_language_model(docs: DataFrame) -> LanguageModel:
+    """A model that scores each half of the texts with what the other half taught."""
+    return train_language_model(docs, n_folds=2)
+
+
 def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document and every web page; a row has either a ``doc_id`` or a ``page_id``."""
     docs = read_table(spark, folder, "documents")
     evidence = document_evidence(docs).unionByName(page_evidence(read_table(spark, folder, "pages")), True)
-    return identify_languages(evidence, train_language_model(docs), keys=("doc_id", "page_id"))
+    return identify_languages(evidence, standard_language_model(docs), keys=("doc_id", "page_id"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
