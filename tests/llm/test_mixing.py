@@ -1,5 +1,6 @@
 """Targets, the splitting tree and the mix that they give."""
 
+import itertools
 import math
 import random
 import statistics
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from mailsluice.llm.mixing import cyclic_weights, hypergeometric, mixed_documents, plan_mix, shard_quotas
 from tests.brute_force.world import grouped
 from tests.compare import assert_same_rows, rows_of
+from tests.llm.chance import spark_hash, walked
 from tests.llm.corpus import table, words
 
 SCHEMA = "doc_id long, source string, text string"
@@ -27,6 +29,56 @@ def targets_by_resharing(sizes, weights, volume, max_epochs):
         full |= over
 
 
+def plain_hypergeometric(good, bad, n_drawn, seed):
+    seen = 0
+    for k in range(max(n_drawn - bad, 0), min(good, n_drawn) + 1):
+        weight = math.comb(good, k) * math.comb(bad, n_drawn - k)
+        seen += weight
+        if (spark_hash("qq", k, seed) % 2**64 >> 11) * seen < weight * 2**53:
+            choice = k
+    return choice
+
+
+def plain_tree(draws, shard_sizes, low, high, seed):
+    """The shards from ``low`` up to ``high``, each with its share of every source's draws."""
+    if high - low == 1:
+        return [draws]
+    middle, chance = (low + high) // 2, spark_hash("iiq", low, high, seed)
+    rest, wanted, cuts = sum(shard_sizes[low:high]), sum(shard_sizes[low:middle]), []
+    for source_no, own in enumerate(draws):
+        rest -= len(own)
+        cuts.append(plain_hypergeometric(len(own), rest, wanted, spark_hash("iq", source_no, chance)))
+        wanted -= cuts[-1]
+    left, right = zip(*((own[:cut], own[cut:]) for own, cut in zip(draws, cuts)))
+    return plain_tree(left, shard_sizes, low, middle, seed) + plain_tree(right, shard_sizes, middle, high, seed)
+
+
+def plain_blocks(sizes, target, block_words, source_no, seed):
+    """A source's blocks of (doc_id, size, epoch), in the order in which they are drawn."""
+    blocks, offset = [[] for _ in range(math.ceil(target / block_words))], 0
+    for epoch, doc_id in itertools.product(range(2), sorted(sizes, key=lambda n: spark_hash("qq", n, seed))):
+        middle, offset = offset + sizes[doc_id] / 2, offset + sizes[doc_id]
+        if middle < target:
+            blocks[int(middle // block_words)].append((doc_id, sizes[doc_id], epoch))
+    return [blocks[walked(draw, len(blocks), "iq", source_no, seed)] for draw in range(len(blocks))]
+
+
+def test_every_draw_equals_a_plain_walk_down_the_tree(spark):
+    weights, n_shards, seed = {"a": 5, "b": 2, "c": 1}, 5, 11
+    rows = [(n, "abcc"[n % 4], "w " * (n * 7 % 23 + 1)) for n in range(200)]
+    sizes = {source: {n: len(words(text)) for n, own, text in rows if own == source} for source in weights}
+    targets = targets_by_resharing({source: sum(own.values()) for source, own in sizes.items()}, weights, 1.5, 2)
+    blocks = [plain_blocks(sizes[source], targets[source], 30, n, seed) for n, source in enumerate(weights)]
+    shard_sizes = [len(range(shard, sum(map(len, blocks)), n_shards)) for shard in range(n_shards)]
+    wanted = []
+    for shard, shares in enumerate(plain_tree(blocks, shard_sizes, 0, n_shards, seed)):
+        drawn = [draw for share in shares for block in share for draw in block]
+        drawn.sort(key=lambda draw: spark_hash("iqq", draw[2], draw[0], seed))
+        wanted += [(*draw, shard, position) for position, draw in enumerate(drawn)]
+    docs = table(spark, SCHEMA, rows)
+    assert_same_rows(plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), 1.5, 2, n_shards, 30, seed).draws, wanted)
+
+
 def test_the_mix_meets_its_targets_however_the_input_is_laid_out(spark, configure):
     chance, sources = random.Random(0), ["", "Z", "a", "blank", "hot", "é", None]
     rows = [(n, chance.choice(sources + ["hot"] * 4), "w " * chance.randint(1, 40)) for n in range(900)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailsluice.llm.sharding import write_shards
 from mailsluice.llm.support.feistel import permuted
 from tests.compare import assert_same_rows, rows_of
+from tests.llm.chance import walked
 from tests.llm.corpus import documents
 
 
@@ -37,6 +38,15 @@ def test_shards_hold_every_row_once_in_a_reproducible_shuffle(spark, tmp_path, c
     assert len(set(rows_of(other)) & set(rows_of(shards))) < 10
 
 
+def test_shard_and_slot_can_be_computed_from_the_row_number(spark, tmp_path):
+    ids = sorted(n * 7919 % 1009 - 500 for n in range(290))
+    shards = write_shards(documents(spark, [(n, "text") for n in reversed(ids)]), f"{tmp_path}/shards", 7, seed=3)
+    assert_same_rows(
+        shards.select("doc_id", "slot", "shard"),
+        [(doc_id, *divmod(walked(number, len(ids), "q", 3), 7)) for number, doc_id in enumerate(ids)],
+    )
+
+
 def test_no_rows_and_fewer_rows_than_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), f"{tmp_path}/none", 3).count() == 0
     assert rows_of(write_shards(documents(spark, [(1, "")]), f"{tmp_path}/one", 3).select("shard", "slot")) == [(0, 0)]
