@@ -107,8 +107,20 @@ def told_apart(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def one_row_per_id(docs: DataFrame, preference: str | Column) -> DataFrame:
     """Each ``doc_id`` but null with its whole ``row`` as a struct; of several, the first by ``preference``."""
-    packed = docs.where("doc_id IS NOT NULL").select(
+    return _preferred(_packed(docs, preference)).select("doc_id", "row")
+
+
+def without_repeated_ids(docs: DataFrame, preference: str | Column) -> DataFrame:
+    """The rows that ``one_row_per_id`` picks, with their own columns. Only those that share an id are shuffled."""
+    return settle_shared_ids(_packed(docs, preference), _preferred).select("row.*")
+
+
+def _packed(docs: DataFrame, preference: str | Column) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.struct(preference).alias("preference"), F.struct("*").alias("row")
     )
+
+
+def _preferred(packed: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("preference"))
-    return packed.withColumn("place", place).where("place = 1").select("doc_id", "row")
+    return packed.withColumn("place", place).where("place = 1").drop("place")
