@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from mailsluice.llm.decontamination import benchmark_matches
 from mailsluice.llm.jaccard import similar_groups
-from mailsluice.llm.language import document_evidence, identify_languages, train_language_model
+from mailsluice.llm.language import document_evidence, identify_languages
 from mailsluice.llm.mixing import mixed_documents
-from mailsluice.llm.queries import read_table, standard_mix, stored_token_digests
-from mailsluice.llm.support.frames import Workspace, kept, one_row_per_id
+from mailsluice.llm.queries import read_table, standard_language_model, standard_mix, stored_token_digests
+from mailsluice.llm.support.frames import Workspace, kept, without_repeated_ids
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, or not clearly in a language of the folder's labelled ``documents``.
 
-    Rows that share an id, or have none, go together if one of them is rejected.
+    No text is judged by its own label. Rows that share an id, or have none, go together if one of
+    them is rejected.
     """
-    model = train_language_model(read_table(spark, sf_dir, "documents"))
+    model = standard_language_model(read_table(spark, sf_dir, "documents"))
     return _without(docs, identify_languages(document_evidence(docs), model).where("NOT accepted"))
 
 
@@ -31,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id go, and of rows that share one, that with the smallest text stays.
     """
-    firsts = similar_groups(docs, threshold=0.8, shingle_words=5).where("doc_id = component_id")
-    return one_row_per_id(docs, "text").join(firsts, "doc_id", "left_semi").select("row.*")
+    copies = similar_groups(docs, threshold=0.8, shingle_words=5).where("doc_id != component_id")
+    return _without(without_repeated_ids(docs, "text"), copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
