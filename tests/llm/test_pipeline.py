@@ -40,6 +40,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
     assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]
 
 
+def test_the_smallest_text_of_an_id_stays_and_single_rows_are_not_shuffled(spark, sample_folder):
+    rows = [(1, "one", None, None), (2, "two", "en", "a"), (3, "TWO", None, None), (4, None, None, None)]
+    unique = corpus_pipeline.drop_near_duplicates(spark, kept(table(spark, SCHEMA, rows)), sample_folder)
+    assert "hashpartitioning" not in unique._jdf.queryExecution().executedPlan().toString()
+    repeated = table(spark, f"{SCHEMA}, shared_id long, preference long", [(1, "other", "en", "b"), *rows, rows[3]])
+    for result in unique, corpus_pipeline.drop_near_duplicates(spark, repeated, sample_folder):
+        assert sorted(tuple(row)[:4] for row in result.collect()) == [rows[0], rows[1], rows[3]]
+
+
 def test_the_token_stage_takes_a_self_join(spark, sample_folder):
     docs = kept(table(spark, SCHEMA, [(n, "some text", None, None) for n in range(4)]))
     joined = docs.join(docs.selectExpr("doc_id * 2 AS doc_id"), "doc_id", "left_semi")
