@@ -12,6 +12,7 @@ from mailsluice.session import build_session
 from mailsluice.sinks.stores import file_store, table_store
 from mailsluice.sources.landing import read_landing, stream_landing
 from mailsluice.sources.mail import LandedMail
+from mailsluice.sources.manifest_tree import read_bucket
 from mailsluice.sources.tables import Tables
 
 __all__ = [
@@ -29,6 +30,7 @@ __all__ = [
     "Tables",
     "build_session",
     "file_store",
+    "read_bucket",
     "read_landing",
     "resolve_attachments",
     "stream_landing",

@@ -85,7 +85,7 @@ class FileSystems:
         return [(info.base_name, info.is_file) for info in file_system.get_file_info(fs.FileSelector(path))]
 
 
-def _each(action: Callable, locations: list[str | None], *arguments: list) -> Iterator:
+def each_request(action: Callable, locations: list[str | None], *arguments: list) -> Iterator:
     """Requests to a remote store mostly wait, so those overlap; local ones gain nothing by it."""
     if all(location.startswith(("/", "file:")) for location in locations if location):
         yield from map(action, locations, *arguments)
@@ -101,7 +101,7 @@ def write_files(rows: DataFrame, location: Column, content: Column, systems: Fil
 
     def write_batches(batches: Batches) -> Batches:
         for batch in batches:
-            list(_each(systems.put, batch["location"].to_pylist(), batch["content"].to_pylist()))
+            list(each_request(systems.put, batch["location"].to_pylist(), batch["content"].to_pylist()))
         yield from ()
 
     objects = rows.select(location.alias("location"), content.alias("content"))
@@ -114,7 +114,7 @@ def read_files(rows: DataFrame, location: Column, name: str, systems: FileSystem
     def read_batches(batches: Batches) -> Batches:
         for batch in batches:
             start, contents, n_bytes = 0, [], 0
-            for end, content in enumerate(_each(systems.get, batch[name].to_pylist()), 1):
+            for end, content in enumerate(each_request(systems.get, batch[name].to_pylist()), 1):
                 contents.append(content)
                 n_bytes += len(content or b"")
                 if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
@@ -143,7 +143,8 @@ def find_files(spark: SparkSession, root: str, systems: FileSystems, entries_per
                 folders.append(found.popleft())
             if not folders:
                 break
-            for folder, entries in zip(folders, _each(systems.entries, [root + folder for folder in folders])):
+            listings = each_request(systems.entries, [root + folder for folder in folders])
+            for folder, entries in zip(folders, listings):
                 for name, is_file in entries:
                     n_seen += 1
                     if is_file or n_seen > entries_per_task:

@@ -1,13 +1,52 @@
 """Manifests read from a tree of real files, as a consumer without any table finds them."""
 
+from collections.abc import Callable
+from datetime import date
+from typing import NamedTuple
+
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsluice.functions.paths import MANIFEST_NAME, from_stand_in
 from mailsluice.operators.manifests import describe_manifests
 from mailsluice.sinks.files import FileSystems, find_files, read_files
+from mailsluice.sources.listing import Client, list_objects
 from mailsluice.support import hadoop
+from mailsluice.support.scratch import Scratch
+
+_MANIFESTS_PER_TASK = 5000
+
+
+class Stored(NamedTuple):
+    """What a bucket holds, as the audits take it: the files have a ``file_size`` in place of their bytes."""
+
+    manifests: DataFrame
+    files: DataFrame
+
+
+def read_bucket(
+    spark: SparkSession,
+    root: str,
+    connect: Callable[[], Client],
+    first_day: date | None = None,
+    last_day: date | None = None,
+    s3: fs.FileSystem | None = None,
+) -> Stored:
+    """The manifests and files below a bucket prefix, from one paged listing; see ``list_objects``.
+
+    Every manifest is read once, however many audits follow, and no other file is opened. A manifest
+    that is gone by then is left out.
+    """
+    objects, is_manifest = list_objects(spark, root, connect, first_day, last_day), _is_manifest("path")
+    listed = objects.where(is_manifest).selectExpr("path AS manifest_path", "written_at")
+    n_tasks = max(listed.count() // _MANIFESTS_PER_TASK, spark.sparkContext.defaultParallelism)
+    path = F.col("manifest_path")
+    manifests = read_files(listed.repartition(n_tasks, path), path, "manifest_bytes", FileSystems(s3))
+    return Stored(
+        Scratch(spark).save(manifests.where("manifest_bytes IS NOT NULL")),
+        objects.where(~is_manifest).selectExpr("path AS file_path", "n_bytes AS file_size", "written_at"),
+    )
 
 
 def read_manifest_tree(
@@ -15,14 +54,15 @@ def read_manifest_tree(
 ) -> DataFrame:
     """``manifest_path`` and ``manifest_bytes`` of every manifest below a folder or bucket prefix.
 
-    Set ``stands_in`` for the folder of a ``file_store``, to get the paths that it stands in for.
+    Set ``stands_in`` for the folder of a ``file_store``, to get the paths that it stands in for. This
+    walk gets a remote folder's names in one piece, so a large bucket is better left to ``read_bucket``.
     """
     root = hadoop.qualified(spark, root) if stands_in else root
     root, systems, subpath = root.rstrip("/"), FileSystems(s3), F.col("subpath")
     location = F.concat(F.lit(root), subpath)
     manifests = (
         find_files(spark, root, systems)
-        .where(subpath.endswith(f"/{MANIFEST_NAME}"))
+        .where(_is_manifest("subpath"))
         .repartition(spark.sparkContext.defaultParallelism, subpath)
     )
     return read_files(manifests, location, "manifest_bytes", systems).select(
@@ -39,3 +79,7 @@ def inspect_manifest_tree(spark: SparkSession, root: str, stands_in: bool = Fals
         "run_id",
         "n_files",
     )
+
+
+def _is_manifest(path: str) -> Column:
+    return F.col(path).endswith(f"/{MANIFEST_NAME}")
