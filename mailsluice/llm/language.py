@@ -141,14 +141,18 @@ def identify_languages(
         return kept(decided.select("key.*", "language", "confidence", accepted.alias("accepted")))
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _letters(texts: pa.Array) -> pa.Array:
+    """The texts' words in lower case, set apart by one space, also at both ends."""
+    spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    return pc.replace_substring_regex(spaced, r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
+
+
+def _grams(letters: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the feature that starts at every byte of the texts' letters, and the texts' bounds.
 
-    Words are set apart by one space, also at both ends. Where an n-gram would reach beyond its
-    text, the feature is the first number beyond the real ones.
+    Where an n-gram would reach beyond its text, the feature is the first number beyond the real ones.
     """
-    spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
-    data, bounds = unpack(pc.replace_substring_regex(spaced, r"[^\pL\pM]{2,}|[^\pL\pM ]", " "), np.uint8)
+    data, bounds = unpack(letters, np.uint8)
     next_four = np.ndarray(len(data), "<u4", np.append(data, np.zeros(4, np.uint8)), strides=(1,))
     for order in _ORDERS:
         hashes = (next_four & np.uint32(256**order - 1)) * np.uint32(0x9E3779B1)
@@ -163,7 +167,9 @@ def _with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
 
 
 def _slices_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    """Rows with their letters as ``text``. Those are taken from whole batches, as the pattern is dear to compile."""
+    lettered = (batch.drop_columns("text").append_column("text", _letters(batch["text"])) for batch in batches)
+    for batch in text_slices(lettered, _SLICE_BYTES):
         for fold in batch["fold"].unique().to_pylist():
             yield fold, batch.filter(pc.equal(batch["fold"], fold)).drop_columns("fold")
 
