@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mailsluice.functions.times import DAY_MS, utc_day
 from mailsluice.operators.contents import BODY_KEY, decode_bodies
 from mailsluice.operators.messages import MESSAGE_KEY, latest_fetches, parse_fetches
+from mailsluice.sinks.day_index import DayIndex
 from mailsluice.sinks.table import KeepsTables, Table
 from mailsluice.sources.bodies import IndexedBodies, days_around
 from mailsluice.sources.landing import UNREADABLE_LINE
@@ -13,7 +14,7 @@ from mailsluice.sources.mail import fetched_since, has_windows, of_mailboxes, wi
 from mailsluice.sources.schemas import SCHEMAS
 from mailsluice.support.frames import broadcast_if_small
 from mailsluice.support.scratch import Scratch
-from mailsluice.support.spans import MailboxSpans, days_between, with_key_hash
+from mailsluice.support.spans import MailboxSpans, days_between
 from mailsluice.support.threads import concurrently
 
 _MESSAGES = """
@@ -125,7 +126,7 @@ class BodyTable(KeepsTables):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/bodies", _BODIES, **BY_DAY)
-        self.index = Table(spark, f"{folder}/body_days", "key_hash bigint, day_no bigint", sort_by=["key_hash"])
+        self.index = DayIndex(spark, f"{folder}/body_days", BODY_KEY)
         self.quarantine = _quarantine(spark, folder, "attachment_bodies")
         self.bodies = IndexedBodies(self.table, self.index)
 
@@ -142,10 +143,9 @@ class BodyTable(KeepsTables):
             readable, damaged = assessed.where("NOT unreadable"), assessed.where("reason IS NOT NULL")
             known = self.bodies.on(days_around(readable, "landed_at"))
             new = readable.dropDuplicates(BODY_KEY).join(known, BODY_KEY, "left_anti")
-            entries = with_key_hash(readable, BODY_KEY).selectExpr("key_hash", "bigint(unix_date(day)) AS day_no")
             concurrently(
                 assessed.sparkSession,
-                lambda: self.index.commit(entries.distinct().sortWithinPartitions("key_hash")),
+                lambda: self.index.add(readable),
                 lambda: self.quarantine.commit(damaged.select(self.quarantine.columns).distinct()),
             )
             self.table.commit(self.table.arranged(new))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from mailsluice.functions.times import DAY_MS, utc_day
 from mailsluice.operators.labels import LABEL_KEY, MARK_KEY, Marks
-from mailsluice.sinks.table import KeepsTables, Table
+from mailsluice.operators.messages import MESSAGE_KEY
+from mailsluice.sinks.day_index import DayIndex
+from mailsluice.sinks.table import KeepsTables, Table, Within
 from mailsluice.sources.mail import windows_ms
 from mailsluice.sources.schemas import SCHEMAS
 from mailsluice.support.spans import MailboxSpans
@@ -17,12 +19,16 @@ class Ledger(KeepsTables):
 
     A mark lies under the UTC ``day`` on which its message arrived, much as a manifest does, so a run
     opens only the days of its window. Marks that came without an arrival concern every run.
+
+    A later fetch can move a message to another day than that of its mark. The ``index`` finds such
+    marks, and only then is a further day opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: Marks | None = None):
         self._spark, self._inherited = spark, inherited
         marks = f"{SCHEMAS['processed_marks']}, day date"
         self.mark_table = Table(spark, f"{folder}/marks", marks, MARK_KEY, partition_by="day", sort_by=LABEL_KEY)
+        self.index = DayIndex(spark, f"{folder}/mark_days", MESSAGE_KEY)
         self.label_table = Table(spark, f"{folder}/labels", SCHEMAS["mailbox_labels"], LABEL_KEY)
 
     def labels(self) -> DataFrame:
@@ -31,12 +37,14 @@ class Ledger(KeepsTables):
         return own if self._inherited is None else own.unionByName(self._inherited.labels)
 
     def marks(self, runs: DataFrame | None = None) -> Marks:
-        """All labels and marks as they stand now, or at least the marks of mail in the runs' windows."""
+        """All labels and marks as they stand now, or the marks of the runs' days, which ``on`` can widen."""
         days = None if runs is None else MailboxSpans(windows_ms(runs)).ranges(DAY_MS)
-        ledger = self.mark_table.read(within=days).drop("day").withColumn("is_own", F.lit(True))
-        if self._inherited is not None:
-            ledger = ledger.unionByName(self._inherited.ledger.withColumn("is_own", F.lit(False)))
-        return Marks(self.labels(), ledger)
+
+        def widened(messages: DataFrame) -> DataFrame:
+            theirs = self.index.days_of(messages).ranges()
+            return self._filed_on(None if theirs is None else [*days, *theirs])
+
+        return Marks(self.labels(), self._filed_on(days), widened if self.mark_table.reaches_beyond(days) else None)
 
     def merge(self, marks: DataFrame, runs: DataFrame | None = None) -> DataFrame:
         """Add the marks that the ledger lacks, each once and as first set, and return those.
@@ -45,11 +53,17 @@ class Ledger(KeepsTables):
         days, mailboxes and labels are read of the ledger.
         """
         arrival_ms = F.col("arrival_ms") if "arrival_ms" in marks.columns else F.lit(None).cast("long")
-        setting = F.struct("marked_at", "run_key", utc_day(arrival_ms).alias("day"))
-        first = marks.groupBy(MARK_KEY).agg(F.min(setting).alias("first"))
-        known = self.marks() if runs is None else self.marks(runs).of(runs)
+        dated = marks.withColumn("day", utc_day(arrival_ms))
+        first = dated.groupBy(MARK_KEY).agg(F.min(F.struct("marked_at", "run_key", "day")).alias("first"))
+        known = self.marks() if runs is None else self.marks(runs).on(marks).of(runs)
         unknown = first.join(known.ledger.select(MARK_KEY).distinct(), MARK_KEY, "left_anti")
-        return self.mark_table.commit(unknown.select(*MARK_KEY, "first.*"))
+        # Known marks are entered as well, so that the retry of a stopped merge completes the index.
+        _, added = concurrently(
+            self._spark,
+            lambda: self.index.add(dated),
+            lambda: self.mark_table.commit(unknown.select(*MARK_KEY, "first.*")),
+        )
+        return added
 
     def mark(self, messages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
         """Mark rows of message, ``label_name`` and ``run_key`` now; return the marks that are new."""
@@ -60,6 +74,12 @@ class Ledger(KeepsTables):
         )
         return added
 
+    def _filed_on(self, days: Within) -> DataFrame:
+        own = self.mark_table.read(within=days).drop("day").withColumn("is_own", F.lit(True))
+        if self._inherited is None:
+            return own
+        return own.unionByName(self._inherited.ledger.withColumn("is_own", F.lit(False)))
+
     def _create_labels(self, needed: DataFrame) -> None:
         """Ids come from the names, so two jobs that create the same label agree on it."""
         missing = needed.select(LABEL_KEY).distinct().join(self.labels(), LABEL_KEY, "left_anti")

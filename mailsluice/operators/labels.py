@@ -1,5 +1,6 @@
 """Processed marks: which messages already carry an export's label."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,21 @@ MARK_KEY = ["mailbox_id", "message_id", "label_name"]
 class Marks(NamedTuple):
     """The mailboxes' labels, and the ledger of the labels that runs have set on messages.
 
-    A ledger may tell by ``is_own`` that a mark was set by a run of the job that is asking.
+    A ledger may tell by ``is_own`` that a mark was set by a run of the job that is asking. One
+    that holds only some days comes with ``widened``, which adds the days of given messages' marks.
     """
 
     labels: DataFrame
     ledger: DataFrame
+    widened: Callable[[DataFrame], DataFrame] | None = None
+
+    def on(self, messages: DataFrame) -> "Marks":
+        """The same marks, sure to hold all that these messages have, on whatever day they were filed."""
+        return self if self.widened is None else Marks(self.labels, self.widened(messages))
 
     def of(self, searches: DataFrame) -> "Marks":
         """The same marks for these exports or runs, with other mailboxes and labels skipped at the scan."""
-        return Marks(self.labels, self.ledger.where(one_of(searches, "mailbox_id") & one_of(searches, "label_name")))
+        return self._replace(ledger=self.ledger.where(one_of(searches, "mailbox_id") & one_of(searches, "label_name")))
 
 
 def label_ids(labels: DataFrame) -> DataFrame:

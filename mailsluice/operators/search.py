@@ -89,7 +89,7 @@ def with_held_back(hits: DataFrame, runs: DataFrame, marks: Marks | None) -> Dat
     if marks is None or skipping.isEmpty():
         return hits.withColumn("held_back", F.lit(False))
     held_back = "skip_marked AND (by_label OR by_ledger) AND marked_by IS DISTINCT FROM run_key AS held_back"
-    return with_marks(hits, marks.of(skipping)).select(*hits.columns, F.expr(held_back))
+    return with_marks(hits, marks.on(hits.where("skip_marked")).of(skipping)).select(*hits.columns, F.expr(held_back))
 
 
 def without_marked(matches: DataFrame, runs: DataFrame, marks: Marks | None) -> DataFrame:

@@ -50,8 +50,9 @@ def with_search_strings(runs: DataFrame, strings: DataFrame, labels: DataFrame)
 def with_ledger_labels(messages: DataFrame, searches: DataFrame, marks: Marks) -> DataFrame:
     """Add the ``ledger_labels`` that runs have set on each message, where a search asks for labels."""
     asking = searches.where("exists(search_steps, step -> step.action IN ('label:', 'in:'))")
+    ledger = (marks if asking.isEmpty() else marks.on(messages)).ledger
     carried = (
-        distinct_marks(marks.ledger.where(one_of(asking, "mailbox_id")))
+        distinct_marks(ledger.where(one_of(asking, "mailbox_id")))
         .groupBy(MESSAGE_KEY)
         .agg(F.collect_list(F.struct("label_name", "marked_by")).alias("ledger_labels"))
     )

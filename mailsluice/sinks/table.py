@@ -32,7 +32,8 @@ class Table:
     Tables that grow with time name a day or bucket to ``partition_by``, which the versions of a
     key should share. Each partition is read and compacted on its own. A commit bundles the
     partitions that it has crowded, in the order of ``sort_by``, so their folders stay few. A small
-    table can have ``max_commits`` instead, at which it is merged whole.
+    table can have ``max_commits`` instead, at which it is merged whole. ``page_rows`` is the least
+    that a filter on ``sort_by`` has to read.
     """
 
     def __init__(
@@ -45,9 +46,10 @@ class Table:
         max_commits: int | None = None,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        page_rows: int = 20_000,
     ):
         self._spark, self._path, self._partition_by, self._sort_by = spark, path, partition_by, list(sort_by)
-        self._keys, self._merge, self._max_commits = list(keys), merge, max_commits
+        self._keys, self._merge, self._max_commits, self._page_rows = list(keys), merge, max_commits, page_rows
         self._commits, self._last_named = Commits(spark, path, bool(partition_by)), None
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._schema = StructType([*fields, StructField("commit_no", IntegerType())])
@@ -87,8 +89,17 @@ class Table:
         """Like ``read`` but not merged, for lookups that an outdated or repeated row does not harm."""
         return self._scan(self._live(within)).select(self.columns)
 
+    def reaches_beyond(self, within: Within) -> bool:
+        """Whether reading ``within`` some partitions leaves any out."""
+        return not all(_is_within(partition, within, or_without=True) for partition in self._commits.partitions())
+
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows in few and sorted files for each partition. Adaptive execution splits a large one."""
+        """The rows in few and sorted files for each partition. Adaptive execution splits a large one.
+
+        Without partitions, the files share out the range of ``sort_by``, so only a hot value is in several.
+        """
+        if self._sort_by and not self._partition_by:
+            return rows.orderBy(*self._sort_by, F.xxhash64(*self.columns))
         partition = [self._partition_by] if self._partition_by else []
         spread, order = rows.hint("rebalance", *partition), [*partition, *self._sort_by]
         return spread.sortWithinPartitions(order) if order else spread
@@ -115,12 +126,7 @@ class Table:
         return self._commits.unread()
 
     def _live(self, within: Within = None, or_without: bool = True) -> Pieces:
-        def is_wanted(partition: str) -> bool:
-            number = _number_of(partition)
-            return or_without if number is None else any(first <= number <= last for first, last in within)
-
-        partitions = self._commits.partitions()
-        return self._commits.live(partitions if within is None else filter(is_wanted, partitions))
+        return self._commits.live(name for name in self._commits.partitions() if _is_within(name, within, or_without))
 
     def _relieve(self, partitions: list[str], level: int = 0) -> None:
         live = self._commits.live(partitions)
@@ -139,7 +145,8 @@ class Table:
     def _write(self, rows: DataFrame, name: str, replaced: Pieces) -> tuple[Commit, list[str]]:
         commit = self._commits.begin(name)
         numbered = rows.selectExpr(*self.columns, f"{commit.number} AS commit_no")
-        numbered.write.parquet(self._commits.folder(commit), partitionBy=self._partition_by)
+        writer = numbered.write.option("parquet.page.row.count.limit", self._page_rows)
+        writer.parquet(self._commits.folder(commit), partitionBy=self._partition_by)
         return commit, self._commits.finish(commit, replaced)
 
     def _merged(self, pieces: Pieces, narrow: Narrow | None = None) -> DataFrame:
@@ -158,6 +165,13 @@ class Table:
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders).drop("commit")
 
 
+def _is_within(partition: str, within: Within, or_without: bool) -> bool:
+    if within is None:
+        return True
+    number = _number_of(partition)
+    return or_without if number is None else any(first <= number <= last for first, last in within)
+
+
 def _number_of(partition: str) -> int | None:
     value = partition.partition("=")[2]
     try:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from mailsluice.functions.times import DAY_MS, DAY_S, floor_div
 from mailsluice.operators.contents import BODY_KEY
+from mailsluice.sinks.day_index import DayIndex
 from mailsluice.sinks.table import Table
 from mailsluice.sources.mail import windows_ms
 from mailsluice.support.scratch import Scratch
-from mailsluice.support.spans import MailboxSpans, days_between, near_keys, with_key_hash
+from mailsluice.support.spans import MailboxSpans, days_between
 
 # Decoded bodies as they are at the time of the call, since they keep landing.
 ReadBodies = Callable[[], DataFrame]
@@ -47,10 +48,10 @@ def days_around(rows: DataFrame, instant: str, margin: int = 0) -> MailboxSpans:
 
 @dataclass(frozen=True)
 class IndexedBodies:
-    """Reads a ``table`` of bodies by ``day``, whose ``index`` has the ``day_no`` of each ``key_hash``."""
+    """Reads a ``table`` of bodies by ``day``, whose ``index`` has the day of each key."""
 
     table: Table
-    index: Table
+    index: DayIndex
 
     def __call__(self) -> DataFrame:
         return self.table.read()
@@ -60,10 +61,8 @@ class IndexedBodies:
         return self.table.read(lambda bodies: bodies.where(days.hold(days_between("day"))), days.ranges())
 
     def days_of(self, keys: DataFrame, _: MailboxSpans) -> MailboxSpans:
-        """The days on which these bodies landed. Keys that share a hash only add a day."""
-        entries = self.index.versions().where(near_keys(keys, BODY_KEY))
-        found = with_key_hash(keys, BODY_KEY).join(entries, "key_hash")
-        return MailboxSpans(found.selectExpr("mailbox_id", "day_no AS first", "day_no AS last").distinct())
+        """The days on which these bodies landed."""
+        return self.index.days_of(keys)
 
 
 @dataclass(frozen=True)

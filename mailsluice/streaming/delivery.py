@@ -30,7 +30,7 @@ from mailsluice.sources.schemas import SCHEMAS
 from mailsluice.streaming.runner import COMPACT_AT, for_each_batch
 from mailsluice.support.frames import latest_per_key
 from mailsluice.support.scratch import Scratch
-from mailsluice.support.spans import near_keys, with_key_hash
+from mailsluice.support.spans import BY_KEY_HASH, near_hashes, with_key_hash
 from mailsluice.support.threads import concurrently
 
 _FETCH = ["export_id", "fetch_id"]
@@ -69,7 +69,7 @@ class DeliveryStream(KeepsTables):
     ):
         self._folder, self._exports, self._bodies, self._store, self._earlier = folder, exports, bodies, store, earlier
         self.log = Table(spark, f"{folder}/handed_over", _LOG)
-        self.marks = Table(spark, f"{folder}/marks", _MARKS, sort_by=["key_hash"])
+        self.marks = Table(spark, f"{folder}/marks", _MARKS, **BY_KEY_HASH)
         self.verdicts = Table(spark, f"{folder}/verdicts", _VERDICTS, _FETCH)
         held = self._located(spark.createDataFrame([], SCHEMAS["mail_messages"])).schema
         self.held = Table(spark, f"{folder}/waiting", held, merge=_still_waiting, max_commits=COMPACT_AT)
@@ -105,7 +105,7 @@ class DeliveryStream(KeepsTables):
             judged = plan.rows.withColumn("is_eligible", F.expr("is_unclaimed AND NOT too_long"))
             concurrently(spark, lambda: self.verdicts.commit(judged), lambda: self._hold(located, judged, logged))
             if self._has("local"):
-                self.marks.commit(with_key_hash(logged.where("sink = 'local'"), _MESSAGE), run_id)
+                self.marks.commit(_to_folders(logged).sortWithinPartitions("key_hash"), run_id)
 
     def handed_over(self) -> DataFrame:
         """The log by export and message, with ``n_handed_over``, the number of its entries."""
@@ -149,7 +149,7 @@ class DeliveryStream(KeepsTables):
             decided = with_decision(fetches, self._store.on(Shelves.of_paths(located, "manifest_path")))
         else:
             decided = always_download(fetches)
-        marks = self.marks.read(lambda every: every.where(near_keys(located.where("sink = 'local'"), _MESSAGE)))
+        marks = self.marks.read(lambda every: near_hashes(every, _to_folders(located)))
         done = marks.join(located, _MESSAGE, "left_semi").selectExpr(*_MESSAGE, "'skip' AS as_marked")
         by_this_stream = F.col("prior_run_id").startswith(run_id.rstrip("0123456789"))
         return decided.join(done, _MESSAGE, "left").withColumns(
@@ -167,6 +167,10 @@ class DeliveryStream(KeepsTables):
         self.held.commit(changed.withColumn("waits", ~F.col("waits")))
 
 
+def _to_folders(rows: DataFrame) -> DataFrame:
+    return with_key_hash(rows.where("sink = 'local'"), _MESSAGE)
+
+
 def _still_waiting(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, _FETCH, ["commit_no"]).where("waits")
 

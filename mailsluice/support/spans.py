@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from mailsluice.support.frames import broadcast_if_small, few
 
 MAX_TERMS = 128
+# The layout of tables that are asked for single keys. Parquet reads whole pages, so theirs are short.
+BY_KEY_HASH = {"sort_by": ["key_hash"], "page_rows": 1000}
 
 Bound = TypeVar("Bound", int, str)
 
@@ -68,12 +70,20 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("key_hash", F.xxhash64(*keys))
 
 
-def near_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test of ``key_hash`` that passes these rows' keys, and lets Parquet skip the pages between them."""
-    if (listed := few(rows.select(F.xxhash64(*keys)).distinct())) is None:
-        return F.lit(True)
-    spans = covering((key_hash, key_hash) for (key_hash,) in listed)
-    return any_of(itertools.starmap(numbers_between("key_hash"), spans))
+def near_hashes(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the entries with a wanted ``key_hash``, from a table laid out ``BY_KEY_HASH``.
+
+    A key costs a page of each commit. Hashes have no neighbours, so a coarser filter would skip nothing:
+    many keys get several scans instead, each of its own stretch. Keys that would hit most pages get one of all.
+    """
+    if (listed := few(wanted.select("key_hash"))) is None:
+        return entries
+    hashes = sorted({key_hash for (key_hash,) in listed})
+    if len(hashes) > MAX_TERMS and len(hashes) * BY_KEY_HASH["page_rows"] >= entries.count():
+        return entries
+    terms = [numbers_between("key_hash")(key_hash, key_hash) for key_hash in hashes]
+    scans = (entries.where(any_of(terms[at : at + MAX_TERMS])) for at in range(0, len(terms) or 1, MAX_TERMS))
+    return functools.reduce(DataFrame.union, scans)
 
 
 class MailboxSpans:
