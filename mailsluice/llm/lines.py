@@ -7,6 +7,9 @@ shuffled. They are counted by their whole text, so a false positive costs time a
 
 Both filters are cut into segments that are built by different tasks, and all bits of a hash lie in
 one word of one segment. No task ever holds a whole filter unless its size has been checked.
+
+The texts are sifted in the same way before they meet their verdicts: a third filter holds the ids
+of the documents that lose a line, and the others go from scan to result without a shuffle.
 """
 
 import math
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsluice.functions.columns import once
@@ -46,7 +49,7 @@ def remove_shared_lines(
 
     ``bits_per_line`` sizes the filters; at 12, about one line in sixty is suspected wrongly. A filter
     of up to ``broadcast_bytes`` goes to the texts. A larger one stays in its segments and is asked by
-    hash. Neither setting changes the result.
+    hash, except that of the ids, which gets fuller instead. Neither setting changes the result.
 
     A null or empty text is one empty line, and a text of any length is read whole. Rows that share an
     id count as one document, and each gives a row. So do all rows without an id, which never keep a
@@ -56,21 +59,31 @@ def remove_shared_lines(
         raise ValueError("A shared line needs two documents, and stays in the 'first' or the 'last'.")
     texts = ids_and_texts(docs).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("version")))
     n_lines = texts.agg(F.sum(F.expr("octet_length(text) - octet_length(replace(text, '\n')) + 1"))).first()[0] or 0
-    n_segments = max(math.ceil(n_lines * bits_per_line / 64 / _SEGMENT_WORDS), 1)
+    n_segments, n_broadcast = _segments_for(n_lines * bits_per_line), broadcast_bytes // (8 * _SEGMENT_WORDS)
+
+    def sifted(asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The texts that may be among some saved rows, and those that are certainly not."""
+        place = _place(F.xxhash64("row.doc_id"), min(_segments_for(asked.count() * bits_per_line), n_broadcast or 1))
+        ids, placed = F.broadcast(kept(_seen(asked.withColumns(place), times=1))), texts.withColumns(place)
+        return tuple(_passing(placed, ids, how).select(texts.columns) for how in ("left_semi", "left_anti"))
+
     lines = _trimmed(texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
     hashed = _hashed(lines.where(F.length("line") >= min_chars), n_segments)
     with Workspace(docs.sparkSession) as workspace:
-        seen_twice = workspace.save(_seen_twice(hashed))
-        if 8 * _SEGMENT_WORDS * n_segments <= broadcast_bytes:
+        seen_twice = workspace.save(_seen(hashed, times=2))
+        if n_segments <= n_broadcast:
             suspects = _passing(hashed, F.broadcast(seen_twice)).select(lines.columns)
         else:
-            suspects = _lines_at(_passing(hashed.drop("line"), seen_twice), texts)
+            places = workspace.save(_by_row(_passing(hashed.drop("line"), seen_twice)))
+            suspects = _lines_at(places, sifted(places)[0])
         key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
         keyed = workspace.save(suspects.select("row", "line_no", key.alias("key")))
         dropped = kept(_by_row(_confirmed(keyed, min_docs, keep)))
+    touched, untouched = sifted(dropped)
     staying = "transform(array_except(sequence(0, size(lines) - 1), line_nos), line_no -> lines[line_no])"
     return (
-        texts.join(_growing(dropped), "row", "left")
+        touched.join(_growing(dropped), "row", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",
@@ -96,9 +109,15 @@ def _hashed(lines: DataFrame, n_segments: int) -> DataFrame:
     Some locales have rules of their own for I and J, so those are lowered beforehand.
     """
     hashed = F.expr("xxhash64(lower(replace(replace(line, 'I', 'i'), 'J', 'j')))")
-    return lines.withColumns(
-        {"segment": F.shiftrightunsigned(hashed, 32) % n_segments, "tag": hashed.bitwiseAND(2**32 - 1)}
-    )
+    return lines.withColumns(_place(hashed, n_segments))
+
+
+def _place(hashed: Column, n_segments: int) -> dict[str, Column]:
+    return {"segment": F.shiftrightunsigned(hashed, 32) % n_segments, "tag": hashed.bitwiseAND(2**32 - 1)}
+
+
+def _segments_for(n_bits: float) -> int:
+    return max(math.ceil(n_bits / 64 / _SEGMENT_WORDS), 1)
 
 
 def _by_row(lines: DataFrame) -> DataFrame:
@@ -106,14 +125,14 @@ def _by_row(lines: DataFrame) -> DataFrame:
 
 
 def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The trimmed lines at the given ``row`` and ``line_no``."""
-    asked = texts.join(_by_row(places), "row").select("row", "line_nos", once(F.split("text", "\n")).alias("lines"))
+    """The trimmed lines at the ``line_nos`` of each given ``row``."""
+    asked = texts.join(_growing(places), "row").select("row", "line_nos", once(F.split("text", "\n")).alias("lines"))
     picked = "transform(line_nos, line_no -> named_struct('line_no', line_no, 'line', lines[line_no]))"
     return _trimmed(asked.selectExpr("row", f"inline({picked})"))
 
 
-def _seen_twice(hashed: DataFrame) -> DataFrame:
-    """The ``words`` of each ``segment`` of the second filter.
+def _seen(hashed: DataFrame, times: int) -> DataFrame:
+    """The ``words`` of each ``segment`` of the filter of hashes seen once, or of that of those seen twice.
 
     A task's own share of a filter is nearly empty, so it travels as the tags that are set: four bytes
     a line, and no tag more than twice, however hot its line is.
@@ -123,13 +142,13 @@ def _seen_twice(hashed: DataFrame) -> DataFrame:
         for batch in batches:
             segments, tags = (batch[name].to_numpy().view(np.uint64) for name in ("segment", "tag"))
             hashes, counts = np.unique(segments << 32 | tags, return_counts=True)
-            hashes = np.repeat(hashes, np.minimum(counts, 2))
+            hashes = np.repeat(hashes, np.minimum(counts, times))
             segments = (hashes >> 32).view(np.int64)
             bounds = runs_of(segments)
             yield pa.record_batch({"segment": segments[bounds[:-1]], "tags": pack(hashes.astype(np.uint32), bounds)})
 
     def fill(key: tuple[pa.Scalar, ...], shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen_once, seen_twice = np.zeros((2, _SEGMENT_WORDS), np.uint64)
+        seen_once, seen_twice = filters = np.zeros((2, _SEGMENT_WORDS), np.uint64)
         for batch in shares:
             tags, counts = np.unique(unpack(batch["tags"], np.uint32)[0].astype(np.uint64), return_counts=True)
             words = tags >> _WORD_SHIFT
@@ -137,17 +156,17 @@ def _seen_twice(hashed: DataFrame) -> DataFrame:
             again = (counts > 1) | (seen_once[words] & bits == bits)
             np.bitwise_or.at(seen_twice, words[again], bits[again])
             np.bitwise_or.at(seen_once, words, bits)
-        yield pa.record_batch({"segment": [key[0]], "words": [seen_twice.view(np.int64)]})
+        yield pa.record_batch({"segment": [key[0]], "words": [filters[times - 1].view(np.int64)]})
 
     shares = hashed.select("segment", "tag").mapInArrow(share, "segment long, tags binary")
     return shares.groupBy("segment").applyInArrow(fill, "segment long, words array<long>")
 
 
-def _passing(hashed: DataFrame, segments: DataFrame) -> DataFrame:
-    """The rows whose bits are all set in a filter. Adaptive execution splits the segment of a hot line."""
+def _passing(hashed: DataFrame, segments: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose bits are all set in a filter, or the others. Adaptive execution splits a hot line's segment."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(tag, {shift}) & 63))" for shift in _BIT_SHIFTS)
     is_set = f"asking.segment = asked.segment AND (({bits}) & ~words[int(shiftright(tag, {_WORD_SHIFT}))]) = 0"
-    return hashed.alias("asking").join(segments.alias("asked"), F.expr(is_set), "left_semi")
+    return hashed.alias("asking").join(segments.alias("asked"), F.expr(is_set), how)
 
 
 def _confirmed(suspects: DataFrame, min_docs: int, keep: str) -> DataFrame:
