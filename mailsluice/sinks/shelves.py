@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from mailsluice.functions.paths import layout_columns
 from mailsluice.functions.times import local_day
-from mailsluice.support.frames import few
-from mailsluice.support.spans import any_of, covering, days_between
+from mailsluice.support.frames import broadcast_if_small, few
+from mailsluice.support.spans import any_of, covering, days_between, merged
 
 
 class Shelves(NamedTuple):
-    """Inclusive ranges of paths, and of the days in them; None stands for all."""
+    """Inclusive ranges of paths, and of the days in them; None stands for all.
+
+    With very many roots, one range of paths spans several and their whole history. Their own ranges
+    are then the rows of ``exact``.
+    """
 
     paths: list[tuple[str, str]] | None = None
     days: list[tuple[int, int]] | None = None
+    exact: DataFrame | None = None
 
     @classmethod
     def of_runs(cls, runs: DataFrame) -> "Shelves":
@@ -36,15 +41,27 @@ class Shelves(NamedTuple):
         """The roots and days of the paths in a column. The rows are read once more, so they should be saved."""
         placed = rows.select(column).dropna().withColumns(layout_columns(F.col(column)))
         days = F.expr("transform(collect_set(unix_date(dt)), day -> struct(day AS first, day AS last))")
-        return cls._of(placed.groupBy("root_path").agg(F.min(column), F.max(column), days).drop("root_path"))
+        roots = placed.groupBy("root_path", _top(column).alias("top")).agg(F.min(column), F.max(column), days)
+        return cls._of(roots.drop("root_path", "top"))
 
     @classmethod
     def _of(cls, roots: DataFrame) -> "Shelves":
         if (listed := few(roots)) is None:
             return cls()
-        return cls(covering(row[:2] for row in listed), covering(tuple(span) for row in listed for span in row[2]))
+        ranges, days = merged(row[:2] for row in listed), covering(tuple(span) for row in listed for span in row[2])
+        if (paths := covering(ranges)) == ranges:
+            return cls(paths, days)
+        return cls(paths, days, broadcast_if_small(roots.toDF("first_path", "last_path", "days").drop("days")))
+
+    def narrow(self, objects: DataFrame, column: str) -> DataFrame:
+        """The objects whose paths are on the shelves. What the scan cannot skip goes before any lookup."""
+        near, path = objects.where(self._hold_path(column)), F.col(column)
+        if self.exact is None:
+            return near
+        is_inside = (_top(column) == _top("first_path")) & path.between(F.col("first_path"), F.col("last_path"))
+        return near.join(self.exact, is_inside, "left_semi")
 
-    def hold_path(self, column: str) -> Column:
+    def _hold_path(self, column: str) -> Column:
         """A test of full paths, which Parquet answers from its statistics."""
         if self.paths is None:
             return F.lit(True)
@@ -55,3 +72,8 @@ class Shelves(NamedTuple):
         """A test of the partition column; objects outside the layout have no day."""
         terms = ["true"] if self.days is None else [days_between(column)(*span) for span in self.days]
         return any_of([f"{column} IS NULL", *terms])
+
+
+def _top(path: str) -> Column:
+    """What comes before the first day in a path, which all paths of one root share; empty without a day."""
+    return F.left(F.col(path), F.instr(path, "/dt="))

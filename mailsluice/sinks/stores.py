@@ -106,8 +106,10 @@ class TableObjects:
         self.table.commit(objects.withColumns({"written_at": F.current_timestamp(), "dt": day}))
 
     def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
-        is_shelved = self._shelves.hold_day("dt") & self._shelves.hold_path(self._path)
-        stored = self.table.read(lambda every: every.where(is_shelved), self._shelves.days)
+        def shelved(objects: DataFrame) -> DataFrame:
+            return self._shelves.narrow(objects.where(self._shelves.hold_day("dt")), self._path)
+
+        stored = self.table.read(shelved, self._shelves.days)
         return rows.join(stored.select(*self._keys, digest(F.col(self._bytes)).alias(self._bytes)), self._keys, "left")
 
     def remove(self, paths: DataFrame, days: Within) -> None:
@@ -162,7 +164,7 @@ class LayeredObjects:
 
     def get(self, rows: DataFrame, digest: Digest = _whole) -> DataFrame:
         path, content = f"{self.kind}_path", f"{self.kind}_bytes"
-        older = self.inherited.where(self.shelves.hold_path(path)).select(path, digest(F.col(content)).alias("older"))
+        older = self.shelves.narrow(self.inherited, path).select(path, digest(F.col(content)).alias("older"))
         both = self.own.get(rows, digest).join(older, path, "left")
         return both.withColumn(content, F.coalesce(content, "older")).drop("older")
 

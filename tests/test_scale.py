@@ -17,6 +17,7 @@ from mailsluice.operators.decisions import located_matches, plan_delivery
 from mailsluice.operators.messages import current_messages
 from mailsluice.operators.probes import matching_mail, probe_store
 from mailsluice.operators.settings import as_mail_probes
+from mailsluice.sinks.shelves import Shelves
 from mailsluice.sinks.stores import Store
 from mailsluice.sources import mail
 from mailsluice.sources.bodies import Measured
@@ -209,6 +210,25 @@ def test_a_thousand_windows_and_an_open_backfill_are_all_obeyed(spark, tmp_path,
     assert tables.fetches().where(at_the_scan).where("message_id = 'long_ago'").count() == 1
 
 
+def test_a_thousand_roots_and_an_open_backfill_look_up_only_their_own_days(spark, tmp_path):
+    roots = {n: f"in{n}" if n % 2 else f"shared/dt=old/{n}" for n in range(1001)}
+    days = ("2025-01-01", "2026-03-20")
+    paths = {(n, day): path_of("m", day=day, root=f"s3://bucket/{root}") for n, root in roots.items() for day in days}
+    folder = write_tables(
+        tmp_path,
+        stored_manifests=[manifest("m", path) for path in [*paths.values(), "/loose"]],
+        export_configs=[export(n, base_path=root) for n, root in roots.items()],
+        export_runs=[run(n, n, date_to=None if n else "2026-03-31") for n in roots],
+    )
+    tables = Tables(spark, folder)
+    stored = tables.manifests().select("manifest_path")
+    wanted = [(path,) for (n, day), path in paths.items() if day == days[1] or not n]
+    assert_same_rows(Shelves.of_runs(tables.due_runs()).narrow(stored, "manifest_path"), wanted)
+    listed = spark.createDataFrame([*wanted, ("/loose",)], "manifest_path string")
+    found = tables.store().on(Shelves.of_paths(listed, "manifest_path")).manifests.get(stored)
+    assert_same_rows(found.where("manifest_bytes IS NOT NULL").select("manifest_path"), listed.collect())
+
+
 def test_the_mail_probe_stops_at_a_recent_match(history, parsed):
     assert matching_mail(history.messages, as_mail_probes(history.due_runs("run_key = 2")), None).first().has_mail
     assert parsed == {(2, "m0"), (2, "m1")}
