@@ -1,11 +1,13 @@
-"""Submitting independent Spark actions at the same time."""
+"""Submitting independent Spark actions and file system calls at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     """Run actions side by side, so that small ones do not leave the cluster idle.
@@ -15,3 +17,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return tuple(action.result() for action in running)
+
+
+def overlapping(call: Callable[[str], object], names: Sequence[str]) -> list:
+    """The results of a file system call for each name. Such calls mostly wait, so several are under way at once."""
+    if len(names) < 2:
+        return list(map(call, names))
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, names))

@@ -1,6 +1,7 @@
 """State stays cheap to read however long its history is, and compacting it changes no row."""
 
 import random
+import threading
 from datetime import date, timedelta
 
 import pytest
@@ -70,6 +71,22 @@ def test_a_day_of_polling_every_minute_costs_a_reader_a_few_calls(spark, tmp_pat
     assert sum(8**commit.level for commit in live) == 1440 and len(asked) == len(live) == 12
 
 
+def test_the_calls_for_many_days_overlap(spark, tmp_path, monkeypatch):
+    def in_company(act):
+        def call(session, location):
+            if "_partitions/day=" in location:
+                four_at_once.wait()
+            return act(session, location)
+
+        return call
+
+    four_at_once, table = threading.Barrier(4, timeout=20), table_of_days(spark, tmp_path)
+    for name in ("touch", "names_in"):
+        monkeypatch.setattr(hadoop, name, in_company(getattr(hadoop, name)))
+    table.commit(rows(spark, *((day, 0, day) for day in range(20))))
+    assert table.read().count() == 20
+
+
 @pytest.mark.parametrize("step, place", [("touch", "_partitions"), ("touch", "_COMMITTED"), ("delete_tree", "_part")])
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, step, place):
     def die_there(session, location, act=getattr(hadoop, step)):
