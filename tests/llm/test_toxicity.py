@@ -2,6 +2,7 @@
 
 import random
 import string
+import zlib
 
 import numpy as np
 import pytest
@@ -88,6 +89,17 @@ def test_accuracy_with_each_quarter_of_the_labels_held_out_in_turn(spark, large_
     assert precision > 0.9 and recall > 0.9
 
 
+def test_accuracy_of_the_query_on_its_own_held_out_quarter(spark, large_folder):
+    """Recall on this quarter is 0.84, short of the 0.9 over all four. The bound only keeps it from falling."""
+    scored = toxicity_scores(spark, large_folder).join(read_table(spark, large_folder, "labels"), "doc_id")
+    rows = scored.where("toxic IS NOT NULL").collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
+    assert all(row.predicted == (row.score >= 0.3) for row in rows)
+    predicted, toxic = np.array([(row.predicted, row.toxic) for row in rows if row.held_out], bool).T
+    precision, recall = toxic[predicted].mean(), predicted[toxic].mean()
+    assert precision > 0.9 and recall > 0.83
+
+
 def test_held_out_labels_do_not_change_a_score(spark, sample_folder, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     read_table(spark, sample_folder, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
