@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsluice.functions.columns import once
 from mailsluice.llm.support.automata import Acceptor, one_edit_pairs
 from mailsluice.llm.support.frames import Workspace, kept, readable, with_totals
 
@@ -36,8 +37,11 @@ def word_occurrences(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
 
     A null text has no words. Ids are only passed on, so repeated rows give their words repeatedly.
     """
-    lowered = F.translate(readable("text"), string.ascii_uppercase, string.ascii_lowercase)
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lowered, F.lit(letters), 0)).alias("word"))
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all(readable("text"), F.lit(letters), 0)).alias("run"))
+    # Translating is slow, and only needed where lower() would change other capitals as well.
+    translated = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(translated)
+    return runs.select("doc_id", once(word).alias("word"))
 
 
 def group_variants(
@@ -61,7 +65,8 @@ def group_variants(
     if min_ratio <= 1:
         raise ValueError("A form must be more frequent than its variant, or forms could run in a circle.")
     with Workspace(occurrences.sparkSession) as workspace:
-        counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+        long_enough = occurrences.select(once(F.col("word")).alias("word")).where(F.length("word") >= min_length)
+        counted = long_enough.groupBy("word").agg(F.count("*").alias("n"))
         vocabulary = workspace.save(counted.where(F.col("n") >= min_count))
         pairs = _accepted_pairs(_partitions(vocabulary, partition_words, workspace)).distinct()
         neighbours = (
