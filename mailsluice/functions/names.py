@@ -10,6 +10,9 @@ from mailsluice.functions.text import trimmed
 # File systems allow 255 bytes per name; eight are left for a number that tells repeats apart.
 MAX_NAME_BYTES = 247
 
+# Words of letters, numbers and harmless signs, with single dots or spaces between them.
+_PLAIN_NAME = r"\A[\p{L}\p{N}_()-]++(?:[. ][\p{L}\p{N}_()-]++)*+\z"
+
 
 def tokens(name: Column) -> Column:
     """The runs of letters and numbers in a name, in lower case."""
@@ -63,10 +66,11 @@ def safe_names(names: Column) -> Column:
 
     Folders, control characters and ``..`` go, characters unfit for keys become underscores, and
     long names lose the end of their stem. A name of which nothing is left is called after its
-    position in the array.
+    position in the array. Arrays of plain names, the usual case, pass on one test for each.
     """
+    all_plain = F.forall(names, lambda name: (F.octet_length(name) <= MAX_NAME_BYTES) & name.rlike(_PLAIN_NAME))
     segments = F.transform(names, _bare_segment)
-    return F.transform(F.transform(segments, _key_safe), _short_enough)
+    return F.when(all_plain, names).otherwise(F.transform(F.transform(segments, _key_safe), _short_enough))
 
 
 def distinct_names(names: Column) -> Column:

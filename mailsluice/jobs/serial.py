@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from mailsluice.jobs.delivery import Delivery
 from mailsluice.operators.decisions import located_hits, matches_among, with_outcome, with_sized_files
-from mailsluice.sources.bodies import days_of_windows, measure
-from mailsluice.support.frames import broadcast_if_small, one_of
+from mailsluice.sources.bodies import Measured, days_of_windows, measure
+from mailsluice.support.frames import broadcast_if_small
 from mailsluice.support.scratch import Scratch
+from mailsluice.support.threads import concurrently
 
 
 def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -> None:
@@ -15,14 +16,15 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
 
     Each turn takes the oldest waiting run of every root, so roots advance in parallel while no
     two runs ever write under one. Mail is searched, and bodies are measured, once for all turns.
+    Both results are filed by turn, so a turn reads its own rows only, however long the queue is.
     A summary is a run's last write, so leaving out the runs that have one continues a stopped job.
     """
     unfinished = runs.join(delivery.journal.summaries.read(), "run_key", "left_anti")
     queue = Window.partitionBy("root_path").orderBy("interval_end", "run_key")
     waiting = broadcast_if_small(unfinished.withColumn("turn", F.row_number().over(queue)))
     n_turns = waiting.agg(F.max("turn")).first()[0] or 0
-    with Scratch(runs.sparkSession) as scratch:
-        hits = scratch.save(located_hits(messages, waiting))
+    with Scratch(runs.sparkSession, partition_by="turn") as scratch:
+        hits = scratch.save(located_hits(messages, waiting).join(waiting.select("run_key", "turn"), "run_key"))
         sized = measure(
             lambda bodies: with_sized_files(matches_among(hits), bodies, ["run_key", "message_id"]),
             delivery.bodies,
@@ -30,8 +32,17 @@ def deliver_in_turns(delivery: Delivery, messages: DataFrame, runs: DataFrame) -
             scratch,
         )
         for number in range(1, n_turns + 1):
-            turn = waiting.where(F.col("turn") == number)
-            has_its_turn = one_of(turn, "run_key")
-            delivery.report_dropped(hits.where(has_its_turn), turn)
-            decided = delivery.decide(sized.rows.where(has_its_turn), turn)
-            delivery.execute(sized._replace(rows=scratch.save(with_outcome(decided))), turn)
+            has_its_turn = F.col("turn") == number
+            own = sized._replace(rows=sized.rows.where(has_its_turn))
+            _take_turn(delivery, hits.where(has_its_turn), own, waiting.where(has_its_turn))
+
+
+def _take_turn(delivery: Delivery, hits: DataFrame, sized: Measured, runs: DataFrame) -> None:
+    """Execute one run of each root. Their plan is kept no longer than the turn lasts."""
+    with Scratch(runs.sparkSession) as scratch:
+        _, plan = concurrently(
+            runs.sparkSession,
+            lambda: delivery.report_dropped(hits, runs),
+            lambda: scratch.save(with_outcome(delivery.decide(sized.rows, runs))),
+        )
+        delivery.execute(sized._replace(rows=plan), runs)

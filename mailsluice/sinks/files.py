@@ -1,14 +1,16 @@
 """Single files and objects, written, read and listed by executors.
 
 Spark's writers choose their own file names and its readers hide names that start with an
-underscore, so ``_manifest.json`` and its neighbours go through ``pyarrow.fs`` inside tasks.
+underscore, so ``_manifest.json`` and its neighbours go through ``pyarrow.fs`` inside tasks. On a disk,
+where the calls around a small file cost more than its bytes, the operating system is asked directly.
 """
 
 import collections
+import io
 import itertools
 import os
 import re
-import uuid
+import secrets
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +26,7 @@ Batches = Iterator[pa.RecordBatch]
 # A task has this many requests to a remote store in flight, and passes on what it has read at this size.
 _REQUESTS_AT_ONCE = 16
 _BATCH_BYTES = 32 * 2**20
+_NO_ACCESS_TIME = getattr(os, "O_NOATIME", 0)
 
 
 class FileSystems:
@@ -52,11 +55,13 @@ class FileSystems:
     def put(self, location: str, data: bytes) -> None:
         """Replace a file so that it appears whole or not at all."""
         file_system, target = self.open(location)
+        if file_system is self._local:
+            _put_on_disk(target, data)
+            return
         draft = target
         if file_system.type_name not in ("s3", "gcs", "abfs"):
-            folder = target.rpartition("/")[0]
-            file_system.create_dir(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.part"
+            file_system.create_dir(target.rpartition("/")[0])
+            draft = _draft_of(target)
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(data)
         if draft != target:
@@ -68,6 +73,8 @@ class FileSystems:
             return None
         file_system, source = self.open(location)
         try:
+            if file_system is self._local:
+                return _get_from_disk(source)
             with file_system.open_input_stream(source, compression=None) as stream:
                 return stream.read()
         except FileNotFoundError:
@@ -85,6 +92,36 @@ class FileSystems:
         return [(info.base_name, info.is_file) for info in file_system.get_file_info(fs.FileSelector(path))]
 
 
+def _draft_of(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/.{secrets.token_hex(16)}.part"
+
+
+def _put_on_disk(path: str, data: bytes) -> None:
+    """The folder is only made once it proves to be missing."""
+    draft = _draft_of(path).encode()
+    try:
+        stream = open(draft, "wb", io.DEFAULT_BUFFER_SIZE)
+    except FileNotFoundError:
+        os.makedirs(os.path.dirname(draft), exist_ok=True)
+        stream = open(draft, "wb", io.DEFAULT_BUFFER_SIZE)
+    with stream:
+        stream.write(data)
+    os.replace(draft, path.encode())
+
+
+def _get_from_disk(path: str) -> bytes:
+    with open(path.encode(), "rb", 0, opener=_open_unrecorded) as stream:
+        return stream.read()
+
+
+def _open_unrecorded(path: bytes, flags: int) -> int:
+    """Recording the access turns the first read of a file into a write. Only its owner may decline that."""
+    try:
+        return os.open(path, flags | _NO_ACCESS_TIME)
+    except PermissionError:
+        return os.open(path, flags)
+
+
 def each_request(action: Callable, locations: list[str | None], *arguments: list) -> Iterator:
     """Requests to a remote store mostly wait, so those overlap; local ones gain nothing by it."""
     if all(location.startswith(("/", "file:")) for location in locations if location):

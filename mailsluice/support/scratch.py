@@ -24,10 +24,12 @@ class Scratch:
     Unlike ``checkpoint()``, a written table lets readers skip columns and gives the optimizer its
     true size. The folder is removed at the end of a ``with`` block, or else, as a returned
     DataFrame may still read it, when the application ends.
+
+    With ``partition_by``, a column of all its tables, a filter on that column opens no other files.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, partition_by: str | None = None):
+        self._spark, self._partition_by = spark, partition_by
         self._folder = new_work_folder(spark, "scratch")
 
     @property
@@ -42,7 +44,7 @@ class Scratch:
     def write(self, rows: DataFrame, **options: object) -> str:
         """Write the rows as a new Parquet table and return its path."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(path)
+        rows.write.options(**options).parquet(path, partitionBy=self._partition_by)
         hadoop.delete_on_exit(self._spark, self._folder)
         return path
 
