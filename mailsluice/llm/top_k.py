@@ -64,7 +64,7 @@ def top_k(
     n_shards = max(math.ceil(n_vectors * 8 * (width + 1) / matrix_bytes), spark.sparkContext.defaultParallelism)
     with Workspace(spark) as workspace:
         queries = workspace.save(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
-        shards = workspace.save(vectors.repartition(n_shards).withColumn("shard", F.spark_partition_id()))
+        shards = workspace.save(_dealt(vectors, n_shards))
 
         def searches() -> Iterator[DataFrame]:
             for block in _blocks(queries, matrix_bytes, k):
@@ -101,6 +101,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.toDF("vec_id", "vector").where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
+def _dealt(vectors: DataFrame, n_shards: int) -> DataFrame:
+    """The vectors in even shards, one to a partition, even if many share an id."""
+    return vectors.repartition(n_shards).withColumn("shard", F.spark_partition_id())
+
+
 def _shape(rows: DataFrame) -> tuple[int, int]:
     """The number of vectors and the length of the longest."""
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
